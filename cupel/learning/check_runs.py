@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.dates import interval_text, utc_date
+from cupel.functions.dates import interval_text
 from cupel.operators.joins import lookup
 from cupel.quality.history import CHECK
 from cupel.sources.scratch import materialize
@@ -18,7 +18,7 @@ from cupel.sources.scratch import materialize
 KINDS = ("volume_check", "freshness", "null_rate", "referential_integrity")
 TABLE = ["table", "layer"]
 
-# A table's results belong to one run while they follow each other within this time, on one day.
+# A table's results belong to one run while they follow each other within this time.
 RUN_GAP = timedelta(minutes=10)
 
 # One healthy run in a thousand scores above this: the root of the 0.999 quantile of chi-squared with 4 degrees.
@@ -47,7 +47,7 @@ def run_metrics(history: DataFrame) -> DataFrame:
     )
     standard = F.try_divide(F.col("value") - F.col("mean"), F.col("spread"))
 
-    # Pooling by minute first bounds what one table and day can send to a task.
+    # Pooling by minute first bounds by the calendar what even the busiest table sends to one task.
     minute = F.concat(F.substring("run_ts", 1, 16), F.lit(":00Z")).try_cast("timestamp")
     minutes = (
         lookup(results, usual, "check")
@@ -59,13 +59,13 @@ def run_metrics(history: DataFrame) -> DataFrame:
             *[F.avg(F.when(kind == name, standard)).alias(name) for name in KINDS],
         )
     )
-    runs = minutes.groupBy(*TABLE, utc_date("minute").alias("day"), F.session_window("minute", interval_text(RUN_GAP)))
+    runs = minutes.groupBy(*TABLE, F.session_window("minute", interval_text(RUN_GAP)))
     return runs.agg(
         F.min("run_ts").alias("run_ts"),
         F.sum("checks").alias("checks"),
         F.bool_and("within_limits").alias("within_limits"),
         *[F.avg(name).alias(name) for name in KINDS],
-    ).drop("day", "session_window")
+    ).drop("session_window")
 
 
 def _factor(row: int, column: int) -> Column:

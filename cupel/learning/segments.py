@@ -4,13 +4,13 @@ from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.dates import utc_date
 from cupel.functions.money import money_sum
 from cupel.learning.models import StoredModel
+from cupel.sources.scratch import materialize
 
 # Customers are pooled on a grid of this many cells per standard deviation before clustering.
 _GRID_RESOLUTION = 10
@@ -52,20 +52,16 @@ class SegmentModel(StoredModel):
         moments = [F.array(*map(statistic, _features())) for statistic in (F.avg, F.stddev_pop)]
         means, deviations = ([value or 0.0 for value in values] for values in behaviour.agg(*moments).first())
         scaling = cls(means, deviations, [[0.0] * len(means)])
-        if not any(deviations):
-            return scaling
 
         scaled = scaling._scaled()
-        cells = behaviour.groupBy(*[F.floor(feature * _GRID_RESOLUTION) for feature in scaled]).agg(
-            array_to_vector(F.array(*map(F.avg, scaled))).alias("features"), F.count("*").alias("weight")
-        )
-        # The cells are few, and caching them spares each of the fit's jobs the pass over all customers.
-        cells = cells.select("features", "weight").persist()
-        try:
-            fitted = KMeans(k=segments, weightCol="weight", maxIter=30, tol=0.01, seed=0).fit(cells)
-        finally:
-            cells.unpersist()
-        return replace(scaling, centres=sorted((centre.tolist() for centre in fitted.clusterCenters()), key=lambda c: c[-1]))
+        grid = behaviour.groupBy(F.array(*[F.floor(feature * _GRID_RESOLUTION) for feature in scaled]).alias("cell"))
+        cells = materialize(grid.agg(F.array(*map(F.avg, scaled)).alias("features"), F.count("*").alias("weight")))
+        segments = min(segments, cells.count())
+        if segments < 2:
+            return scaling
+        fitted = KMeans(k=segments, weightCol="weight", maxIter=30, tol=0.01, seed=0).fit(cells)
+        centres = [centre.tolist() for centre in fitted.clusterCenters()]
+        return replace(scaling, centres=sorted(centres, key=lambda centre: centre[-1]))
 
     def assign(self, behaviour: DataFrame) -> DataFrame:
         """Add ``cluster_id``, the number of the nearest cluster mean."""

@@ -7,7 +7,7 @@ from cupel.session import shuffle_partitions
 
 # A key is spread over several tasks once it holds about this many rows.
 HOT_KEY_ROWS = 50_000
-_SAMPLE_FRACTION = 0.002
+SAMPLE_FRACTION = 0.002
 
 # Any key beyond the hottest thousand holds under a thousandth of the rows and is joined the usual way.
 _MAX_HOT_KEYS = 1_000
@@ -51,7 +51,7 @@ def orphans(children: DataFrame, child_key: str, parents: DataFrame, parent_key:
 
 def _hot_key_hashes(facts: DataFrame, key: str) -> list[int]:
     """Find hot keys from a sample. It decides only how the work is spread, never what the join returns."""
-    sample = facts.select(key).sample(_SAMPLE_FRACTION, seed=0)
+    sample = facts.select(key).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy(F.xxhash64(F.col(key).cast("string")).alias("hash")).count()
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLE_FRACTION)
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
     return [row["hash"] for row in hot.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()]

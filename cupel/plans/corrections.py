@@ -1,6 +1,7 @@
 """Putting stored layers right after the fact: when rows come late, and when a rule turns out to be wrong."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +9,15 @@ from pyspark.sql.types import LongType
 
 from cupel.bronze.flags import with_flags
 from cupel.functions.conversion import column_as
+from cupel.functions.dates import as_date
 from cupel.functions.text import first_name_where
 from cupel.gold.sales import changed_totals, store_daily
 from cupel.silver.transactions import clean_transactions, merge_load
 from cupel.sources.scratch import materialize
 from cupel.sources.tables import Table
 
+_EPOCH = date(1970, 1, 1)
+
 # As epoch milliseconds these would lie in 1973 and beyond the year 33000, so they mark other units.
 _SECONDS_BELOW = 10**11
 _MICROSECONDS_FROM = 10**15
@@ -43,20 +47,26 @@ def fix_time_units(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("timestamp", millis)
 
 
-def replay_bronze(bronze: Table, silver: Table, fix: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def replay_bronze(
+    bronze: Table, silver: Table, fix: Callable[[DataFrame], DataFrame], since: date = _EPOCH
+) -> DataFrame:
     """Replace Silver with what the retained Bronze rows give after a fix. Bronze itself stays as received.
 
+    Silver outlives Bronze, so once Bronze has begun to expire, pass ``since`` to leave earlier event dates alone.
     Returns the records that the replay ``added`` to Silver, ``removed`` from it, or ``moved`` to another time.
     """
+    replayed = F.col("event_date") >= since
 
     def events(side: str) -> DataFrame:
-        stored = silver.read().select("record_id", "event_id", "event_time")
+        stored = silver.read().where(replayed).select("record_id", "event_id", "event_time")
         return stored.withColumnRenamed("event_time", f"{side}_event_time")
 
     old = materialize(events("old"))
-    silver.overwrite(clean_transactions(with_flags(fix(bronze.read()))))
+    rebuilt = clean_transactions(with_flags(fix(bronze.read()))).where(replayed)
+    silver.replace_partitions(rebuilt, [day for day in silver.partitions() if as_date(day) >= since])
 
     before, after = F.col("old_event_time"), F.col("new_event_time")
     change = first_name_where({"added": before.isNull(), "removed": after.isNull(), "moved": before != after})
     compared = old.join(events("new"), ["record_id", "event_id"], "full")
-    return materialize(compared.select("record_id", "event_id", change.alias("change"), before, after).dropna(subset="change"))
+    changes = compared.select("record_id", "event_id", change.alias("change"), before, after)
+    return materialize(changes.dropna(subset="change"))

@@ -74,7 +74,8 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> Da
         return F.struct(F.lit(name).alias("column_name"), top.alias("leaders"))
 
     lanes = _in_lanes(rows).agg(F.count("*").alias("_rows"), *sketches)
-    whole = lanes.agg(F.sum("_rows").alias("rows"), F.array(*map(leaders, columns)).alias("columns"))
+    # Grouping by a constant gives an empty table no row, where Spark would fail to merge no sketches.
+    whole = lanes.groupBy(F.lit(True)).agg(F.sum("_rows").alias("rows"), F.array(*map(leaders, columns)).alias("columns"))
     return (
         whole.select("rows", F.inline("columns"))
         .select("rows", "column_name", F.inline("leaders"))

@@ -2,6 +2,7 @@
 
 from functools import partial, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -18,6 +19,7 @@ from pyspark.sql.types import (
 from cupel.functions.conversion import columns_as
 from cupel.functions.payloads import STRICT_JSON, with_payload
 from cupel.functions.text import column_named, first_name_where, is_not_blank
+from cupel.sources.tables import no_rows
 
 # In order of precedence: a path is in the first format that it ends with or has a folder named after.
 FORMATS = ("json", "parquet", "csv")
@@ -67,13 +69,18 @@ def read_source(
     """Read every file under a path, with the column ``_source_file`` saying where each row came from.
 
     The format defaults to what the path implies. Without a schema, columns and types are inferred from all
-    files, and a JSON line that is no object keeps its text in ``_corrupt_record``.
+    files, and a JSON line that is no object keeps its text in ``_corrupt_record``. An empty folder gives no rows.
     """
     readers = {"json": _read_json, "parquet": _read_parquet, "csv": _read_csv}
     name = source_format or detect_format(path)
     if name not in readers:
         raise UnsupportedSourceError(f"Cannot read {path} as {name}; name one of {', '.join(FORMATS)}")
-    return readers[name](spark, path, schema)
+    try:
+        return readers[name](spark, path, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return no_rows(spark, StructType([*(schema or []), StructField(SOURCE_FILE, StringType())]))
 
 
 def decode_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -104,12 +111,9 @@ def _read_parquet(spark: SparkSession, path: str, schema: StructType | None) ->
 def _read_csv(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
     # Spark applies one file's header to all files by position, so each distinct header gets its own scan.
     layouts = _files_by_header(spark, path)
-    if not layouts:
-        fields = _with_source_file(tree_reader(spark).text(path)).drop("value").limit(0)
-    else:
-        reader = tree_reader(spark).options(header=True, **CSV_DIALECT)
-        scans = [_with_source_file(reader.csv(files)) for files in (layouts if len(layouts) > 1 else [path])]
-        fields = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+    reader = tree_reader(spark).options(header=True, **CSV_DIALECT)
+    scans = [_with_source_file(reader.csv(files)) for files in (layouts if len(layouts) > 1 else [path])]
+    fields = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
     schema = schema or _infer_types(fields.drop(SOURCE_FILE))
     return fields.select(*columns_as(fields.schema, schema), SOURCE_FILE)
 

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.sources.delta import DeltaTable
 from cupel.sources.location import Location
 from cupel.sources.scratch import scratch_folder
 from cupel.sources.tables import Table
 
 LAYERS = ("bronze", "silver", "gold")
+TABLE_FORMATS = {kind.format: kind for kind in (Table, DeltaTable)}
 
 # The partition columns of each table. Bronze and quarantine tables default to the load date, others to none.
 PARTITIONING = {
@@ -18,6 +20,7 @@ PARTITIONING = {
     "quarantine.late_messages": ("batch_id",),
     "quarantine.live_transactions": ("batch_id",),
     "silver.transactions": ("event_date",),
+    "silver.live_events": ("batch_id",),
     "silver.live_transactions": ("event_date",),
     "silver.current_customers": ("bucket",),
     "gold.daily": ("event_date",),
@@ -36,8 +39,9 @@ PARTITIONING = {
 class Lake:
     """Tables by name: ``lake["silver.transactions"]`` lies at ``<root>/silver/transactions``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, table_format: str = Table.format):
         self.spark = spark
+        self._table_class = TABLE_FORMATS[table_format]
         self.root = Location(spark, root)
 
     @classmethod
@@ -48,7 +52,7 @@ class Lake:
     def __getitem__(self, name: str) -> Table:
         layer, table = name.split(".", 1)
         partition_by = PARTITIONING.get(name, PARTITIONING.get(layer, ()))
-        return Table(self.spark, (self.root / layer / table).path, partition_by)
+        return self._table_class(self.spark, (self.root / layer / table).path, partition_by)
 
     def table_names(self, layer: str) -> list[str]:
         """The full names of the tables stored in a layer."""

@@ -159,12 +159,13 @@ class Table:
         if (self._root / "_spark_metadata").exists():
             raise ValueError(f"A stream keeps the list of the files in {self.path}; it can only be read whole")
 
-    def _writer(self, rows: DataFrame, clustered: bool) -> DataFrameWriter:
+    def _arranged(self, rows: DataFrame, clustered: bool) -> DataFrame:
         rows = self.admit(rows)
-        if self.partition_by and not clustered:
-            # Unlike repartitioning, rebalancing splits a partition that is too large for one task.
-            rows = rows.hint("rebalance", *self.partition_by)
-        return rows.write.partitionBy(*self.partition_by)
+        # Unlike repartitioning, rebalancing splits a partition that is too large for one task.
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by and not clustered else rows
+
+    def _writer(self, rows: DataFrame, clustered: bool) -> DataFrameWriter:
+        return self._arranged(rows, clustered).write.partitionBy(*self.partition_by)
 
     def _swap_in(self, rows: DataFrame, covering: Iterable[Any], clustered: bool) -> None:
         # Spark leaves a partition alone if it gets no rows. One of its old files surviving gives that away.

@@ -15,7 +15,7 @@ from cupel.schemas import TRANSACTION, subset
 from cupel.sources.location import Location
 from cupel.sources.tables import Table
 from cupel.streaming.event_time import with_watermark
-from cupel.streaming.runs import StreamRun, append_batch
+from cupel.streaming.runs import StreamRun
 
 LATENCY_TARGET = timedelta(seconds=5)
 
@@ -41,7 +41,7 @@ def monitor_quality(
     )
     known = customers.select("customer_id", F.lit(True).alias("known"))
 
-    def report(closed: DataFrame, batch_id: int) -> None:
+    def rates(closed: DataFrame) -> DataFrame:
         hours = (
             closed.join(known, "customer_id", "left")
             .groupBy("topic", F.col("window.start").alias("hour_start"))
@@ -53,10 +53,9 @@ def monitor_quality(
         )
         null_rate, orphan_rate = (F.col(name) / F.col("messages") for name in ("null_event_ids", "orphans"))
         alert = (null_rate > MAX_NULL_RATE) | (orphan_rate > MAX_ORPHAN_RATE)
-        rated = hours.withColumns({"null_rate": null_rate, "orphan_rate": orphan_rate, "alert": alert})
-        append_batch(rated, batch_id, results)
+        return hours.withColumns({"null_rate": null_rate, "orphan_rate": orphan_rate, "alert": alert})
 
-    return run.each_batch(per_customer, report)
+    return run.append_batches(per_customer, results, rates)
 
 
 def follow(query: StreamingQuery, folder: Location, published: Callable[[], int] | None = None) -> None:

@@ -3,9 +3,10 @@
 Each replays the archive through the live job in several micro-batches and returns the table that the job wrote.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import timedelta
 from functools import cache, partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,24 +18,22 @@ from cupel.sources.lake import Lake
 from cupel.sources.tables import Table
 from cupel.streaming import ingestion, lateness, monitors, stateful, upserts
 from cupel.streaming.event_time import WATERMARK_LAG
-from cupel.streaming.replay import BY_ARRIVAL, BY_OFFSET, Replay
+from cupel.streaming.replay import BY_OFFSET, Replay
 
 SALES, REFUNDS = "transactions", "refunds"
 
 
-def _replay(
-    spark: SparkSession, data_dir: str, *topics: str, order_by: Sequence[str] = BY_ARRIVAL
-) -> tuple[Lake, Replay]:
+def _replay(spark: SparkSession, data_dir: str, *topics: str, **options: Any) -> tuple[Lake, Replay]:
     """An empty lake, and a replay of some topics or, if none is named, of all."""
     lake, messages = Lake.scratch(spark), read_table(spark, data_dir, "topic_messages")
     chosen = messages.where(F.col("topic").isin(*topics)) if topics else messages
-    return lake, Replay.of_messages(chosen, lake.root / "replay", order_by)
+    return lake, Replay.of_messages(chosen, lake.root / "replay", **options)
 
 
 def _appended(
     spark: SparkSession, data_dir: str, name: str, operator: Callable[[DataFrame], DataFrame], *topics: str
 ) -> DataFrame:
-    lake, replay = _replay(spark, data_dir, *topics)
+    lake, replay = _replay(spark, data_dir, *topics, drain=True)
     replay.run.append(operator(replay.stream()), lake[name]).awaitTermination()
     return lake[name].read()
 
@@ -87,7 +86,7 @@ def stream_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route all topics' messages to their tables. Returns the dead letters, with raw bytes and reasons."""
     lake, replay = _replay(spark, data_dir)
     dead_letters = lake["quarantine.dead_letters"]
-    ingestion.route_messages(replay.messages(), lake["bronze.messages"], dead_letters, replay.run).awaitTermination()
+    ingestion.route_messages(replay.stream(), lake["bronze.messages"], dead_letters, replay.run).awaitTermination()
     return dead_letters.read().drop("batch_id")
 
 
@@ -95,13 +94,13 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of all topics whose event was over two hours behind its partition's newest."""
     lake, replay = _replay(spark, data_dir, order_by=BY_OFFSET)
     late, progress = lake["quarantine.late_messages"], lake["quality.partition_progress"]
-    lateness.catch_late_messages(replay.messages(), late, progress, replay.run).awaitTermination()
+    lateness.catch_late_messages(replay.stream(), late, progress, replay.run).awaitTermination()
     return late.read().select("topic", "partition", "offset", "event_id", "event_time", "watermark")
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's hourly null and orphan rates, with alerts."""
-    lake, replay = _replay(spark, data_dir)
+    lake, replay = _replay(spark, data_dir, drain=True)
     customers, results = read_table(spark, data_dir, "customer_snapshot"), lake["quality.hourly_rates"]
     monitors.monitor_quality(replay.stream(), customers, results, replay.run).awaitTermination()
     return results.read().drop("batch_id")
@@ -109,7 +108,10 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timely sale once, although senders resend."""
-    return _appended(spark, data_dir, "silver.live_events", stateful.drop_resent, SALES)
+    lake, replay = _replay(spark, data_dir, SALES)
+    events = lake["silver.live_events"]
+    stateful.append_first_copies(replay.stream(), events, replay.run).awaitTermination()
+    return events.read().drop("batch_id")
 
 
 def stream_window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,16 +144,16 @@ def stream_refund_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep Silver current from the sales topic. Returns the last valid version of each event."""
-    lake, replay = _replay(spark, data_dir, SALES)
+    lake, replay = _replay(spark, data_dir, SALES, min_batches=3)
     silver, quarantine = lake["silver.live_transactions"], lake["quarantine.live_transactions"]
-    upserts.maintain_silver(replay.messages(), silver, quarantine, replay.run).awaitTermination()
+    upserts.maintain_silver(replay.stream(), silver, quarantine, replay.run).awaitTermination()
     return silver.read().select("event_id", "event_time", "amount", "customer_id", "store_id", "channel", "kafka_ts")
 
 
 def stream_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily revenue of each sales region current from the sales topic."""
-    lake, replay = _replay(spark, data_dir, SALES)
+    lake, replay = _replay(spark, data_dir, SALES, min_batches=3)
     silver, quarantine = lake["silver.live_transactions"], lake["quarantine.live_transactions"]
     stores, gold = read_table(spark, data_dir, "stores"), lake["gold.region_daily"]
-    upserts.maintain_region_totals(replay.messages(), stores, silver, quarantine, gold, replay.run).awaitTermination()
+    upserts.maintain_region_totals(replay.stream(), stores, silver, quarantine, gold, replay.run).awaitTermination()
     return gold.read()

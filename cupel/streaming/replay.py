@@ -50,11 +50,20 @@ class Replay:
         return cls(archive, StreamRun((folder / "checkpoint").path, None, tasks), tasks, batches)
 
     @classmethod
-    def of_messages(cls, messages: DataFrame, folder: Location, order_by: Sequence[str] = BY_ARRIVAL) -> "Replay":
-        """Publish archived messages, followed by a heartbeat that closes every window, session and join."""
-        replay = cls.plan(messages.to(MESSAGE), folder)
-        closed = messages.to(MESSAGE).union(heartbeat(messages.sparkSession, END_OF_TIME))
-        replay.archive.publish(closed, order_by, replay.batches * replay.tasks)
+    def of_messages(
+        cls,
+        messages: DataFrame,
+        folder: Location,
+        order_by: Sequence[str] = BY_ARRIVAL,
+        min_batches: int = 2,
+        drain: bool = False,
+    ) -> "Replay":
+        """Publish archived messages. ``drain`` ends them with a heartbeat that closes every window, session and join."""
+        messages = messages.to(MESSAGE)
+        replay = cls.plan(messages, folder, min_batches)
+        if drain:
+            messages = messages.union(heartbeat(messages.sparkSession, END_OF_TIME))
+        replay.archive.publish(messages, order_by, replay.batches * replay.tasks)
         return replay
 
     @property
@@ -68,9 +77,5 @@ class Replay:
         return TopicSource(self.archive.folder.path, "earliest", self.batch_rows)
 
     def stream(self) -> DataFrame:
-        """Everything published, heartbeats included, for jobs with a watermark."""
+        """Everything published, as a stream."""
         return self.archive.stream(self.batch_rows)
-
-    def messages(self) -> DataFrame:
-        """The published messages without heartbeats."""
-        return self.stream().where(F.col("topic") != HEARTBEAT_TOPIC)

@@ -1,4 +1,4 @@
-"""Starting a streaming job: its checkpoint, trigger and state settings, and two ways to write exactly once."""
+"""Starting a streaming job: its checkpoint, trigger and state settings, and ways to write exactly once."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -39,6 +39,17 @@ class StreamRun:
         writer = table.admit(rows).writeStream.format(table.format).partitionBy(*table.partition_by)
         return self._start(rows, writer.option("path", table.path))
 
+    def append_batches(
+        self,
+        rows: DataFrame,
+        table: Table,
+        finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        output_mode: str = "append",
+    ) -> StreamingQuery:
+        """Append each micro-batch to a table partitioned by ``batch_id``, after steps that a stream can't take."""
+        writer = rows.writeStream.foreachBatch(lambda batch, batch_id: append_batch(finish(batch), batch_id, table))
+        return self._start(rows, writer.outputMode(output_mode))
+
     def each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand each micro-batch, cached, to a function. After a stop it may get its last batch again."""
 

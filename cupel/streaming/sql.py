@@ -4,7 +4,7 @@ from cupel.bronze.sql import MESSAGES, RECORD_FIELDS
 from cupel.functions.sql import label, money_sum, to_money
 from cupel.gold.sql import REGION, TOTALS
 from cupel.quality.sql import is_orphan
-from cupel.silver.sql import clean_rows
+from cupel.silver.sql import IS_VALID, clean_rows
 
 _SALES = f"(SELECT * FROM {MESSAGES} WHERE topic = 'transactions')"
 _DELAY = "epoch_us(kafka_ts) - epoch_us(event_time)"
@@ -102,6 +102,8 @@ LEFT JOIN (SELECT DISTINCT event_id, event_time, order_id, product_id FROM {_tim
  AND sale.event_time BETWEEN refund.event_time - INTERVAL 7 DAYS AND refund.event_time
 """
 
+INVALID_SALES = f'SELECT "partition", "offset", "value" FROM {_SALES} WHERE NOT {IS_VALID}'
+
 LIVE_SILVER = f"SELECT event_id, event_time, amount, customer_id, store_id, channel, kafka_ts FROM {CLEAN_MESSAGES}"
 
 LIVE_REGION_TOTALS = f"""

@@ -1,4 +1,4 @@
-"""Stateful operators from streams of messages to streams of final rows, for ``StreamRun.append``.
+"""Deduplication, windows, sessions and joins by event time.
 
 Each forgets a key, window or sale once the watermark shows that no timely event can change it, so state follows the
 traffic of the lag and not the length of the stream. Subscribe to the heartbeat topic too, so that the last results
@@ -9,12 +9,15 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cupel.functions.dates import interval_text
 from cupel.functions.money import money_sum, to_money
 from cupel.functions.text import label, or_unknown
+from cupel.sources.tables import Table
 from cupel.sources.topics import HEARTBEAT_TOPIC
 from cupel.streaming.event_time import WATERMARK_LAG, timely_events
+from cupel.streaming.runs import StreamRun
 
 SESSION_GAP = timedelta(minutes=30)
 REFUND_PERIOD = timedelta(days=7)
@@ -26,11 +29,24 @@ def _sales() -> list[Column]:
     return [F.count("*").alias("messages"), money_sum(to_money(F.col("amount"))).alias("revenue")]
 
 
-def drop_resent(messages: DataFrame, lag: timedelta = WATERMARK_LAG) -> DataFrame:
-    """One copy of each timely event that has an id, as soon as it arrives."""
+def append_first_copies(
+    messages: DataFrame, table: Table, run: StreamRun, lag: timedelta = WATERMARK_LAG
+) -> StreamingQuery:
+    """Append the first copy of each timely event that has an id, in the batch in which it arrives.
+
+    ``dropDuplicates`` would shuffle every copy, and so send a runaway sender's retries to one task. An aggregation
+    collapses them first. It reports a key whenever a copy comes, and the key is new if all came in one batch.
+    """
     events = timely_events(messages, lag, "event_id", "amount", "customer_id").where(F.col("event_id") != "")
-    copies = events.select("event_id", "event_time", "kafka_ts", "amount", "customer_id")
-    return copies.dropDuplicates(["event_id", "event_time"])
+    seen = (
+        events.withColumn("batch_time", F.current_timestamp())
+        .groupBy("event_id", "event_time")
+        .agg(
+            *[F.min_by(name, "kafka_ts").alias(name) for name in ("kafka_ts", "amount", "customer_id")],
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+    )
+    return run.append_batches(seen.where("is_new").drop("is_new"), table, output_mode="update")
 
 
 def windowed_sales(
@@ -67,22 +83,24 @@ def match_refunds(
     def side(topic: str, name: str) -> DataFrame:
         own = messages.where(F.col("topic").isin(topic, HEARTBEAT_TOPIC))
         events = timely_events(own, lag, "event_id", "order_id", "product_id")
-        names = {"event_id": "event_id", "event_time": "time", "timestamp": "millis", "order_id": "order", "product_id": "product"}
-        return events.select(*[F.col(old).alias(f"{name}_{new}") for old, new in names.items()]).dropDuplicates()
+        names = ("event_id", "event_time", "timestamp", "order_id", "product_id")
+        # Grouping, unlike ``dropDuplicates``, collapses the copies of a message before they are shuffled.
+        return events.groupBy(*names).count().select(*[F.col(field).alias(f"{name}_{field}") for field in names])
 
     # Spark expires state by the bounds on the instants. It counts their interval in local days, so they allow for a
     # change of clocks, and the exact test is on epoch milliseconds.
     generous = int((period + timedelta(hours=2)).total_seconds())
     matches = F.expr(f"""
-        refund_order = sale_order AND refund_product = sale_product
-        AND sale_time <= refund_time AND sale_time >= refund_time - INTERVAL {generous} SECONDS
-        AND sale_millis >= refund_millis - {period // timedelta(milliseconds=1)}
+        refund_order_id = sale_order_id AND refund_product_id = sale_product_id
+        AND sale_event_time <= refund_event_time AND sale_event_time >= refund_event_time - INTERVAL {generous} SECONDS
+        AND sale_timestamp >= refund_timestamp - {period // timedelta(milliseconds=1)}
     """)
-    return side(refund_topic, "refund").join(side(sale_topic, "sale"), matches, "left").select(
+    matched = side(refund_topic, "refund").join(side(sale_topic, "sale"), matches, "left")
+    return matched.select(
         "refund_event_id",
-        "refund_time",
-        F.col("refund_order").alias("order_id"),
-        F.col("refund_product").alias("product_id"),
+        F.col("refund_event_time").alias("refund_time"),
+        F.col("refund_order_id").alias("order_id"),
+        F.col("refund_product_id").alias("product_id"),
         "sale_event_id",
-        "sale_time",
+        F.col("sale_event_time").alias("sale_time"),
     )

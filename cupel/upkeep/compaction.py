@@ -29,8 +29,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     Every row and column is kept, also if the job is stopped and run again. Returns each partition's
     ``files_before`` and ``files_after``.
     """
-    if not table.partition_by:
-        raise ValueError(f"The table at {table.path} has no partitions to compact")
+    if table.format != Table.format or not table.partition_by:
+        raise ValueError(f"{table.path} is not a partitioned Parquet table")
     needed = F.greatest(F.ceil(F.col("bytes") / target_bytes), F.lit(1))
     before = materialize(files_per_partition(table).withColumns({"_files": needed, "_partition": _identity(table)}))
     fragmented = table.partitions_of(before.where(F.col("files") > F.col("_files")))
