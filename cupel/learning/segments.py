@@ -4,6 +4,7 @@ from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +56,8 @@ class SegmentModel(StoredModel):
 
         scaled = scaling._scaled()
         grid = behaviour.groupBy(F.array(*[F.floor(feature * _GRID_RESOLUTION) for feature in scaled]).alias("cell"))
-        cells = materialize(grid.agg(F.array(*map(F.avg, scaled)).alias("features"), F.count("*").alias("weight")))
+        cell_mean = array_to_vector(F.array(*map(F.avg, scaled)))
+        cells = materialize(grid.agg(cell_mean.alias("features"), F.count("*").alias("weight")))
         segments = min(segments, cells.count())
         if segments < 2:
             return scaling

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from cupel.bronze.flags import flag_rules
+from cupel.bronze.flags import flag_rules, with_flags
 from cupel.bronze.queries import bronze_rows
 from cupel.operators.validation import accepted, rejected
 from cupel.schemas import MONEY, struct_of
@@ -27,7 +27,7 @@ CSV_TRANSACTION = struct_of(
 
 def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports as Silver holds them, without storing them."""
-    return transactions.clean_transactions(bronze_rows(spark, data_dir))
+    return transactions.clean_transactions(with_flags(read_table(spark, data_dir, "raw_transactions")))
 
 
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

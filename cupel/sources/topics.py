@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.schemas import MESSAGE
@@ -16,6 +16,11 @@ HEARTBEAT_TOPIC = "_heartbeat"
 MAX_MESSAGES_PER_TRIGGER = 100_000
 
 
+def is_heartbeat() -> Column:
+    """Whether a message only marks the passing of time."""
+    return F.col("topic") == HEARTBEAT_TOPIC
+
+
 @dataclass(frozen=True)
 class TopicSource:
     """Where messages come from: Kafka bootstrap servers (``host:port``), or the path of a ``SegmentFolder``.

@@ -2,27 +2,23 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.bronze.messages import decode_messages
 from cupel.functions.dates import in_micros, interval_text, micros_between
 from cupel.schemas import TRANSACTION, subset
-from cupel.sources.topics import HEARTBEAT_TOPIC
+from cupel.sources.topics import is_heartbeat
 
 WATERMARK_LAG = timedelta(hours=2)
 
 
-def _is_heartbeat() -> Column:
-    return F.col("topic") == HEARTBEAT_TOPIC
-
-
 def with_watermark(decoded: DataFrame, time: str, lag: timedelta) -> DataFrame:
     """Declare a watermark that heartbeats also advance, and then drop the heartbeats."""
     # The other columns come out of a generator, or Catalyst would move later filters on them in front of the
     # watermark, where they would drop the heartbeats too early.
     others = F.struct(*[name for name in decoded.columns if name not in (time, "value")])
-    return decoded.withWatermark(time, interval_text(lag)).select(time, F.inline(F.when(~_is_heartbeat(), F.array(others))))
+    return decoded.withWatermark(time, interval_text(lag)).select(time, F.inline(F.when(~is_heartbeat(), F.array(others))))
 
 
 def timely_events(messages: DataFrame, lag: timedelta, *fields: str) -> DataFrame:
@@ -32,6 +28,6 @@ def timely_events(messages: DataFrame, lag: timedelta, *fields: str) -> DataFram
     arrival order is cut into batches. It also stops a future-dated event from pushing the watermark past good ones.
     """
     decoded = decode_messages(messages, subset(TRANSACTION, "timestamp", *fields))
-    timed = decoded.withColumn("event_time", F.when(_is_heartbeat(), F.col("kafka_ts")).otherwise(F.col("event_time")))
+    timed = decoded.withColumn("event_time", F.when(is_heartbeat(), F.col("kafka_ts")).otherwise(F.col("event_time")))
     timely = timed.where(micros_between("event_time", "kafka_ts").between(0, in_micros(lag) - 1))
     return with_watermark(timely, "event_time", lag)

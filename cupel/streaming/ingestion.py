@@ -18,7 +18,7 @@ from cupel.session import run_together
 from cupel.sources.files import decode_json_lines
 from cupel.sources.lake import Lake
 from cupel.sources.tables import Table
-from cupel.sources.topics import TopicSource
+from cupel.sources.topics import TopicSource, is_heartbeat
 from cupel.streaming.event_time import WATERMARK_LAG
 from cupel.streaming.runs import StreamRun, append_batch
 
@@ -59,7 +59,8 @@ def route_messages(messages: DataFrame, accepted: Table, dead_letters: Table, ru
     ``accepted`` is partitioned by topic and batch, so each topic's folder is a table of its own.
     """
     place = ["topic", "partition", "offset", "kafka_ts"]
-    parsed = with_payload(messages, "value", TRANSACTION).withColumnRenamed("timestamp", "kafka_ts")
+    sent = messages.where(~is_heartbeat()).withColumnRenamed("timestamp", "kafka_ts")
+    parsed = with_payload(sent, "value", TRANSACTION)
     sorted_out = parsed.withColumn("reason", _rejection_reason())
     is_dead = F.col("reason").isNotNull()
 

@@ -18,6 +18,7 @@ from cupel.operators.latest import upsert
 from cupel.session import run_together
 from cupel.silver.transactions import EVENT_KEY, invalid_transactions, valid_transactions
 from cupel.sources.tables import Table
+from cupel.sources.topics import is_heartbeat
 from cupel.streaming.runs import StreamRun, append_batch
 
 
@@ -47,7 +48,7 @@ def maintain_from_changes(changes: DataFrame, table: Table, run: StreamRun, key:
 
 
 def _flagged(messages: DataFrame) -> DataFrame:
-    return with_flags(decode_messages(messages)).drop(ROW_HASH)
+    return with_flags(decode_messages(messages.where(~is_heartbeat()))).drop(ROW_HASH)
 
 
 def _refine(silver: Table, quarantine: Table, batch: DataFrame, batch_id: int) -> list[date]:
