@@ -1,7 +1,7 @@
 """Batch loads into Bronze. Each replaces exactly its own partitions, so running one again is always safe."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,15 +11,12 @@ from pyspark.sql.types import StructType
 
 from cupel.bronze.flags import is_flagged, with_flags
 from cupel.functions.dates import as_date, date_range, during, utc_date, utc_hour
-from cupel.operators.joins import estimated_bytes
+from cupel.session import estimated_bytes
 from cupel.sources.files import read_source
-from cupel.sources.tables import Table
+from cupel.sources.tables import SMALL_WRITE_BYTES, Table
 
 log = logging.getLogger(__name__)
 
-# Spark doesn't split a scan into pieces much smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -75,9 +72,14 @@ def load_by_arrival(
     rows = dated_by_arrival(records, arrival)
     if "ingestion_hour" in target.partition_by:
         rows = rows.withColumn("ingestion_hour", utc_hour(arrival))
-    # Exports are in arrival order, so a shuffle pays only to spread a load too small to occupy the cluster.
-    cores = target.spark.sparkContext.defaultParallelism
-    target.replace_partitions(rows, covering, clustered=estimated_bytes(records) > cores * _SMALLEST_SPLIT_BYTES)
+    clustered = estimated_bytes(records) > SMALL_WRITE_BYTES and _lies_in_order(rows, target.partition_by)
+    target.replace_partitions(rows, covering, clustered=clustered)
+
+
+def _lies_in_order(rows: DataFrame, partition_by: Sequence[str]) -> bool:
+    """Whether writing without a shuffle would leave few files, as it does when exports are in arrival order."""
+    files = rows.select(F.spark_partition_id().alias("task"), F.struct(*partition_by).alias("partition")).distinct()
+    return files.agg(F.count("*") <= 2 * (F.count_distinct("task") + F.count_distinct("partition"))).first()[0]
 
 
 def backfill(

@@ -1,26 +1,21 @@
-"""How much each load brought, and how much of it was bad."""
+"""How much each load brought, how much of it was bad, and how long a day takes to arrive in full."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from cupel.bronze.flags import AMOUNT_POSITIVE, HAS_EVENT_ID, HAS_TIMESTAMP, is_flagged, with_flags
+from cupel.bronze.lines import json_fields
 from cupel.functions.dates import utc_date
-from cupel.functions.payloads import with_payload
-from cupel.functions.text import is_not_blank
-from cupel.schemas import struct_of
-from cupel.sources.files import format_of
+from cupel.silver.transactions import EVENT_KEY, valid_transactions
 
-# The flagged fields as they were sent, so that a quoted number can still be read as a number.
-_AS_SENT = struct_of(event_id=StringType(), timestamp=StringType(), amount=StringType())
+WAITING_DAYS = (0, 1, 3, 7)
 
 
 def json_load_volume(lines: DataFrame) -> DataFrame:
-    """Rows, files and faults per day for JSON files held as rows of ``file_path``, ``line`` and ``landed_at``."""
-    json_lines = lines.where((format_of(F.col("file_path")) == "json") & is_not_blank(F.col("line")))
-    records = with_payload(json_lines, "line", _AS_SENT).select(
-        utc_date("landed_at").alias("load_date"), "file_path", F.col("payload").isNull().alias("corrupt"), "payload.*"
-    )
+    """Rows, files and faults per day for the JSON files among landed lines."""
+    records = json_fields(lines, ["event_id", "timestamp", "amount"]).withColumn("load_date", utc_date("landed_at"))
     faults = {
         "corrupt_rows": F.col("corrupt"),
         "bad_event_id": ~F.col(HAS_EVENT_ID),
@@ -37,3 +32,19 @@ def json_load_volume(lines: DataFrame) -> DataFrame:
             *[F.count_if(fault).alias(name) for name, fault in faults.items()],
         )
     )
+
+
+def completeness(bronze: DataFrame, waiting_days: Sequence[int] = WAITING_DAYS) -> DataFrame:
+    """Per event date: the share of its valid events that had arrived so many days later, and when the last one came.
+
+    This says how long a day's Gold totals keep moving, and so how far back a refresh has to look.
+    """
+    events = (
+        valid_transactions(bronze, keep=["ingestion_date"])
+        .groupBy(*EVENT_KEY)
+        .agg(F.datediff(F.min("ingestion_date"), utc_date("event_time")).alias("days_late"))
+    )
+    shares = [(F.count_if(F.col("days_late") <= days) / F.count("*")).alias(f"share_day_{days}") for days in waiting_days]
+    return events.groupBy(utc_date("event_time").alias("event_date")).agg(
+        F.count("*").alias("events"), *shares, F.max("days_late").alias("complete_after_days")
+    )

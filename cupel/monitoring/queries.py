@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.bronze.flags import with_flags
 from cupel.bronze.messages import MESSAGE_ORDER, decode_messages
 from cupel.bronze.queries import bronze_rows
-from cupel.monitoring import loads, reconciliation, sla, topics
+from cupel.monitoring import loads, reconciliation, scorecard, sla, topics
 from cupel.schemas import TRANSACTION, subset
 from cupel.silver.queries import silver_rows
 from cupel.silver.transactions import clean_transactions
-from cupel.sources.datasets import SNAPSHOT_TIME, read_table
+from cupel.sources.datasets import SNAPSHOT_TIME, read_table, read_tables
 
 
 def job_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +17,17 @@ def job_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.json_load_volume(read_table(spark, data_dir, "landing_lines"))
 
 
+def load_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each event date had been exported on the day, and one, three and seven days later."""
+    return loads.completeness(bronze_rows(spark, data_dir))
+
+
+def sla_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each of the platform's four service levels was met on each day."""
+    tables = ("topic_messages", "raw_transactions", "retail_orders", "customer_snapshot", "job_runs")
+    return scorecard.daily_scorecard(*read_tables(spark, data_dir, *tables), SNAPSHOT_TIME)
+
+
 def sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that ended, or are still open, more than 30 minutes after they were due."""
     return sla.breaches(read_table(spark, data_dir, "job_runs"), SNAPSHOT_TIME)

@@ -33,13 +33,14 @@ def run_seconds() -> Column:
     return F.when(timed, micros / MICROS_PER_SECOND)
 
 
-def _breaching(runs: DataFrame, as_of: datetime, max_delay: timedelta) -> DataFrame:
-    return runs.where(_delay_micros(as_of) > in_micros(max_delay))
+def is_breach(as_of: datetime, max_delay: timedelta = MAX_DELAY) -> Column:
+    """Whether a run ended, or is still open, more than ``max_delay`` after it was due."""
+    return _delay_micros(as_of) > in_micros(max_delay)
 
 
 def breaches(runs: DataFrame, as_of: datetime, max_delay: timedelta = MAX_DELAY) -> DataFrame:
-    """The runs that ended, or are still open, more than ``max_delay`` after they were due."""
-    return _breaching(runs, as_of, max_delay).select(
+    """The runs that are in breach, with their delay."""
+    return runs.where(is_breach(as_of, max_delay)).select(
         "run_id",
         "job",
         "due_ts",
@@ -53,7 +54,7 @@ def weekly_attainment(runs: DataFrame, as_of: datetime, max_delay: timedelta = M
     """Per job and week due: the share of runs on time, failures, volume, median duration and throughput."""
     week = ["job", "week_start"]
     runs = runs.withColumns({"week_start": period_start(utc_date("due_ts"), "week"), "seconds": run_seconds()})
-    total, late = F.count("*"), F.count_if(_delay_micros(as_of) > in_micros(max_delay))
+    total, late = F.count("*"), F.count_if(is_breach(as_of, max_delay))
     timed_bytes = F.sum(F.when(F.col("seconds").isNotNull(), F.col("input_bytes").cast("double")))
     weeks = runs.groupBy(*week).agg(
         total.alias("runs"),
@@ -72,7 +73,7 @@ def root_causes(runs: DataFrame, as_of: datetime, max_delay: timedelta = MAX_DEL
 
     The root's columns are null where late runs wait for each other in a loop.
     """
-    late = _breaching(runs, as_of, max_delay)
+    late = runs.where(is_breach(as_of, max_delay))
     roots = chain_roots(late.select(F.col("run_id").alias("node"), F.col("upstream_run_id").alias("parent")))
     jobs = late.select("run_id", "job")
     causes = roots.groupBy("root").agg(F.count("*").alias("affected_runs")).join(jobs.toDF("root", "root_job"), "root")

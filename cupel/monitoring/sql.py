@@ -2,6 +2,7 @@
 
 from cupel.bronze.sql import MESSAGES, PAYLOADS
 from cupel.functions.sql import midnight, money_sum, utc_date
+from cupel.quality.sql import is_orphan
 from cupel.silver.sql import CLEAN, IS_VALID
 from cupel.sources.sql import JSON_LINES, parsed_integer, parsed_number
 from cupel.streaming.sql import CLEAN_MESSAGES
@@ -141,3 +142,31 @@ FROM (
 FULL JOIN retail_orders headers ON headers.order_id = paid.order_id
 WHERE problem IS NOT NULL
 """
+
+COMPLETENESS = f"""
+SELECT event_date, count(*) AS events,
+       {", ".join(f"count(*) FILTER (days_late <= {days}) / events AS share_day_{days}" for days in (0, 1, 3, 7))},
+       CAST(max(days_late) AS INT) AS complete_after_days
+FROM (
+    SELECT CAST(make_timestamp("timestamp" * 1000) AS DATE) AS event_date,
+           min({utc_date("landed_at")}) - event_date AS days_late
+    FROM (SELECT * FROM raw_transactions WHERE {IS_VALID}) GROUP BY event_id, "timestamp"
+)
+GROUP BY event_date
+"""
+
+DAILY_SCORECARD = f"""
+WITH tallies(service_level, day, items, faults, max_rate) AS (
+    SELECT 'schema_compliance', arrival_date, CAST(sum(messages) AS BIGINT), CAST(sum(messages - compliant) AS BIGINT), 1e-3
+    FROM ({SCHEMA_COMPLIANCE}) GROUP BY 2
+    UNION ALL
+    SELECT 'required_fields', {utc_date("landed_at")}, count(*), count(*) FILTER (event_id IS NULL OR "timestamp" IS NULL), 1e-4
+    FROM raw_transactions GROUP BY 2
+    UNION ALL
+    SELECT 'orders_have_customers', {utc_date("order_ts")}, count(*), count(*) FILTER ({is_orphan()}), 5e-4
+    FROM retail_orders WHERE order_ts IS NOT NULL GROUP BY 2
+    UNION ALL
+    SELECT 'runs_on_time', {utc_date("due_ts")}, count(*), count(*) FILTER (delay_minutes > 30), 0 FROM {_RUNS} GROUP BY 2
+)
+SELECT *, faults / items AS fault_rate, faults = 0 OR fault_rate < max_rate AS met FROM tallies
+"""

@@ -13,7 +13,8 @@ from cupel.functions.text import first_name_where
 from cupel.operators.windows import Previous, SplitWindow
 from cupel.schemas import TRANSACTION, struct_of, subset
 
-MIN_COMPLIANCE_RATE = 0.999
+MAX_NONCOMPLIANT_RATE = 0.001
+MIN_COMPLIANCE_RATE = 1 - MAX_NONCOMPLIANT_RATE
 CANDIDATE_LAG_MINUTES = (1, 10, 30, 120, 360, 1440)
 
 

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.session import shuffle_partitions
+from cupel.session import fits_broadcast, shuffle_partitions
+
+# Narrow rows that have been counted are broadcast up to this number, which covers a live micro-batch.
+MAX_BROADCAST_ROWS = 200_000
 
 # A key is spread over several tasks once it holds about this many rows.
 HOT_KEY_ROWS = 50_000
@@ -14,24 +17,16 @@ _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 2_048
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a DataFrame's size. It comes from file sizes and runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a DataFrame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", dimension_rows: int | None = None
+) -> DataFrame:
     """Join facts to a dimension with few rows per key. ``how`` is left, inner, left_semi or left_anti.
 
-    A dimension that passes the size check is broadcast. Otherwise both sides are shuffled, with the facts of
-    null and hot keys spread over many tasks and the hot keys' dimension rows copied to each of those.
+    A dimension that passes the size check is broadcast; the check uses ``dimension_rows`` if the caller has counted
+    them. Otherwise both sides are shuffled, with the facts of null and hot keys spread over many tasks and the hot
+    keys' dimension rows copied to each of those.
     """
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension) if dimension_rows is None else dimension_rows <= MAX_BROADCAST_ROWS:
         return facts.join(F.broadcast(dimension), key, how)
 
     salts = min(shuffle_partitions(facts.sparkSession), _MAX_SALTS)

@@ -6,7 +6,9 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.sources.tables import Table
+from cupel.operators.joins import MAX_BROADCAST_ROWS
+from cupel.session import estimated_bytes
+from cupel.sources.tables import SMALL_WRITE_BYTES, Table
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -29,17 +31,26 @@ def upsert(
     only the partitions that the rows fall into are read and rewritten, and those are returned.
     """
     incoming = table.admit(rows)
-    touched = table.partitions_of(incoming)
+    arriving = dict(incoming.groupBy(table.partition_by[0]).count().collect())
     updated = [name for name in incoming.columns if name not in {*keys, *set_once}]
 
-    def merge(stored: DataFrame) -> DataFrame:
+    def winners(stored: DataFrame) -> DataFrame:
         versions = stored.withColumn("_stored", F.lit(True)).unionByName(incoming.withColumn("_stored", F.lit(False)))
-        winners = versions.groupBy(*keys).agg(
+        chosen = versions.groupBy(*keys).agg(
             F.max_by(F.struct(*updated), F.struct(*order_by, "_stored")).alias("_winner"),
             *[F.max_by(name, "_stored").alias(name) for name in set_once],
         )
-        return winners.select(*keys, "_winner.*", *set_once)
+        return table.arranged(chosen.select(*keys, "_winner.*", *set_once))
 
-    if touched:
-        table.rewrite(touched, merge)
-    return touched
+    def merge(stored: DataFrame) -> DataFrame:
+        if sum(arriving.values()) > MAX_BROADCAST_ROWS or estimated_bytes(stored) <= SMALL_WRITE_BYTES:
+            return winners(stored)
+        # Few rows meet many, so the stored rows of all other keys pass through without a shuffle.
+        changed = F.broadcast(incoming.select(F.struct(*keys).alias("_key")))
+        same_key = F.struct(*keys) == F.col("_key")
+        contested = stored.join(changed, same_key, "left_semi")
+        return stored.join(changed, same_key, "left_anti").unionByName(winners(contested))
+
+    if arriving:
+        table.rewrite(arriving, merge, clustered=True)
+    return list(arriving)

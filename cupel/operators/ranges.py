@@ -13,29 +13,31 @@ _SAMPLES_PER_RANGE = 40
 
 @dataclass(frozen=True)
 class Ranges:
-    """Sorted cut points, as structs. They come from a small sample and decide only where rows are placed."""
+    """The sorted cut points of a struct column. They come from a small sample and decide only where rows are placed."""
 
+    value: Column
     cuts: list[dict[str, Any]]
     data_type: ArrayType
 
     @classmethod
     def of(cls, rows: DataFrame, value: Column, ranges: int, row_count: int) -> "Ranges":
-        """Plan about ``ranges`` ranges of a struct column."""
+        """Plan about ``ranges`` ranges. The sample's size depends on that number alone."""
         fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / max(row_count, 1))
         step = max(1, round(fraction * row_count / ranges))
         sample = rows.select(value.alias("value")).sample(fraction, seed=0)
         ordered = sample.agg(F.sort_array(F.collect_list("value")).alias("values"))
         cuts = F.filter("values", lambda _, position: (position > 0) & (position % step == 0))
-        return cls(json.loads(ordered.select(F.to_json(cuts)).first()[0]), ordered.schema["values"].dataType)
-
-    def index(self, value: Column) -> Column:
-        """The number of cuts at or below a value, by binary search. It never falls as the value rises."""
-        if not self.cuts:
-            return F.lit(0)
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), self.data_type)
-        strides = F.lit([1 << bit for bit in reversed(range(len(self.cuts).bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= value, passed + stride).otherwise(passed)
-
-        return F.aggregate(strides, F.lit(0), advance)
+        return cls(value, json.loads(ordered.select(F.to_json(cuts)).first()[0]), ordered.schema["values"].dataType)
+
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of cuts at or below each row's value. It never falls as the value rises.
+
+        This is a binary search with one projection per step, which Spark compiles, unlike a loop over an array.
+        """
+        number = F.col(name)
+        rows = rows.withColumns({"_sought": self.value, name: F.lit(0)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            stride = 1 << bit
+            pivots = F.from_json(F.lit(json.dumps(self.cuts[stride - 1 :: 2 * stride])), self.data_type)
+            rows = rows.withColumn(name, 2 * number + F.when(F.get(pivots, number) <= F.col("_sought"), 1).otherwise(0))
+        return rows.drop("_sought")

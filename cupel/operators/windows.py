@@ -131,19 +131,16 @@ class SplitWindow:
 
         row_count = like.count()
         pieces = min(math.ceil(row_count / PIECE_ROWS), 4 * shuffle_partitions(like.sparkSession), _MAX_PIECES)
-        self._is_split = None
-        self._piece = F.lit(0)
-        if pieces > 1:
-            # A group that no cut falls into lies between two cuts, so it is no larger than one piece.
-            ranges = Ranges.of(like, place, pieces, row_count)
-            self._is_split = group.isin(sorted({cut["_group"] for cut in ranges.cuts}))
-            self._piece = F.when(self._is_split, ranges.index(place)).otherwise(-1)
+        self._ranges = Ranges.of(like, place, pieces, row_count) if pieces > 1 else None
+        # A group that no cut falls into lies between two cuts, so it is no larger than one piece.
+        self._is_split = group.isin(sorted({cut["_group"] for cut in self._ranges.cuts}) if self._ranges else [])
 
     def add(self, rows: DataFrame, **functions: WindowFunction) -> DataFrame:
         """Add one column for each named function."""
-        pieces = rows.withColumn("_piece", self._piece)
+        pieces = rows.withColumn("_piece", F.lit(0))
         carried = dict.fromkeys(functions, F.lit(None))
-        if self._is_split is not None:
+        if self._ranges:
+            pieces = self._ranges.numbered(rows, "_piece")
             same_piece = [F.col(name).eqNullSafe(F.col("_for")[name]) for name in (*self._keys, "_piece")]
             # At most two rows per cut, however large the table is.
             pieces = pieces.join(F.broadcast(self._carries(pieces, functions)), same_piece, "left")

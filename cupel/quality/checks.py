@@ -1,10 +1,11 @@
-"""The five kinds of quality check.
+"""The kinds of quality check.
 
 A check is only a description: the one aggregate that it needs, and how to read it. That lets the runner measure all
 of a table's checks in one pass. Verdicts use unrounded values and inclusive limits.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -135,34 +136,97 @@ class NullRateCheck(Check):
         )
 
 
+class ShareCheck(Check):
+    """The share of faulty rows is at most ``max_rate``; no rows is a pass."""
+
+    max_rate: float
+    fault: str
+
+    @property
+    def threshold(self) -> float:
+        return self.max_rate
+
+    def assess(self, measured: Measured) -> Outcome:
+        faulty, rows = F.coalesce(measured.value, F.lit(0)), F.greatest(measured.rows, F.lit(1))
+        return Outcome(
+            faulty / rows <= self.max_rate,
+            F.round(faulty / rows, 6),
+            F.format_string(f"%s {self.fault} records (%s%%)", faulty, _percent(faulty, rows)),
+        )
+
+
+class KeyCheck(ShareCheck):
+    """A check that looks at the number of rows of each key, so that even the most popular key is only one row."""
+
+    @abstractmethod
+    def key(self) -> Column:
+        """What the rows are counted by."""
+
+    @abstractmethod
+    def with_faults(self, keys: DataFrame) -> DataFrame:
+        """To each ``_key`` with its number of ``_rows``, add how many of those are ``_faulty``."""
+
+
 @dataclass(frozen=True)
-class ReferentialCheck(Check):
-    """The share of orphans is within a limit. An orphan's key is null or in no parent row; no rows is a pass."""
+class ReferentialCheck(KeyCheck):
+    """The share of orphans is within a limit. An orphan's key is null or in no parent row."""
 
     child_key: str
     parents: DataFrame = field(compare=False, repr=False)
     parent_key: str | None = None
     max_rate: float = MAX_ORPHAN_RATE
 
+    fault = "orphan"
+
     @property
     def name(self) -> str:
         return f"referential_integrity:{self.child_key}→{self.parent_key or self.child_key}"
 
+    def key(self) -> Column:
+        return column_named(self.child_key)
+
+    def with_faults(self, keys: DataFrame) -> DataFrame:
+        parent_keys = self.parents.select(column_named(self.parent_key or self.child_key).alias("_parent")).distinct()
+        matched = keys.join(parent_keys, F.col("_key") == F.col("_parent"), "left")
+        return matched.withColumn("_faulty", F.when(F.col("_parent").isNull(), F.col("_rows")))
+
+
+@dataclass(frozen=True)
+class UniqueCheck(KeyCheck):
+    """The share of rows that repeat an earlier row's key is within a limit. Null equals null."""
+
+    columns: Sequence[str]
+    max_rate: float = 0.0
+
+    fault = "duplicate"
+
     @property
-    def threshold(self) -> float:
-        return self.max_rate
+    def name(self) -> str:
+        return f"unique:{','.join(self.columns)}"
 
-    def parent_keys(self) -> DataFrame:
-        """Each parent key once."""
-        return self.parents.select(column_named(self.parent_key or self.child_key)).distinct()
+    def key(self) -> Column:
+        return F.struct(*map(column_named, self.columns))
 
-    def assess(self, measured: Measured) -> Outcome:
-        orphans, rows = F.coalesce(measured.value, F.lit(0)), F.greatest(measured.rows, F.lit(1))
-        return Outcome(
-            orphans / rows <= self.max_rate,
-            F.round(orphans / rows, 6),
-            F.format_string("%s orphan records (%s%%)", orphans, _percent(orphans, rows)),
-        )
+    def with_faults(self, keys: DataFrame) -> DataFrame:
+        return keys.withColumn("_faulty", F.col("_rows") - 1)
+
+
+@dataclass(frozen=True)
+class RuleCheck(ShareCheck):
+    """The share of rows for which a SQL condition is false is within a limit. Nulls are left to ``NullRateCheck``."""
+
+    rule: str
+    condition: str
+    max_rate: float = 0.0
+
+    fault = "failing"
+
+    @property
+    def name(self) -> str:
+        return f"rule:{self.rule}"
+
+    def measure(self, schema: StructType) -> Column:
+        return F.count_if(~F.expr(self.condition))
 
 
 @dataclass(frozen=True)

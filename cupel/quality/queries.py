@@ -49,6 +49,21 @@ REQUIRED_IN_EVERY_LOAD = (
 )
 DAILY_VOLUME = VolumeCheck(20, 30_000)
 
+# What the values of the exports should look like, as a file of checks would list it.
+EXPORT_EXPECTATIONS = (
+    {"check": "unique", "columns": ["event_id", "timestamp"], "max_rate": 0.05, "severity": WARNING},
+    {"check": "rule", "rule": "plausible_amount", "condition": "amount BETWEEN 0 AND 100000", "max_rate": 0.01},
+    {"check": "rule", "rule": "positive_quantity", "condition": "quantity > 0"},
+    {"check": "rule", "rule": "not_from_the_future", "condition": "timestamp <= unix_millis(landed_at)", "max_rate": 0.01},
+    {
+        "check": "rule",
+        "rule": "known_channel",
+        "condition": "lower(trim(channel)) IN ('till', 'web', 'app', 'kiosk', 'téléphone')",
+        "max_rate": 0.01,
+        "severity": WARNING,
+    },
+)
+
 
 def _union(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, parts)
@@ -116,6 +131,13 @@ def dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_results(results, Lake.scratch(spark)["quality.results"]).select("table", *VERDICT)
 
 
+def dq_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the keys of each daily load are unique and its values plausible."""
+    read = partial(read_table, spark, data_dir)
+    suite = suites.configured_suite("raw_transactions", "bronze", EXPORT_EXPECTATIONS, read)
+    return suite.run_by(_daily_loads(spark, data_dir), "load_date").select("load_date", *VERDICT, "details")
+
+
 def dq_persist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a null-rate run and a volume run over the daily loads. Returns the history, which keeps both."""
     saved, loads = Lake.scratch(spark)["quality.results"], _daily_loads(spark, data_dir)
@@ -126,7 +148,7 @@ def dq_persist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all five kinds of check on Silver transactions, save the results and decide the gate."""
+    """Run the Silver transactions suite, save the results and decide the gate."""
     suite = suites.silver_transactions_suite(read_table(spark, data_dir, "customer_snapshot"))
     saved = Lake.scratch(spark)["quality.results"]
     results, summary = suites.run_and_save(suite, silver_rows(spark, data_dir), saved, SNAPSHOT_TIME)

@@ -1,4 +1,4 @@
-"""Running checks. However many there are, a table is scanned once, plus one key column per further foreign key."""
+"""Running checks. However many there are, they share one scan; only a further check of a key reads that key again."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.dates import as_utc
-from cupel.functions.text import column_named
 from cupel.operators.series import fill_missing_days
-from cupel.quality.checks import Check, Measured, ReferentialCheck, SchemaCheck
+from cupel.quality.checks import Check, KeyCheck, Measured, SchemaCheck
 
 
 @dataclass(frozen=True)
@@ -84,9 +83,9 @@ def _value(index: int) -> str:
 
 
 def _passes(checks: Sequence[Check]) -> list[list[Check]]:
-    """Group checks into scans. A scan has at most one referential check, and has it first."""
-    keyed = [check for check in checks if isinstance(check, ReferentialCheck)]
-    others = [check for check in checks if not isinstance(check, ReferentialCheck)]
+    """Group checks into scans. A scan has at most one check of a key, and has it first."""
+    keyed = [check for check in checks if isinstance(check, KeyCheck)]
+    others = [check for check in checks if not isinstance(check, KeyCheck)]
     return [[*keyed[:1], *others], *[[check] for check in keyed[1:]]]
 
 
@@ -96,14 +95,10 @@ def _measure(rows: DataFrame, checks: list[Check], by: list[str]) -> DataFrame:
         rows = rows.limit(0)
     measures = [check.measure(rows.schema).alias(_value(index)) for index, check in enumerate(checks)]
     first, *rest = checks
-    if not isinstance(first, ReferentialCheck):
+    if not isinstance(first, KeyCheck):
         return rows.groupBy(*by).agg(F.count("*").alias("_rows"), *measures)
 
-    # Measuring per key before the join turns the most popular key, and null, into one row per group.
-    per_key = rows.groupBy(*by, column_named(first.child_key).alias("_key")).agg(F.count("*").alias("_rows"), *measures)
-    matched = per_key.join(first.parent_keys().toDF("_parent"), F.col("_key") == F.col("_parent"), "left")
-    return matched.groupBy(*by).agg(
-        F.sum("_rows").alias("_rows"),
-        F.sum(F.when(F.col("_parent").isNull(), F.col("_rows"))).alias(_value(0)),
-        *[check.merge(F.col(_value(index))).alias(_value(index)) for index, check in enumerate(rest, 1)],
-    )
+    per_key = rows.groupBy(*by, first.key().alias("_key")).agg(F.count("*").alias("_rows"), *measures)
+    merged = [check.merge(F.col(_value(index))).alias(_value(index)) for index, check in enumerate(rest, 1)]
+    judged = first.with_faults(per_key).groupBy(*by)
+    return judged.agg(F.sum("_rows").alias("_rows"), F.sum("_faulty").alias(_value(0)), *merged)

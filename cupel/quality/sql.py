@@ -86,6 +86,31 @@ FROM {_every_day(_LOADS)} LEFT JOIN {_LOADS} USING (load_date)
 GROUP BY load_date
 """
 
+_EXPECTATIONS = " UNION ALL ".join(
+    f"""SELECT load_date, '{name}' AS check_name, '{severity}' AS severity, CAST({limit} AS DOUBLE) AS threshold,
+               '{fault}' AS fault, count(*) AS n, {faulty} AS faulty
+        FROM {_LOADS} GROUP BY load_date"""
+    for name, severity, limit, fault, faulty in (
+        ("unique:event_id,timestamp", "warning", 0.05, "duplicate", 'n - count(DISTINCT (event_id, "timestamp"))'),
+        ("rule:plausible_amount", "critical", 0.01, "failing", "count(*) FILTER (amount < 0 OR amount > 100000)"),
+        ("rule:positive_quantity", "critical", 0, "failing", "count(*) FILTER (quantity <= 0)"),
+        ("rule:not_from_the_future", "critical", 0.01, "failing", 'count(*) FILTER ("timestamp" > epoch_us(landed_at) // 1000)'),
+        (
+            "rule:known_channel",
+            "warning",
+            0.01,
+            "failing",
+            "count(*) FILTER (lower(trim(channel, ' ')) NOT IN ('till', 'web', 'app', 'kiosk', 'téléphone'))",
+        ),
+    )
+)
+
+DAILY_EXPECTATIONS = f"""
+SELECT load_date, check_name, faulty / n <= threshold AS passed, severity, {_half_up("faulty", "n", 6)} AS metric_value,
+       threshold, printf('%d %s records (%.3f%%)', faulty, fault, {_half_up("faulty * 100", "n", 3)}) AS details
+FROM ({_EXPECTATIONS})
+"""
+
 SAVED_DAILY_RESULTS = f"""
 SELECT CAST(load_date AS VARCHAR) AS scope, check_name, 'raw_transactions' AS "table", 'bronze' AS layer, passed,
        severity, metric_value, threshold, details, '2024-03-01T00:00:00.000000' AS run_ts

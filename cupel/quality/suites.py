@@ -15,7 +15,9 @@ from cupel.quality.checks import (
     FreshnessCheck,
     NullRateCheck,
     ReferentialCheck,
+    RuleCheck,
     SchemaCheck,
+    UniqueCheck,
     VolumeCheck,
 )
 from cupel.quality.results import RunSummary, save_results, summarize
@@ -33,11 +35,13 @@ _KINDS = {
     "referential": ReferentialCheck,
     "volume": VolumeCheck,
     "freshness": FreshnessCheck,
+    "unique": UniqueCheck,
+    "rule": RuleCheck,
 }
 
 
 def silver_transactions_suite(customers: DataFrame) -> Suite:
-    """All five kinds of check for the Silver transactions table."""
+    """Schema, nulls, references, volume and freshness of the Silver transactions table."""
     checks = [
         SchemaCheck(subset(SILVER_TRANSACTION, "event_id", "event_time", "amount")),
         NullRateCheck("event_id"),

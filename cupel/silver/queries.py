@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from cupel.bronze import lines, messages, responses
 from cupel.bronze.flags import flag_rules, with_flags
 from cupel.bronze.queries import bronze_rows
 from cupel.operators.validation import accepted, rejected
-from cupel.schemas import MONEY, struct_of
+from cupel.schemas import MONEY, TRANSACTION, struct_of, subset
 from cupel.session import run_together
-from cupel.silver import customers, enforcement, transactions
-from cupel.sources.datasets import read_table
-from cupel.sources.files import format_of
+from cupel.silver import customers, enforcement, repairs, routes, transactions
+from cupel.sources.datasets import read_table, read_tables
 from cupel.sources.lake import Lake
+from cupel.sources.topics import SALES
 
 log = logging.getLogger(__name__)
 
@@ -60,9 +61,7 @@ def silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the landed CSV lines to typed columns, mark what doesn't convert, and log the compliant share."""
-    path = F.col("file_path")
-    lines = read_table(spark, data_dir, "landing_lines").where(path.endswith(".csv") & (format_of(path) != "json"))
-    fields = enforcement.csv_fields(lines, CSV_TRANSACTION.names)
+    fields = lines.csv_fields(read_table(spark, data_dir, "landing_lines"), CSV_TRANSACTION.names)
     enforced = enforcement.enforce_schema(fields, CSV_TRANSACTION, keep=["file_path", "line_no"])
     stored = Lake.scratch(spark).publish("silver.csv_transactions", enforced)
     log.info("Share of compliant CSV rows: %s", enforcement.compliance_rate(stored))
@@ -79,3 +78,28 @@ def silver_customer_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the mapping from each account to the master account of the same person."""
     masters = customers.resolve_identities(read_table(spark, data_dir, "customer_snapshot"))
     return Lake.scratch(spark).publish("silver.customer_masters", masters)
+
+
+def silver_repair_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived messages that hold text in place of a number, with the values that could be recovered."""
+    return repairs.repair_messages(read_table(spark, data_dir, "topic_messages"))
+
+
+def silver_all_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one row for each sale that came by export, message, landed file or REST page."""
+    exports, archive, landed, pages = read_tables(
+        spark, data_dir, "raw_transactions", "topic_messages", "landing_lines", "api_responses"
+    )
+    record = subset(TRANSACTION, "event_id", "timestamp", "amount", "customer_id")
+
+    def route(records: DataFrame, arrival: str, sequence: str) -> DataFrame:
+        return records.withColumns({"arrived_at": F.col(arrival), "sequence": F.col(sequence)})
+
+    by_route = {
+        "export": route(exports, "landed_at", "record_id"),
+        "message": route(messages.decode_messages(archive.where(F.col("topic") == SALES), record), "kafka_ts", "offset"),
+        "json_file": route(lines.json_fields(landed, record.names), "landed_at", "line_no"),
+        "csv_file": route(lines.csv_fields(landed, record.names), "landed_at", "line_no"),
+        "rest_page": route(responses.response_records(pages, record), "fetched_at", "response_id"),
+    }
+    return Lake.scratch(spark).publish("silver.all_transactions", routes.merge_routes(by_route))

@@ -1,8 +1,8 @@
 """What the Silver queries return, in DuckDB SQL."""
 
-from cupel.bronze.sql import AMOUNT_POSITIVE, HAS_EVENT_ID, HAS_TIMESTAMP, IS_FLAGGED
+from cupel.bronze.sql import AMOUNT_POSITIVE, API_RECORDS, HAS_EVENT_ID, HAS_TIMESTAMP, IS_FLAGGED, MESSAGES
 from cupel.functions.sql import label, to_money
-from cupel.sources.sql import CSV_RECORDS, parsed_integer, parsed_number
+from cupel.sources.sql import CSV_RECORDS, JSON_LINES, parsed_integer, parsed_number
 
 IS_VALID = """coalesce(
     event_id <> '' AND "timestamp" BETWEEN 1 AND 253402300799999 AND (amount IS NULL OR amount BETWEEN 0 AND 1e12),
@@ -97,3 +97,72 @@ WITH RECURSIVE contacts AS (
 SELECT customer_id, min(reached) AS master_id, count(*) OVER (PARTITION BY min(reached)) AS group_size
 FROM reachable GROUP BY customer_id
 """
+
+_NUMBERS = ("timestamp", "amount", "customer_id")
+_TEXTS = ", ".join(
+    f"if(json_type(payload, '$.{name}') = 'VARCHAR', payload ->> '{name}', NULL) AS {name}_text" for name in _NUMBERS
+)
+
+
+def _sent_as_text(outcome: str) -> str:
+    names = ", ".join(f"""if({name}_text IS NOT NULL AND "{name}" {outcome}, '{name}', NULL)""" for name in _NUMBERS)
+    return f"list_filter([{names}], lambda name: name IS NOT NULL)"
+
+
+REPAIRED_MESSAGES = f"""
+WITH reread AS (
+    SELECT * REPLACE (
+        coalesce(
+            "timestamp", {parsed_integer("timestamp_text")},
+            CASE WHEN regexp_full_match(timestamp_text, '[0-9-]{{10}}T[0-9:]{{8}}([.][0-9]{{1,6}})?(Z|[+-][0-9:]{{5}})')
+                 THEN epoch_us(TRY_CAST(timestamp_text AS TIMESTAMPTZ)) // 1000 END
+        ) AS "timestamp",
+        coalesce(
+            amount,
+            {parsed_number("if(regexp_full_match(amount_text, '-?[0-9]+,[0-9]{1,2}'), replace(amount_text, ',', '.'), amount_text)")}
+        ) AS amount,
+        coalesce(customer_id, {parsed_integer("regexp_replace(customer_id_text, '^C-', '')")}) AS customer_id
+    )
+    FROM (SELECT *, {_TEXTS} FROM {MESSAGES})
+    WHERE coalesce(timestamp_text, amount_text, customer_id_text) IS NOT NULL
+)
+SELECT topic, "partition", "offset", event_id, "timestamp", amount, customer_id,
+       {_sent_as_text("IS NOT NULL")} AS repaired, {_sent_as_text("IS NULL")} AS unreadable,
+       len(unreadable) = 0 AND {IS_VALID} AS fit_for_silver
+FROM reread
+"""
+
+
+def _from_text(route: str, records: str) -> str:
+    return f"""
+    SELECT '{route}', landed_at, line_no, event_id, {parsed_integer('"timestamp"')}, {parsed_number("amount")},
+           {parsed_integer("customer_id")}
+    FROM {records} WHERE amount IS NULL OR {parsed_number("amount")} IS NOT NULL"""
+
+
+_JSON_TEXTS = ", ".join(f"""payload ->> '{name}' AS "{name}" """ for name in ("event_id", *_NUMBERS))
+
+ALL_ROUTES = f"""
+WITH copies(route, arrived_at, sequence, event_id, "timestamp", amount, customer_id) AS (
+    SELECT 'export', landed_at, record_id, event_id, "timestamp", amount, customer_id FROM raw_transactions
+    UNION ALL
+    SELECT 'message', kafka_ts, "offset", event_id, "timestamp", amount, customer_id
+    FROM {MESSAGES} WHERE topic = 'transactions'
+    UNION ALL {_from_text("json_file", f"(SELECT landed_at, line_no, {_JSON_TEXTS} FROM {JSON_LINES})")}
+    UNION ALL {_from_text("csv_file", f"{CSV_RECORDS} JOIN landing_lines USING (file_path, line_no)")}
+    UNION ALL
+    SELECT 'rest_page', fetched_at, response_id, event_id, "timestamp", amount, customer_id
+    FROM ({API_RECORDS}) JOIN api_responses USING (response_id)
+), valid AS (
+    SELECT * REPLACE ({to_money("amount")} AS amount) FROM copies WHERE {IS_VALID}
+)
+SELECT event_id, make_timestamp("timestamp" * 1000) AS event_time, amount, customer_id, route,
+       min(arrived_at) OVER event AS first_arrived_at, count(*) OVER event AS copies,
+       list_sort(list_distinct(list(route) OVER event)) AS routes
+FROM valid
+WINDOW event AS (PARTITION BY event_id, "timestamp")
+QUALIFY row_number() OVER (
+    PARTITION BY event_id, "timestamp"
+    ORDER BY arrived_at DESC, route DESC, sequence DESC, amount DESC NULLS LAST, customer_id DESC NULLS LAST
+) = 1
+"""

@@ -48,17 +48,17 @@ class DeltaTable(Table):
         return rows.to(evolved)
 
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        self._save(self._arranged(rows, clustered), "append")
+        self._save(self.arranged(rows, clustered), "append")
 
     def replace_partitions(self, rows: DataFrame, covering: Iterable[Any] = (), *, clustered: bool = False) -> None:
-        rows, covering = self._arranged(rows, clustered), list(covering)
+        rows, covering = self.arranged(rows, clustered), list(covering)
         if covering:
             self._replace_where(rows, [*covering, *self.partitions_of(rows)])
         else:
             self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        self._save(self._arranged(rows, clustered), "overwrite", partitionOverwriteMode="static")
+        self._save(self.arranged(rows, clustered), "overwrite", partitionOverwriteMode="static")
 
     def clear_partitions(self, partitions: Iterable[Any]) -> None:
         self._replace_where(self.read().limit(0), partitions)
@@ -67,7 +67,7 @@ class DeltaTable(Table):
         self, partitions: Iterable[Any], change: Callable[[DataFrame], DataFrame], *, clustered: bool = False
     ) -> None:
         partitions = list(partitions)
-        self._replace_where(self._arranged(change(self.read(partitions)), clustered), partitions)
+        self._replace_where(self.arranged(change(self.read(partitions)), clustered), partitions)
 
     def _replace_where(self, rows: DataFrame, partitions: Iterable[Any]) -> None:
         self._save(rows, "overwrite", replaceWhere=partition_predicate(self.partition_by[0], partitions))

@@ -80,7 +80,7 @@ def read_source(
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return no_rows(spark, StructType([*(schema or []), StructField(SOURCE_FILE, StringType())]))
+        return _no_records(spark, schema)
 
 
 def decode_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -92,6 +92,10 @@ def decode_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return parsed.select(*columns, SOURCE_FILE)
 
 
+def _no_records(spark: SparkSession, schema: StructType | None) -> DataFrame:
+    return no_rows(spark, StructType([*(schema or []), StructField(SOURCE_FILE, StringType())]))
+
+
 def _with_source_file(scan: DataFrame) -> DataFrame:
     return scan.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
 
@@ -111,9 +115,14 @@ def _read_parquet(spark: SparkSession, path: str, schema: StructType | None) ->
 def _read_csv(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
     # Spark applies one file's header to all files by position, so each distinct header gets its own scan.
     layouts = _files_by_header(spark, path)
-    reader = tree_reader(spark).options(header=True, **CSV_DIALECT)
-    scans = [_with_source_file(reader.csv(files)) for files in (layouts if len(layouts) > 1 else [path])]
-    fields = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+    if not layouts:
+        return _no_records(spark, schema)
+
+    def scan(files: list[str]) -> DataFrame:
+        reader = tree_reader(spark).options(header=True, **CSV_DIALECT)
+        return _with_source_file(reader.csv(files if len(layouts) > 1 else path, reader.csv(files[0]).schema))
+
+    fields = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(scan, layouts))
     schema = schema or _infer_types(fields.drop(SOURCE_FILE))
     return fields.select(*columns_as(fields.schema, schema), SOURCE_FILE)
 
@@ -139,19 +148,20 @@ def _infer_types(fields: DataFrame) -> StructType:
 
     Spark's own inference can read ``12,50`` as a number and then load it as null, which would hide bad values.
     """
-    if not fields.columns:
-        return StructType()
-    masks = fields.agg(*[F.bit_and(_fitting_types(column_named(name))) for name in fields.columns]).first()
+    # One row per value lets a single expression serve any number of columns.
+    values = fields.select(F.posexplode(F.array(*map(column_named, fields.columns))).alias("position", "text"))
+    masks = dict(values.dropna().groupBy("position").agg(F.bit_and(_fitting_types(F.col("text")))).collect())
     inferred = StructType()
-    for name, mask in zip(fields.columns, masks):
-        fitting = [data_type for bit, (data_type, _) in enumerate(_CSV_TYPES) if (mask or 0) >> bit & 1]
+    for position, name in enumerate(fields.columns):
+        fitting = [data_type for bit, (data_type, _) in enumerate(_CSV_TYPES) if masks.get(position, 0) >> bit & 1]
         inferred.add(name, fitting[0] if fitting else StringType())
     return inferred
 
 
 def _fitting_types(text: Column) -> Column:
-    """A mask with one bit for each of ``_CSV_TYPES`` that can hold the text; null for null."""
-    mask = F.when(text.isNull(), F.lit(None))
+    """A mask with one bit for each of ``_CSV_TYPES`` that can hold the text."""
+    # Most free text shows by its first character, which saves trying every pattern on it.
+    mask = F.when(~F.substring(text, 1, 1).isin(*"-0123456789tTfF"), 0)
     for bit, (data_type, pattern) in enumerate(_CSV_TYPES):
         fits = text.rlike(rf"\A{pattern}\z") & text.try_cast(data_type).isNotNull()
         # A whole number also fits the double that follows it.

@@ -22,6 +22,7 @@ PARTITIONING = {
     "silver.transactions": ("event_date",),
     "silver.live_events": ("batch_id",),
     "silver.live_transactions": ("event_date",),
+    "silver.recent_events": ("batch_id",),
     "silver.current_customers": ("bucket",),
     "gold.daily": ("event_date",),
     "gold.fact_transactions": ("date_key",),
@@ -32,6 +33,7 @@ PARTITIONING = {
     "gold.store_orders": ("order_date",),
     "quality.results": ("run_id",),
     "quality.hourly_rates": ("batch_id",),
+    "quality.refund_matches": ("batch_id",),
     "quality.partition_progress": ("batch_id",),
 }
 

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
 
@@ -15,16 +15,19 @@ class Location:
 
     spark: SparkSession
     path: str
+    parent: "Location | None" = field(default=None, compare=False, repr=False)
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}", self)
 
     @cached_property
     def hadoop_path(self) -> Any:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def file_system(self) -> Any:
+        if self.parent:
+            return self.parent.file_system
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def absolute_path(self) -> str:
@@ -34,21 +37,19 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
-    def is_empty(self) -> bool:
-        return len(self.file_system.listStatus(self.hadoop_path)) == 0
-
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted names of this folder's entries that match a glob pattern."""
+        """The sorted paths, from this folder on, of the entries that match a glob pattern."""
         found = self.file_system.globStatus((self / pattern).hadoop_path)
-        return sorted(entry.getPath().getName() for entry in found or [])
-
-    def any_data_file(self, depth: int) -> "Location | None":
-        """One of the data files that lie ``depth`` levels below this folder."""
-        found = self.file_system.globStatus((self / "/".join(["[!_.]*"] * depth)).hadoop_path)
-        return Location(self.spark, found[0].getPath().toString()) if found else None
+        if found is None:
+            return []
+        # One joined text crosses from the JVM in a single call, however many entries there are.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        depth = pattern.count("/") + 1
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\0") if path)
 
     def move_to(self, target: "Location") -> None:
         """Rename to a target that doesn't exist yet."""
@@ -72,7 +73,7 @@ class Location:
     def create_json(self, document: Any) -> None:
         """Store a new document, which appears whole or not at all."""
         folder, _, name = self.path.rpartition("/")
-        draft = Location(self.spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+        draft = Location(self.spark, f"{folder}/.{name}.{uuid.uuid4().hex}", self.parent)
         stream = self.file_system.create(draft.hadoop_path, False)
         try:
             stream.write(json.dumps(document).encode())
@@ -90,3 +91,6 @@ class Location:
         names = self.names("[0-9]*.json")
         number = int(names[-1].removesuffix(".json")) + 1 if names else 0
         (self / f"{number:08d}.json").create_json(document)
+
+    def _java(self, class_name: str) -> Any:
+        return getattr(self.spark._jvm, class_name)

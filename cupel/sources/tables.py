@@ -4,8 +4,10 @@ Any engine can read the files. A table expects one writer at a time.
 """
 
 import logging
+import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
+from itertools import batched
 from typing import Any
 from urllib.parse import unquote
 
@@ -13,14 +15,18 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.session import run_together
+from cupel.session import estimated_bytes, run_together, shuffle_partitions
 from cupel.sources.evolution import evolve
 from cupel.sources.location import Location
 from cupel.sources.scratch import WorkFolder
 
 log = logging.getLogger(__name__)
 
+# Below this size, opening a write's files takes longer than filling them.
+SMALL_WRITE_BYTES = 8 << 20
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FOLDERS_PER_LISTING = 64
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -31,8 +37,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 class Table:
     """A Parquet table at a path.
 
-    Methods that take ``partitions`` mean values of the first partition column. The schema is recorded in the
-    folder ``_schema``, so that neither a read nor the type check before a write has to open every file.
+    Methods that take ``partitions`` mean values of the first partition column. Those that take ``clustered`` save
+    a shuffle if told that each task holds few partitions already. The schema is recorded in the folder ``_schema``,
+    so that neither a read nor the type check before a write has to open every file.
     """
 
     format = "parquet"
@@ -57,25 +64,35 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The partitions that hold files, as text."""
-        return list(self._folders())
+        return [_value_of(folder) for folder in self._folders()]
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partitions that these rows belong to."""
         return [row[0] for row in rows.select(self.partition_by[0]).distinct().collect()]
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
-        """Read the whole table, or only some partitions without listing the files of the others."""
+        """Read the whole table, or only some partitions without listing the files of the others.
+
+        Partitions in the middle of a ``rewrite``, running or stopped, show their earlier rows.
+        """
         schema = self.schema()
         if schema is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        reader = self.spark.read.schema(schema)
-        if partitions is None:
-            return reader.parquet(self.path).to(schema)
+        undo = self._unsettled_rewrite()
+        if partitions is None and undo is None:
+            return self.spark.read.schema(schema).parquet(self.path).to(schema)
+
         self._refuse_stream_output()
-        folders = [folder.path for folder in self._folders(partitions).values()]
-        if not folders:
-            return no_rows(self.spark, schema)
-        return reader.option("basePath", self.path).parquet(*folders).to(schema)
+        wanted = None if partitions is None else _as_text(partitions)
+        if undo is None:
+            return self._scan(self._folders(wanted), schema)
+        in_flux = (undo / "partitions.json").read_json()
+        earlier = self.spark.read.schema(schema).parquet((undo / "rows").path)
+        if wanted is not None:
+            value = F.coalesce(F.col(self.partition_by[0]).cast("string"), F.lit(_NULL_PARTITION))
+            earlier = earlier.where(value.isin(sorted(wanted)))
+        untouched = [folder for folder in self._folders(wanted) if _value_of(folder) not in in_flux]
+        return self._scan(untouched, schema).union(earlier)
 
     def admit(self, rows: DataFrame) -> DataFrame:
         """Extend the table with a load's new columns and return the load in the table's shape.
@@ -88,8 +105,18 @@ class Table:
             (self._root / "_schema").add_document(evolved.jsonValue())
         return rows.to(evolved)
 
+    def arranged(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        """``admit``, and bring the rows of each partition together so that it gets few files."""
+        rows = self.admit(rows)
+        if clustered or not self.partition_by:
+            return rows
+        if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+            return rows.repartition(shuffle_partitions(self.spark), *self.partition_by)
+        # Unlike repartitioning, rebalancing splits a partition that is too large for one task.
+        return rows.hint("rebalance", *self.partition_by)
+
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        """Add rows. ``clustered`` says that each task holds few partitions already, which saves a shuffle."""
+        """Add rows."""
         self._prepare_to_write()
         self._writer(rows, clustered).mode("append").parquet(self.path)
 
@@ -106,17 +133,17 @@ class Table:
 
     def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Replace every row. The new rows must not be read from this table; see ``rewrite`` for that."""
+        self._prepare_to_write()
         if self.partition_by:
-            self.replace_partitions(rows, self.partitions(), clustered=clustered)
+            self._swap_in(rows, self.partitions(), clustered)
         else:
-            self._prepare_to_write()
             rows.write.parquet(self.path, mode="overwrite")
             (self._root / "_schema").add_document(evolve(StructType(), rows.schema).jsonValue())
 
     def clear_partitions(self, partitions: Iterable[Any]) -> None:
         """Replace the rows of some partitions with none."""
         self._prepare_to_write()
-        self._write_nothing(self._folders(partitions).values())
+        self._write_nothing(self._folders(partitions))
 
     def rewrite(
         self, partitions: Iterable[Any], change: Callable[[DataFrame], DataFrame], *, clustered: bool = False
@@ -124,16 +151,16 @@ class Table:
         """Replace some partitions with a function of their own rows.
 
         Swapping folders is not atomic, and these rows may exist nowhere else, so they are copied aside first.
-        If the job stops, the table's next write puts the copy back before it does anything else.
+        If the job stops, reads use the copy, and the table's next write puts it back before it does anything else.
         """
         self._prepare_to_write()
-        stored = list(self._folders(partitions))
-        earlier = self.read(stored)
-        if not stored:
+        folders = self._folders(partitions)
+        earlier = self._scan(folders, self.schema())
+        if not folders:
             self._swap_in(change(earlier), (), clustered)
             return
 
-        undo = WorkFolder(self._root, "_undo")
+        undo, stored = WorkFolder(self._root, "_undo"), [_value_of(folder) for folder in folders]
         copy = (undo.location / "rows").path
         earlier.write.parquet(copy)
         (undo.location / "partitions.json").create_json(stored)
@@ -141,53 +168,65 @@ class Table:
         (undo.location / "settled.json").create_json("replaced")
         undo.discard()
 
-    def recover(self) -> None:
-        """Undo a ``rewrite`` that was stopped part way."""
-        for name in self._root.names("_undo-*"):
-            undo = self._root / name
-            if (undo / "partitions.json").exists() and not (undo / "settled.json").exists():
-                earlier = self.spark.read.parquet((undo / "rows").path)
-                self._swap_in(earlier, (undo / "partitions.json").read_json(), clustered=True)
-                (undo / "settled.json").create_json("restored")
-                log.warning("Undid a stopped rewrite of %s; %s is no longer needed", self.path, undo.path)
-
     def _prepare_to_write(self) -> None:
         self._refuse_stream_output()
-        self.recover()
+        if undo := self._unsettled_rewrite():
+            earlier = self.spark.read.parquet((undo / "rows").path)
+            self._swap_in(earlier, (undo / "partitions.json").read_json(), clustered=True)
+            (undo / "settled.json").create_json("restored")
+            log.warning("Undid a stopped rewrite of %s; %s is no longer needed", self.path, undo.path)
+
+    def _unsettled_rewrite(self) -> Location | None:
+        begun = [self._root / note.partition("/")[0] for note in self._root.names("_undo-*/partitions.json")]
+        return next((undo for undo in begun if not (undo / "settled.json").exists()), None)
 
     def _refuse_stream_output(self) -> None:
         if (self._root / "_spark_metadata").exists():
             raise ValueError(f"A stream keeps the list of the files in {self.path}; it can only be read whole")
 
-    def _arranged(self, rows: DataFrame, clustered: bool) -> DataFrame:
-        rows = self.admit(rows)
-        # Unlike repartitioning, rebalancing splits a partition that is too large for one task.
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by and not clustered else rows
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        paths = [(self._root / folder).path for folder in folders]
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).to(schema)
 
     def _writer(self, rows: DataFrame, clustered: bool) -> DataFrameWriter:
-        return self._arranged(rows, clustered).write.partitionBy(*self.partition_by)
+        return self.arranged(rows, clustered).write.partitionBy(*self.partition_by)
 
     def _swap_in(self, rows: DataFrame, covering: Iterable[Any], clustered: bool) -> None:
-        # Spark leaves a partition alone if it gets no rows. One of its old files surviving gives that away.
-        depth = len(self.partition_by)
-        witnesses = {folder: folder.any_data_file(depth) for folder in self._folders(covering).values()}
+        # Spark leaves a partition alone if it gets no rows, and every write gives its files new names.
+        covering = _as_text(covering)
+        before = self._folders(covering)
         self._writer(rows, clustered).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        self._write_nothing(folder for folder, witness in witnesses.items() if witness and witness.exists())
+        after = self._folders(covering) if before else {}
+        self._write_nothing(folder for folder, files in before.items() if after.get(folder) == files)
 
-    def _write_nothing(self, folders: Iterable[Location]) -> None:
-        def overwrite(folder: Location) -> None:
+    def _write_nothing(self, folders: Iterable[str]) -> None:
+        def overwrite(folder: str) -> None:
             # Partitioning the empty output keeps Spark from writing a file that holds only a schema.
             writer = self.spark.range(0).withColumn("unused", F.lit(0)).write.partitionBy("unused")
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            writer.option("partitionOverwriteMode", "static").parquet(folder.path, mode="overwrite")
+            writer.option("partitionOverwriteMode", "static").parquet((self._root / folder).path, mode="overwrite")
 
         run_together(self.spark, *[partial(overwrite, folder) for folder in folders])
 
-    def _folders(self, partitions: Iterable[Any] | None = None) -> dict[str, Location]:
-        """Partition folders by value. They come from the table's own listing, never from the values."""
-        wanted = None if partitions is None else {_NULL_PARTITION if v is None else str(v) for v in partitions}
+    def _folders(self, partitions: Iterable[Any] | None = None) -> dict[str, list[str]]:
+        """The data files of each partition folder. Names come from the table's own listing, never from the values."""
+        wanted = None if partitions is None else _as_text(partitions)
         if wanted == set() or not self.partition_by:
             return {}
-        names = {unquote(name.partition("=")[2]): name for name in self._root.names(f"{self.partition_by[0]}=*")}
-        folders = {value: self._root / name for value, name in names.items() if wanted is None or value in wanted}
-        return {value: folder for value, folder in folders.items() if not folder.is_empty()}
+        names = self._root.names(f"{self.partition_by[0]}=*")
+        literal = [re.sub(r"\W", r"\\\g<0>", name) for name in names if wanted is None or _value_of(name) in wanted]
+        folders: dict[str, list[str]] = {}
+        for some in batched(literal, _FOLDERS_PER_LISTING):
+            for file in self._root.names("{" + ",".join(some) + "}" + "/[!_.]*" * len(self.partition_by)):
+                folders.setdefault(file.partition("/")[0], []).append(file)
+        return folders
+
+
+def _value_of(folder: str) -> str:
+    return unquote(folder.partition("=")[2])
+
+
+def _as_text(partitions: Iterable[Any]) -> set[str]:
+    return {_NULL_PARTITION if value is None else str(value) for value in partitions}

@@ -39,10 +39,9 @@ def catch_late_messages(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = [int(stored) for stored in progress.partitions() if int(stored) < batch_id]
-        if earlier:
+        if batch_id:
             # These rows have no offset, so they come before all of the batch's messages.
-            batch = batch.unionByName(progress.read([max(earlier)]).drop("batch_id"), allowMissingColumns=True)
+            batch = batch.unionByName(progress.read([batch_id - 1]).drop("batch_id"), allowMissingColumns=True)
         newest = batch.groupBy(*_PARTITION).agg(F.max("reached").alias("reached"))
         run_together(
             late.spark,

@@ -16,12 +16,11 @@ from cupel.schemas import TRANSACTION
 from cupel.sources.datasets import read_table
 from cupel.sources.lake import Lake
 from cupel.sources.tables import Table
-from cupel.streaming import ingestion, lateness, monitors, stateful, upserts
+from cupel.sources.topics import REFUNDS, SALES
+from cupel.streaming import ingestion, lateness, monitors, refunds, stateful, upserts
 from cupel.streaming.event_time import WATERMARK_LAG
 from cupel.streaming.replay import BY_OFFSET, Replay
 
-SALES, REFUNDS = "transactions", "refunds"
-
 
 def _replay(spark: SparkSession, data_dir: str, *topics: str, **options: Any) -> tuple[Lake, Replay]:
     """An empty lake, and a replay of some topics or, if none is named, of all."""
@@ -30,10 +29,8 @@ def _replay(spark: SparkSession, data_dir: str, *topics: str, **options: Any) ->
     return lake, Replay.of_messages(chosen, lake.root / "replay", **options)
 
 
-def _appended(
-    spark: SparkSession, data_dir: str, name: str, operator: Callable[[DataFrame], DataFrame], *topics: str
-) -> DataFrame:
-    lake, replay = _replay(spark, data_dir, *topics, drain=True)
+def _from_sales(spark: SparkSession, data_dir: str, name: str, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    lake, replay = _replay(spark, data_dir, SALES, drain=True)
     replay.run.append(operator(replay.stream()), lake[name]).awaitTermination()
     return lake[name].read()
 
@@ -117,34 +114,37 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sales per store, by event time."""
     hourly = partial(stateful.windowed_sales, by="store_id", length=timedelta(hours=1))
-    return _appended(spark, data_dir, "gold.store_hourly", hourly, SALES)
+    return _from_sales(spark, data_dir, "gold.store_hourly", hourly)
 
 
 def stream_window_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per channel over an hour that moves every 15 minutes."""
     moving = partial(stateful.windowed_sales, by="channel", length=timedelta(hours=1), slide=timedelta(minutes=15))
-    return _appended(spark, data_dir, "gold.channel_moving_hour", moving, SALES)
+    return _from_sales(spark, data_dir, "gold.channel_moving_hour", moving)
 
 
 def stream_window_agg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per event type, waiting a whole day for stragglers."""
     daily = partial(stateful.windowed_sales, by="event_type", length=timedelta(days=1), lag=timedelta(days=1))
-    return _appended(spark, data_dir, "gold.event_type_daily", daily, SALES)
+    return _from_sales(spark, data_dir, "gold.event_type_daily", daily)
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's visits, separated by more than 30 minutes of silence."""
-    return _appended(spark, data_dir, "gold.visits", stateful.customer_sessions, SALES)
+    return _from_sales(spark, data_dir, "gold.visits", stateful.customer_sessions)
 
 
 def stream_refund_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refund with the sales that it may take back; a refund without one has nulls."""
-    return _appended(spark, data_dir, "quality.refund_matches", stateful.match_refunds, SALES, REFUNDS)
+    lake, replay = _replay(spark, data_dir, SALES, REFUNDS, drain=True)
+    matches = lake["quality.refund_matches"]
+    refunds.match_refunds(replay.stream(), lake["silver.recent_events"], matches, replay.run).awaitTermination()
+    return matches.read().drop("batch_id")
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep Silver current from the sales topic. Returns the last valid version of each event."""
-    lake, replay = _replay(spark, data_dir, SALES, min_batches=3)
+    lake, replay = _replay(spark, data_dir, SALES, batches=3)
     silver, quarantine = lake["silver.live_transactions"], lake["quarantine.live_transactions"]
     upserts.maintain_silver(replay.stream(), silver, quarantine, replay.run).awaitTermination()
     return silver.read().select("event_id", "event_time", "amount", "customer_id", "store_id", "channel", "kafka_ts")
@@ -152,7 +152,7 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily revenue of each sales region current from the sales topic."""
-    lake, replay = _replay(spark, data_dir, SALES, min_batches=3)
+    lake, replay = _replay(spark, data_dir, SALES, batches=3)
     silver, quarantine = lake["silver.live_transactions"], lake["quarantine.live_transactions"]
     stores, gold = read_table(spark, data_dir, "stores"), lake["gold.region_daily"]
     upserts.maintain_region_totals(replay.stream(), stores, silver, quarantine, gold, replay.run).awaitTermination()

@@ -21,6 +21,7 @@ END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
 
 # A task is worth starting for this many rows, and is given no more than that many in one batch.
 _TASK_ROWS = (5_000, 500_000)
+_MIN_BATCHES = 2
 
 
 def heartbeat(spark: SparkSession, at: datetime) -> DataFrame:
@@ -39,11 +40,15 @@ class Replay:
     batches: int
 
     @classmethod
-    def plan(cls, rows: DataFrame, folder: Location, min_batches: int = 3) -> "Replay":
-        """Size a replay of these rows, without publishing any yet. More rows mean more batches, not more state."""
+    def plan(cls, rows: DataFrame, folder: Location, batches: int | None = None) -> "Replay":
+        """Size a replay of these rows, without publishing any yet.
+
+        By default more rows mean more batches, so that a job's state stays small. A job whose state is a stored
+        table does less work in few large ones.
+        """
         count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
         fewest, most = _TASK_ROWS
-        batches = max(min_batches, math.ceil(count / (cores * most)))
+        batches = batches or max(_MIN_BATCHES, math.ceil(count / (cores * most)))
         tasks = min(max(count // (batches * fewest), 1), cores)
         segment_rows = math.ceil((count + 1) / (batches * tasks) / PLANNED_FILL)
         archive = SegmentFolder.create(folder / "segments", rows.schema, segment_rows)
@@ -55,12 +60,12 @@ class Replay:
         messages: DataFrame,
         folder: Location,
         order_by: Sequence[str] = BY_ARRIVAL,
-        min_batches: int = 2,
+        batches: int | None = None,
         drain: bool = False,
     ) -> "Replay":
-        """Publish archived messages. ``drain`` ends them with a heartbeat that closes every window, session and join."""
+        """Publish archived messages. ``drain`` ends them with a heartbeat, which lets out all that a job holds back."""
         messages = messages.to(MESSAGE)
-        replay = cls.plan(messages, folder, min_batches)
+        replay = cls.plan(messages, folder, batches)
         if drain:
             messages = messages.union(heartbeat(messages.sparkSession, END_OF_TIME))
         replay.archive.publish(messages, order_by, replay.batches * replay.tasks)

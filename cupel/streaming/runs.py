@@ -50,8 +50,13 @@ class StreamRun:
         writer = rows.writeStream.foreachBatch(lambda batch, batch_id: append_batch(finish(batch), batch_id, table))
         return self._start(rows, writer.outputMode(output_mode))
 
-    def each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Hand each micro-batch, cached, to a function. After a stop it may get its last batch again."""
+    def each_batch(
+        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], cache: bool = True
+    ) -> StreamingQuery:
+        """Hand each micro-batch to a function, which after a stop may get its last batch again.
+
+        The batch is cached unless the function reads it only once.
+        """
 
         def handle_cached(batch: DataFrame, batch_id: int) -> None:
             try:
@@ -59,7 +64,7 @@ class StreamRun:
             finally:
                 batch.unpersist()
 
-        return self._start(rows, rows.writeStream.foreachBatch(handle_cached))
+        return self._start(rows, rows.writeStream.foreachBatch(handle_cached if cache else handle))
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         spark = rows.sparkSession

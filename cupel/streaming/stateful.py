@@ -1,6 +1,6 @@
-"""Deduplication, windows, sessions and joins by event time.
+"""Deduplication, windows and sessions by event time.
 
-Each forgets a key, window or sale once the watermark shows that no timely event can change it, so state follows the
+Each forgets a key, window or session once the watermark shows that no timely event can change it, so state follows the
 traffic of the lag and not the length of the stream. Subscribe to the heartbeat topic too, so that the last results
 come out when a topic falls silent.
 """
@@ -15,12 +15,10 @@ from cupel.functions.dates import interval_text
 from cupel.functions.money import money_sum, to_money
 from cupel.functions.text import label, or_unknown
 from cupel.sources.tables import Table
-from cupel.sources.topics import HEARTBEAT_TOPIC
 from cupel.streaming.event_time import WATERMARK_LAG, timely_events
 from cupel.streaming.runs import StreamRun
 
 SESSION_GAP = timedelta(minutes=30)
-REFUND_PERIOD = timedelta(days=7)
 
 _LABELS = ("channel", "event_type")
 
@@ -69,38 +67,3 @@ def customer_sessions(messages: DataFrame, gap: timedelta = SESSION_GAP, lag: ti
         .agg(F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event"), *_sales())
         .drop("session_window")
     )
-
-
-def match_refunds(
-    messages: DataFrame,
-    refund_topic: str = "refunds",
-    sale_topic: str = "transactions",
-    period: timedelta = REFUND_PERIOD,
-    lag: timedelta = WATERMARK_LAG,
-) -> DataFrame:
-    """Each refund with every sale of its order and product in the ``period`` before it, or with nulls if none."""
-
-    def side(topic: str, name: str) -> DataFrame:
-        own = messages.where(F.col("topic").isin(topic, HEARTBEAT_TOPIC))
-        events = timely_events(own, lag, "event_id", "order_id", "product_id")
-        names = ("event_id", "event_time", "timestamp", "order_id", "product_id")
-        # Grouping, unlike ``dropDuplicates``, collapses the copies of a message before they are shuffled.
-        return events.groupBy(*names).count().select(*[F.col(field).alias(f"{name}_{field}") for field in names])
-
-    # Spark expires state by the bounds on the instants. It counts their interval in local days, so they allow for a
-    # change of clocks, and the exact test is on epoch milliseconds.
-    generous = int((period + timedelta(hours=2)).total_seconds())
-    matches = F.expr(f"""
-        refund_order_id = sale_order_id AND refund_product_id = sale_product_id
-        AND sale_event_time <= refund_event_time AND sale_event_time >= refund_event_time - INTERVAL {generous} SECONDS
-        AND sale_timestamp >= refund_timestamp - {period // timedelta(milliseconds=1)}
-    """)
-    matched = side(refund_topic, "refund").join(side(sale_topic, "sale"), matches, "left")
-    return matched.select(
-        "refund_event_id",
-        F.col("refund_event_time").alias("refund_time"),
-        F.col("refund_order_id").alias("order_id"),
-        F.col("refund_product_id").alias("product_id"),
-        "sale_event_id",
-        F.col("sale_event_time").alias("sale_time"),
-    )

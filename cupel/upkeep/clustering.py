@@ -2,14 +2,12 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.joins import estimated_bytes
 from cupel.operators.ranges import Ranges
+from cupel.session import estimated_bytes
 from cupel.sources.tables import Table
 from cupel.upkeep.compaction import TARGET_FILE_BYTES
 
@@ -27,7 +25,7 @@ def cluster(rows: DataFrame, target: Table, columns: Sequence[str], files: int |
     """
     files = files or max(MIN_FILES, math.ceil(estimated_bytes(rows) / TARGET_FILE_BYTES))
     bits = min(math.ceil(math.log2(files * _CELLS_PER_FILE) / len(columns)), _MAX_BITS)
-    placed = rows.withColumns({"_z": _z_value(rows, columns, bits), "_row": F.monotonically_increasing_id()})
+    placed = _with_z_value(rows, columns, bits).withColumn("_row", F.monotonically_increasing_id())
     # The last key lets even rows that are equal in every column fill several files.
     ordered = placed.repartitionByRange(files, "_z", *columns, "_row").sortWithinPartitions("_z", *columns)
     target.overwrite(ordered.drop("_z", "_row"), clustered=True)
@@ -46,15 +44,15 @@ def file_ranges(table: Table, columns: Sequence[str]) -> DataFrame:
     return with_file_number(table).groupBy("file_no").agg(F.count("*").alias("row_count"), *bounds)
 
 
-def _z_value(rows: DataFrame, columns: Sequence[str], bits: int) -> Column:
-    """The bits of the columns' quantile numbers, interleaved."""
+def _with_z_value(rows: DataFrame, columns: Sequence[str], bits: int) -> DataFrame:
+    """Add ``_z``: the bits of the columns' quantile numbers, interleaved."""
     row_count, cells = rows.count(), 1 << bits
-    parts = []
+    placed = rows.withColumn("_z", F.lit(0).cast("long"))
     for axis, name in enumerate(columns):
         # The other columns break ties, so a popular value spreads over as many quantiles as its rows fill.
-        value = F.struct(name, *[other for other in columns if other != name])
-        quantiles = Ranges.of(rows, value, cells, row_count)
+        quantiles = Ranges.of(rows, F.struct(name, *[other for other in columns if other != name]), cells, row_count)
         ranks = [index * cells // (len(quantiles.cuts) + 1) for index in range(len(quantiles.cuts) + 1)]
         spread = [sum((rank >> bit & 1) << (bit * len(columns) + axis) for bit in range(bits)) for rank in ranks]
-        parts.append(F.get(F.from_json(F.lit(str(spread)), "array<bigint>"), quantiles.index(value)))
-    return reduce(add, parts)
+        own_bits = F.get(F.from_json(F.lit(str(spread)), "array<bigint>"), "_quantile")
+        placed = quantiles.numbered(placed, "_quantile").withColumn("_z", F.col("_z") + own_bits).drop("_quantile")
+    return placed

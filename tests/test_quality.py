@@ -4,7 +4,15 @@ import pytest
 from pyspark.sql.types import StructType
 
 from cupel.quality.anomalies import amount_drift, volume_spikes
-from cupel.quality.checks import FreshnessCheck, NullRateCheck, ReferentialCheck, SchemaCheck, VolumeCheck
+from cupel.quality.checks import (
+    FreshnessCheck,
+    NullRateCheck,
+    ReferentialCheck,
+    RuleCheck,
+    SchemaCheck,
+    UniqueCheck,
+    VolumeCheck,
+)
 from cupel.quality.results import RunSummary, save_results, summarize
 from cupel.quality.runner import Suite
 from cupel.quality.suites import configured_suite, run_and_save
@@ -58,6 +66,24 @@ def test_referential_check(spark, keys, expected):
     assert outcome(ReferentialCheck("parent", parents, "id"), frame(spark, "parent int", zip(keys))) == expected
 
 
+@pytest.mark.parametrize(
+    "keys, expected",
+    [
+        ([(1, "a"), (1, "b"), (None, "a")], (True, 0.0, "0 duplicate records (0.000%)")),
+        ([(1, "a"), (1, "a"), (1, "a"), (None, None), (None, None)], (False, 0.6, "3 duplicate records (60.000%)")),
+        ([], (True, 0.0, "0 duplicate records (0.000%)")),
+    ],
+)
+def test_unique_check(spark, keys, expected):
+    assert outcome(UniqueCheck(["n", "name"]), frame(spark, "n int, name string", keys)) == expected
+
+
+@pytest.mark.parametrize("limit, passes", [(0.25, True), (0.24, False)])
+def test_rule_check_counts_false_but_not_null(spark, limit, passes):
+    records = frame(spark, "n int", [(1,), (2,), (0,), (None,)])
+    assert outcome(RuleCheck("positive", "n > 0", limit), records) == (passes, 0.25, "1 failing records (25.000%)")
+
+
 @pytest.mark.parametrize("count, passes", [(1, False), (2, True), (4, True), (5, False)])
 def test_volume_check(spark, count, passes):
     assert outcome(VolumeCheck(2, 4), spark.range(count)) == (passes, count, f"Row count {count} vs expected [2, 4]")
@@ -94,6 +120,8 @@ def test_a_suite_gives_what_its_checks_give_alone(spark, odd_dir):
         {"check": "referential", "child_key": "store_id", "parents": "stores"},
         {"check": "volume", "min_rows": 1, "max_rows": 10},
         {"check": "schema", "expected": "order_id long"},
+        {"check": "unique", "columns": ["customer_id", "order_ts"]},
+        {"check": "rule", "rule": "not_negative", "condition": "total_amount >= 0"},
     ]
     suite = configured_suite("orders", "silver", entries, {"customers": customers, "stores": stores}.get)
     alone = [rows(Suite("orders", "silver", [check]).run(orders, NOW))[0] for check in suite.checks]

@@ -41,6 +41,8 @@ STATEMENTS = {
     silver.silver_enforce_schema: silver_sql.ENFORCED_CSV_RECORDS,
     silver.silver_normalize: silver_sql.NORMALIZED_CUSTOMERS,
     silver.silver_customer_identity: silver_sql.CUSTOMER_MASTERS,
+    silver.silver_repair_values: silver_sql.REPAIRED_MESSAGES,
+    silver.silver_all_routes: silver_sql.ALL_ROUTES,
     quality.orphan_rows: quality_sql.ORPHAN_ORDERS,
     quality.dq_schema: quality_sql.SCHEMA_CHECKS,
     quality.dq_null_rate: quality_sql.DAILY_NULL_RATES,
@@ -48,6 +50,7 @@ STATEMENTS = {
     quality.dq_volume: quality_sql.DAILY_VOLUMES,
     quality.dq_freshness: quality_sql.STORE_FRESHNESS,
     quality.dq_suite: quality_sql.STANDARD_SUITES,
+    quality.dq_expectations: quality_sql.DAILY_EXPECTATIONS,
     quality.dq_persist: quality_sql.SAVED_DAILY_RESULTS,
     quality.quality_run: quality_sql.SILVER_CHECKS,
     quality.dq_summary: quality_sql.DAILY_SUMMARY,
@@ -75,6 +78,8 @@ STATEMENTS = {
     cdc.cdc_point_in_time: cdc_sql.ATTRIBUTES_AT_ORDER_TIME,
     cdc.cdc_chain_audit: cdc_sql.BROKEN_LINKS,
     monitoring.job_volume: monitoring_sql.JSON_LOAD_VOLUME,
+    monitoring.load_completeness: monitoring_sql.COMPLETENESS,
+    monitoring.sla_scorecard: monitoring_sql.DAILY_SCORECARD,
     monitoring.sla_breaches: monitoring_sql.BREACHES,
     monitoring.sla_attainment: monitoring_sql.WEEKLY_ATTAINMENT,
     monitoring.sla_root_cause: monitoring_sql.ROOT_CAUSES,

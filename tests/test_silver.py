@@ -5,11 +5,13 @@ from pyspark.sql.types import StructType
 
 from cupel.bronze.batch import dated_by_arrival
 from cupel.bronze.queries import bronze_rows
+from cupel.schemas import MESSAGE
 from cupel.silver.customers import normalize_customers
 from cupel.silver.enforcement import compliance_rate, enforce_schema
+from cupel.silver.repairs import repair_messages
 from cupel.silver.transactions import invalid_transactions, merge_load, rebuild_silver, valid_transactions
 from cupel.sources.datasets import read_table
-from tests.support import at, data_files, frame, millis, rows
+from tests.support import at, data_files, frame, message, millis, rows
 
 MONDAY, TUESDAY = millis("2024-01-01T10:00"), millis("2024-01-02T10:00")
 
@@ -69,6 +71,21 @@ def test_enforcing_a_schema_marks_failures_but_not_gaps(spark):
     assert compliance_rate(enforced) == 0.75
 
 
+def test_text_is_repaired_only_where_it_can_mean_one_thing(spark):
+    sent = [
+        {"timestamp": MONDAY, "amount": 1.5, "customer_id": 7},
+        {"timestamp": "2024-01-01T11:00:00+01:00", "amount": "12,5", "customer_id": "C-7"},
+        {"timestamp": "2024-01-01T10:00:00", "amount": "1,250", "customer_id": "7"},
+        {"timestamp": MONDAY, "amount": "-3,00"},
+    ]
+    messages = frame(spark, MESSAGE, [message(n, "2024-01-02", {"event_id": "e", **r}) for n, r in enumerate(sent)])
+    assert rows(repair_messages(messages).drop("topic", "partition", "event_id")) == [
+        (1, MONDAY, 12.5, 7, ["timestamp", "amount", "customer_id"], [], True),
+        (2, None, None, 7, ["customer_id"], ["timestamp", "amount"], False),
+        (3, MONDAY, -3.0, None, ["amount"], [], False),
+    ]
+
+
 def test_normalizing_customers_twice_changes_nothing(spark, odd_dir):
     once = normalize_customers(read_table(spark, odd_dir, "customer_snapshot"))
     assert rows(normalize_customers(once)) == rows(once)

@@ -14,7 +14,7 @@ from cupel.schemas import EXTENDED_TRANSACTION, MESSAGE
 from cupel.sources.datasets import read_table, read_tables
 from cupel.sources.segments import SegmentFolder
 from cupel.sources.topics import TopicSource
-from cupel.streaming import ingestion, lateness, monitors, queries, sql, stateful, upserts
+from cupel.streaming import ingestion, lateness, monitors, queries, refunds, sql, stateful, upserts
 from cupel.streaming.replay import BY_ARRIVAL, END_OF_TIME, Replay, heartbeat
 from cupel.streaming.runs import StreamRun
 from tests.support import ask_duckdb, assert_matches_sql, at, frame, message, millis, rows, write_file
@@ -143,8 +143,22 @@ def test_the_refund_period_is_exact_across_a_change_of_clocks(spark, lake):
 
     messages = pair(1, "2024-03-05", "2024-03-12") + pair(2, "2024-10-30", "2024-11-06T00:00:00.001")
     replay = Replay.of_messages(frame(spark, MESSAGE, messages), lake.root / "replay", drain=True)
-    replay.run.append(stateful.match_refunds(replay.stream()), lake["quality.matches"]).awaitTermination()
-    assert rows(lake["quality.matches"].read(), "order_id", "sale_event_id") == [(1, "e1"), (2, None)]
+    query, matches = matching(replay, lake, None)
+    query.awaitTermination()
+    assert rows(matches.read(), "order_id", "sale_event_id") == [(1, "e1"), (2, None)]
+
+
+def test_sales_are_forgotten_once_no_refund_can_reach_them(lake, archive, run, publish):
+    def advance(offset, day, topic):
+        publish(sale(offset, day, topic=topic, order_id=1, product_id=1))
+        matching(Replay(archive, run, tasks=1, batches=1), lake, None)[0].awaitTermination()
+        return [event_id for (event_id,) in rows(lake["silver.recent_events"].read(), "event_id")]
+
+    assert advance(0, "2024-01-01T12:00", "transactions") == []
+    assert advance(1, "2024-01-08T12:00", "refunds") == ["e0"]
+    assert advance(2, "2024-01-09T12:00", "refunds") == ["e0", "e1"]
+    assert advance(3, "2024-01-10T12:00", "refunds") == ["e1", "e2"]
+    assert rows(lake["quality.refund_matches"].read(), "refund_event_id", "sale_event_id") == [("e1", "e0"), ("e2", None)]
 
 
 def test_dedup_keeps_one_real_copy_of_each_timely_event(spark, data_dir):
@@ -162,6 +176,11 @@ def deduplicating(replay, lake, _):
     return stateful.append_first_copies(replay.stream(), events, replay.run), events
 
 
+def matching(replay, lake, _):
+    matches = lake["quality.refund_matches"]
+    return refunds.match_refunds(replay.stream(), lake["silver.recent_events"], matches, replay.run), matches
+
+
 def routing(replay, lake, _):
     dead = lake["quarantine.dead_letters"]
     return ingestion.route_messages(replay.stream(), lake["bronze.messages"], dead, replay.run), dead
@@ -187,7 +206,7 @@ JOBS = {
     "dedup": (deduplicating, SALES_ONLY, f"SELECT DISTINCT event_id, event_time FROM ({sql.TIMELY_COPIES})"),
     "windows": (appending(partial(stateful.windowed_sales, by="store_id", length=HOUR)), SALES_ONLY, sql.HOURLY_STORE_SALES),
     "sessions": (appending(stateful.customer_sessions), SALES_ONLY, sql.CUSTOMER_SESSIONS),
-    "refunds": (appending(stateful.match_refunds), ALL_TOPICS, sql.REFUND_MATCHES),
+    "refunds": (matching, ALL_TOPICS, sql.REFUND_MATCHES),
     "dead letters": (routing, ALL_TOPICS, sql.DEAD_LETTERS),
     "late messages": (catching, ALL_TOPICS, sql.LATE_MESSAGES),
     "quality": (monitoring, ALL_TOPICS, sql.HOURLY_QUALITY),

@@ -9,13 +9,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cupel.operators import latest
 from cupel.operators.latest import upsert
 from cupel.sources.delta import partition_predicate
 from cupel.sources.evolution import SchemaConflictError, evolve
 from cupel.sources.lake import TABLE_FORMATS
 from cupel.sources.scratch import materialize, shared_folder
 from cupel.sources.tables import Table
-from tests.support import data_files, frame, rows
+from tests.support import data_files, frame, physical_plan, rows
 
 ONE, TWO, THREE = (date(2024, 1, day) for day in (1, 2, 3))
 
@@ -90,12 +91,14 @@ def test_a_failed_job_leaves_the_earlier_rows_readable(parquet_table):
 
 def test_a_rewrite_stopped_between_dropping_and_moving_a_folder_loses_nothing(spark, parquet_table, monkeypatch):
     def stop_half_way(*_):
-        Table._write_nothing(parquet_table, parquet_table._folders([ONE]).values())
+        Table._write_nothing(parquet_table, parquet_table._folders([ONE]))
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(parquet_table, "_swap_in", stop_half_way)
         parquet_table.rewrite([ONE, TWO], lambda stored: stored)
+    assert rows(parquet_table.read()) == [(1, ONE), (2, TWO)]
+    assert rows(parquet_table.read([ONE, THREE])) == [(1, ONE)]
 
     for n in (3, 4):
         Table(spark, parquet_table.path, ["day"]).append(frame(spark, "n long, day date", [(n, ONE)]))
@@ -126,6 +129,19 @@ def test_upserts_in_any_order_and_repeated_keep_the_greatest_version(spark, tmp_
     assert rows(table.read(), "key", "version") == sorted(dict(sorted(sum(batches, []))).items())
 
 
+def test_a_small_upsert_into_a_large_table_shuffles_only_its_own_keys(spark, tmp_path, monkeypatch):
+    table, schema = Table(spark, str(tmp_path / "table"), ["day"]), "key int, version int, first int, day date"
+    upsert(table, frame(spark, schema, [(key, 1, 1, ONE) for key in (None, 1, 2, 3)]), ["key"], ["version"])
+    plans, swap_in = [], table._swap_in
+    monkeypatch.setattr(latest, "SMALL_WRITE_BYTES", 0)
+    monkeypatch.setattr(table, "_swap_in", lambda new, *rest: (plans.append(physical_plan(new)), swap_in(new, *rest)))
+
+    changes = [(None, 2, 2, ONE), (1, 2, 2, ONE), (1, 3, 2, ONE), (2, 0, 2, ONE), (4, 1, 2, TWO)]
+    upsert(table, frame(spark, schema, changes), ["key"], ["version"], set_once=["first"])
+    assert rows(table.read()) == [(None, 2, 1, ONE), (1, 3, 1, ONE), (2, 1, 1, ONE), (3, 1, 1, ONE), (4, 1, 2, TWO)]
+    assert "BroadcastHashJoin LeftAnti" in plans[0]
+
+
 def test_the_delta_partition_predicate_picks_exactly_its_values(spark):
     values = frame(spark, "name string", [("a",), ("it's \\",), (None,), ("other",)])
     assert rows(values.where(partition_predicate("name", ["a", "it's \\", None]))) == [(None,), ("a",), ("it's \\",)]
