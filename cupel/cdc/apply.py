@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.latest import latest_per_key, upsert
+from cupel.schemas import CUSTOMER_STATE
 from cupel.sources.tables import Table
 
-CUSTOMER_ATTRIBUTES = ("full_name", "email", "phone", "segment", "country", "balance")
+CUSTOMER_ATTRIBUTES = tuple(CUSTOMER_STATE.names)
 
 # Keys are hashed into this many partitions, of which a merge rewrites those that it has changes for.
 # A stored table depends on the number, so it must not change.
@@ -24,7 +25,7 @@ def is_delete() -> Column:
 
 def resulting_rows(changes: DataFrame, key: str = "customer_id") -> DataFrame:
     """The row that each change leaves: its key, attributes, ``lsn`` and ``is_deleted``. A tombstone's are null."""
-    left = changes.select(key, F.when(~is_delete(), F.col("after")).alias("after"), "lsn", is_delete().alias("is_deleted"))
+    left = changes.withColumns({"after": F.when(~is_delete(), F.col("after")), "is_deleted": is_delete()})
     return left.select(key, "after.*", "lsn", "is_deleted")
 
 

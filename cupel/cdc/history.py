@@ -88,7 +88,8 @@ def broken_links(
 
     is_live = F.col("prior.state.is_deleted").eqNullSafe(False)
     needs_row = F.col("op").isin("u", "d")
-    claimed, actual = (F.struct(*[F.col(f"{side}.{name}") for name in attributes]) for side in ("before", "prior.state"))
+    claimed = F.struct(*[f"before.{name}" for name in attributes])
+    actual = F.struct(*[f"prior.state.{name}" for name in attributes])
     faults = {
         "already_exists": (F.col("op") == "c") & is_live,
         "missing_row": needs_row & ~is_live,

@@ -1,6 +1,8 @@
 """What the change-log queries return, in DuckDB SQL."""
 
-LATEST_CHANGES = "(SELECT * FROM customer_cdc QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY lsn DESC) = 1)"
+LATEST_CHANGES = """(
+    SELECT * FROM customer_cdc QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY lsn DESC) = 1
+)"""
 
 # The snapshot rows followed by each change once, with the attributes that each leaves.
 _STATES = """(

@@ -1,165 +1,123 @@
 """The command line: one command for each job that a scheduler starts."""
 
-import argparse
-import json
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import asdict
-from datetime import UTC, date, datetime, timedelta
-
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
-
-from cupel.bronze import batch
-from cupel.plans import adhoc
-from cupel.plans.refresh import STAGES, Refresh
-from cupel.quality import suites
-from cupel.schemas import TRANSACTION
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
+
+from cupel import commands
+from cupel.catalog import ready_made_queries
+from cupel.plans.refresh import STAGES
 from cupel.session import get_session
-from cupel.silver.customers import normalize_customers
-from cupel.sources.files import FORMATS, SOURCE_FILE, read_source
-from cupel.sources.lake import LAYERS, PARTITIONING, TABLE_FORMATS, Lake
-from cupel.sources.location import Location
+from cupel.sources.files import FORMATS
+from cupel.sources.lake import LAYERS, TABLE_FORMATS
 from cupel.sources.tables import Table
-from cupel.sources.topics import MAX_MESSAGES_PER_TRIGGER, TopicSource
-from cupel.streaming import ingestion, monitors
-from cupel.streaming.runs import TRIGGER_INTERVAL, StreamRun
-from cupel.upkeep import compaction, retention
-
-# The exit status of `check` when a critical check fails. 1 is a crash and 2 a usage error.
-BLOCKED = 3
-
-Command = Callable[[SparkSession, argparse.Namespace], int | None]
-
-
-def ingest_batch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the files under a path as one date of a Bronze table."""
-    schema = StructType.fromDDL(args.schema) if args.schema else None
-    _print(asdict(batch.ingest_batch(args.source, _bronze(spark, args), args.partition_date, schema, args.format)))
-
-
-def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Reload a range of dates of a Bronze table."""
-    batch.backfill(args.source, _bronze(spark, args), args.first, args.last, args.arrival_column, args.format)
+from cupel.sources.topics import MAX_MESSAGES_PER_TRIGGER
+from cupel.streaming.jobs import LIVE_JOBS
+from cupel.streaming.runs import TRIGGER_INTERVAL
 
 
-def ingest_stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stream a topic into Bronze, recording each micro-batch's progress."""
-    lake = _lake(spark, args)
-    source = TopicSource(args.source, args.starting, args.max_messages)
-    run = StreamRun(args.checkpoint, None if args.available_now else timedelta(seconds=args.trigger_seconds))
-    schema = StructType.fromDDL(args.schema) if args.schema else TRANSACTION
-    monitors.follow(ingestion.ingest_topic(args.topic, source, lake, run, schema), lake.root / "progress" / args.topic)
+def _lake(parser: ArgumentParser) -> None:
+    parser.add_argument("--lake", required=True, help="the folder under which the tables lie")
 
 
-def check(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Check a table and save the results. Exits with status 3 if they block promotion."""
-    lake = _lake(spark, args)
-    rows = lake[f"{args.layer}.{args.table}"].read()
-    if args.checks:
-        entries = Location(spark, args.checks).read_json()
-        suite = suites.configured_suite(args.table, args.layer, entries, lambda name: lake[name].read())
-    elif (args.layer, args.table) == ("silver", "transactions"):
-        suite = suites.silver_transactions_suite(lake["silver.customers"].read())
-    else:
-        suite = suites.standard_suite(args.table, args.layer, rows.columns)
-    _, summary = suites.run_and_save(suite, rows, lake["quality.results"], args.as_of)
-    _print(asdict(summary))
-    return BLOCKED if summary.blocks_promotion else 0
+def _table(parser: ArgumentParser) -> None:
+    _lake(parser)
+    parser.add_argument("--layer", required=True, choices=LAYERS)
+    parser.add_argument("--table", required=True)
 
 
-def load_customers(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the Silver customer table from a snapshot."""
-    snapshot = read_source(spark, args.source, source_format=args.format).drop(SOURCE_FILE)
-    _lake(spark, args)["silver.customers"].overwrite(normalize_customers(snapshot))
+def _target(parser: ArgumentParser) -> None:
+    parser.add_argument("--target", required=True, help="the folder of the table to write")
 
 
-def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Take exports through Bronze, Silver and the quality gate to Gold. The same run id resumes a stopped run."""
-    lake, exports = _lake(spark, args), read_source(spark, args.source, source_format=args.format)
-    records = Refresh(lake, exports, lake["silver.customers"].read(), args.run_id).run(args.through)
-    _print({record.stage: record.row_count for record in records})
+def _files(parser: ArgumentParser) -> None:
+    parser.add_argument("--source", required=True, help="a file, or a folder that is read with all folders below it")
+    parser.add_argument("--format", choices=FORMATS, help="of the source; by default what its path implies")
 
 
-def sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run SQL over a lake, in which a table such as gold.store_daily is named gold_store_daily."""
-    result = adhoc.run_sql(spark, args.statement, adhoc.stored_tables(_lake(spark, args)))
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.show, truncate=False)
+def _schema(parser: ArgumentParser) -> None:
+    parser.add_argument("--schema", help="in DDL; by default inferred, or for a stream the transaction record")
 
 
-def expire(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Empty the dates of a table that are past its layer's retention."""
-    table = _lake(spark, args)[f"{args.layer}.{args.table}"]
-    _print(retention.apply_retention(table, args.layer, args.as_of or datetime.now(UTC).date()).first().asDict())
+def _arrival(parser: ArgumentParser) -> None:
+    parser.add_argument("--arrival-column", default="landed_at", help="the time that says which load a row is in")
 
 
-def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small files of a table."""
-    files = compaction.compact(_lake(spark, args)[f"{args.layer}.{args.table}"])
-    _print(files.selectExpr("sum(files_before) AS files_before", "sum(files_after) AS files_after").first().asDict())
+def _topics(parser: ArgumentParser) -> None:
+    parser.add_argument("--source", required=True, help="Kafka bootstrap servers, or a folder of archived messages")
+    parser.add_argument("--starting", choices=("latest", "earliest"), default="latest", help="of a first start")
+    parser.add_argument("--max-messages", type=int, default=MAX_MESSAGES_PER_TRIGGER, help="per micro-batch")
 
 
-def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
-    return Lake(spark, args.lake, args.table_format)
+def _trigger(parser: ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, help="the folder in which the job keeps its position")
+    parser.add_argument("--trigger-seconds", type=float, default=TRIGGER_INTERVAL.total_seconds())
+    parser.add_argument("--available-now", action="store_true", help="stop once all that has arrived is worked off")
 
 
-def _bronze(spark: SparkSession, args: argparse.Namespace) -> Table:
-    return TABLE_FORMATS[args.table_format](spark, args.target, PARTITIONING["bronze"])
+def _result(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="a new folder for the whole result, as Parquet")
+    parser.add_argument("--show", type=int, default=50, help="how many rows to print otherwise")
 
 
-def _print(report: dict) -> None:
-    print(json.dumps(report, default=str, ensure_ascii=False))
+def _one_of(parser: ArgumentParser, name: str, purposes: Mapping[str, str]) -> None:
+    """Add a positional argument, and list its choices at the end of the help."""
+    parser.add_argument(name, choices=purposes, metavar=name, help="one of those below")
+    parser.formatter_class = RawDescriptionHelpFormatter
+    width = max(map(len, purposes))
+    parser.epilog = "\n".join(f"  {choice:{width}}  {purpose}" for choice, purpose in purposes.items())
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="cupel", description="Ingest, check and refine data with Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(run: Command, *required: str) -> Callable[..., argparse.Action]:
-        options = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
-        for name in required:
-            options.add_argument(f"--{name}", required=True, choices=LAYERS if name == "layer" else None)
-        options.add_argument("--table-format", choices=TABLE_FORMATS, default=Table.format)
-        if "source" in required:
-            options.add_argument("--format", choices=FORMATS, help="of the source; by default what its path implies")
-        return options.add_argument
-
-    option = command(ingest_batch, "source", "target")
-    option("--partition-date", required=True, type=date.fromisoformat)
-    option("--schema", help="in DDL; by default it is inferred")
-
-    option = command(backfill, "source", "target")
-    option("--first", required=True, type=date.fromisoformat)
-    option("--last", required=True, type=date.fromisoformat)
-    option("--arrival-column", default="landed_at")
-
-    option = command(ingest_stream, "lake", "topic", "checkpoint")
-    option("--source", required=True, help="Kafka bootstrap servers, or a folder of archived messages")
-    option("--starting", choices=("latest", "earliest"), default="latest")
-    option("--max-messages", type=int, default=MAX_MESSAGES_PER_TRIGGER, help="per micro-batch")
-    option("--trigger-seconds", type=float, default=TRIGGER_INTERVAL.total_seconds())
-    option("--available-now", action="store_true", help="stop once everything that has arrived is stored")
-    option("--schema", help="of the payload, in DDL; by default the transaction record")
-
-    option = command(check, "lake", "layer", "table")
-    option("--checks", help="a JSON file that lists the checks")
-    option("--as-of", type=datetime.fromisoformat, help="the clock for freshness; by default now")
-
-    command(load_customers, "lake", "source")
-    command(refresh, "lake", "source", "run-id")("--through", choices=STAGES, default=STAGES[-1])
-
-    option = command(sql, "lake")
-    option("statement")
-    option("--output", help="a new folder for the whole result, as Parquet")
-    option("--show", type=int, default=50, help="how many rows to print otherwise")
-
-    command(expire, "lake", "layer", "table")("--as-of", type=date.fromisoformat, help="by default today")
-    command(compact, "lake", "layer", "table")
+    parser = ArgumentParser(prog="cupel", description="Ingest, check and refine data with Spark.")
+    parsers = parser.add_subparsers(required=True, metavar="command")
+
+    def command(run: Callable[..., int | None], *shared: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        own = parsers.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        own.set_defaults(run=run)
+        own.add_argument("--table-format", choices=TABLE_FORMATS, default=Table.format)
+        for add_options in shared:
+            add_options(own)
+        return own
+
+    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+
+    command(commands.ingest_batch, _files, _target, _schema).add_argument("--partition-date", required=True, **day)
+    backfill = command(commands.backfill, _files, _target, _arrival)
+    backfill.add_argument("--first", required=True, **day)
+    backfill.add_argument("--last", required=True, **day)
+    command(commands.ingest_hourly, _files, _lake, _arrival)
+    command(commands.ingest_responses, _files, _lake)
+    command(commands.ingest_stream, _topics, _lake, _trigger, _schema).add_argument("--topic", required=True)
+    command(commands.watch_files, _target, _trigger, _schema).add_argument("--source", required=True)
+    stream = command(commands.stream, _topics, _lake, _trigger)
+    _one_of(stream, "job", {name: job.purpose for name, job in LIVE_JOBS.items()})
+
+    command(commands.load_customers, _files, _lake)
+    command(commands.load_table, _files, _lake).add_argument("--table", required=True)
+    command(commands.apply_changes, _files, _lake).add_argument("--snapshot", help="the table before the first change")
+
+    check = command(commands.check, _table)
+    check.add_argument("--checks", help="a JSON file that lists the checks")
+    check.add_argument("--as-of", type=datetime.fromisoformat, help="the clock for freshness; by default now")
+    command(commands.export_gauges, _lake).add_argument("--output", required=True)
+
+    refresh = command(commands.refresh, _files, _lake)
+    refresh.add_argument("--run-id", required=True)
+    refresh.add_argument("--through", choices=STAGES, default=STAGES[-1], help="the last stage to run")
+    command(commands.replay, _lake).add_argument("--since", required=True, help="the first event date", **day)
+    command(commands.build_star, _lake)
+
+    command(commands.sql, _lake, _result).add_argument("statement")
+    query = command(commands.query, _result)
+    query.add_argument("--data", required=True, help="the folder of source tables")
+    _one_of(query, "name", {name: function.__doc__ for name, function in ready_made_queries().items()})
+
+    command(commands.expire, _table).add_argument("--as-of", help="by default today", **day)
+    command(commands.compact, _table)
+    command(commands.cluster, _table, _target).add_argument("--columns", required=True, nargs="+")
     return parser
 
 

@@ -44,7 +44,9 @@ def period_start(day: Column, grain: str) -> Column:
 
 def each_period(day: Column, grains: Sequence[str] = GRAINS) -> Column:
     """Generate one row of ``grain`` and ``period_start`` for every grain."""
-    periods = [F.struct(F.lit(grain).alias("grain"), period_start(day, grain).alias("period_start")) for grain in grains]
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), period_start(day, grain).alias("period_start")) for grain in grains
+    ]
     return F.inline(F.array(*periods))
 
 

@@ -13,13 +13,23 @@ from cupel.schemas import struct_of
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_object(value: Column, schema: StructType | MapType) -> Column:
-    """Bytes or text as a struct or map; null unless they are one complete JSON object."""
+def _parse_framed(value: Column, schema: StructType | MapType) -> Column:
     # Spark's parser stops at the first closing brace and treats broken text like a mistyped field. A marker
     # after the payload is reached only if everything before it was well formed, which tells the cases apart.
     framed = F.concat(F.lit('{"payload":'), F.try_validate_utf8(value.cast("string")), F.lit(',"complete":true}'))
-    frame = F.from_json(framed, struct_of(payload=schema, complete=BooleanType()), STRICT_JSON)
-    return F.get(F.filter(F.array(frame), lambda parsed: parsed["complete"]), 0)["payload"]
+    return F.from_json(framed, struct_of(payload=schema, complete=BooleanType()), STRICT_JSON)
+
+
+def _if_complete(frame: Column) -> Column:
+    return F.when(frame["complete"], frame["payload"])
+
+
+def parse_object(value: Column, schema: StructType | MapType) -> Column:
+    """Bytes or text as a struct or map; null unless they are one complete JSON object.
+
+    Spark interprets this expression. Where every row is parsed, ``with_payload`` is faster because it is compiled.
+    """
+    return F.get(F.transform(F.array(_parse_framed(value, schema)), _if_complete), 0)
 
 
 def with_payload(rows: DataFrame, value: str, schema: StructType | MapType) -> DataFrame:
@@ -27,7 +37,8 @@ def with_payload(rows: DataFrame, value: str, schema: StructType | MapType) -> D
 
     It comes from a generator because Catalyst would copy a plain expression into every later filter on its fields.
     """
-    return rows.withColumn("payload", F.explode(F.array(parse_object(F.col(value), schema))))
+    frames = rows.withColumn("payload", F.explode(F.array(_parse_framed(F.col(value), schema))))
+    return frames.withColumn("payload", _if_complete(F.col("payload")))
 
 
 def json_type(variant: Column) -> Column:

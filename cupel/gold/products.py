@@ -8,7 +8,6 @@ from cupel.functions.money import money_sum, or_zero, ratio
 from cupel.gold.dimensions import with_region
 from cupel.gold.sales import totals
 from cupel.operators.graphs import ancestors
-from cupel.operators.joins import lookup
 
 
 def top_products(transactions: DataFrame, stores: DataFrame, products: DataFrame, places: int = 10) -> DataFrame:

@@ -37,10 +37,8 @@ class AmountModel(StoredModel):
         """Ordinary least squares over each record once, from a single aggregation of means and covariances."""
         logs = records.distinct().select(*[F.log(name).alias(name) for name in ("list_price", "quantity", "amount")])
         cells = list(combinations_with_replacement(range(3), 2))
-        moments = logs.agg(
-            F.array(*map(F.avg, logs.columns)), F.array(*[F.covar_pop(logs[row], logs[column]) for row, column in cells])
-        )
-        means, entries = moments.first()
+        covariances = [F.covar_pop(logs[row], logs[column]) for row, column in cells]
+        means, entries = logs.agg(F.array(*map(F.avg, logs.columns)), F.array(*covariances)).first()
         if means[0] is None:
             return cls()
 

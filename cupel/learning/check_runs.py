@@ -68,8 +68,12 @@ def run_metrics(history: DataFrame) -> DataFrame:
     ).drop("session_window")
 
 
+def _factor_name(row: int, column: int) -> str:
+    return f"factor_{row}_{column}"
+
+
 def _factor(row: int, column: int) -> Column:
-    return F.col(f"factor_{row}_{column}")
+    return F.col(_factor_name(row, column))
 
 
 def fit_covariances(runs: DataFrame) -> DataFrame:
@@ -80,10 +84,11 @@ def fit_covariances(runs: DataFrame) -> DataFrame:
         products = F.coalesce(F.sum(F.when(healthy, F.col(KINDS[row]) * F.col(KINDS[column]))), F.lit(0.0))
         return (products + (_PRIOR_RUNS if row == column else 0)) / (F.count_if(healthy) + _PRIOR_RUNS)
 
-    model = runs.groupBy(*TABLE).agg(*[covariance(*cell).alias("factor_%d_%d" % cell) for cell in _LOWER_TRIANGLE])
+    model = runs.groupBy(*TABLE).agg(*[covariance(*cell).alias(_factor_name(*cell)) for cell in _LOWER_TRIANGLE])
     for row, column in _LOWER_TRIANGLE:
         rest = _factor(row, column) - sum(_factor(row, inner) * _factor(column, inner) for inner in range(column))
-        model = model.withColumn(f"factor_{row}_{column}", F.sqrt(rest) if row == column else rest / _factor(column, column))
+        entry = F.sqrt(rest) if row == column else rest / _factor(column, column)
+        model = model.withColumn(_factor_name(row, column), entry)
     return model
 
 

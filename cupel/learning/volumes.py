@@ -48,7 +48,8 @@ class VolumeModel(StoredModel):
         median = np.quantile(totals, 0.5, method="higher")
         usual = (totals >= median / _UNUSUAL_DAY) & (totals <= median * _UNUSUAL_DAY)
         # The mean of all usual days counts as one more day of every weekday, which steadies rare weekdays.
-        levels = np.array([np.append(totals[usual & (weekdays == day)], totals[usual].mean()).mean() for day in range(7)])
+        any_day = totals[usual].mean()
+        levels = np.array([np.append(totals[usual & (weekdays == day)], any_day).mean() for day in range(7)])
         shares = counts[usual].sum(axis=0) / max(totals[usual].sum(), 1)
 
         expected = np.outer(levels, shares)

@@ -44,7 +44,9 @@ def completeness(bronze: DataFrame, waiting_days: Sequence[int] = WAITING_DAYS)
         .groupBy(*EVENT_KEY)
         .agg(F.datediff(F.min("ingestion_date"), utc_date("event_time")).alias("days_late"))
     )
-    shares = [(F.count_if(F.col("days_late") <= days) / F.count("*")).alias(f"share_day_{days}") for days in waiting_days]
+    shares = [
+        (F.count_if(F.col("days_late") <= days) / F.count("*")).alias(f"share_day_{days}") for days in waiting_days
+    ]
     return events.groupBy(utc_date("event_time").alias("event_date")).agg(
         F.count("*").alias("events"), *shares, F.max("days_late").alias("complete_after_days")
     )

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cupel.bronze.flags import with_flags
 from cupel.bronze.messages import MESSAGE_ORDER, decode_messages
 from cupel.bronze.queries import bronze_rows
-from cupel.monitoring import loads, reconciliation, scorecard, sla, topics
+from cupel.monitoring import gauges, loads, reconciliation, scorecard, sla, topics
 from cupel.schemas import TRANSACTION, subset
 from cupel.silver.queries import silver_rows
 from cupel.silver.transactions import clean_transactions
 from cupel.sources.datasets import SNAPSHOT_TIME, read_table, read_tables
+from cupel.sources.lake import Lake
 
 
 def job_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,14 @@ def sla_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.daily_scorecard(*read_tables(spark, data_dir, *tables), SNAPSHOT_TIME)
 
 
+def dq_alert_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each check's latest state as gauges, and export them in the text format that alert rules watch."""
+    lake = Lake.scratch(spark)
+    stored = lake.publish("quality.gauges", gauges.check_gauges(read_table(spark, data_dir, "check_history")))
+    gauges.write_gauges(stored, (lake.root / "exported_gauges").path)
+    return stored
+
+
 def sla_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that ended, or are still open, more than 30 minutes after they were due."""
     return sla.breaches(read_table(spark, data_dir, "job_runs"), SNAPSHOT_TIME)

@@ -113,7 +113,8 @@ BRONZE_ACCOUNTS = f"""
 SELECT load_date, bronze_rows, rejected_rows, bronze_rows - rejected_rows - count(record_id) AS duplicate_rows,
        count(record_id) AS silver_rows, {money_sum("amount")} AS silver_amount
 FROM (
-    SELECT {utc_date("landed_at")} AS load_date, count(*) AS bronze_rows, count(*) FILTER (NOT {IS_VALID}) AS rejected_rows
+    SELECT {utc_date("landed_at")} AS load_date, count(*) AS bronze_rows,
+           count(*) FILTER (NOT {IS_VALID}) AS rejected_rows
     FROM raw_transactions GROUP BY load_date
 ) LEFT JOIN {CLEAN} ON {utc_date("landed_at")} = load_date
 GROUP BY load_date, bronze_rows, rejected_rows
@@ -157,16 +158,33 @@ GROUP BY event_date
 
 DAILY_SCORECARD = f"""
 WITH tallies(service_level, day, items, faults, max_rate) AS (
-    SELECT 'schema_compliance', arrival_date, CAST(sum(messages) AS BIGINT), CAST(sum(messages - compliant) AS BIGINT), 1e-3
+    SELECT 'schema_compliance', arrival_date, CAST(sum(messages) AS BIGINT),
+           CAST(sum(messages - compliant) AS BIGINT), 1e-3
     FROM ({SCHEMA_COMPLIANCE}) GROUP BY 2
     UNION ALL
-    SELECT 'required_fields', {utc_date("landed_at")}, count(*), count(*) FILTER (event_id IS NULL OR "timestamp" IS NULL), 1e-4
+    SELECT 'required_fields', {utc_date("landed_at")}, count(*),
+           count(*) FILTER (event_id IS NULL OR "timestamp" IS NULL), 1e-4
     FROM raw_transactions GROUP BY 2
     UNION ALL
     SELECT 'orders_have_customers', {utc_date("order_ts")}, count(*), count(*) FILTER ({is_orphan()}), 5e-4
     FROM retail_orders WHERE order_ts IS NOT NULL GROUP BY 2
     UNION ALL
-    SELECT 'runs_on_time', {utc_date("due_ts")}, count(*), count(*) FILTER (delay_minutes > 30), 0 FROM {_RUNS} GROUP BY 2
+    SELECT 'runs_on_time', {utc_date("due_ts")}, count(*), count(*) FILTER (delay_minutes > 30), 0
+    FROM {_RUNS} GROUP BY 2
 )
 SELECT *, faults / items AS fault_rate, faults = 0 OR fault_rate < max_rate AS met FROM tallies
 """
+
+CHECK_GAUGES = """
+WITH latest AS (
+    SELECT "table", layer, check_name, CAST(NOT passed AND severity = 'critical' AS DOUBLE) AS cupel_check_blocking,
+           CAST(NOT passed AS DOUBLE) AS cupel_check_failed, metric_value AS cupel_check_value,
+           threshold AS cupel_check_threshold
+    FROM check_history
+    QUALIFY row_number() OVER (
+        PARTITION BY "table", layer, check_name
+        ORDER BY run_ts DESC, cupel_check_blocking DESC, passed, metric_value DESC, threshold DESC
+    ) = 1
+)
+UNPIVOT latest ON COLUMNS('cupel_check_.*') INTO NAME gauge VALUE "value"
+"""

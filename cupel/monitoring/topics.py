@@ -38,14 +38,17 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 def lateness_profile(messages: DataFrame, lag_minutes: Sequence[int] = CANDIDATE_LAG_MINUTES) -> DataFrame:
     """For each topic and candidate watermark lag, the share of events that reach the broker at least that late."""
-    dated = decode_messages(messages, subset(TRANSACTION, "timestamp")).where("timestamp > 0 AND event_time IS NOT NULL")
+    decoded = decode_messages(messages, subset(TRANSACTION, "timestamp"))
+    dated = decoded.where("timestamp > 0 AND event_time IS NOT NULL")
     delay = micros_between("event_time", "kafka_ts")
     late_by_lag = [
         F.struct(F.lit(lag).alias("lag_minutes"), F.count_if(delay >= lag * MICROS_PER_MINUTE).alias("late_messages"))
         for lag in lag_minutes
     ]
     topics = dated.groupBy("topic").agg(
-        F.count("*").alias("messages"), F.count_if(delay < 0).alias("early_messages"), F.array(*late_by_lag).alias("lags")
+        F.count("*").alias("messages"),
+        F.count_if(delay < 0).alias("early_messages"),
+        F.array(*late_by_lag).alias("lags"),
     )
     return topics.select("*", F.inline("lags")).select(
         "topic",

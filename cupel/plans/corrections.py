@@ -25,15 +25,19 @@ _MICROSECONDS_FROM = 10**15
 
 def update_totals(load: DataFrame, silver: Table, gold: Table) -> None:
     """Merge a Bronze load into Silver and recompute the per-store Gold totals of just the dates that it touches."""
-    dates = merge_load(load, silver)
-    gold.replace_partitions(store_daily(silver.read(dates)), dates)
+    _recompute_totals(silver, gold, merge_load(load, silver))
 
 
 def restate_totals(load: DataFrame, silver: Table, gold: Table) -> DataFrame:
     """``update_totals`` of an existing Gold table, returning the groups that changed with both versions."""
-    old = materialize(gold.read())
-    update_totals(load, silver, gold)
-    return materialize(changed_totals(old, gold.read(), ["event_date", "store_id"]))
+    dates = merge_load(load, silver)
+    old = materialize(gold.read(dates))
+    _recompute_totals(silver, gold, dates)
+    return materialize(changed_totals(old, gold.read(dates), ["event_date", "store_id"]))
+
+
+def _recompute_totals(silver: Table, gold: Table, dates: list[date]) -> None:
+    gold.replace_partitions(store_daily(silver.read(dates)), dates)
 
 
 def fix_time_units(bronze: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ _IN_MILLISECONDS = """(
 
 REPLAY_CHANGES = f"""
 SELECT record_id, event_id,
-       CASE WHEN was.event_time IS NULL THEN 'added' WHEN now.event_time IS NULL THEN 'removed' ELSE 'moved' END AS change,
+       CASE WHEN was.event_time IS NULL THEN 'added' WHEN now.event_time IS NULL THEN 'removed'
+            ELSE 'moved' END AS change,
        was.event_time AS old_event_time, now.event_time AS new_event_time
 FROM {CLEAN} was FULL JOIN {clean_rows(_IN_MILLISECONDS)} now USING (record_id, event_id)
 WHERE was.event_time IS DISTINCT FROM now.event_time

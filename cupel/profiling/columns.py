@@ -75,9 +75,10 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> Da
 
     lanes = _in_lanes(rows).agg(F.count("*").alias("_rows"), *sketches)
     # Grouping by a constant gives an empty table no row, where Spark would fail to merge no sketches.
-    whole = lanes.groupBy(F.lit(True)).agg(F.sum("_rows").alias("rows"), F.array(*map(leaders, columns)).alias("columns"))
     return (
-        whole.select("rows", F.inline("columns"))
+        lanes.groupBy(F.lit(True))
+        .agg(F.sum("_rows").alias("rows"), F.array(*map(leaders, columns)).alias("columns"))
+        .select("rows", F.inline("columns"))
         .select("rows", "column_name", F.inline("leaders"))
         .where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * share * F.col("rows")))
         .select("column_name", F.col("item").alias("key_value"), F.col("count").alias("approx_rows"))

@@ -102,7 +102,8 @@ class SchemaCheck(Check):
         return {name: pair for name, pair in types.items() if len(set(pair)) > 1}
 
     def assess(self, measured: Measured) -> Outcome:
-        findings = {"Missing columns": self.missing(measured.schema), "Type mismatches": self.mismatched(measured.schema)}
+        actual = measured.schema
+        findings = {"Missing columns": self.missing(actual), "Type mismatches": self.mismatched(actual)}
         details = " ".join(f"{kind}: {columns}." for kind, columns in findings.items() if columns)
         return Outcome(F.lit(not details), F.lit(float(not details)), F.lit(details))
 

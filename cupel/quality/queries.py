@@ -54,7 +54,12 @@ EXPORT_EXPECTATIONS = (
     {"check": "unique", "columns": ["event_id", "timestamp"], "max_rate": 0.05, "severity": WARNING},
     {"check": "rule", "rule": "plausible_amount", "condition": "amount BETWEEN 0 AND 100000", "max_rate": 0.01},
     {"check": "rule", "rule": "positive_quantity", "condition": "quantity > 0"},
-    {"check": "rule", "rule": "not_from_the_future", "condition": "timestamp <= unix_millis(landed_at)", "max_rate": 0.01},
+    {
+        "check": "rule",
+        "rule": "not_from_the_future",
+        "condition": "timestamp <= unix_millis(landed_at)",
+        "max_rate": 0.01,
+    },
     {
         "check": "rule",
         "rule": "known_channel",

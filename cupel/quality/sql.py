@@ -94,7 +94,13 @@ _EXPECTATIONS = " UNION ALL ".join(
         ("unique:event_id,timestamp", "warning", 0.05, "duplicate", 'n - count(DISTINCT (event_id, "timestamp"))'),
         ("rule:plausible_amount", "critical", 0.01, "failing", "count(*) FILTER (amount < 0 OR amount > 100000)"),
         ("rule:positive_quantity", "critical", 0, "failing", "count(*) FILTER (quantity <= 0)"),
-        ("rule:not_from_the_future", "critical", 0.01, "failing", 'count(*) FILTER ("timestamp" > epoch_us(landed_at) // 1000)'),
+        (
+            "rule:not_from_the_future",
+            "critical",
+            0.01,
+            "failing",
+            'count(*) FILTER ("timestamp" > epoch_us(landed_at) // 1000)',
+        ),
         (
             "rule:known_channel",
             "warning",

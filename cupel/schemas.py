@@ -62,6 +62,16 @@ MESSAGE = struct_of(
     timestamp=TimestampType(),
 )
 
+# The columns of a customer that a change can set.
+CUSTOMER_STATE = struct_of(
+    full_name=StringType(),
+    email=StringType(),
+    phone=StringType(),
+    segment=StringType(),
+    country=StringType(),
+    balance=MONEY,
+)
+
 SILVER_TRANSACTION = struct_of(
     record_id=LongType(),
     event_id=StringType(),

@@ -10,10 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# No result depends on these, so the jobs also run on a session that was started elsewhere.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Event ids and row hashes are hexadecimal text, which Snappy can hardly compress.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # A micro-batch runs many small plans, whose compiled code should still be there for the next one.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression costs several calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def get_session(app_name: str = "cupel") -> SparkSession:
+
+def get_session(app_name: str = "cupel", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Return the active session or start one. Master and sizing are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(overrides or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

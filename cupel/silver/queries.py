@@ -95,9 +95,10 @@ def silver_all_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     def route(records: DataFrame, arrival: str, sequence: str) -> DataFrame:
         return records.withColumns({"arrived_at": F.col(arrival), "sequence": F.col(sequence)})
 
+    sales = archive.where(F.col("topic") == SALES)
     by_route = {
         "export": route(exports, "landed_at", "record_id"),
-        "message": route(messages.decode_messages(archive.where(F.col("topic") == SALES), record), "kafka_ts", "offset"),
+        "message": route(messages.decode_messages(sales, record), "kafka_ts", "offset"),
         "json_file": route(lines.json_fields(landed, record.names), "landed_at", "line_no"),
         "csv_file": route(lines.csv_fields(landed, record.names), "landed_at", "line_no"),
         "rest_page": route(responses.response_records(pages, record), "fetched_at", "response_id"),

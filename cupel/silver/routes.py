@@ -32,6 +32,5 @@ def merge_routes(routes: Mapping[str, DataFrame]) -> DataFrame:
             names_where({name: F.bool_or(F.col("route") == name) for name in sorted(routes)}).alias("routes"),
         )
     )
-    return events.select(
-        "event_id", "event_time", "last.amount", "last.customer_id", "last.route", "first_arrived_at", "copies", "routes"
-    )
+    last_copy = ("last.amount", "last.customer_id", "last.route")
+    return events.select("event_id", "event_time", *last_copy, "first_arrived_at", "copies", "routes")

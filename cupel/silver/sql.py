@@ -13,7 +13,8 @@ IS_VALID = """coalesce(
 def clean_rows(source: str = "raw_transactions", last_first: str = "record_id DESC") -> str:
     """A subquery for the last valid copy of each event in a source."""
     return f"""(
-    SELECT * REPLACE ({to_money("amount")} AS amount, {label("channel")} AS channel, {label("event_type")} AS event_type),
+    SELECT * REPLACE ({to_money("amount")} AS amount, {label("channel")} AS channel,
+                      {label("event_type")} AS event_type),
            make_timestamp("timestamp" * 1000) AS event_time,
            CAST(make_timestamp("timestamp" * 1000) AS DATE) AS event_date
     FROM (
@@ -98,6 +99,9 @@ SELECT customer_id, min(reached) AS master_id, count(*) OVER (PARTITION BY min(r
 FROM reachable GROUP BY customer_id
 """
 
+_WITH_DECIMAL_POINT = (
+    "if(regexp_full_match(amount_text, '-?[0-9]+,[0-9]{1,2}'), replace(amount_text, ',', '.'), amount_text)"
+)
 _NUMBERS = ("timestamp", "amount", "customer_id")
 _TEXTS = ", ".join(
     f"if(json_type(payload, '$.{name}') = 'VARCHAR', payload ->> '{name}', NULL) AS {name}_text" for name in _NUMBERS
@@ -117,10 +121,7 @@ WITH reread AS (
             CASE WHEN regexp_full_match(timestamp_text, '[0-9-]{{10}}T[0-9:]{{8}}([.][0-9]{{1,6}})?(Z|[+-][0-9:]{{5}})')
                  THEN epoch_us(TRY_CAST(timestamp_text AS TIMESTAMPTZ)) // 1000 END
         ) AS "timestamp",
-        coalesce(
-            amount,
-            {parsed_number("if(regexp_full_match(amount_text, '-?[0-9]+,[0-9]{1,2}'), replace(amount_text, ',', '.'), amount_text)")}
-        ) AS amount,
+        coalesce(amount, {parsed_number(_WITH_DECIMAL_POINT)}) AS amount,
         coalesce(customer_id, {parsed_integer("regexp_replace(customer_id_text, '^C-', '')")}) AS customer_id
     )
     FROM (SELECT *, {_TEXTS} FROM {MESSAGES})

@@ -36,6 +36,9 @@ class DeltaTable(Table):
     def partitions(self) -> list[str]:
         return [str(value) for value in self.partitions_of(self.read())] if self.exists() else []
 
+    def holding(self, partitions: Iterable[Any]) -> list[Any]:
+        return self.partitions_of(self.read(partitions))
+
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         rows = self.spark.read.load(self.path, self.format)
         return rows if partitions is None else rows.where(partition_predicate(self.partition_by[0], partitions))

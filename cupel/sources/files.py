@@ -129,7 +129,8 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType | None) -> Data
 
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """The files under a path, grouped by their first non-blank line."""
-    lines = tree_reader(spark).text(path).where((F.col("_metadata.file_block_start") == 0) & is_not_blank(F.col("value")))
+    first_blocks = tree_reader(spark).text(path).where(F.col("_metadata.file_block_start") == 0)
+    lines = first_blocks.where(is_not_blank(F.col("value")))
     numbered = _with_source_file(lines).withColumn("position", F.monotonically_increasing_id())
     headers = numbered.groupBy(SOURCE_FILE).agg(F.min_by(F.xxhash64("value"), "position").alias("header"))
     layouts: dict[int, list[str]] = {}

@@ -16,6 +16,7 @@ PARTITIONING = {
     "bronze.hourly_transactions": ("ingestion_date", "ingestion_hour"),
     "bronze.messages": ("topic", "batch_id"),
     "quarantine": ("ingestion_date",),
+    "quarantine.customer_changes": ("batch_id",),
     "quarantine.dead_letters": ("batch_id",),
     "quarantine.late_messages": ("batch_id",),
     "quarantine.live_transactions": ("batch_id",),

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +49,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike ``checkpoint()`` this leaves columnar files of known size, so later steps prune columns and choose
     joins from real statistics.
     """
-    path = (scratch_folder(rows.sparkSession, "step") / "rows").path
+    return _stored_in(scratch_folder(rows.sparkSession, "step"), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block, so that a job which never ends leaves nothing behind."""
+    folder = WorkFolder(shared_folder(rows.sparkSession), "cupel-step")
+    try:
+        yield _stored_in(folder.location, rows)
+    finally:
+        folder.discard()
+
+
+def _stored_in(folder: Location, rows: DataFrame) -> DataFrame:
+    path = (folder / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -19,7 +19,8 @@ _CSV_LINES = f"""(
 )"""
 
 _BY_HEADER = ", ".join(
-    f"""body.fields[list_position(header.fields, '{name}')] AS "{name}" """ for name in (*TRANSACTION.names, "coupon_code")
+    f"""body.fields[list_position(header.fields, '{name}')] AS "{name}" """
+    for name in (*TRANSACTION.names, "coupon_code")
 )
 
 # Each CSV record's fields as text, found by the names in its file's header.

@@ -1,6 +1,7 @@
 """Stored tables: plain partitioned Parquet with safe reruns and schema evolution.
 
-Any engine can read the files. A table expects one writer at a time.
+Any engine can read the files. A table expects one writer at a time. Rows are only ever replaced through Spark's
+overwrite of single partition folders, and only in a table that this library created.
 """
 
 import logging
@@ -11,11 +12,11 @@ from itertools import batched
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.session import estimated_bytes, run_together, shuffle_partitions
+from cupel.session import estimated_bytes, run_together
 from cupel.sources.evolution import evolve
 from cupel.sources.location import Location
 from cupel.sources.scratch import WorkFolder
@@ -25,6 +26,10 @@ log = logging.getLogger(__name__)
 # Below this size, opening a write's files takes longer than filling them.
 SMALL_WRITE_BYTES = 8 << 20
 
+# A table without partition columns keeps its rows in one folder named after this constant column. Spark empties a
+# plain folder before it computes what overwrites it, but swaps a partition only once the new files are complete.
+_WHOLE_TABLE = "whole_table"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FOLDERS_PER_LISTING = 64
 
@@ -49,6 +54,7 @@ class Table:
         self.path = path
         self.partition_by = tuple(partition_by)
         self._root = Location(spark, path)
+        self._folder_columns = self.partition_by or (_WHOLE_TABLE,)
 
     def schema(self) -> StructType | None:
         """The table's columns, or None before its first write."""
@@ -66,6 +72,16 @@ class Table:
         """The partitions that hold files, as text."""
         return [_value_of(folder) for folder in self._folders()]
 
+    def holding(self, partitions: Iterable[Any]) -> list[Any]:
+        """Those of these partitions that hold files."""
+        by_text = {_text_of(value): value for value in partitions}
+        return [by_text[_value_of(folder)] for folder in self._folders(by_text)]
+
+    def within(self, partitions: Iterable[Any]) -> Column:
+        """Whether a row belongs to one of these partitions."""
+        value = F.coalesce(F.col(self.partition_by[0]).cast("string"), F.lit(_NULL_PARTITION))
+        return value.isin(sorted(_as_text(partitions)))
+
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partitions that these rows belong to."""
         return [row[0] for row in rows.select(self.partition_by[0]).distinct().collect()]
@@ -89,8 +105,7 @@ class Table:
         in_flux = (undo / "partitions.json").read_json()
         earlier = self.spark.read.schema(schema).parquet((undo / "rows").path)
         if wanted is not None:
-            value = F.coalesce(F.col(self.partition_by[0]).cast("string"), F.lit(_NULL_PARTITION))
-            earlier = earlier.where(value.isin(sorted(wanted)))
+            earlier = earlier.where(self.within(wanted))
         untouched = [folder for folder in self._folders(wanted) if _value_of(folder) not in in_flux]
         return self._scan(untouched, schema).union(earlier)
 
@@ -99,6 +114,7 @@ class Table:
 
         Raises ``SchemaConflictError``, before anything is written, if a column's type doesn't fit.
         """
+        self._refuse_foreign_folder()
         stored = self.schema()
         evolved = evolve(stored or StructType(), rows.schema)
         if evolved != stored:
@@ -111,7 +127,7 @@ class Table:
         if clustered or not self.partition_by:
             return rows
         if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
-            return rows.repartition(shuffle_partitions(self.spark), *self.partition_by)
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
         # Unlike repartitioning, rebalancing splits a partition that is too large for one task.
         return rows.hint("rebalance", *self.partition_by)
 
@@ -132,13 +148,12 @@ class Table:
         self._swap_in(rows, covering, clustered)
 
     def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        """Replace every row. The new rows must not be read from this table; see ``rewrite`` for that."""
+        """Replace every row. Earlier rows stay in place until all the new files have been written.
+
+        The new rows must not be read from this table; see ``rewrite`` for that.
+        """
         self._prepare_to_write()
-        if self.partition_by:
-            self._swap_in(rows, self.partitions(), clustered)
-        else:
-            rows.write.parquet(self.path, mode="overwrite")
-            (self._root / "_schema").add_document(evolve(StructType(), rows.schema).jsonValue())
+        self._swap_in(rows, self.partitions(), clustered)
 
     def clear_partitions(self, partitions: Iterable[Any]) -> None:
         """Replace the rows of some partitions with none."""
@@ -169,6 +184,7 @@ class Table:
         undo.discard()
 
     def _prepare_to_write(self) -> None:
+        self._refuse_foreign_folder()
         self._refuse_stream_output()
         if undo := self._unsettled_rewrite():
             earlier = self.spark.read.parquet((undo / "rows").path)
@@ -180,6 +196,10 @@ class Table:
         begun = [self._root / note.partition("/")[0] for note in self._root.names("_undo-*/partitions.json")]
         return next((undo for undo in begun if not (undo / "settled.json").exists()), None)
 
+    def _refuse_foreign_folder(self) -> None:
+        if not (self._root / "_schema").exists() and self._root.names("[!.]*"):
+            raise ValueError(f"{self.path} holds files that this library didn't write, so it can only be read")
+
     def _refuse_stream_output(self) -> None:
         if (self._root / "_spark_metadata").exists():
             raise ValueError(f"A stream keeps the list of the files in {self.path}; it can only be read whole")
@@ -191,7 +211,10 @@ class Table:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).to(schema)
 
     def _writer(self, rows: DataFrame, clustered: bool) -> DataFrameWriter:
-        return self.arranged(rows, clustered).write.partitionBy(*self.partition_by)
+        rows = self.arranged(rows, clustered)
+        if not self.partition_by:
+            rows = rows.withColumn(_WHOLE_TABLE, F.lit(1))
+        return rows.write.partitionBy(*self._folder_columns)
 
     def _swap_in(self, rows: DataFrame, covering: Iterable[Any], clustered: bool) -> None:
         # Spark leaves a partition alone if it gets no rows, and every write gives its files new names.
@@ -213,13 +236,13 @@ class Table:
     def _folders(self, partitions: Iterable[Any] | None = None) -> dict[str, list[str]]:
         """The data files of each partition folder. Names come from the table's own listing, never from the values."""
         wanted = None if partitions is None else _as_text(partitions)
-        if wanted == set() or not self.partition_by:
+        if wanted == set():
             return {}
-        names = self._root.names(f"{self.partition_by[0]}=*")
+        names = self._root.names(f"{self._folder_columns[0]}=*")
         literal = [re.sub(r"\W", r"\\\g<0>", name) for name in names if wanted is None or _value_of(name) in wanted]
         folders: dict[str, list[str]] = {}
         for some in batched(literal, _FOLDERS_PER_LISTING):
-            for file in self._root.names("{" + ",".join(some) + "}" + "/[!_.]*" * len(self.partition_by)):
+            for file in self._root.names("{" + ",".join(some) + "}" + "/[!_.]*" * len(self._folder_columns)):
                 folders.setdefault(file.partition("/")[0], []).append(file)
         return folders
 
@@ -228,5 +251,9 @@ def _value_of(folder: str) -> str:
     return unquote(folder.partition("=")[2])
 
 
+def _text_of(partition: Any) -> str:
+    return _NULL_PARTITION if partition is None else str(partition)
+
+
 def _as_text(partitions: Iterable[Any]) -> set[str]:
-    return {_NULL_PARTITION if value is None else str(value) for value in partitions}
+    return set(map(_text_of, partitions))

@@ -10,7 +10,7 @@ from cupel.schemas import MESSAGE
 from cupel.sources.location import Location
 from cupel.sources.segments import SegmentFolder
 
-SALES, REFUNDS = "transactions", "refunds"
+SALES, REFUNDS, CUSTOMER_CHANGES = "transactions", "refunds", "customer_changes"
 
 # A message on this topic carries no event. It only tells jobs that time has reached its timestamp.
 HEARTBEAT_TOPIC = "_heartbeat"

@@ -18,7 +18,8 @@ def with_watermark(decoded: DataFrame, time: str, lag: timedelta) -> DataFrame:
     # The other columns come out of a generator, or Catalyst would move later filters on them in front of the
     # watermark, where they would drop the heartbeats too early.
     others = F.struct(*[name for name in decoded.columns if name not in (time, "value")])
-    return decoded.withWatermark(time, interval_text(lag)).select(time, F.inline(F.when(~is_heartbeat(), F.array(others))))
+    marked = decoded.withWatermark(time, interval_text(lag))
+    return marked.select(time, F.inline(F.when(~is_heartbeat(), F.array(others))))
 
 
 def timely_events(messages: DataFrame, lag: timedelta, *fields: str) -> DataFrame:

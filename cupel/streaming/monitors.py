@@ -15,7 +15,7 @@ from cupel.schemas import TRANSACTION, subset
 from cupel.sources.location import Location
 from cupel.sources.tables import Table
 from cupel.streaming.event_time import with_watermark
-from cupel.streaming.runs import StreamRun
+from cupel.streaming.runs import Lookup, StreamRun
 
 LATENCY_TARGET = timedelta(seconds=5)
 
@@ -27,7 +27,7 @@ _PROGRESS = "batch_id long, started_at timestamp, input_rows long, backlog_rows
 
 
 def monitor_quality(
-    messages: DataFrame, customers: DataFrame, results: Table, run: StreamRun, lag: timedelta = ARRIVAL_LAG
+    messages: DataFrame, customers: Lookup, results: Table, run: StreamRun, lag: timedelta = ARRIVAL_LAG
 ) -> StreamingQuery:
     """As each hour of arrivals closes, append each topic's null and orphan rates, and whether they raise an alert.
 
@@ -39,9 +39,9 @@ def monitor_quality(
         .groupBy("topic", F.window("kafka_ts", "1 hour"), "customer_id")
         .agg(F.count("*").alias("messages"), F.count_if(F.col("event_id").isNull()).alias("null_event_ids"))
     )
-    known = customers.select("customer_id", F.lit(True).alias("known"))
 
     def rates(closed: DataFrame) -> DataFrame:
+        known = customers().select("customer_id", F.lit(True).alias("known"))
         hours = (
             closed.join(known, "customer_id", "left")
             .groupBy("topic", F.col("window.start").alias("hour_start"))

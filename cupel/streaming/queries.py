@@ -3,8 +3,6 @@
 Each replays the archive through the live job in several micro-batches and returns the table that the job wrote.
 """
 
-from collections.abc import Callable
-from datetime import timedelta
 from functools import cache, partial
 from typing import Any
 
@@ -17,10 +15,14 @@ from cupel.sources.datasets import read_table
 from cupel.sources.lake import Lake
 from cupel.sources.tables import Table
 from cupel.sources.topics import REFUNDS, SALES
-from cupel.streaming import ingestion, lateness, monitors, refunds, stateful, upserts
+from cupel.streaming import ingestion, monitors
 from cupel.streaming.event_time import WATERMARK_LAG
+from cupel.streaming.jobs import LIVE_JOBS
 from cupel.streaming.replay import BY_OFFSET, Replay
 
+# The source table behind each table in which a live job looks things up.
+_LOOKUP_SOURCES = {"silver.customers": "customer_snapshot", "silver.stores": "stores"}
+
 
 def _replay(spark: SparkSession, data_dir: str, *topics: str, **options: Any) -> tuple[Lake, Replay]:
     """An empty lake, and a replay of some topics or, if none is named, of all."""
@@ -29,10 +31,13 @@ def _replay(spark: SparkSession, data_dir: str, *topics: str, **options: Any) ->
     return lake, Replay.of_messages(chosen, lake.root / "replay", **options)
 
 
-def _from_sales(spark: SparkSession, data_dir: str, name: str, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    lake, replay = _replay(spark, data_dir, SALES, drain=True)
-    replay.run.append(operator(replay.stream()), lake[name]).awaitTermination()
-    return lake[name].read()
+def _replay_through(name: str, spark: SparkSession, data_dir: str, *topics: str, **options: Any) -> Lake:
+    """The lake that one of the live jobs leaves once it has worked off a replay."""
+    job = LIVE_JOBS[name]
+    lake, replay = _replay(spark, data_dir, *topics, drain=job.holds_back, **options)
+    lookups = [cache(partial(read_table, spark, data_dir, _LOOKUP_SOURCES[table])) for table in job.lookups]
+    job.start_on(replay.stream(), lake, replay.run, *lookups).awaitTermination()
+    return lake
 
 
 def _ingested(spark: SparkSession, data_dir: str, topic: str, starts: int = 1) -> Table:
@@ -81,79 +86,56 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route all topics' messages to their tables. Returns the dead letters, with raw bytes and reasons."""
-    lake, replay = _replay(spark, data_dir)
-    dead_letters = lake["quarantine.dead_letters"]
-    ingestion.route_messages(replay.stream(), lake["bronze.messages"], dead_letters, replay.run).awaitTermination()
-    return dead_letters.read().drop("batch_id")
+    return _replay_through("route", spark, data_dir)["quarantine.dead_letters"].read().drop("batch_id")
 
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of all topics whose event was over two hours behind its partition's newest."""
-    lake, replay = _replay(spark, data_dir, order_by=BY_OFFSET)
-    late, progress = lake["quarantine.late_messages"], lake["quality.partition_progress"]
-    lateness.catch_late_messages(replay.stream(), late, progress, replay.run).awaitTermination()
+    late = _replay_through("late-events", spark, data_dir, order_by=BY_OFFSET)["quarantine.late_messages"]
     return late.read().select("topic", "partition", "offset", "event_id", "event_time", "watermark")
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's hourly null and orphan rates, with alerts."""
-    lake, replay = _replay(spark, data_dir, drain=True)
-    customers, results = read_table(spark, data_dir, "customer_snapshot"), lake["quality.hourly_rates"]
-    monitors.monitor_quality(replay.stream(), customers, results, replay.run).awaitTermination()
-    return results.read().drop("batch_id")
+    return _replay_through("quality", spark, data_dir)["quality.hourly_rates"].read().drop("batch_id")
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timely sale once, although senders resend."""
-    lake, replay = _replay(spark, data_dir, SALES)
-    events = lake["silver.live_events"]
-    stateful.append_first_copies(replay.stream(), events, replay.run).awaitTermination()
-    return events.read().drop("batch_id")
+    return _replay_through("dedup", spark, data_dir, SALES)["silver.live_events"].read().drop("batch_id")
 
 
 def stream_window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sales per store, by event time."""
-    hourly = partial(stateful.windowed_sales, by="store_id", length=timedelta(hours=1))
-    return _from_sales(spark, data_dir, "gold.store_hourly", hourly)
+    return _replay_through("store-hours", spark, data_dir, SALES)["gold.store_hourly"].read()
 
 
 def stream_window_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per channel over an hour that moves every 15 minutes."""
-    moving = partial(stateful.windowed_sales, by="channel", length=timedelta(hours=1), slide=timedelta(minutes=15))
-    return _from_sales(spark, data_dir, "gold.channel_moving_hour", moving)
+    return _replay_through("channel-hours", spark, data_dir, SALES)["gold.channel_moving_hour"].read()
 
 
 def stream_window_agg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per event type, waiting a whole day for stragglers."""
-    daily = partial(stateful.windowed_sales, by="event_type", length=timedelta(days=1), lag=timedelta(days=1))
-    return _from_sales(spark, data_dir, "gold.event_type_daily", daily)
+    return _replay_through("event-type-days", spark, data_dir, SALES)["gold.event_type_daily"].read()
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's visits, separated by more than 30 minutes of silence."""
-    return _from_sales(spark, data_dir, "gold.visits", stateful.customer_sessions)
+    return _replay_through("visits", spark, data_dir, SALES)["gold.visits"].read()
 
 
 def stream_refund_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refund with the sales that it may take back; a refund without one has nulls."""
-    lake, replay = _replay(spark, data_dir, SALES, REFUNDS, drain=True)
-    matches = lake["quality.refund_matches"]
-    refunds.match_refunds(replay.stream(), lake["silver.recent_events"], matches, replay.run).awaitTermination()
-    return matches.read().drop("batch_id")
+    return _replay_through("refunds", spark, data_dir, SALES, REFUNDS)["quality.refund_matches"].read().drop("batch_id")
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep Silver current from the sales topic. Returns the last valid version of each event."""
-    lake, replay = _replay(spark, data_dir, SALES, batches=3)
-    silver, quarantine = lake["silver.live_transactions"], lake["quarantine.live_transactions"]
-    upserts.maintain_silver(replay.stream(), silver, quarantine, replay.run).awaitTermination()
+    silver = _replay_through("silver", spark, data_dir, SALES, batches=3)["silver.live_transactions"]
     return silver.read().select("event_id", "event_time", "amount", "customer_id", "store_id", "channel", "kafka_ts")
 
 
 def stream_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily revenue of each sales region current from the sales topic."""
-    lake, replay = _replay(spark, data_dir, SALES, batches=3)
-    silver, quarantine = lake["silver.live_transactions"], lake["quarantine.live_transactions"]
-    stores, gold = read_table(spark, data_dir, "stores"), lake["gold.region_daily"]
-    upserts.maintain_region_totals(replay.stream(), stores, silver, quarantine, gold, replay.run).awaitTermination()
-    return gold.read()
+    return _replay_through("region-totals", spark, data_dir, SALES, batches=3)["gold.region_daily"].read()

@@ -14,6 +14,9 @@ from cupel.sources.tables import Table
 
 TRIGGER_INTERVAL = timedelta(seconds=30)
 
+# Reads a table that a job joins with. It is called for every batch, so that the job sees the table change.
+Lookup = Callable[[], DataFrame]
+
 _STREAM_SETTINGS = {
     # Close windows and sessions when the watermark has moved, even if no further message comes.
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
@@ -21,18 +24,28 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Upload what a batch changed, and not a snapshot of all the state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamRun:
     """How one job runs. Starting it again with the same checkpoint loses and repeats nothing.
 
-    With ``interval=None`` the job works off what has arrived and then stops. ``state_partitions`` is fixed at the
-    first start, and defaults to the session's shuffle partitions.
+    With ``interval=None`` the job works off what has arrived and then stops. ``state_partitions`` defaults to the
+    session's shuffle partitions, and ``state_on_disk`` keeps state in RocksDB so that it may outgrow the executors'
+    memory. Both are fixed at the first start.
     """
 
     checkpoint: str
     interval: timedelta | None = TRIGGER_INTERVAL
     state_partitions: int | None = None
+    state_on_disk: bool = False
 
     def append(self, rows: DataFrame, table: Table) -> StreamingQuery:
         """Append the stream to a table of its own. Columns that a restart adds extend the table."""
@@ -69,9 +82,9 @@ class StreamRun:
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         spark = rows.sparkSession
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": interval_text(self.interval)}
-        partitions = self.state_partitions or shuffle_partitions(spark)
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions or shuffle_partitions(spark))}
         # A query copies the session's settings as it starts.
-        with settings(spark, {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
+        with settings(spark, _STREAM_SETTINGS | partitions | (_STATE_ON_DISK if self.state_on_disk else {})):
             return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
 
 

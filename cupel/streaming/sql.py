@@ -16,7 +16,8 @@ CLEAN_MESSAGES = clean_rows(
 
 
 def _timely(topic: str = "transactions", lag_hours: int = 2) -> str:
-    return f"(SELECT * FROM {MESSAGES} WHERE topic = '{topic}' AND {_DELAY} BETWEEN 0 AND {lag_hours * 3_600_000_000 - 1})"
+    lag_micros = lag_hours * 3_600_000_000
+    return f"(SELECT * FROM {MESSAGES} WHERE topic = '{topic}' AND {_DELAY} BETWEEN 0 AND {lag_micros - 1})"
 
 
 def _windows(name: str, group: str, minutes: int, slide: int, lag_hours: int = 2) -> str:
@@ -107,5 +108,6 @@ INVALID_SALES = f'SELECT "partition", "offset", "value" FROM {_SALES} WHERE NOT
 LIVE_SILVER = f"SELECT event_id, event_time, amount, customer_id, store_id, channel, kafka_ts FROM {CLEAN_MESSAGES}"
 
 LIVE_REGION_TOTALS = f"""
-SELECT event_date, {REGION} AS sales_region, {TOTALS} FROM {CLEAN_MESSAGES} LEFT JOIN stores USING (store_id) GROUP BY ALL
+SELECT event_date, {REGION} AS sales_region, {TOTALS}
+FROM {CLEAN_MESSAGES} LEFT JOIN stores USING (store_id) GROUP BY ALL
 """

@@ -9,17 +9,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cupel.bronze.flags import ROW_HASH, with_flags
 from cupel.bronze.messages import MESSAGE_ORDER, decode_messages
 from cupel.cdc.apply import apply_changes
+from cupel.cdc.envelopes import change_rules, decode_changes
 from cupel.gold.sales import region_daily
 from cupel.operators.latest import upsert
+from cupel.operators.validation import accepted, rejected
+from cupel.schemas import CUSTOMER_STATE
 from cupel.session import run_together
 from cupel.silver.transactions import EVENT_KEY, invalid_transactions, valid_transactions
 from cupel.sources.tables import Table
 from cupel.sources.topics import is_heartbeat
-from cupel.streaming.runs import StreamRun, append_batch
+from cupel.streaming.runs import Lookup, StreamRun, append_batch
 
 
 def maintain_silver(messages: DataFrame, silver: Table, quarantine: Table, run: StreamRun) -> StreamingQuery:
@@ -28,7 +32,7 @@ def maintain_silver(messages: DataFrame, silver: Table, quarantine: Table, run:
 
 
 def maintain_region_totals(
-    messages: DataFrame, stores: DataFrame, silver: Table, quarantine: Table, gold: Table, run: StreamRun
+    messages: DataFrame, stores: Lookup, silver: Table, quarantine: Table, gold: Table, run: StreamRun
 ) -> StreamingQuery:
     """``maintain_silver``, and after each batch recompute the regional totals of the dates that it touched.
 
@@ -37,7 +41,7 @@ def maintain_region_totals(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         dates = _refine(silver, quarantine, batch, batch_id)
-        gold.replace_partitions(region_daily(silver.read(dates), stores))
+        gold.replace_partitions(region_daily(silver.read(dates), stores()))
 
     return run.each_batch(_flagged(messages), refresh)
 
@@ -47,6 +51,26 @@ def maintain_from_changes(changes: DataFrame, table: Table, run: StreamRun, key:
     return run.each_batch(changes.select(key, "lsn", "op", "after"), lambda batch, _: apply_changes(batch, table, key))
 
 
+def maintain_from_change_topic(
+    messages: DataFrame,
+    table: Table,
+    quarantine: Table,
+    run: StreamRun,
+    row: StructType = CUSTOMER_STATE,
+    key: str = "customer_id",
+) -> StreamingQuery:
+    """``maintain_from_changes`` for a connector's messages. Those that can't be applied go to the quarantine."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        run_together(
+            table.spark,
+            partial(apply_changes, accepted(batch, change_rules(key)), table, key),
+            partial(append_batch, rejected(batch, change_rules(key)), batch_id, quarantine),
+        )
+
+    return run.each_batch(decode_changes(messages, row, key), merge)
+
+
 def _flagged(messages: DataFrame) -> DataFrame:
     return with_flags(decode_messages(messages.where(~is_heartbeat()))).drop(ROW_HASH)
 

@@ -16,11 +16,10 @@ _RUN_ROWS = 1024
 
 def files_per_partition(table: Table) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` in each partition, from the listing alone."""
-    reader = table.spark.read.format("binaryFile")
-    listing = reader.load(table.path)
-    partition = subset(table.schema(), *table.partition_by)
-    files = listing.to(partition.add("length", "long"))
-    return files.groupBy(*table.partition_by).agg(F.count("*").cast("int").alias("files"), F.sum("length").alias("bytes"))
+    listing = table.spark.read.load(table.path, "binaryFile")
+    files = listing.to(subset(table.schema(), *table.partition_by).add("length", "long"))
+    partitions = files.groupBy(*table.partition_by)
+    return partitions.agg(F.count("*").cast("int").alias("files"), F.sum("length").alias("bytes"))
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -37,8 +36,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
 
     if fragmented:
         # Each file to be written gets its own task number, so a large partition is never left to one task.
-        first = F.col(table.partition_by[0])
-        planned = before.where(first.isin(fragmented) | (first.isNull() & F.lit(None in fragmented)))
+        planned = before.where(table.within(fragmented))
         last_task = F.sum("_files").over(Window.orderBy("_partition")) - 1
         plan = planned.select("_partition", "_files", last_task.alias("_last_task"))
         tasks = planned.agg(F.sum("_files")).first()[0]

@@ -31,7 +31,8 @@ def retention(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(spark, refine, partial(load_by_arrival, raw_exports(spark, data_dir), layers["bronze"]))
     reports = []
     for today in RETENTION_DAYS:
-        reports += run_together(spark, *[partial(apply_retention, table, name, today) for name, table in layers.items()])
+        passes = [partial(apply_retention, table, name, today) for name, table in layers.items()]
+        reports += run_together(spark, *passes)
     return reduce(DataFrame.union, reports)
 
 

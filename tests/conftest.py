@@ -2,27 +2,30 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from cupel.session import settings
+from cupel.session import get_session, settings
 from cupel.sources.lake import Lake
 from tests.odd_tables import write_odd_tables
 
+TEST_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    # The zone is off UTC by a fraction of an hour and has daylight saving, so any result that depends on it shows.
+    "spark.sql.session.timeZone": "America/St_Johns",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.driver.memory": "3g",
+    # Jobs this short never repay the optimizing compiler, and Hadoop starts a process for every local file it creates.
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # The zone is off UTC by a fraction of an hour and has daylight saving, so any result that depends on it shows.
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
-        .config("spark.sql.ui.retainedExecutions", "10")
-        .getOrCreate()
-    )
+    session = get_session("cupel tests", TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

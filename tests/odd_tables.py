@@ -198,10 +198,8 @@ class _Tables:
 
     def orders(self):
         times = [*map(at, MOMENTS), at("2024-01-09T23:59:59.999999"), None]
-        records = [
-            (n, self.pick(CUSTOMERS), self.pick([1, 1, 77, None]), self.pick(times), self.pick(["paid", None]), self.money())
-            for n in range(1, 120)
-        ]
+        choices = (CUSTOMERS, [1, 1, 77, None], times, ["paid", None])
+        records = [(n, *map(self.pick, choices), self.money()) for n in range(1, 120)]
         records += [
             (200, 2, 2, at("2024-02-28T23:59:59"), "paid", Decimal("5.00")),
             (201, 2, None, at("2024-02-28T10:00:00"), "paid", Decimal("6.00")),
@@ -280,7 +278,9 @@ class _Tables:
         parents = {n: n - 1 or None for n in range(1, 13)} | {20: 22, 21: 20, 22: 21, 23: 22, 30: 30, 31: 404}
         return {
             "stores": _named({"store_id": ID, "store_name": TEXT, "sales_region": TEXT, "store_format": TEXT}, stores),
-            "products": _named({"product_id": ID, "product_name": TEXT, "category_id": ID, "list_price": MONEY}, products),
+            "products": _named(
+                {"product_id": ID, "product_name": TEXT, "category_id": ID, "list_price": MONEY}, products
+            ),
             "categories": _named(
                 {"category_id": ID, "parent_id": ID, "category_name": TEXT},
                 [(node, parent, self.pick(["Food", None])) for node, parent in parents.items()],

@@ -89,12 +89,14 @@ def test_one_hour_can_be_replaced_without_touching_its_day(spark, lake):
     bronze = lake["bronze.hourly_transactions"]
     load_by_arrival(exports(spark, "2024-01-01T09:59", "2024-01-01T10:00", "2024-01-01T10:30"), bronze)
     load_by_arrival(exports(spark, "2024-01-01T10:15"), bronze)
-    assert rows(bronze.read(), "ingestion_hour", "landed_at") == [(9, at("2024-01-01T09:59")), (10, at("2024-01-01T10:15"))]
+    stored = rows(bronze.read(), "ingestion_hour", "landed_at")
+    assert stored == [(9, at("2024-01-01T09:59")), (10, at("2024-01-01T10:15"))]
 
 
 def test_unusable_responses_go_to_the_quarantine_and_a_rerun_adds_nothing(spark, lake):
     # The failed and cut-off bodies are made up for the test.
-    answers = [(200, '{"data":[{"event_id":"e"}]}'), (200, '{"data":[]}'), (200, '{"data":[{'), (503, "busy"), (None, None)]
+    answers = [(200, '{"data":[{"event_id":"e"}]}'), (200, '{"data":[]}')]
+    answers += [(200, '{"data":[{'), (503, "busy"), (None, None)]
     responses = frame(
         spark,
         "response_id long, fetched_at timestamp, http_status int, body string",

@@ -3,11 +3,22 @@ import json
 import pytest
 
 from cupel import cli
+from cupel.bronze.sql import API_RECORDS
+from cupel.cdc.sql import CURRENT_CUSTOMERS
+from cupel.commands import BLOCKED
+from cupel.monitoring.sql import BREACHES
 from cupel.schemas import MESSAGE
 from cupel.sources.datasets import read_table
 from cupel.sources.segments import SegmentFolder
-from cupel.streaming.replay import BY_ARRIVAL
-from tests.support import rows, write_file
+from cupel.sources.topics import CUSTOMER_CHANGES
+from cupel.streaming.replay import BY_ARRIVAL, END_OF_TIME, heartbeat
+from cupel.streaming.sql import CUSTOMER_SESSIONS, HOURLY_QUALITY
+from tests.support import ask_duckdb, assert_matches_sql, frame, message, rows, write_file
+
+LIVE_RESULTS = {
+    "visits": ("gold.visits", CUSTOMER_SESSIONS),
+    "quality": ("quality.hourly_rates", f"FROM ({HOURLY_QUALITY}) WHERE topic IN ('transactions', 'refunds')"),
+}
 
 
 @pytest.fixture
@@ -17,6 +28,18 @@ def cupel(spark, monkeypatch, capsys):
     return lambda line, *more: (cli.main([*line.split(), *more]), capsys.readouterr().out)
 
 
+@pytest.fixture
+def archive(lake):
+    return SegmentFolder.create(lake.root / "archive", MESSAGE)
+
+
+@pytest.fixture
+def live(lake, archive, tmp_path):
+    """The options with which a streaming command works off the archive."""
+    places = f"--lake {lake.root.path} --source {archive.folder.path} --checkpoint {tmp_path}/checkpoint"
+    return f"{places} --starting earliest --available-now"
+
+
 def test_load_backfill_compact_and_expire(cupel, lake, odd_dir):
     paths = f"--source {odd_dir}/raw_transactions.parquet --target {lake['bronze.transactions'].path}"
     table = f"--lake {lake.root.path} --layer bronze --table transactions"
@@ -35,7 +58,7 @@ def test_refresh_check_and_query(cupel, spark, lake, odd_dir, tmp_path):
     assert list(stages) == ["bronze", "silver", "checks", "gold"]
 
     status, summary = cupel(f"check {place} --layer silver --table transactions --as-of 2024-03-01")
-    assert (status, json.loads(summary)["total_checks"]) == (cli.BLOCKED, 6)
+    assert (status, json.loads(summary)["total_checks"]) == (BLOCKED, 6)
     checks = write_file(tmp_path / "checks.json", json.dumps([{"check": "null_rate", "column": "event_id"}]))
     assert cupel(f"check {place} --layer silver --table transactions --checks {checks}")[0] == 0
     assert cupel(f"check {place} --layer gold --table segment_daily")[0] == 0
@@ -45,12 +68,72 @@ def test_refresh_check_and_query(cupel, spark, lake, odd_dir, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/answer")) == [(stages["silver"], stages["gold"])]
     assert "null_rate:event_id" in cupel(f"sql {place}", "SELECT check_name FROM quality_results")[1]
 
+    cupel(f"export-gauges {place} --output {tmp_path}/gauges")
+    closed = 'cupel_check_blocking{table="transactions",layer="silver",check_name="null_rate:customer_id"} 1.0'
+    assert (closed,) in rows(spark.read.text(f"{tmp_path}/gauges"))
+
+
+def test_replay_star_schema_and_clustering(cupel, lake, odd_dir, tmp_path):
+    place = f"--lake {lake.root.path}"
+    cupel(f"load-customers {place} --source {odd_dir}/customer_snapshot.parquet")
+    for table in ("stores", "products"):
+        cupel(f"load-table {place} --table {table} --source {odd_dir}/{table}.parquet")
+    _, stages = cupel(f"refresh {place} --source {odd_dir}/raw_transactions.parquet --run-id 1 --through silver")
+
+    changes = json.loads(cupel(f"replay {place} --since 1970-01-01")[1])
+    events = json.loads(stages)["silver"] + changes.get("added", 0) - changes.get("removed", 0)
+    cupel(f"build-star {place}")
+    facts = f"{place} --layer gold --table fact_transactions"
+    _, report = cupel(f"cluster {facts} --target {tmp_path}/clustered --columns customer_key order_id")
+    assert changes and json.loads(report)["rows"] == events
 
-def test_stream_a_topic(cupel, spark, lake, odd_dir, tmp_path):
-    messages, archive = read_table(spark, odd_dir, "topic_messages"), SegmentFolder.create(lake.root / "archive", MESSAGE)
+
+def test_hourly_exports_and_saved_responses(cupel, lake, odd_dir):
+    cupel(f"ingest-hourly --lake {lake.root.path} --source {odd_dir}/raw_transactions.parquet")
+    assert lake["bronze.hourly_transactions"].read().count() == 565
+    cupel(f"ingest-responses --lake {lake.root.path} --source {odd_dir}/api_responses.parquet")
+    assert lake["bronze.api_transactions"].read().count() == ask_duckdb(odd_dir, API_RECORDS).num_rows
+
+
+def test_a_ready_made_query(cupel, spark, odd_dir, tmp_path):
+    cupel(f"query sla_breaches --data {odd_dir} --output {tmp_path}/answer")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/answer"), odd_dir, BREACHES)
+
+
+def test_stream_a_topic(cupel, spark, lake, odd_dir, archive, live):
+    messages = read_table(spark, odd_dir, "topic_messages")
     archive.publish(messages, BY_ARRIVAL)
-    cupel(
-        f"ingest-stream --lake {lake.root.path} --topic refunds --source {archive.folder.path}"
-        f" --checkpoint {tmp_path}/checkpoint --starting earliest --available-now"
-    )
+    cupel(f"ingest-stream --topic refunds {live}")
     assert lake["bronze.refunds"].read().count() == messages.where("topic = 'refunds'").count()
+
+
+def test_watch_a_folder(cupel, lake, tmp_path):
+    write_file(tmp_path / "landing/dt=1/a.json", '{"event_id":"e"}')
+    bronze = lake["bronze.transactions"]
+    cupel(f"watch-files --source {tmp_path}/landing --target {bronze.path} --checkpoint {tmp_path}/c --available-now")
+    assert rows(bronze.read(), "event_id") == [("e",)]
+
+
+@pytest.mark.parametrize("job", LIVE_RESULTS)
+def test_a_live_job_keeps_its_state_on_disk(cupel, spark, lake, odd_dir, archive, live, tmp_path, job):
+    cupel(f"load-customers --lake {lake.root.path} --source {odd_dir}/customer_snapshot.parquet")
+    archive.publish(read_table(spark, odd_dir, "topic_messages").union(heartbeat(spark, END_OF_TIME)), BY_ARRIVAL)
+    cupel(f"stream {job} {live}")
+    output, statement = LIVE_RESULTS[job]
+    assert_matches_sql(lake[output].read().drop("batch_id"), odd_dir, statement)
+    assert any((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
+
+
+def test_changes_from_files_and_then_from_a_topic(cupel, spark, lake, odd_dir, archive, live):
+    sources = f"--source {odd_dir}/customer_cdc.parquet --snapshot {odd_dir}/customer_snapshot.parquet"
+    cupel(f"apply-changes --lake {lake.root.path} {sources}")
+    customers = lake["silver.current_customers"]
+    assert_matches_sql(customers.read().drop("bucket"), odd_dir, CURRENT_CUSTOMERS)
+
+    # The second message is made up to be unreadable.
+    values = [{"op": "u", "source": {"lsn": 2**62}, "after": {"segment": "newest"}}, b"{"]
+    sent = [message(offset, "2024-03-01", value, CUSTOMER_CHANGES) for offset, value in enumerate(values)]
+    archive.publish(frame(spark, MESSAGE, [{**each, "key": b'{"customer_id":1}'} for each in sent]), BY_ARRIVAL)
+    cupel(f"stream customers {live}")
+    assert rows(customers.read().where("customer_id = 1"), "segment", "is_deleted") == [("newest", False)]
+    assert rows(lake["quarantine.customer_changes"].read(), "offset", "value") == [(1, b"{")]

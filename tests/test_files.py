@@ -82,4 +82,9 @@ def test_the_inventory_goes_by_the_path_below_its_root(spark, tmp_path):
     write_file(root / "c.jsonl", "{}")
     spark.range(5, numPartitions=1).write.parquet(str(root / "exports"))
     found = rows(count_files(spark, str(root)), F.substring_index("source_path", "/part-", 1), "format", "row_count")
-    assert found == [("/a.csv", "csv", 2), ("/c.jsonl", "unsupported", None), ("/exports", "parquet", 5), ("/json/b.csv", "json", 2)]
+    assert found == [
+        ("/a.csv", "csv", 2),
+        ("/c.jsonl", "unsupported", None),
+        ("/exports", "parquet", 5),
+        ("/json/b.csv", "json", 2),
+    ]

@@ -15,6 +15,7 @@ from cupel.sources.datasets import read_table
 from tests.support import ask_duckdb, at, frame, rows
 
 PRICED = "record_id long, amount double, list_price double, quantity long"
+HISTORY = "table string, layer string, check_name string, passed boolean, metric_value double, run_ts string"
 BEHAVIOUR = "recency_days int, order_count long, spend decimal(28,2)"
 
 
@@ -48,7 +49,8 @@ def test_a_stored_amount_model_scores_a_later_load_although_quantity_never_varie
 def test_volume_bounds_beat_the_mean_on_later_hours(spark, sample_dir):
     exports = read_table(spark, sample_dir, "raw_transactions")
     training = np.array(rows(hourly_counts(exports, "landed_at", *queries.TRAINING_DAYS), "actual_rows"))
-    _, actual, expected, lower, upper, anomalous = map(np.array, zip(*rows(queries.learned_volume_bounds(spark, sample_dir))))
+    hours = rows(queries.learned_volume_bounds(spark, sample_dir))
+    _, actual, expected, lower, upper, anomalous = map(np.array, zip(*hours))
     assert (len(training), len(actual), training.sum() + actual.sum()) == (1104, 336, exports.count())
     assert ((0 <= lower) & (lower <= expected) & (expected <= upper)).all()
     assert (anomalous == ((actual < lower) | (actual > upper))).all()
@@ -60,7 +62,8 @@ def test_volume_bounds_beat_the_mean_on_later_hours(spark, sample_dir):
 def test_volume_bounds_ignore_a_freak_day_and_flag_an_outage(spark):
     start = at("2024-01-01")
     counts = {hour: 100 if hour % 24 >= 12 else 10 for hour in range(22 * 24)} | {30: 20_000, 21 * 24 + 15: 0}
-    arrivals = frame(spark, "time timestamp", [(start + timedelta(hours=hour),) for hour, n in counts.items() for _ in range(n)])
+    times = [start + timedelta(hours=hour) for hour, n in counts.items() for _ in range(n)]
+    arrivals = frame(spark, "time timestamp", zip(times))
     model = VolumeModel.fit(arrivals, "time", date(2024, 1, 1), date(2024, 1, 21))
     checked = model.check(hourly_counts(arrivals, "time", date(2024, 1, 22), date(2024, 1, 22)))
     assert rows(checked.where("anomalous"), "hour_start", "expected_rows") == [(at("2024-01-22T15:00"), 100.0)]
@@ -69,7 +72,8 @@ def test_volume_bounds_ignore_a_freak_day_and_flag_an_outage(spark):
 def test_predicted_durations_beat_the_mean_on_later_runs(spark, sample_dir):
     runs = durations.timed_runs(read_table(spark, sample_dir, "job_runs"))
     training = np.array(rows(runs.where(F.col("due_ts") < at("2024-02-16")), "actual_seconds"))
-    actual, predicted = np.array(rows(queries.learned_run_duration(spark, sample_dir), "actual_seconds", "predicted_seconds")).T
+    predictions = queries.learned_run_duration(spark, sample_dir)
+    actual, predicted = np.array(rows(predictions, "actual_seconds", "predicted_seconds")).T
     assert len(training) + len(actual) == runs.count()
     assert np.median(np.abs(actual - predicted)) <= 0.6 * np.median(np.abs(actual - training.mean()))
 
@@ -77,7 +81,8 @@ def test_predicted_durations_beat_the_mean_on_later_runs(spark, sample_dir):
 @pytest.mark.parametrize("history", [[], [("known", 10, 5.0)], [("known", 10, 1e-6), ("known", 11, 1e8)]])
 def test_any_run_gets_a_positive_finite_prediction(spark, history):
     model = durations.fit_durations(frame(spark, "job string, input_bytes long, actual_seconds double", history))
-    starting = frame(spark, "job string, input_bytes long", [(job, size) for job in ("known", "new") for size in (-1, 0, 2**62)])
+    sizes = [(job, size) for job in ("known", "new") for size in (-1, 0, 2**62)]
+    starting = frame(spark, "job string, input_bytes long", sizes)
     assert durations.predict_durations(starting, model).where("predicted_seconds BETWEEN 1e-9 AND 1e12").count() == 6
 
 
@@ -94,7 +99,8 @@ def test_customer_segments_are_tight_and_each_customer_is_in_the_nearest(spark,
     features = np.column_stack([recency, np.log1p(orders), np.log1p(spend)])
     features = (features - features.mean(axis=0)) / features.std(axis=0)
     labels, members = np.unique(clusters, return_inverse=True)
-    distances = np.column_stack([((features - features[clusters == label].mean(axis=0)) ** 2).sum(axis=1) for label in labels])
+    centres = [features[clusters == label].mean(axis=0) for label in labels]
+    distances = np.column_stack([((features - centre) ** 2).sum(axis=1) for centre in centres])
     own = distances[np.arange(len(features)), members]
     assert set(labels) <= set(range(5))
     assert (own <= distances.min(axis=1)).mean() >= 0.95
@@ -122,10 +128,11 @@ def test_a_run_whose_metrics_break_their_usual_relation_stands_out(spark):
             for step, (name, metric) in enumerate(metrics.items())
         ]
     records.append(("new", "gold", "freshness:time", False, float("inf"), "2024-01-01T00:00:00.5"))
-    history = frame(spark, "table string, layer string, check_name string, passed boolean, metric_value double, run_ts string", records * 2)
+    history = frame(spark, HISTORY, records * 2)
 
     runs = check_runs.run_metrics(history)
-    scored = rows(check_runs.score_runs(runs, check_runs.fit_covariances(runs)), "anomalous", "run_ts", "checks", "within_limits")
+    model = check_runs.fit_covariances(runs)
+    scored = rows(check_runs.score_runs(runs, model), "anomalous", "run_ts", "checks", "within_limits")
     assert len(scored) == len(levels) + 1
     assert [run for run in scored if run[0]] == [(True, "2024-01-13T12:59:30", 3, True)]
 

@@ -9,7 +9,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from cupel.operators import joins, windows
+from cupel.operators import windows
 from cupel.operators.graphs import ancestors, chain_roots, connected_components
 from cupel.operators.joins import lookup, orphans
 from cupel.operators.latest import latest_per_key

@@ -39,7 +39,9 @@ def test_a_blocked_day_keeps_what_gold_held_and_its_results_are_saved(spark, lak
 
 
 @pytest.mark.parametrize("stage", STAGES)
-def test_a_refresh_that_dies_before_recording_a_stage_loses_and_repeats_nothing(spark, lake, customers, monkeypatch, stage):
+def test_a_refresh_that_dies_before_recording_a_stage_loses_and_repeats_nothing(
+    spark, lake, customers, monkeypatch, stage
+):
     load = exports(spark, "2024-01-03", (1, "a", MONDAY, 5.0, 1), (2, "b", TUESDAY, None, 1), (3, None, MONDAY, 1.0, 1))
     refresh, create_json = Refresh(lake, load, customers, "night/1"), Location.create_json
 
@@ -59,7 +61,8 @@ def test_a_refresh_that_dies_before_recording_a_stage_loses_and_repeats_nothing(
 
 
 def test_the_next_refresh_applies_corrections_and_finished_stages_are_not_run_again(spark, lake, customers):
-    first = Refresh(lake, exports(spark, "2024-01-03", (1, "a", MONDAY, 5.0, 1), (2, "b", TUESDAY, None, 1)), customers, "1")
+    load = exports(spark, "2024-01-03", (1, "a", MONDAY, 5.0, 1), (2, "b", TUESDAY, None, 1))
+    first = Refresh(lake, load, customers, "1")
     first.run(through="silver")
     silver_files = data_files(lake["silver.transactions"])
     first.run()

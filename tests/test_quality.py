@@ -159,7 +159,8 @@ def test_volume_verdicts_and_a_score_of_exactly_three(spark):
     series = {"edge": [*usual, 13], "up": [*usual, 14], "gap": [*usual, 0, 1], "flat": [10] * 7 + [99]}
     records = [(name, day) for name, counts in series.items() for day, n in zip(days(9), counts) for _ in range(n)]
     verdicts = volume_spikes(frame(spark, "source string, load_date date", records)).where("load_date = '2024-01-08'")
-    assert dict(rows(verdicts, "source", "verdict")) == {"edge": "normal", "up": "spike", "gap": "drop", "flat": "unknown"}
+    expected = {"edge": "normal", "up": "spike", "gap": "drop", "flat": "unknown"}
+    assert dict(rows(verdicts, "source", "verdict")) == expected
 
 
 def test_drift_finds_a_scaled_day_and_a_wider_day(spark):

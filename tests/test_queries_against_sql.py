@@ -80,6 +80,7 @@ STATEMENTS = {
     monitoring.job_volume: monitoring_sql.JSON_LOAD_VOLUME,
     monitoring.load_completeness: monitoring_sql.COMPLETENESS,
     monitoring.sla_scorecard: monitoring_sql.DAILY_SCORECARD,
+    monitoring.dq_alert_gauges: monitoring_sql.CHECK_GAUGES,
     monitoring.sla_breaches: monitoring_sql.BREACHES,
     monitoring.sla_attainment: monitoring_sql.WEEKLY_ATTAINMENT,
     monitoring.sla_root_cause: monitoring_sql.ROOT_CAUSES,

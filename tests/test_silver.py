@@ -22,7 +22,9 @@ def load(spark, *records):
 
 
 def test_rejected_rows_get_their_reasons_and_never_hide_a_good_copy(spark, lake):
-    bronze = load(spark, (1, "e", MONDAY, 5.0), (2, "e", MONDAY, float("nan")), (3, "", 2**62, -1.0), (4, "f", None, None))
+    bronze = load(
+        spark, (1, "e", MONDAY, 5.0), (2, "e", MONDAY, float("nan")), (3, "", 2**62, -1.0), (4, "f", None, None)
+    )
     silver, quarantine = lake["silver.transactions"], lake["quarantine.transactions"]
     for _ in range(2):
         rebuild_silver(bronze, silver, quarantine)
@@ -43,7 +45,8 @@ def test_every_bronze_row_is_either_valid_or_invalid(spark, odd_dir):
 
 def test_silver_takes_bronze_rows_whose_numbers_are_text(spark):
     records = [("e", str(MONDAY), "12.50", "C-7", at("2024-01-03")), ("f", str(MONDAY), "12,50", "7", at("2024-01-03"))]
-    text = frame(spark, "event_id string, timestamp string, amount string, customer_id string, landed_at timestamp", records)
+    schema = "event_id string, timestamp string, amount string, customer_id string, landed_at timestamp"
+    text = frame(spark, schema, records)
     valid = valid_transactions(dated_by_arrival(text))
     assert rows(valid, "event_time", "amount", "customer_id") == [(at("2024-01-01T10:00"), Decimal("12.50"), None)]
 
@@ -65,7 +68,8 @@ def test_a_merge_rewrites_only_the_dates_that_its_load_touches(spark, lake):
 
 
 def test_enforcing_a_schema_marks_failures_but_not_gaps(spark):
-    records = frame(spark, "n string, size long, surplus int", [("1", 2, 0), ("x", 2**40, 0), (None, None, 0), ("4", 5, 0)])
+    values = [("1", 2, 0), ("x", 2**40, 0), (None, None, 0), ("4", 5, 0)]
+    records = frame(spark, "n string, size long, surplus int", values)
     enforced = enforce_schema(records, StructType.fromDDL("n long, size int, absent string"))
     assert rows(enforced, "failed_columns", "compliant").count((["n", "size"], False)) == 1
     assert compliance_rate(enforced) == 0.75

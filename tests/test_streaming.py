@@ -13,8 +13,9 @@ from cupel.cdc.sql import CURRENT_CUSTOMERS
 from cupel.schemas import EXTENDED_TRANSACTION, MESSAGE
 from cupel.sources.datasets import read_table, read_tables
 from cupel.sources.segments import SegmentFolder
-from cupel.sources.topics import TopicSource
-from cupel.streaming import ingestion, lateness, monitors, queries, refunds, sql, stateful, upserts
+from cupel.sources.topics import SALES, TopicSource
+from cupel.streaming import ingestion, monitors, queries, sql, stateful, upserts
+from cupel.streaming.jobs import LIVE_JOBS
 from cupel.streaming.replay import BY_ARRIVAL, END_OF_TIME, Replay, heartbeat
 from cupel.streaming.runs import StreamRun
 from tests.support import ask_duckdb, assert_matches_sql, at, frame, message, millis, rows, write_file
@@ -74,7 +75,8 @@ def test_ingestion_starts_at_the_newest_and_resumes_with_a_wider_schema(lake, ar
     start(run, EXTENDED_TRANSACTION).awaitTermination()
     forget_last_commit(run)
     start(run, EXTENDED_TRANSACTION).awaitTermination()
-    assert rows(lake["bronze.transactions"].read().dropna(subset="_ingestion_ts"), "offset", "coupon_code", "ingestion_date") == [
+    stored = lake["bronze.transactions"].read().dropna(subset="_ingestion_ts")
+    assert rows(stored, "offset", "coupon_code", "ingestion_date") == [
         (1, None, date(2024, 1, 15)),
         (9, "LATE", date(2024, 1, 1)),
         (10, None, None),
@@ -108,7 +110,11 @@ def test_the_recorded_batches_of_a_replay_add_up_to_its_messages(spark, data_dir
 
 
 def test_kafka_backlog_is_summed_over_partitions():
-    source = {"description": "KafkaV2[Subscribe[t]]", "endOffset": {"t": {"0": 5}}, "latestOffset": {"t": {"0": 9, "1": 2}}}
+    source = {
+        "description": "KafkaV2[Subscribe[t]]",
+        "endOffset": {"t": {"0": 5}},
+        "latestOffset": {"t": {"0": 9, "1": 2}},
+    }
     assert monitors.kafka_backlog({"sources": [source]}) == 6
     assert monitors.kafka_backlog({"sources": [{"description": "FileStreamSource", "latestOffset": None}]}) is None
 
@@ -127,9 +133,10 @@ def test_each_landed_file_is_loaded_once(lake, run, tmp_path):
 def test_a_window_is_written_and_forgotten_once_the_lag_has_passed(lake, archive, run, publish):
     def advance(*messages):
         publish(*messages)
-        query = run.append(stateful.windowed_sales(archive.stream(1_000), "store_id", HOUR, lag=HOUR), lake["gold.hours"])
+        hours = lake["gold.hours"]
+        query = run.append(stateful.windowed_sales(archive.stream(1_000), "store_id", HOUR, lag=HOUR), hours)
         query.awaitTermination()
-        return rows(lake["gold.hours"].read(), "window_start", "messages"), query.lastProgress.stateOperators[0].numRowsTotal
+        return rows(hours.read(), "window_start", "messages"), query.lastProgress.stateOperators[0].numRowsTotal
 
     assert advance(sale(0, "2024-01-15T10:00"), sale(1, "2024-01-15T10:01", "2099-01-01")) == ([], 1)
     assert advance(sale(2, "2024-01-15T11:58", "2024-01-15T10:59")) == ([], 1)
@@ -143,22 +150,22 @@ def test_the_refund_period_is_exact_across_a_change_of_clocks(spark, lake):
 
     messages = pair(1, "2024-03-05", "2024-03-12") + pair(2, "2024-10-30", "2024-11-06T00:00:00.001")
     replay = Replay.of_messages(frame(spark, MESSAGE, messages), lake.root / "replay", drain=True)
-    query, matches = matching(replay, lake, None)
-    query.awaitTermination()
-    assert rows(matches.read(), "order_id", "sale_event_id") == [(1, "e1"), (2, None)]
+    LIVE_JOBS["refunds"].start_on(replay.stream(), lake, replay.run).awaitTermination()
+    assert rows(lake["quality.refund_matches"].read(), "order_id", "sale_event_id") == [(1, "e1"), (2, None)]
 
 
 def test_sales_are_forgotten_once_no_refund_can_reach_them(lake, archive, run, publish):
     def advance(offset, day, topic):
         publish(sale(offset, day, topic=topic, order_id=1, product_id=1))
-        matching(Replay(archive, run, tasks=1, batches=1), lake, None)[0].awaitTermination()
+        LIVE_JOBS["refunds"].start_on(archive.stream(1_000), lake, run).awaitTermination()
         return [event_id for (event_id,) in rows(lake["silver.recent_events"].read(), "event_id")]
 
     assert advance(0, "2024-01-01T12:00", "transactions") == []
     assert advance(1, "2024-01-08T12:00", "refunds") == ["e0"]
     assert advance(2, "2024-01-09T12:00", "refunds") == ["e0", "e1"]
     assert advance(3, "2024-01-10T12:00", "refunds") == ["e1", "e2"]
-    assert rows(lake["quality.refund_matches"].read(), "refund_event_id", "sale_event_id") == [("e1", "e0"), ("e2", None)]
+    matches = rows(lake["quality.refund_matches"].read(), "refund_event_id", "sale_event_id")
+    assert matches == [("e1", "e0"), ("e2", None)]
 
 
 def test_dedup_keeps_one_real_copy_of_each_timely_event(spark, data_dir):
@@ -167,84 +174,57 @@ def test_dedup_keeps_one_real_copy_of_each_timely_event(spark, data_dir):
     assert [row[:2] for row in kept] == sorted({row[:2] for row in copies})
 
 
-def appending(operator):
-    return lambda replay, lake, _: (replay.run.append(operator(replay.stream()), lake["gold.out"]), lake["gold.out"])
-
-
-def deduplicating(replay, lake, _):
-    events = lake["silver.live_events"]
-    return stateful.append_first_copies(replay.stream(), events, replay.run), events
-
-
-def matching(replay, lake, _):
-    matches = lake["quality.refund_matches"]
-    return refunds.match_refunds(replay.stream(), lake["silver.recent_events"], matches, replay.run), matches
-
-
-def routing(replay, lake, _):
-    dead = lake["quarantine.dead_letters"]
-    return ingestion.route_messages(replay.stream(), lake["bronze.messages"], dead, replay.run), dead
-
-
-def catching(replay, lake, _):
-    late = lake["quarantine.late_messages"]
-    return lateness.catch_late_messages(replay.stream(), late, lake["quality.partition_progress"], replay.run), late
-
-
-def monitoring(replay, lake, read):
-    rates = lake["quality.hourly_rates"]
-    return monitors.monitor_quality(replay.stream(), read("customer_snapshot"), rates, replay.run), rates
-
-
-def totalling(replay, lake, read):
-    tables = [lake[name] for name in ("silver.live_transactions", "quarantine.live_transactions", "gold.region_daily")]
-    return upserts.maintain_region_totals(replay.stream(), read("stores"), *tables, replay.run), tables[-1]
-
-
-SALES_ONLY, ALL_TOPICS = "topic = 'transactions'", "true"
-JOBS = {
-    "dedup": (deduplicating, SALES_ONLY, f"SELECT DISTINCT event_id, event_time FROM ({sql.TIMELY_COPIES})"),
-    "windows": (appending(partial(stateful.windowed_sales, by="store_id", length=HOUR)), SALES_ONLY, sql.HOURLY_STORE_SALES),
-    "sessions": (appending(stateful.customer_sessions), SALES_ONLY, sql.CUSTOMER_SESSIONS),
-    "refunds": (matching, ALL_TOPICS, sql.REFUND_MATCHES),
-    "dead letters": (routing, ALL_TOPICS, sql.DEAD_LETTERS),
-    "late messages": (catching, ALL_TOPICS, sql.LATE_MESSAGES),
-    "quality": (monitoring, ALL_TOPICS, sql.HOURLY_QUALITY),
-    "totals": (totalling, SALES_ONLY, sql.LIVE_REGION_TOTALS),
+RESULTS = {
+    "dedup": ("silver.live_events", f"SELECT DISTINCT event_id, event_time FROM ({sql.TIMELY_COPIES})"),
+    "store-hours": ("gold.store_hourly", sql.HOURLY_STORE_SALES),
+    "visits": ("gold.visits", sql.CUSTOMER_SESSIONS),
+    "refunds": ("quality.refund_matches", sql.REFUND_MATCHES),
+    "route": ("quarantine.dead_letters", sql.DEAD_LETTERS),
+    "late-events": ("quarantine.late_messages", sql.LATE_MESSAGES),
+    "quality": ("quality.hourly_rates", sql.HOURLY_QUALITY),
+    "region-totals": ("gold.region_daily", sql.LIVE_REGION_TOTALS),
 }
+LOOKUPS = {"silver.customers": "customer_snapshot", "silver.stores": "stores"}
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", RESULTS)
 def test_a_crash_and_a_restart_lose_and_repeat_nothing(spark, lake, archive, run, odd_dir, job):
-    start, topics, statement = JOBS[job]
-    read = partial(read_table, spark, odd_dir)
-    messages, replay = read("topic_messages").where(topics), Replay(archive, run, tasks=1, batches=3)
+    output, statement = RESULTS[job]
+    table, messages = lake[output], read_table(spark, odd_dir, "topic_messages")
+    if LIVE_JOBS[job].topics == (SALES,):
+        messages = messages.where(F.col("topic") == SALES)
+
+    def start():
+        lookups = [partial(read_table, spark, odd_dir, LOOKUPS[name]) for name in LIVE_JOBS[job].lookups]
+        return LIVE_JOBS[job].start_on(archive.stream(1_000), lake, run, *lookups)
 
     # The cuts fall inside a burst of messages, so that windows, sessions and copies span the crash.
-    wave = (F.col("timestamp") > at("2024-01-16T03:00")).cast("int") + (F.col("timestamp") > at("2024-01-16T03:30")).cast("int")
+    wave = sum((F.col("timestamp") > at(cut)).cast("int") for cut in ("2024-01-16T03:00", "2024-01-16T03:30"))
     for number in (0, 1):
         archive.publish(messages.where(wave == number), BY_ARRIVAL)
-    start(replay, lake, read)[0].awaitTermination()
+    start().awaitTermination()
     forget_last_commit(run)
     archive.publish(messages.where(wave == 2).union(heartbeat(spark, END_OF_TIME)), BY_ARRIVAL)
     for _ in range(2):
-        query, table = start(replay, lake, read)
+        query = start()
         query.awaitTermination()
-        assert all(state.numRowsDroppedByWatermark == 0 for step in query.recentProgress for state in step.stateOperators)
+        states = [state for step in query.recentProgress for state in step.stateOperators]
+        assert all(state.numRowsDroppedByWatermark == 0 for state in states)
 
     assert_matches_sql(table.read().select(ask_duckdb(odd_dir, statement).column_names), odd_dir, statement)
     place = ("topic", "partition", "offset")
-    if job == "dead letters":
-        assert sorted(rows(lake["bronze.messages"].read(), *place) + rows(table.read(), *place)) == rows(messages, *place)
-    if job == "totals":
+    if job == "route":
+        passed_on = rows(lake["bronze.messages"].read(), *place)
+        assert sorted(passed_on + rows(table.read(), *place)) == rows(messages, *place)
+    if job == "region-totals":
         invalid = ask_duckdb(odd_dir, sql.INVALID_SALES)
         assert rows(lake["quarantine.live_transactions"].read(), *invalid.column_names) == rows(invalid)
 
 
-@pytest.mark.parametrize("job", ["dedup", "sessions", "refunds"])
+@pytest.mark.parametrize("job", ["dedup", "visits", "refunds"])
 def test_nothing_stays_in_state_once_time_has_moved_on(spark, lake, odd_dir, job):
     replay = Replay.of_messages(read_table(spark, odd_dir, "topic_messages"), lake.root / "replay", drain=True)
-    query, _ = JOBS[job][0](replay, lake, None)
+    query = LIVE_JOBS[job].start_on(replay.stream(), lake, replay.run)
     query.awaitTermination()
     held = [sum(state.numRowsTotal for state in step.stateOperators) for step in query.recentProgress]
     assert held[0] > 0 and held[-1] == 0

@@ -14,9 +14,9 @@ from cupel.operators.latest import upsert
 from cupel.sources.delta import partition_predicate
 from cupel.sources.evolution import SchemaConflictError, evolve
 from cupel.sources.lake import TABLE_FORMATS
-from cupel.sources.scratch import materialize, shared_folder
+from cupel.sources.scratch import materialize, materialized, shared_folder
 from cupel.sources.tables import Table
-from tests.support import data_files, frame, physical_plan, rows
+from tests.support import data_files, frame, physical_plan, rows, write_file
 
 ONE, TWO, THREE = (date(2024, 1, day) for day in (1, 2, 3))
 
@@ -53,7 +53,8 @@ def test_overwrite_drops_partitions_that_get_no_rows(spark, table):
 
 def test_loads_may_add_lack_and_widen_columns(spark, table):
     table.append(frame(spark, "n int, device struct<model string>, day date", [(1, {"model": "m"}, ONE)]))
-    table.append(frame(spark, "n long, device struct<build int>, note string, day date", [(2**40, {"build": 3}, "x", TWO)]))
+    wider = "n long, device struct<build int>, note string, day date"
+    table.append(frame(spark, wider, [(2**40, {"build": 3}, "x", TWO)]))
     table.append(frame(spark, "note long, day date", [(7, THREE)]))
     assert rows(table.read(), "day", "n", "device", "note") == [
         (ONE, 1, {"model": "m", "build": None}, None),
@@ -89,6 +90,29 @@ def test_a_failed_job_leaves_the_earlier_rows_readable(parquet_table):
     assert rows(parquet_table.read()) == [(1, ONE), (2, TWO)]
 
 
+def test_an_unpartitioned_table_is_replaced_only_once_its_new_rows_are_written(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"))
+    table.overwrite(spark.range(2))
+    table.append(spark.range(2, 3))
+    with pytest.raises(Exception, match="executor lost"):
+        table.overwrite(spark.range(1).withColumn("id", F.raise_error("executor lost").cast("long")))
+    assert rows(table.read()) == [(0,), (1,), (2,)]
+    table.overwrite(spark.range(7, 8))
+    assert rows(table.read()) == [(7,)]
+    table.overwrite(spark.range(0))
+    assert rows(table.read()) == []
+
+
+@pytest.mark.parametrize("partition_by", [[], ["day"]])
+def test_a_folder_that_holds_other_files_is_never_written_to(spark, tmp_path, partition_by):
+    kept = Path(write_file(tmp_path / "day=2024-01-01" / "notes.txt", "keep"))
+    table, load = Table(spark, str(tmp_path), partition_by), frame(spark, "n long, day date", [(1, ONE)])
+    for change, argument in ((table.overwrite, load), (table.admit, load), (table.clear_partitions, [ONE])):
+        with pytest.raises(ValueError, match="can only be read"):
+            change(argument)
+    assert sorted(tmp_path.rglob("*")) == [kept.parent, kept]
+
+
 def test_a_rewrite_stopped_between_dropping_and_moving_a_folder_loses_nothing(spark, parquet_table, monkeypatch):
     def stop_half_way(*_):
         Table._write_nothing(parquet_table, parquet_table._folders([ONE]))
@@ -119,13 +143,17 @@ def test_plain_spark_and_the_table_read_each_others_folders(spark, parquet_table
     assert rows(Table(spark, str(tmp_path / "plain"), ["day"]).read([TWO])) == [(2, TWO)]
 
 
+@pytest.mark.parametrize("limits", [(), ("SMALL_WRITE_BYTES",), ("SMALL_WRITE_BYTES", "MAX_BROADCAST_ROWS")])
 @hypothesis_settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 5)), max_size=8), min_size=2, max_size=3))
-def test_upserts_in_any_order_and_repeated_keep_the_greatest_version(spark, tmp_path_factory, batches):
+def test_upserts_in_any_order_and_repeated_keep_the_greatest_version(spark, tmp_path_factory, limits, batches):
     table = Table(spark, str(tmp_path_factory.mktemp("upserts")), ["bucket"])
-    for batch in [*batches, batches[0]]:
-        records = [(key, version, key % 2) for key, version in batch]
-        upsert(table, frame(spark, "key int, version int, bucket int", records), ["key"], ["version"])
+    with pytest.MonkeyPatch.context() as patch:
+        for name in limits:
+            patch.setattr(latest, name, 0)
+        for batch in [*batches, batches[0]]:
+            records = [(key, version, key % 2) for key, version in batch]
+            upsert(table, frame(spark, "key int, version int, bucket int", records), ["key"], ["version"])
     assert rows(table.read(), "key", "version") == sorted(dict(sorted(sum(batches, []))).items())
 
 
@@ -142,6 +170,25 @@ def test_a_small_upsert_into_a_large_table_shuffles_only_its_own_keys(spark, tmp
     assert "BroadcastHashJoin LeftAnti" in plans[0]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_an_upsert_into_a_large_table_rewrites_only_where_something_changes(spark, lake, monkeypatch, broadcast_rows):
+    def merge(*records):
+        upsert(table, frame(spark, "key int, version int, event_date date", records), ["key"], ["version"])
+
+    table = lake["silver.transactions"]
+    merge((1, 5, ONE), (2, 5, None), (3, 5, None))
+    spared = {name for name in data_files(table) if "2024-01-01" in name}
+    monkeypatch.setattr(latest, "SMALL_WRITE_BYTES", 0)
+    monkeypatch.setattr(latest, "MAX_BROADCAST_ROWS", broadcast_rows)
+
+    load = [(1, 4, ONE), (2, 6, None), (4, 1, TWO), (4, 2, TWO)]
+    merge(*load)
+    merged = data_files(table)
+    merge(*load)
+    assert rows(table.read()) == [(1, 5, ONE), (2, 6, None), (3, 5, None), (4, 2, TWO)]
+    assert spared < merged == data_files(table)
+
+
 def test_the_delta_partition_predicate_picks_exactly_its_values(spark):
     values = frame(spark, "name string", [("a",), ("it's \\",), (None,), ("other",)])
     assert rows(values.where(partition_predicate("name", ["a", "it's \\", None]))) == [(None,), ("a",), ("it's \\",)]
@@ -153,6 +200,13 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert Path(shared_folder(spark).absolute_path()) in Path(file.removeprefix("file://")).parents
 
 
+def test_a_scoped_intermediate_result_is_gone_after_its_block(spark):
+    with materialized(spark.range(3, numPartitions=1)) as stored:
+        file = Path(stored.inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.parent.parent.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,6 +3,7 @@ from datetime import date
 from pathlib import Path
 from statistics import mean
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +99,10 @@ def test_clustering_copes_with_hot_null_sparse_and_text_values(spark, lake):
     assert report.columns == ["file_no", "row_count", "min_customer", "max_customer", "min_order", "max_order"]
     assert sum(count for (count,) in rows(report, "row_count")) == 6_000
     assert_well_clustered(rows(with_file_number(table), "file_no", "customer", "order"))
+
+
+def test_rows_lie_in_order_inside_each_clustered_file(spark, lake):
+    table = lake["silver.clustered"]
+    cluster(materialize(spark.range(2_000).select(F.xxhash64("id").alias("n"))), table, ["n"], files=2)
+    held = [pq.ParquetFile(Path(table.path) / name).read()["n"].to_pylist() for name in data_files(table)]
+    assert len(held) == 2 and all(values == sorted(values) for values in held)
