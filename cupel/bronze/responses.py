@@ -44,8 +44,10 @@ def ingest_responses(
     fetch_date = utc_date("fetched_at")
     dated = responses.withColumn("ingestion_date", fetch_date)
     days = target.partitions_of(dated)
+    # Few rows hold many records, so the one shuffle comes first: it shares out the parsing and gathers each date.
+    records = response_records(responses.repartitionByRange("fetched_at", "response_id"), schema)
     run_together(
         target.spark,
-        partial(target.replace_partitions, to_bronze(response_records(responses, schema), fetch_date), days),
+        partial(target.replace_partitions, to_bronze(records, fetch_date), days, clustered=True),
         partial(quarantine.replace_partitions, unusable_responses(dated), days),
     )

@@ -45,7 +45,9 @@ def _arrival(parser: ArgumentParser) -> None:
 
 
 def _topics(parser: ArgumentParser) -> None:
-    parser.add_argument("--source", required=True, help="Kafka bootstrap servers, or a folder of archived messages")
+    parser.add_argument(
+        "--source", "--bootstrap-servers", default="localhost:9092", help="Kafka, or a folder of archived messages"
+    )
     parser.add_argument("--starting", choices=("latest", "earliest"), default="latest", help="of a first start")
     parser.add_argument("--max-messages", type=int, default=MAX_MESSAGES_PER_TRIGGER, help="per micro-batch")
 
@@ -84,7 +86,8 @@ def build_parser() -> ArgumentParser:
 
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
-    command(commands.ingest_batch, _files, _target, _schema).add_argument("--partition-date", required=True, **day)
+    ingest_batch = command(commands.ingest_batch, _files, _target, _schema)
+    ingest_batch.add_argument("--partition-date", "--date", required=True, **day)
     backfill = command(commands.backfill, _files, _target, _arrival)
     backfill.add_argument("--first", required=True, **day)
     backfill.add_argument("--last", required=True, **day)

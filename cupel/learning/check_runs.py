@@ -39,9 +39,9 @@ def run_metrics(history: DataFrame) -> DataFrame:
         .when(kind == "freshness", metric)
         .when(kind.isin(*KINDS), F.sqrt(metric))
     )
-    results = history.withColumns(
-        {"check": F.struct(*CHECK), "value": F.when(F.abs(steadied) < float("inf"), steadied)}
-    ).distinct()
+    value = F.when(F.abs(steadied) < float("inf"), steadied).alias("value")
+    results = materialize(history.distinct().select(*CHECK, "run_ts", "passed", value))
+    results = results.withColumn("check", F.struct(*CHECK))
     usual = materialize(
         results.where("passed").groupBy("check").agg(F.avg("value").alias("mean"), F.stddev("value").alias("spread"))
     )

@@ -1,6 +1,6 @@
 """Reading raw JSON Lines, Parquet and CSV files from nested folders. Bad lines never fail a read."""
 
-from functools import partial, reduce
+from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -19,6 +19,8 @@ from pyspark.sql.types import (
 from cupel.functions.conversion import columns_as
 from cupel.functions.payloads import STRICT_JSON, with_payload
 from cupel.functions.text import column_named, first_name_where, is_not_blank
+from cupel.operators.joins import lookup
+from cupel.sources.scratch import materialize
 from cupel.sources.tables import no_rows
 
 # In order of precedence: a path is in the first format that it ends with or has a folder named after.
@@ -113,30 +115,38 @@ def _read_parquet(spark: SparkSession, path: str, schema: StructType | None) ->
 
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-    # Spark applies one file's header to all files by position, so each distinct header gets its own scan.
-    layouts = _files_by_header(spark, path)
+    reader, headers = tree_reader(spark).options(header=True, **CSV_DIALECT), _header_of_each_file(spark, path)
+    examples = headers.groupBy("_header").agg(decode_uri(F.min(SOURCE_FILE)).alias("file")).collect()
+    layouts = {header: reader.csv(file).schema for header, file in sorted(examples, key=lambda row: row["file"])}
     if not layouts:
         return _no_records(spark, schema)
 
-    def scan(files: list[str]) -> DataFrame:
-        reader = tree_reader(spark).options(header=True, **CSV_DIALECT)
-        return _with_source_file(reader.csv(files if len(layouts) > 1 else path, reader.csv(files[0]).schema))
-
-    fields = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(scan, layouts))
+    fields = _with_source_file(reader.csv(path, max(layouts.values(), key=len)))
+    if len(layouts) > 1:
+        fields = _under_own_headers(fields, materialize(headers), layouts)
     schema = schema or _infer_types(fields.drop(SOURCE_FILE))
     return fields.select(*columns_as(fields.schema, schema), SOURCE_FILE)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files under a path, grouped by their first non-blank line."""
+def _header_of_each_file(spark: SparkSession, path: str) -> DataFrame:
+    """Each file under a path, with the hash of its first non-blank line as ``_header``."""
     first_blocks = tree_reader(spark).text(path).where(F.col("_metadata.file_block_start") == 0)
-    lines = first_blocks.where(is_not_blank(F.col("value")))
-    numbered = _with_source_file(lines).withColumn("position", F.monotonically_increasing_id())
-    headers = numbered.groupBy(SOURCE_FILE).agg(F.min_by(F.xxhash64("value"), "position").alias("header"))
-    layouts: dict[int, list[str]] = {}
-    for file, header in sorted(headers.select(decode_uri(F.col(SOURCE_FILE)), "header").collect()):
-        layouts.setdefault(header, []).append(file)
-    return list(layouts.values())
+    lines = _with_source_file(first_blocks.where(is_not_blank(F.col("value"))))
+    numbered = lines.withColumn("position", F.monotonically_increasing_id())
+    return numbered.groupBy(SOURCE_FILE).agg(F.min_by(F.xxhash64("value"), "position").alias("_header"))
+
+
+def _under_own_headers(fields: DataFrame, headers: DataFrame, layouts: Mapping[int, StructType]) -> DataFrame:
+    """Move each field to the column that its own file names. Spark reads all files by one header, by position."""
+    by_position = [column_named(name) for name in fields.drop(SOURCE_FILE).columns]
+    places: dict[str, list[Column]] = {}
+    spellings: dict[str, str] = {}
+    for header, layout in layouts.items():
+        for name, field in zip(layout.names, by_position):
+            first_spelling = spellings.setdefault(name.lower(), name)
+            places.setdefault(first_spelling, []).append(F.when(F.col("_header") == header, field))
+    columns = [F.coalesce(*candidates).alias(name) for name, candidates in places.items()]
+    return lookup(fields, headers, SOURCE_FILE).select(*columns, SOURCE_FILE)
 
 
 def decode_uri(uri: Column) -> Column:

@@ -21,6 +21,7 @@ from cupel.sources.tables import Table
 from cupel.sources.topics import TopicSource, is_heartbeat
 from cupel.streaming.event_time import WATERMARK_LAG
 from cupel.streaming.runs import StreamRun, append_batch
+from cupel.upkeep.retention import BRONZE_RETENTION
 
 # Spark ignores a file that is much older than the newest it has seen, and copied files often keep their old time.
 _ANY_FILE_AGE = "36500d"
@@ -34,6 +35,7 @@ def ingest_topic(
     schema: StructType = TRANSACTION,
     lag: timedelta = WATERMARK_LAG,
     keep_value: bool = False,
+    retention: timedelta | None = BRONZE_RETENTION,
 ) -> StreamingQuery:
     """Append every message of a topic to the table ``bronze.<topic>``, partitioned by the date of its event.
 
@@ -41,16 +43,21 @@ def ingest_topic(
     ``keep_value`` also stores the raw bytes, so that a malformed message can be read again later.
     """
     rows = messages_to_bronze(source.subscribe(lake.spark, run.checkpoint, topic), schema, keep_value)
-    return run.append(rows.withWatermark("event_time", interval_text(lag)), lake[f"bronze.{topic}"])
+    return run.append(rows.withWatermark("event_time", interval_text(lag)), lake[f"bronze.{topic}"], retention)
 
 
 def ingest_json_files(
-    folder: str, target: Table, run: StreamRun, schema: StructType = EXTENDED_TRANSACTION, max_files: int = 10_000
+    folder: str,
+    target: Table,
+    run: StreamRun,
+    schema: StructType = EXTENDED_TRANSACTION,
+    max_files: int = 10_000,
+    retention: timedelta | None = BRONZE_RETENTION,
 ) -> StreamingQuery:
     """Watch a folder tree, and append each JSON Lines file that appears in it to Bronze exactly once."""
     reader = target.spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge=_ANY_FILE_AGE)
     records = decode_json_lines(reader.text(folder, recursiveFileLookup=True), schema)
-    return run.append(to_bronze(records, utc_date(F.current_timestamp())), target)
+    return run.append(to_bronze(records, utc_date(F.current_timestamp())), target, retention)
 
 
 def route_messages(messages: DataFrame, accepted: Table, dead_letters: Table, run: StreamRun) -> StreamingQuery:

@@ -9,11 +9,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.bronze.messages import messages_to_bronze
 from cupel.functions.dates import in_micros, micros_between
 from cupel.schemas import TRANSACTION
 from cupel.sources.datasets import read_table
 from cupel.sources.lake import Lake
-from cupel.sources.tables import Table
 from cupel.sources.topics import REFUNDS, SALES
 from cupel.streaming import ingestion, monitors
 from cupel.streaming.event_time import WATERMARK_LAG
@@ -40,38 +40,40 @@ def _replay_through(name: str, spark: SparkSession, data_dir: str, *topics: str,
     return lake
 
 
-def _ingested(spark: SparkSession, data_dir: str, topic: str, starts: int = 1) -> Table:
-    lake, replay = _replay(spark, data_dir, topic)
-    for _ in range(starts):
-        ingestion.ingest_topic(topic, replay.source, lake, replay.run).awaitTermination()
-    return lake[f"bronze.{topic}"]
+def _ingested_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake, replay = _replay(spark, data_dir, SALES)
+    ingestion.ingest_topic(SALES, replay.source, lake, replay.run).awaitTermination()
+    return lake[f"bronze.{SALES}"].read()
 
 
 def stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribe to the refunds among all topics, and store each message exactly as it was received."""
+    """Subscribe to the sales and the refunds, and store each message exactly as it was received."""
     lake, replay = _replay(spark, data_dir)
-    received = lake[f"archive.{REFUNDS}"]
-    replay.run.append(replay.source.subscribe(spark, replay.run.checkpoint, REFUNDS), received).awaitTermination()
+    messages, received = replay.source.subscribe(spark, replay.run.checkpoint, SALES, REFUNDS), lake["archive.messages"]
+    replay.run.append(messages, received).awaitTermination()
     return received.read()
 
 
 def stream_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the refunds into Bronze and start the job again, which adds nothing. Returns what each date holds."""
-    dates = _ingested(spark, data_dir, REFUNDS, starts=2).read().groupBy("ingestion_date")
+    """Stream all topics into one table and start the job again, which adds nothing. Returns what each date holds."""
+    lake, replay = _replay(spark, data_dir)
+    bronze = lake["bronze.all_topics"]
+    for _ in range(2):
+        replay.run.append(messages_to_bronze(replay.stream()), bronze).awaitTermination()
     arrivals = F.min("kafka_ts").alias("first_arrival"), F.max("kafka_ts").alias("last_arrival")
-    return dates.agg(F.count("*").alias("messages"), *arrivals)
+    return bronze.read().groupBy("_topic", "ingestion_date").agg(F.count("*").alias("messages"), *arrivals)
 
 
 def stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that came too late for the stateful jobs' watermark, and that Bronze keeps all the same."""
-    bronze = _ingested(spark, data_dir, SALES).read()
+    bronze = _ingested_sales(spark, data_dir)
     stragglers = bronze.where(micros_between("event_time", "kafka_ts") >= in_micros(WATERMARK_LAG))
     return stragglers.select("partition", "offset", "event_id", "event_time", "kafka_ts")
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sales topic into Bronze. Returns one row per message, late and malformed ones included."""
-    bronze = _ingested(spark, data_dir, SALES).read()
+    bronze = _ingested_sales(spark, data_dir)
     return bronze.select(*TRANSACTION.names, "kafka_ts", "event_time", "_topic", "ingestion_date")
 
 

@@ -1,5 +1,6 @@
 """Starting a streaming job: its checkpoint, trigger and state settings, and ways to write exactly once."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -8,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cupel.functions.dates import interval_text
-from cupel.session import settings, shuffle_partitions
+from cupel.functions.dates import in_micros, interval_text
+from cupel.session import settings
 from cupel.sources.tables import Table
 
 TRIGGER_INTERVAL = timedelta(seconds=30)
@@ -32,6 +33,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies the session's settings as it starts, so those of two queries must not be applied at once.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -47,9 +51,15 @@ class StreamRun:
     state_partitions: int | None = None
     state_on_disk: bool = False
 
-    def append(self, rows: DataFrame, table: Table) -> StreamingQuery:
-        """Append the stream to a table of its own. Columns that a restart adds extend the table."""
+    def append(self, rows: DataFrame, table: Table, retention: timedelta | None = None) -> StreamingQuery:
+        """Append the stream to a table of its own. Columns that a restart adds extend the table.
+
+        Spark keeps a list of such a Parquet table's files. Those older than ``retention`` drop off it, which bounds
+        the list and hides their rows; the files themselves are left to the storage's own expiry rules.
+        """
         writer = table.admit(rows).writeStream.format(table.format).partitionBy(*table.partition_by)
+        if retention:
+            writer.option("retention", f"{in_micros(retention)}us")
         return self._start(rows, writer.option("path", table.path))
 
     def append_batches(
@@ -82,9 +92,8 @@ class StreamRun:
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
         spark = rows.sparkSession
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": interval_text(self.interval)}
-        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions or shuffle_partitions(spark))}
-        # A query copies the session's settings as it starts.
-        with settings(spark, _STREAM_SETTINGS | partitions | (_STATE_ON_DISK if self.state_on_disk else {})):
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with _STARTING, settings(spark, _STREAM_SETTINGS | partitions | (_STATE_ON_DISK if self.state_on_disk else {})):
             return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
 
 

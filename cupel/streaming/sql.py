@@ -29,17 +29,17 @@ GROUP BY 1, 3
 """
 
 
-RECEIVED_REFUNDS = "SELECT * FROM topic_messages WHERE topic = 'refunds'"
+RECEIVED_MESSAGES = "SELECT * FROM topic_messages WHERE topic IN ('transactions', 'refunds')"
 
 STREAMED_BRONZE = f"""
 SELECT {RECORD_FIELDS}, kafka_ts, event_time, topic AS _topic, CAST(event_time AS DATE) AS ingestion_date FROM {_SALES}
 """
 
-STORED_REFUNDS_PER_DATE = f"""
-SELECT CAST(event_time AS DATE) AS ingestion_date, count(*) AS messages,
+STORED_MESSAGES_PER_DATE = f"""
+SELECT topic AS _topic, CAST(event_time AS DATE) AS ingestion_date, count(*) AS messages,
        min(kafka_ts) AS first_arrival, max(kafka_ts) AS last_arrival
-FROM {MESSAGES} WHERE topic = 'refunds'
-GROUP BY ingestion_date
+FROM {MESSAGES}
+GROUP BY topic, ingestion_date
 """
 
 STORED_STRAGGLERS = f"""

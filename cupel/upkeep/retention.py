@@ -26,7 +26,8 @@ class Retention:
         return date(year, today.month, day) - timedelta(days=self.days)
 
 
-RETENTION = {"bronze": Retention(days=90), "silver": Retention(years=2), "gold": None}
+BRONZE_RETENTION = timedelta(days=90)
+RETENTION = {"bronze": Retention(days=BRONZE_RETENTION.days), "silver": Retention(years=2), "gold": None}
 
 
 def apply_retention(table: Table, layer: str, today: date) -> DataFrame:

@@ -53,11 +53,13 @@ def test_csv_types_are_inferred_without_losing_any_value(spark, tmp_path):
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     write_file(tmp_path / "csv/a.csv", "id,note", '1,"says ""hi"", C:\\"', "2", "3,x,surplus")
     write_file(tmp_path / "csv/later/b c.csv", "note,coupon,id", " y ,SAVE,4")
+    write_file(tmp_path / "csv/later/d.csv", "", "ID", "5,surplus")
     assert rows(read_source(spark, f"{tmp_path}/csv/"), "id", "note", "coupon") == [
         (1, 'says "hi", C:\\', None),
         (2, None, None),
         (3, "x", None),
         (4, " y ", "SAVE"),
+        (5, None, None),
     ]
 
 

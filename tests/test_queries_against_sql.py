@@ -1,5 +1,7 @@
 """Every query that SQL can state gives what DuckDB gives, on the sample tables and on tables full of odd rows."""
 
+from functools import partial
+
 import pytest
 
 from cupel.bronze import queries as bronze
@@ -14,6 +16,7 @@ from cupel.plans import queries as plans
 from cupel.plans import sql as plans_sql
 from cupel.quality import queries as quality
 from cupel.quality import sql as quality_sql
+from cupel.session import run_together
 from cupel.silver import queries as silver
 from cupel.silver import sql as silver_sql
 from cupel.streaming import queries as streaming
@@ -92,8 +95,8 @@ STATEMENTS = {
     monitoring.reconcile_batch_stream: monitoring_sql.ROUTE_COMPARISON,
     monitoring.reconcile_orders: monitoring_sql.ORDER_DISCREPANCIES,
     upkeep.retention: upkeep_sql.RETENTION_PASSES,
-    streaming.stream_source: streaming_sql.RECEIVED_REFUNDS,
-    streaming.stream_sink: streaming_sql.STORED_REFUNDS_PER_DATE,
+    streaming.stream_source: streaming_sql.RECEIVED_MESSAGES,
+    streaming.stream_sink: streaming_sql.STORED_MESSAGES_PER_DATE,
     streaming.stream_watermark: streaming_sql.STORED_STRAGGLERS,
     streaming.ingest_stream: streaming_sql.STREAMED_BRONZE,
     streaming.stream_dead_letter: streaming_sql.DEAD_LETTERS,
@@ -110,5 +113,9 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+def test_query_matches_its_sql(spark, sample_dir, odd_dir, query):
+    def compare(data_dir):
+        # Each side has a session of its own, so that they share no temporary views.
+        assert_matches_sql(query(spark.newSession(), data_dir), data_dir, STATEMENTS[query])
+
+    run_together(spark, partial(compare, sample_dir), partial(compare, odd_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cupel.cdc.apply import CUSTOMER_ATTRIBUTES, load_snapshot
 from cupel.cdc.sql import CURRENT_CUSTOMERS
 from cupel.schemas import EXTENDED_TRANSACTION, MESSAGE
+from cupel.session import settings
 from cupel.sources.datasets import read_table, read_tables
 from cupel.sources.segments import SegmentFolder
 from cupel.sources.topics import SALES, TopicSource
@@ -85,6 +86,19 @@ def test_ingestion_starts_at_the_newest_and_resumes_with_a_wider_schema(lake, ar
         lake["bronze.transactions"].clear_partitions([date(2024, 1, 1)])
 
 
+def test_streamed_bronze_stops_showing_files_that_are_past_their_retention(spark, lake, archive, run, publish):
+    def advance(offset, **options):
+        publish(sale(offset, "2024-01-15"))
+        source = TopicSource(archive.folder.path, "earliest")
+        ingestion.ingest_topic(SALES, source, lake, run, **options).awaitTermination()
+        return rows(lake["bronze.transactions"].read(), "offset")
+
+    with settings(spark, {"spark.sql.streaming.fileSink.log.compactInterval": "1"}):
+        assert advance(0) == [(0,)]
+        assert advance(1) == [(0,), (1,)]
+        assert {(0,), (1,)}.isdisjoint(advance(2, retention=timedelta(milliseconds=1)))
+
+
 def test_no_batch_exceeds_the_intake_limit_and_progress_is_recorded(spark, lake, run):
     archive = SegmentFolder.create(lake.root / "archive", MESSAGE, segment_rows=5)
     archive.publish(frame(spark, MESSAGE, [sale(n, "2024-01-15") for n in range(24)]), BY_ARRIVAL, segments=2)
@@ -168,6 +182,22 @@ def test_sales_are_forgotten_once_no_refund_can_reach_them(lake, archive, run, p
     assert matches == [("e1", "e0"), ("e2", None)]
 
 
+def test_a_running_job_sees_its_lookup_table_change(spark, lake, archive, run, publish):
+    def advance(offset, day, region):
+        lake["silver.stores"].overwrite(frame(spark, "store_id long, sales_region string", [(1, region)]))
+        publish(sale(offset, day, store_id=1))
+        live.processAllAvailable()
+
+    source = TopicSource(archive.folder.path)
+    live = LIVE_JOBS["region-totals"].start(source, lake, replace(run, interval=timedelta(milliseconds=200)))
+    try:
+        advance(0, "2024-01-15", "west")
+        advance(1, "2024-01-16", "east")
+    finally:
+        live.stop()
+    assert rows(lake["gold.region_daily"].read(), "sales_region") == [("east",), ("west",)]
+
+
 def test_dedup_keeps_one_real_copy_of_each_timely_event(spark, data_dir):
     kept, copies = rows(queries.stream_dedup(spark, data_dir)), rows(ask_duckdb(data_dir, sql.TIMELY_COPIES))
     assert set(kept) <= set(copies)
