@@ -104,6 +104,7 @@ def build_parser() -> ArgumentParser:
 
     check = command(commands.check, _table)
     check.add_argument("--checks", help="a JSON file that lists the checks")
+    check.add_argument("--partitions", nargs="+", help="such as the dates of a load; by default the whole table")
     check.add_argument("--as-of", type=datetime.fromisoformat, help="the clock for freshness; by default now")
     command(commands.export_gauges, _lake).add_argument("--output", required=True)
 
@@ -111,7 +112,7 @@ def build_parser() -> ArgumentParser:
     refresh.add_argument("--run-id", required=True)
     refresh.add_argument("--through", choices=STAGES, default=STAGES[-1], help="the last stage to run")
     command(commands.replay, _lake).add_argument("--since", required=True, help="the first event date", **day)
-    command(commands.build_star, _lake)
+    command(commands.build_star, _lake).add_argument("--since", help="the first event date; by default all", **day)
 
     command(commands.sql, _lake, _result).add_argument("statement")
     query = command(commands.query, _result)

@@ -95,7 +95,7 @@ def apply_changes(spark: SparkSession, args: Namespace) -> None:
 
 def check(spark: SparkSession, args: Namespace) -> int:
     """Check a table and save the results. Exits with status 3 if they block promotion."""
-    lake, rows = _lake(spark, args), _table(spark, args).read()
+    lake, rows = _lake(spark, args), _table(spark, args).read(args.partitions)
     if args.checks:
         entries = Location(spark, args.checks).read_json()
         suite = suites.configured_suite(args.table, args.layer, entries, lambda name: lake[name].read())
@@ -132,7 +132,7 @@ def build_star(spark: SparkSession, args: Namespace) -> None:
     """Write the Gold star schema from the Silver transactions, customers, stores and products."""
     lake = _lake(spark, args)
     sources = [lake[f"silver.{name}"].read() for name in ("transactions", "customers", "stores", "products")]
-    star.build_star(*sources, lake)
+    star.build_star(*sources, lake, args.since)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:

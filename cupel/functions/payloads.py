@@ -16,12 +16,13 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def _parse_framed(value: Column, schema: StructType | MapType) -> Column:
     # Spark's parser stops at the first closing brace and treats broken text like a mistyped field. A marker
     # after the payload is reached only if everything before it was well formed, which tells the cases apart.
-    framed = F.concat(F.lit('{"payload":'), F.try_validate_utf8(value.cast("string")), F.lit(',"complete":true}'))
-    return F.from_json(framed, struct_of(payload=schema, complete=BooleanType()), STRICT_JSON)
+    # The array shows whether anything followed the first value.
+    framed = F.concat(F.lit('{"values":['), F.try_validate_utf8(value.cast("string")), F.lit('],"complete":true}'))
+    return F.from_json(framed, struct_of(values=ArrayType(schema), complete=BooleanType()), STRICT_JSON)
 
 
 def _if_complete(frame: Column) -> Column:
-    return F.when(frame["complete"], frame["payload"])
+    return F.when(frame["complete"] & (F.size(frame["values"]) == 1), F.get(frame["values"], 0))
 
 
 def parse_object(value: Column, schema: StructType | MapType) -> Column:

@@ -1,5 +1,6 @@
 """The star schema: a transaction fact with date, customer, store and product dimensions."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from cupel.gold.dimensions import dimension, with_key
 from cupel.operators.joins import lookup
 from cupel.session import run_together
 from cupel.sources.lake import Lake
+from cupel.sources.scratch import materialize
+from cupel.sources.tables import Table
 
 DIMENSIONS = ("date", "customer", "store", "product")
 
@@ -21,10 +24,24 @@ def date_key(day: Column | str) -> Column:
 
 
 def build_star(
-    transactions: DataFrame, customers: DataFrame, stores: DataFrame, products: DataFrame, lake: Lake
+    transactions: DataFrame,
+    customers: DataFrame,
+    stores: DataFrame,
+    products: DataFrame,
+    lake: Lake,
+    since: date | None = None,
 ) -> None:
-    """Write ``gold.fact_transactions`` and its four dimensions. Every fact key matches exactly one dimension row."""
-    tables = _source_dimensions(customers, stores, products)
+    """Write ``gold.fact_transactions`` and its four dimensions. Every fact key matches exactly one dimension row.
+
+    With ``since``, the facts of earlier dates stay as they are, and so do the members that have left their source.
+    """
+    stored_facts, tables = lake["gold.fact_transactions"], _source_dimensions(customers, stores, products)
+    rebuilt = stored_facts.partitions()
+    if since:
+        transactions = transactions.where(F.col("event_date") >= since)
+        rebuilt = [key for key in rebuilt if key >= f"{since:%Y%m%d}"]
+        tables = {name: _with_former_members(table, lake[f"gold.dim_{name}"], name) for name, table in tables.items()}
+
     facts = transactions.withColumn("date_key", date_key("event_date"))
     for name, table in tables.items():
         facts = with_key(facts, table, name)
@@ -32,10 +49,9 @@ def build_star(
         "record_id", "order_id", "event_time", "quantity", "amount", *[f"{name}_key" for name in DIMENSIONS]
     )
 
-    stored_facts = lake["gold.fact_transactions"]
     run_together(
         lake.spark,
-        partial(stored_facts.overwrite, facts),
+        partial(stored_facts.replace_partitions, facts, rebuilt),
         *[partial(lake[f"gold.dim_{name}"].overwrite, table) for name, table in tables.items()],
     )
     lake["gold.dim_date"].overwrite(_date_dimension(stored_facts.read()))
@@ -61,6 +77,12 @@ def _source_dimensions(customers: DataFrame, stores: DataFrame, products: DataFr
     }
 
 
+def _with_former_members(members: DataFrame, stored: Table, name: str) -> DataFrame:
+    if not stored.exists():
+        return members
+    return materialize(members.unionByName(stored.read().join(members, f"{name}_key", "left_anti")))
+
+
 def _date_dimension(facts: DataFrame) -> DataFrame:
     day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
     return (

@@ -5,10 +5,13 @@ all jobs share, so a job with few or equally sized runs still gets a sensible on
 per job, plus a row with a null job for jobs that have never run.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.monitoring.sla import run_seconds
+from cupel.functions.dates import MICROS_PER_MINUTE, micros_between
+from cupel.monitoring.sla import MAX_DELAY, run_seconds
 from cupel.operators.joins import lookup
 
 # The shared slope weighs as much as runs whose log sizes have this sum of squared deviations.
@@ -43,14 +46,25 @@ def fit_durations(runs: DataFrame) -> DataFrame:
 
 
 def predict_durations(runs: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``predicted_seconds``, which is always positive and finite, from each run's job and input size alone."""
+    """Add ``predicted_seconds``, which is always positive and finite, from each run's job and input size alone.
+
+    A run of unknown size is taken to be of its job's usual size.
+    """
     any_job = model.where(F.col("job").isNull()).first()
     size, seconds, slope = (F.coalesce(name, F.lit(any_job[name])) for name in ("log_size", "log_seconds", "slope"))
     shortest, longest = map(F.lit, _SECONDS_RANGE)
-    predicted = F.least(F.greatest(F.exp(seconds + slope * (_log_size() - size)), shortest), longest)
+    above_usual = F.when(F.col("input_bytes").isNotNull(), _log_size() - size).otherwise(0)
+    predicted = F.least(F.greatest(F.exp(seconds + slope * above_usual), shortest), longest)
     return lookup(runs, model, "job").select(*runs.columns, predicted.alias("predicted_seconds"))
 
 
+def early_warnings(runs: DataFrame, model: DataFrame, max_delay: timedelta = MAX_DELAY) -> DataFrame:
+    """The started runs, with their ``predicted_delay_minutes`` and whether that puts them ``at_risk`` of a breach."""
+    predicted = predict_durations(runs.dropna(subset="started_ts"), model)
+    delay = micros_between("due_ts", "started_ts") / MICROS_PER_MINUTE + F.col("predicted_seconds") / 60
+    return predicted.withColumns({"predicted_delay_minutes": delay, "at_risk": delay > max_delay.total_seconds() / 60})
+
+
 def prediction_error(predictions: DataFrame) -> dict[str, float | None]:
     """The mean and the approximate median of the absolute error, in seconds."""
     error = F.abs(F.col("predicted_seconds") - F.col("actual_seconds"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.dates import midnight
 from cupel.learning import amounts, check_runs, durations, segments, volumes
+from cupel.monitoring.sla import is_breach
 from cupel.sources.datasets import SNAPSHOT_TIME, read_table, read_tables
 from cupel.sources.lake import Lake
 from cupel.sources.scratch import materialize
@@ -35,16 +36,27 @@ def learned_volume_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.check(volumes.hourly_counts(exports, "landed_at", *TRIAL_DAYS))
 
 
+def _later_runs_and_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    runs, is_later = read_table(spark, data_dir, "job_runs"), F.col("due_ts") >= midnight(TRIAL_DAYS[0])
+    model = durations.fit_durations(durations.timed_runs(runs.where(~is_later)))
+    return runs.where(is_later), Lake.scratch(spark).publish("models.run_durations", model)
+
+
 def learned_run_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the durations of the last two weeks' runs from the runs before, and log the error."""
-    runs = durations.timed_runs(read_table(spark, data_dir, "job_runs"))
-    is_later = F.col("due_ts") >= midnight(TRIAL_DAYS[0])
-    model = Lake.scratch(spark).publish("models.run_durations", durations.fit_durations(runs.where(~is_later)))
-    predictions = durations.predict_durations(runs.where(is_later), model)
+    runs, model = _later_runs_and_model(spark, data_dir)
+    predictions = durations.predict_durations(durations.timed_runs(runs), model)
     log.info("Absolute error of predicted durations in seconds: %s", durations.prediction_error(predictions))
     return predictions.select("run_id", "job", "actual_seconds", "predicted_seconds")
 
 
+def sla_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each of the last two weeks' runs looked late when it started, next to whether it was."""
+    warned = durations.early_warnings(*_later_runs_and_model(spark, data_dir))
+    breached = is_breach(SNAPSHOT_TIME).alias("breached")
+    return warned.select("run_id", "job", "started_ts", "predicted_delay_minutes", "at_risk", breached)
+
+
 def learned_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ordering customer in one of five behaviour segments."""
     orders = read_table(spark, data_dir, "retail_orders")

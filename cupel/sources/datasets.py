@@ -1,9 +1,12 @@
 """The retail data set: one folder with a Parquet file or folder for each source table."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.session import run_together
+
 # The instant at which the data set was taken. The ready-made queries use it as their clock.
 SNAPSHOT_TIME = datetime(2024, 3, 1, tzinfo=UTC)
 
@@ -19,5 +22,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read several source tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    """Read several source tables, in the order named. Their files are listed at the same time."""
+    return run_together(spark, *[partial(read_table, spark, data_dir, name) for name in names])

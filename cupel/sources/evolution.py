@@ -1,5 +1,7 @@
 """Which changes of schema a stored table can take without rewriting its files."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import ArrayType, DataType, MapType, NullType, StructField, StructType
 
 # For each type, the wider types that Parquet readers can turn it into on the fly.
@@ -36,6 +38,22 @@ def evolve(stored: StructType, incoming: StructType, prefix: str = "") -> Struct
     return StructType(fields + added).toNullable()
 
 
+def with_distinct_names(data_type: DataType, taken: Iterable[str] = ()) -> DataType:
+    """Append underscores to field names, at any depth, until all differ in more than case. Lower case goes first."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(with_distinct_names(data_type.elementType))
+    if not isinstance(data_type, StructType):
+        return data_type
+    used, names = {name.lower() for name in taken}, {}
+    for original in sorted(data_type.names, reverse=True):
+        name = original
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        names[original] = name
+    return StructType([StructField(names[field.name], with_distinct_names(field.dataType)) for field in data_type])
+
+
 def _common_type(stored: DataType, incoming: DataType, column: str) -> DataType:
     if stored == incoming or isinstance(incoming, NullType):
         return stored

@@ -1,6 +1,6 @@
 """Reading raw JSON Lines, Parquet and CSV files from nested folders. Bad lines never fail a read."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -20,6 +20,9 @@ from cupel.functions.conversion import columns_as
 from cupel.functions.payloads import STRICT_JSON, with_payload
 from cupel.functions.text import column_named, first_name_where, is_not_blank
 from cupel.operators.joins import lookup
+from cupel.session import settings
+from cupel.sources.evolution import with_distinct_names
+from cupel.sources.location import escape_glob
 from cupel.sources.scratch import materialize
 from cupel.sources.tables import no_rows
 
@@ -77,21 +80,31 @@ def read_source(
     name = source_format or detect_format(path)
     if name not in readers:
         raise UnsupportedSourceError(f"Cannot read {path} as {name}; name one of {', '.join(FORMATS)}")
-    try:
-        return readers[name](spark, path, schema)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return _no_records(spark, schema)
+    return readers[name](spark, path, schema)
 
 
 def decode_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """One record for each non-blank line of a batch or streaming text scan."""
+    """One record for each non-blank line of a batch or streaming text scan.
+
+    A key that differs from another only in case gets underscores appended, since no table could hold both.
+    """
     fields = StructType([field for field in schema if field.name != CORRUPT_RECORD])
     parsed = with_payload(_with_source_file(lines).where(is_not_blank(F.col("value"))), "value", fields)
-    unreadable = F.when(F.col("payload").isNull(), F.col("value"))
-    columns = [(unreadable if name == CORRUPT_RECORD else F.col("payload")[name]).alias(name) for name in schema.names]
-    return parsed.select(*columns, SOURCE_FILE)
+    storable = with_distinct_names(fields, taken=(SOURCE_FILE, CORRUPT_RECORD))
+    unreadable = F.when(F.col("payload").isNull(), F.col("value")).alias(CORRUPT_RECORD)
+    renamed = parsed.withColumn("record", F.col("payload").cast(storable.toNullable()))
+    records = renamed.select("record.*", unreadable, SOURCE_FILE)
+    return records if CORRUPT_RECORD in schema.names else records.drop(CORRUPT_RECORD)
+
+
+def _unless_empty(scan: Callable[[], DataFrame]) -> DataFrame | None:
+    """A scan that infers its schema, or None if there is no file to infer it from."""
+    try:
+        return scan()
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
 
 
 def _no_records(spark: SparkSession, schema: StructType | None) -> DataFrame:
@@ -103,21 +116,28 @@ def _with_source_file(scan: DataFrame) -> DataFrame:
 
 
 def _read_json(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    lines = tree_reader(spark).text(path)
     if schema is None:
-        inferred = tree_reader(spark).options(**STRICT_JSON).json(path).drop(CORRUPT_RECORD).schema
-        schema = StructType([*inferred, StructField(CORRUPT_RECORD, StringType())])
-    return decode_json_lines(tree_reader(spark).text(path), schema)
+        # JSON keys are case-sensitive, and Spark would otherwise fail on two that differ only in case.
+        with settings(spark, {"spark.sql.caseSensitive": "true"}):
+            inferred = _unless_empty(lambda: tree_reader(spark).options(**STRICT_JSON).json(path))
+        fields = [] if inferred is None else [field for field in inferred.schema if field.name != CORRUPT_RECORD]
+        schema = StructType([*fields, StructField(CORRUPT_RECORD, StringType())])
+    return decode_json_lines(lines, schema)
 
 
 def _read_parquet(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-    records = _with_source_file(tree_reader(spark).parquet(path, mergeSchema=True))
+    scan = _unless_empty(lambda: tree_reader(spark).parquet(path, mergeSchema=True))
+    if scan is None:
+        return _no_records(spark, schema)
+    records = _with_source_file(scan)
     return records if schema is None else records.select(*columns_as(records.schema, schema), SOURCE_FILE)
 
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
     reader, headers = tree_reader(spark).options(header=True, **CSV_DIALECT), _header_of_each_file(spark, path)
-    examples = headers.groupBy("_header").agg(decode_uri(F.min(SOURCE_FILE)).alias("file")).collect()
-    layouts = {header: reader.csv(file).schema for header, file in sorted(examples, key=lambda row: row["file"])}
+    examples = headers.groupBy("_header").agg(decode_uri(F.min(SOURCE_FILE)).alias("file")).select("file", "_header")
+    layouts = {header: reader.csv(escape_glob(file)).schema for file, header in sorted(examples.collect())}
     if not layouts:
         return _no_records(spark, schema)
 

@@ -1,6 +1,7 @@
 """Paths on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -9,6 +10,11 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def escape_glob(text: str) -> str:
+    """A glob pattern that matches exactly this text."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", text)
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder. It serves listings and small JSON documents; rows always go through Spark."""

@@ -5,7 +5,6 @@ overwrite of single partition folders, and only in a table that this library cre
 """
 
 import logging
-import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from itertools import batched
@@ -18,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from cupel.session import estimated_bytes, run_together
 from cupel.sources.evolution import evolve
-from cupel.sources.location import Location
+from cupel.sources.location import Location, escape_glob
 from cupel.sources.scratch import WorkFolder
 
 log = logging.getLogger(__name__)
@@ -239,7 +238,7 @@ class Table:
         if wanted == set():
             return {}
         names = self._root.names(f"{self._folder_columns[0]}=*")
-        literal = [re.sub(r"\W", r"\\\g<0>", name) for name in names if wanted is None or _value_of(name) in wanted]
+        literal = [escape_glob(name) for name in names if wanted is None or _value_of(name) in wanted]
         folders: dict[str, list[str]] = {}
         for some in batched(literal, _FOLDERS_PER_LISTING):
             for file in self._root.names("{" + ",".join(some) + "}" + "/[!_.]*" * len(self._folder_columns)):

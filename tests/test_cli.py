@@ -61,6 +61,8 @@ def test_refresh_check_and_query(cupel, spark, lake, odd_dir, tmp_path):
     assert (status, json.loads(summary)["total_checks"]) == (BLOCKED, 6)
     checks = write_file(tmp_path / "checks.json", json.dumps([{"check": "null_rate", "column": "event_id"}]))
     assert cupel(f"check {place} --layer silver --table transactions --checks {checks}")[0] == 0
+    no_rows = f"check {place} --layer silver --table transactions --checks {checks} --partitions 2001-01-01"
+    assert cupel(no_rows)[0] == BLOCKED
     assert cupel(f"check {place} --layer gold --table segment_daily")[0] == 0
 
     counts = "SELECT (SELECT count(*) FROM silver_transactions) AS silver, count(*) AS gold FROM gold_segment_daily"

@@ -43,6 +43,17 @@ def test_json_keeps_malformed_lines_and_takes_no_columns_from_folders(spark, tmp
     assert rows(given.drop(SOURCE_FILE)) == [(None,), (None,), (1,), (2,)]
 
 
+def test_json_keys_that_differ_only_in_case_or_clash_with_lineage_are_all_kept(spark, tmp_path):
+    path = write_file(tmp_path / "a.json", '{"n":1,"N":2,"_source_file":"sent","list":[{"x":3,"X":4}]}')
+    records = read_source(spark, path)
+    assert records.columns == ["N_", "_source_file_", "list", "n", "_corrupt_record", SOURCE_FILE]
+    assert rows(records.drop(SOURCE_FILE)) == [(2, "sent", [{"X_": 4, "x": 3}], 1, None)]
+
+
+def test_an_empty_json_folder_still_has_the_column_for_malformed_lines(spark, tmp_path):
+    assert read_source(spark, str(tmp_path), source_format="json").columns == ["_corrupt_record", SOURCE_FILE]
+
+
 def test_csv_types_are_inferred_without_losing_any_value(spark, tmp_path):
     lines = ["n,price,comma,code,yes,day,nothing", '1,2,"12,50",007,true,2024-01-15,', "-2,2.5,3.5,8,FALSE,2024-02-29,"]
     records = read_source(spark, write_file(tmp_path / "a.csv", *lines)).drop(SOURCE_FILE)
@@ -53,7 +64,7 @@ def test_csv_types_are_inferred_without_losing_any_value(spark, tmp_path):
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     write_file(tmp_path / "csv/a.csv", "id,note", '1,"says ""hi"", C:\\"', "2", "3,x,surplus")
     write_file(tmp_path / "csv/later/b c.csv", "note,coupon,id", " y ,SAVE,4")
-    write_file(tmp_path / "csv/later/d.csv", "", "ID", "5,surplus")
+    write_file(tmp_path / "csv/later/d[1].csv", "", "ID", "5,surplus")
     assert rows(read_source(spark, f"{tmp_path}/csv/"), "id", "note", "coupon") == [
         (1, 'says "hi", C:\\', None),
         (2, None, None),

@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 from cupel.functions.conversion import parse_number
 from cupel.functions.dates import MAX_EPOCH_MILLIS, MIN_EPOCH_MILLIS, instant_of_millis, utc_date, utc_hour
 from cupel.functions.money import to_money
-from cupel.functions.payloads import parse_object
+from cupel.functions.payloads import parse_object, with_payload
 from cupel.functions.text import label
 from cupel.schemas import MONEY
 from tests.support import at, frame, rows
@@ -67,8 +67,12 @@ def test_a_payload_is_exactly_one_complete_object(spark):
         b'{"a":"1","b":12}': {"a": None, "b": "12"},
         b'{"a":1.5,"B":"x"}': {"a": None, "b": None},
         b'{"complete":false,"payload":3}': {"a": None, "b": None},
+        b'{"values":[{"a":1}],"a":[2],"b":"x"}': {"a": None, "b": "x"},
+        **dict.fromkeys([b'{"a":1},"b":"x"', b'1,{"a":1}', b'{"a":1},', b'{"a":1}]']),
         **dict.fromkeys([None, b"", b"null", b"[]", b'[{"a":1}]', b'{"a":1', b'{"a":1}}', b'{"a":1} x']),
         **dict.fromkeys([b'{"a":1}{"a":2}', b'{"a":1},{"a":2}', b"{'a':1}", b'{"a":NaN}', b'{"b":"\xff"}']),
     }
     schema = StructType.fromDDL("a long, b string")
     assert evaluate(spark, "binary", cases, lambda value: parse_object(value, schema)) == list(cases.values())
+    parsed = with_payload(frame(spark, "n int, value binary", enumerate(cases)), "value", schema)
+    assert rows(parsed, "n", "payload") == list(enumerate(cases.values()))

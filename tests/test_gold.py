@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from datetime import date
 from itertools import combinations
 
 import pytest
@@ -42,6 +43,18 @@ def test_every_fact_key_has_one_dimension_row_and_keys_survive_a_rebuild(spark,
         assert {members[key] for key in rows(lake["gold.fact_transactions"].read(), f"{name}_key")} == {1}
 
 
+def test_rebuilding_recent_dates_spares_older_facts_and_the_members_that_they_point_at(spark, lake, odd_dir):
+    customers, stores, products = read_tables(spark, odd_dir, "customer_snapshot", "stores", "products")
+    silver, facts, since = silver_rows(spark, odd_dir), lake["gold.fact_transactions"], date(2024, 1, 16)
+    star.build_star(silver, customers, stores, products, lake)
+    first_files, remains = data_files(facts), F.col("event_date") != since
+    expected = rows(star.read_star(lake).where(remains))
+
+    star.build_star(silver.where(remains), customers.limit(0), stores, products, lake, since)
+    assert rows(star.read_star(lake)) == expected
+    assert first_files & data_files(facts) == {name for name in first_files if name < "date_key=20240116"} != set()
+
+
 def test_a_repair_keeps_the_totals_spares_matched_orders_and_can_be_repeated(spark, lake, odd_dir):
     orders, snapshot, changes = read_tables(spark, odd_dir, "retail_orders", "customer_snapshot", "customer_cdc")
     facts, customers = lake["gold.fact_orders"], lake["gold.dim_order_customer"]

@@ -86,6 +86,21 @@ def test_any_run_gets_a_positive_finite_prediction(spark, history):
     assert durations.predict_durations(starting, model).where("predicted_seconds BETWEEN 1e-9 AND 1e12").count() == 6
 
 
+def test_most_later_breaches_are_announced_and_most_warnings_come_true(spark, sample_dir):
+    at_risk, breached = np.array(rows(queries.sla_early_warning(spark, sample_dir), "at_risk", "breached")).T
+    assert (at_risk & breached).sum() >= 0.8 * max(at_risk.sum(), breached.sum()) > 0
+
+
+def test_a_run_that_starts_on_time_is_at_risk_if_it_will_take_too_long(spark):
+    history = [("slow", 10, 3_600.0), ("quick", 10, 60.0), ("quick", 1_000, 6_000.0)]
+    model = durations.fit_durations(frame(spark, "job string, input_bytes long, actual_seconds double", history))
+    due, sizes = at("2024-02-20"), [("slow", None), ("quick", 10), ("quick", 1_000)]
+    runs = [(*size, due, due) for size in sizes] + [("waiting", 10, due, None)]
+    starting = frame(spark, "job string, input_bytes long, due_ts timestamp, started_ts timestamp", runs)
+    warned = rows(durations.early_warnings(starting, model), "job", "input_bytes", "at_risk")
+    assert warned == [("quick", 10, False), ("quick", 1_000, True), ("slow", None, True)]
+
+
 def test_customer_segments_are_tight_and_each_customer_is_in_the_nearest(spark, data_dir):
     segments = queries.learned_customer_segments(spark, data_dir)
     behaviour = """
