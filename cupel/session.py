@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Event ids and row hashes are hexadecimal text, which Snappy can hardly compress.
     "spark.sql.parquet.compression.codec": "zstd",
+    # Spark's default encoding of instants has no statistics, so a filter on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A micro-batch runs many small plans, whose compiled code should still be there for the next one.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression costs several calls to the JVM.

@@ -50,6 +50,9 @@ class DeltaTable(Table):
             self._save(self.spark.range(0).select().to(evolved), "append", mergeSchema="true")
         return rows.to(evolved)
 
+    def admit_stream(self, rows: DataFrame) -> DataFrame:
+        return self.admit(rows)
+
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         self._save(self.arranged(rows, clustered), "append")
 

@@ -35,7 +35,7 @@ PARTITIONING = {
     "quality.results": ("run_id",),
     "quality.hourly_rates": ("batch_id",),
     "quality.refund_matches": ("batch_id",),
-    "quality.partition_progress": ("batch_id",),
+    "quality.partition_progress": ("slot",),
 }
 
 

@@ -92,10 +92,11 @@ class Location:
         names = self.names("[0-9]*.json")
         return (self / names[-1]).read_json() if names else None
 
-    def add_document(self, document: Any) -> None:
-        """Store the next numbered document in this folder. Earlier ones stay as history."""
-        names = self.names("[0-9]*.json")
-        number = int(names[-1].removesuffix(".json")) + 1 if names else 0
+    def add_document(self, document: Any, number: int | None = None) -> None:
+        """Store the next numbered document in this folder, where earlier ones stay. A ``number`` saves a listing."""
+        if number is None:
+            names = self.names("[0-9]*.json")
+            number = int(names[-1].removesuffix(".json")) + 1 if names else 0
         (self / f"{number:08d}.json").create_json(document)
 
     def _java(self, class_name: str) -> Any:

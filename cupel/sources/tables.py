@@ -5,6 +5,7 @@ overwrite of single partition folders, and only in a table that this library cre
 """
 
 import logging
+import secrets
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from itertools import batched
@@ -30,6 +31,7 @@ SMALL_WRITE_BYTES = 8 << 20
 _WHOLE_TABLE = "whole_table"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_STREAM_FILE_LIST = "_spark_metadata"
 _FOLDERS_PER_LISTING = 64
 
 
@@ -120,6 +122,12 @@ class Table:
             (self._root / "_schema").add_document(evolved.jsonValue())
         return rows.to(evolved)
 
+    def admit_stream(self, rows: DataFrame) -> DataFrame:
+        """``admit`` for Spark's file sink, after which readers see only the files that the sink wrote."""
+        if not (self._root / _STREAM_FILE_LIST).exists() and self.partitions():
+            raise ValueError(f"The table at {self.path} holds batch loads, which a stream would hide")
+        return self.admit(rows)
+
     def arranged(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """``admit``, and bring the rows of each partition together so that it gets few files."""
         rows = self.admit(rows)
@@ -133,7 +141,9 @@ class Table:
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Add rows."""
         self._prepare_to_write()
-        self._writer(rows, clustered).mode("append").parquet(self.path)
+        # Hadoop commits all that it finds in a job attempt's folder, which every job shares unless told otherwise.
+        own_attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
+        self._writer(rows, clustered).options(**own_attempt).parquet(self.path, mode="append")
 
     def replace_partitions(self, rows: DataFrame, covering: Iterable[Any] = (), *, clustered: bool = False) -> None:
         """Replace the partitions that the rows belong to, and touch no others.
@@ -174,7 +184,7 @@ class Table:
             self._swap_in(change(earlier), (), clustered)
             return
 
-        undo, stored = WorkFolder(self._root, "_undo"), [_value_of(folder) for folder in folders]
+        undo, stored = WorkFolder(self._root / "_undo", "rewrite"), [_value_of(folder) for folder in folders]
         copy = (undo.location / "rows").path
         earlier.write.parquet(copy)
         (undo.location / "partitions.json").create_json(stored)
@@ -192,7 +202,7 @@ class Table:
             log.warning("Undid a stopped rewrite of %s; %s is no longer needed", self.path, undo.path)
 
     def _unsettled_rewrite(self) -> Location | None:
-        begun = [self._root / note.partition("/")[0] for note in self._root.names("_undo-*/partitions.json")]
+        begun = [self._root / note.rpartition("/")[0] for note in self._root.names("_undo/*/partitions.json")]
         return next((undo for undo in begun if not (undo / "settled.json").exists()), None)
 
     def _refuse_foreign_folder(self) -> None:
@@ -200,7 +210,7 @@ class Table:
             raise ValueError(f"{self.path} holds files that this library didn't write, so it can only be read")
 
     def _refuse_stream_output(self) -> None:
-        if (self._root / "_spark_metadata").exists():
+        if (self._root / _STREAM_FILE_LIST).exists():
             raise ValueError(f"A stream keeps the list of the files in {self.path}; it can only be read whole")
 
     def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:

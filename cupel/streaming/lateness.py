@@ -28,8 +28,9 @@ def catch_late_messages(
 ) -> StreamingQuery:
     """Append late messages, with their payloads, to a side table.
 
-    ``progress`` keeps the newest event time of each partition after each batch. An event dated after its own
-    arrival has a wrong clock and moves no watermark.
+    ``progress`` keeps the newest event time of each partition. Batches write it to two slots in turn, so one that is
+    delivered again finds what it found before. An event dated after its own arrival has a wrong clock and moves no
+    watermark.
     """
     events = (
         decode_messages(messages, subset(TRANSACTION, "event_id", "timestamp"))
@@ -41,12 +42,12 @@ def catch_late_messages(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id:
             # These rows have no offset, so they come before all of the batch's messages.
-            batch = batch.unionByName(progress.read([batch_id - 1]).drop("batch_id"), allowMissingColumns=True)
-        newest = batch.groupBy(*_PARTITION).agg(F.max("reached").alias("reached"))
+            batch = batch.unionByName(progress.read([(batch_id - 1) % 2]).drop("slot"), allowMissingColumns=True)
+        newest = batch.groupBy(*_PARTITION).agg(F.max("reached").alias("reached"), F.lit(batch_id % 2).alias("slot"))
         run_together(
             late.spark,
             lambda: append_batch(_behind_watermark(batch, lag), batch_id, late),
-            partial(append_batch, newest, batch_id, progress),
+            partial(progress.replace_partitions, newest, clustered=True),
         )
 
     return run.each_batch(events, handle)

@@ -79,7 +79,7 @@ def follow(query: StreamingQuery, folder: Location, published: Callable[[], int]
                 "backlog_rows": published() - total if published else kafka_backlog(json.loads(progress.json)),
                 "latency_ms": progress.durationMs["triggerExecution"],
             }
-            folder.add_document(last)
+            folder.add_document(last, progress.batchId)
 
 
 def kafka_backlog(progress: dict[str, Any]) -> int | None:

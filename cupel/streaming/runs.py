@@ -57,7 +57,7 @@ class StreamRun:
         Spark keeps a list of such a Parquet table's files. Those older than ``retention`` drop off it, which bounds
         the list and hides their rows; the files themselves are left to the storage's own expiry rules.
         """
-        writer = table.admit(rows).writeStream.format(table.format).partitionBy(*table.partition_by)
+        writer = table.admit_stream(rows).writeStream.format(table.format).partitionBy(*table.partition_by)
         if retention:
             writer.option("retention", f"{in_micros(retention)}us")
         return self._start(rows, writer.option("path", table.path))

@@ -86,6 +86,14 @@ def test_ingestion_starts_at_the_newest_and_resumes_with_a_wider_schema(lake, ar
         lake["bronze.transactions"].clear_partitions([date(2024, 1, 1)])
 
 
+def test_a_stream_refuses_a_table_whose_batch_loads_it_would_hide(spark, lake, archive, run):
+    bronze = lake["bronze.transactions"]
+    bronze.append(frame(spark, "event_id string, ingestion_date date", [("e", date(2024, 1, 1))]))
+    with pytest.raises(ValueError, match="holds batch loads"):
+        ingestion.ingest_topic(SALES, TopicSource(archive.folder.path), lake, run).awaitTermination()
+    assert rows(bronze.read(), "event_id") == [("e",)]
+
+
 def test_streamed_bronze_stops_showing_files_that_are_past_their_retention(spark, lake, archive, run, publish):
     def advance(offset, **options):
         publish(sale(offset, "2024-01-15"))

@@ -113,6 +113,12 @@ def test_a_folder_that_holds_other_files_is_never_written_to(spark, tmp_path, pa
     assert sorted(tmp_path.rglob("*")) == [kept.parent, kept]
 
 
+def test_an_append_does_not_commit_what_a_killed_one_left_behind(spark, parquet_table):
+    spark.range(9, 10).toDF("n").write.parquet(f"{parquet_table.path}/_temporary/0/task_1/day=2024-01-01")
+    parquet_table.append(frame(spark, "n long, day date", [(9, ONE)]))
+    assert rows(parquet_table.read()) == [(1, ONE), (2, TWO), (9, ONE)]
+
+
 def test_a_rewrite_stopped_between_dropping_and_moving_a_folder_loses_nothing(spark, parquet_table, monkeypatch):
     def stop_half_way(*_):
         Table._write_nothing(parquet_table, parquet_table._folders([ONE]))
