@@ -11,9 +11,9 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import LongType, StructType, TimestampType
 
-from cupel.functions.dates import MICROS_PER_HOUR, micros_between
+from cupel.functions.dates import MICROS_PER_HOUR, instant_of_millis, micros_between
 from cupel.functions.text import column_named
 
 # Only a failure whose severity is exactly "critical" blocks promotion.
@@ -256,7 +256,8 @@ class VolumeCheck(Check):
 class FreshnessCheck(Check):
     """The newest time in a column is at most so many hours before the run's clock.
 
-    Staleness is negative if that time lies ahead, and infinite if there is none. Times without a zone are UTC.
+    Staleness is negative if that time lies ahead, and infinite if there is none. Times without a zone are UTC, and
+    whole numbers are epoch milliseconds.
     """
 
     column: str
@@ -271,10 +272,12 @@ class FreshnessCheck(Check):
         return self.max_hours
 
     def measure(self, schema: StructType) -> Column:
-        newest = F.max(column_named(self.column))
-        if isinstance(schema[self.column].dataType, TimestampType):
-            return newest
-        return F.concat(newest.cast("timestamp_ntz").cast("string"), F.lit("Z")).cast("timestamp")
+        time, data_type = column_named(self.column), schema[self.column].dataType
+        if data_type == TimestampType():
+            return F.max(time)
+        if data_type == LongType():
+            return F.max(instant_of_millis(time))
+        return F.concat(F.max(time).cast("timestamp_ntz").cast("string"), F.lit("Z")).cast("timestamp")
 
     def merge(self, partial_values: Column) -> Column:
         return F.max(partial_values)

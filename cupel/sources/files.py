@@ -88,7 +88,7 @@ def decode_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
     A key that differs from another only in case gets underscores appended, since no table could hold both.
     """
-    fields = StructType([field for field in schema if field.name != CORRUPT_RECORD])
+    fields = _record_fields(schema)
     parsed = with_payload(_with_source_file(lines).where(is_not_blank(F.col("value"))), "value", fields)
     storable = with_distinct_names(fields, taken=(SOURCE_FILE, CORRUPT_RECORD))
     unreadable = F.when(F.col("payload").isNull(), F.col("value")).alias(CORRUPT_RECORD)
@@ -97,6 +97,15 @@ def decode_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return records if CORRUPT_RECORD in schema.names else records.drop(CORRUPT_RECORD)
 
 
+def with_corrupt_record(schema: StructType) -> StructType:
+    """A JSON schema that also keeps the text of unreadable lines."""
+    return _record_fields(schema).add(CORRUPT_RECORD, StringType())
+
+
+def _record_fields(schema: StructType) -> StructType:
+    return StructType([field for field in schema if field.name != CORRUPT_RECORD])
+
+
 def _unless_empty(scan: Callable[[], DataFrame]) -> DataFrame | None:
     """A scan that infers its schema, or None if there is no file to infer it from."""
     try:
@@ -121,8 +130,7 @@ def _read_json(spark: SparkSession, path: str, schema: StructType | None) -> Dat
         # JSON keys are case-sensitive, and Spark would otherwise fail on two that differ only in case.
         with settings(spark, {"spark.sql.caseSensitive": "true"}):
             inferred = _unless_empty(lambda: tree_reader(spark).options(**STRICT_JSON).json(path))
-        fields = [] if inferred is None else [field for field in inferred.schema if field.name != CORRUPT_RECORD]
-        schema = StructType([*fields, StructField(CORRUPT_RECORD, StringType())])
+        schema = with_corrupt_record(StructType() if inferred is None else inferred.schema)
     return decode_json_lines(lines, schema)
 
 

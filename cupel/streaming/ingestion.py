@@ -15,7 +15,7 @@ from cupel.functions.payloads import parse_object, with_payload
 from cupel.functions.text import first_name_where
 from cupel.schemas import EXTENDED_TRANSACTION, TRANSACTION, struct_of
 from cupel.session import run_together
-from cupel.sources.files import decode_json_lines
+from cupel.sources.files import decode_json_lines, format_of, with_corrupt_record
 from cupel.sources.lake import Lake
 from cupel.sources.tables import Table
 from cupel.sources.topics import TopicSource, is_heartbeat
@@ -54,9 +54,13 @@ def ingest_json_files(
     max_files: int = 10_000,
     retention: timedelta | None = BRONZE_RETENTION,
 ) -> StreamingQuery:
-    """Watch a folder tree, and append each JSON Lines file that appears in it to Bronze exactly once."""
+    """Watch a folder tree, and append each file whose path implies JSON to Bronze exactly once.
+
+    A line that is no JSON object keeps its text in ``_corrupt_record``.
+    """
     reader = target.spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge=_ANY_FILE_AGE)
-    records = decode_json_lines(reader.text(folder, recursiveFileLookup=True), schema)
+    lines = reader.text(folder, recursiveFileLookup=True).where(format_of(F.col("_metadata.file_path")) == "json")
+    records = decode_json_lines(lines, with_corrupt_record(schema))
     return run.append(to_bronze(records, utc_date(F.current_timestamp())), target, retention)
 
 

@@ -17,7 +17,7 @@ from cupel.quality.results import RunSummary, save_results, summarize
 from cupel.quality.runner import Suite
 from cupel.quality.suites import configured_suite, run_and_save
 from cupel.sources.datasets import read_tables
-from tests.support import at, frame, in_order, rows
+from tests.support import at, frame, in_order, millis, rows
 
 NOW = at("2024-03-01")
 INFINITE = float("inf")
@@ -169,3 +169,8 @@ def test_drift_finds_a_scaled_day_and_a_wider_day(spark):
     records[56:58] = [(days(30)[28], 1), (days(30)[28], 21)]
     drifted = amount_drift(frame(spark, "event_date date, amount long", records)).where("drifted")
     assert rows(drifted, "event_date") == [(days(30)[10],), (days(30)[28],)]
+
+
+def test_freshness_reads_epoch_milliseconds_and_ignores_those_outside_the_calendar(spark):
+    records = frame(spark, "timestamp long", [(millis("2024-02-29T21:00"),), (2**62,), (None,)])
+    assert outcome(FreshnessCheck("timestamp"), records) == (True, 3.0, "Latest event 3.0h ago (SLA: 24h)")

@@ -152,6 +152,15 @@ def test_each_landed_file_is_loaded_once(lake, run, tmp_path):
     assert stored == [("dt=1/a", False, True), ("dt=2/deep/b", False, True)]
 
 
+def test_a_watched_folder_gives_only_its_json_files_and_keeps_their_malformed_lines(lake, run, tmp_path):
+    # The cut-off line is made up for the test.
+    write_file(tmp_path / "landing/json/a.txt", '{"event_id":"e"}', '{"event_')
+    write_file(tmp_path / "landing/csv/b.csv", "event_id", "f")
+    bronze = lake["bronze.transactions"]
+    ingestion.ingest_json_files(str(tmp_path / "landing"), bronze, run).awaitTermination()
+    assert rows(bronze.read(), "event_id", "_corrupt_record") == [(None, '{"event_'), ("e", None)]
+
+
 def test_a_window_is_written_and_forgotten_once_the_lag_has_passed(lake, archive, run, publish):
     def advance(*messages):
         publish(*messages)
