@@ -34,18 +34,22 @@ def region_daily(transactions: DataFrame, stores: DataFrame) -> DataFrame:
 def segment_metrics(transactions: DataFrame, customers: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
     """Totals, mean amount and distinct customers per period of each grain and customer segment."""
     customer_days = transactions.groupBy("customer_id", "event_date").agg(*totals(), F.count("amount").alias("amounts"))
-    # A customer now has at most one row a day, so gathering each customer's rows is safe and serves every grain.
-    by_customer = with_segment(customer_days.repartition("customer_id"), customers)
-    periods = by_customer.select("*", each_period(F.col("event_date"), grains))
-    group = ["grain", "period_start", "segment"]
+    # A customer now has at most one row a day, so ordering each customer's rows is safe. Counting customers only
+    # on their first day in a period lets every grain be summed from one small table.
+    previous_date = F.lag("event_date").over(Window.partitionBy("customer_id").orderBy("event_date"))
+    days = (
+        with_segment(customer_days.withColumn("previous_date", previous_date), customers)
+        .groupBy("segment", "event_date", "previous_date")
+        .agg(*sum_of_totals(), F.sum("amounts").alias("amounts"), F.count("customer_id").alias("customers"))
+    )
+    newly_seen = F.when(F.col("previous_date") >= F.col("period_start"), 0).otherwise(F.col("customers"))
     return (
-        periods.groupBy("customer_id", *group)
-        .agg(*sum_of_totals(), F.sum("amounts").alias("amounts"))
-        .groupBy(*group)
+        days.select("*", each_period(F.col("event_date"), grains))
+        .groupBy("grain", "period_start", "segment")
         .agg(
             *sum_of_totals(),
             ratio(F.sum("revenue"), F.sum("amounts")).alias("mean_amount"),
-            F.count("customer_id").alias("customers"),
+            F.sum(newly_seen).alias("customers"),
         )
     )
 
