@@ -2,27 +2,25 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from cupel.bronze.flags import is_flagged, with_flags
-from cupel.functions.conversion import columns_as
+from cupel.functions.conversion import columns_as, convert
 from cupel.functions.dates import instant_of_millis, utc_date
 from cupel.functions.payloads import with_payload
 from cupel.schemas import SILVER_TRANSACTION, TRANSACTION
 
-# Where a message sits in the broker, in the order that decides which of two copies came last.
-MESSAGE_ORDER = ("kafka_ts", "partition", "offset")
-
 
 def decode_messages(messages: DataFrame, schema: StructType = TRANSACTION, time_field: str = "timestamp") -> DataFrame:
     """One row per message: the payload's fields, its ``event_time``, its place in the broker and its raw value.
 
     A malformed message gives a row with null fields. ``event_time`` comes from the payload's epoch milliseconds.
     """
+    millis = convert(F.col("payload")[time_field], schema[time_field].dataType, LongType())
     return with_payload(messages, "value", schema).select(
         "payload.*",
         F.col("timestamp").alias("kafka_ts"),
-        instant_of_millis(F.col("payload")[time_field]).alias("event_time"),
+        instant_of_millis(millis).alias("event_time"),
         "topic",
         "partition",
         "offset",

@@ -7,14 +7,15 @@ decides and a delete leaves a tombstone, so changes may come in any order and an
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.latest import latest_per_key, upsert
+from cupel.operators.latest import latest_per_key
+from cupel.operators.merges import append_versions
 from cupel.schemas import CUSTOMER_STATE
 from cupel.sources.tables import Table
 
 CUSTOMER_ATTRIBUTES = tuple(CUSTOMER_STATE.names)
 
-# Keys are hashed into this many partitions, of which a merge rewrites those that it has changes for.
-# A stored table depends on the number, so it must not change.
+# Keys are hashed into this many partitions, which compaction handles one by one. Reads compare a key's versions
+# across all partitions, so a stored table stays right if the number changes.
 _BUCKETS = 16
 
 
@@ -40,9 +41,9 @@ def load_snapshot(snapshot: DataFrame, table: Table, key: str = "customer_id") -
 
 
 def apply_changes(changes: DataFrame, table: Table, key: str = "customer_id") -> None:
-    """Merge changes into the table. A merge that is stopped can simply be run again."""
+    """Merge changes into a versioned table. A merge that is stopped can simply be run again."""
     _merge(resulting_rows(changes, key), table, key)
 
 
 def _merge(rows: DataFrame, table: Table, key: str) -> None:
-    upsert(table, rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(_BUCKETS))), [key], ["lsn"])
+    append_versions(table, rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(_BUCKETS))))

@@ -26,9 +26,9 @@ def store_daily(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("event_date", "store_id").agg(*totals())
 
 
-def region_daily(transactions: DataFrame, stores: DataFrame) -> DataFrame:
-    """Totals per event date and sales region."""
-    return with_region(store_daily(transactions), stores).groupBy("event_date", "sales_region").agg(*sum_of_totals())
+def region_daily(daily: DataFrame, stores: DataFrame) -> DataFrame:
+    """From ``store_daily``: totals per event date and sales region."""
+    return with_region(daily, stores).groupBy("event_date", "sales_region").agg(*sum_of_totals())
 
 
 def segment_metrics(transactions: DataFrame, customers: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cupel.bronze.flags import AMOUNT_POSITIVE, HAS_EVENT_ID, HAS_TIMESTAMP, is_flagged, with_flags
 from cupel.bronze.lines import json_fields
 from cupel.functions.dates import utc_date
-from cupel.silver.transactions import EVENT_KEY, valid_transactions
+from cupel.schemas import EVENT_KEY
+from cupel.silver.transactions import valid_transactions
 
 WAITING_DAYS = (0, 1, 3, 7)
 

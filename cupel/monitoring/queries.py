@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.bronze.flags import with_flags
-from cupel.bronze.messages import MESSAGE_ORDER, decode_messages
+from cupel.bronze.messages import decode_messages
 from cupel.bronze.queries import bronze_rows
 from cupel.monitoring import gauges, loads, reconciliation, scorecard, sla, topics
-from cupel.schemas import TRANSACTION, subset
+from cupel.schemas import MESSAGE_ORDER, TRANSACTION, subset
 from cupel.silver.queries import silver_rows
 from cupel.silver.transactions import clean_transactions
 from cupel.sources.datasets import SNAPSHOT_TIME, read_table, read_tables

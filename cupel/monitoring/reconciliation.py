@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cupel.functions.money import money_sum, or_zero
 from cupel.functions.text import first_name_where
 from cupel.operators.validation import meets_all
-from cupel.silver.transactions import EVENT_KEY, clean_transactions, silver_rules
+from cupel.schemas import EVENT_KEY
+from cupel.silver.transactions import clean_transactions, silver_rules
 
 
 def account_for_bronze(bronze: DataFrame) -> DataFrame:

@@ -1,16 +1,17 @@
-"""Keeping the latest version of each key, in a DataFrame or in a stored table."""
+"""Keeping the latest version of each key."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Any
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.operators.joins import MAX_BROADCAST_ROWS
-from cupel.session import estimated_bytes
-from cupel.sources.scratch import materialized
-from cupel.sources.tables import SMALL_WRITE_BYTES, Table
+
+class Versioning(NamedTuple):
+    """Rows with equal ``keys`` are versions of each other, and the greatest by ``order_by`` is the current one."""
+
+    keys: Sequence[str]
+    order_by: Sequence[str]
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -21,77 +22,3 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     """
     newest_first = Window.partitionBy(*keys).orderBy(*[F.desc(name) for name in order_by])
     return rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1).drop("_age")
-
-
-def upsert(
-    table: Table, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], set_once: Sequence[str] = ()
-) -> list[Any]:
-    """Insert new keys, and replace a stored row where a new one is greater by ``order_by``.
-
-    The outcome doesn't depend on the order of the upserts, and repeating one changes nothing. Columns in
-    ``set_once`` keep the value that their key was inserted with. A row's partition must follow from its key:
-    only the partitions that the rows fall into are read or rewritten, and those are returned.
-    """
-    incoming, contest = table.admit(rows), _Contest(keys, order_by, set_once)
-    arriving = dict(incoming.groupBy(table.partition_by[0]).count().collect())
-    if estimated_bytes(table.read(arriving)) > SMALL_WRITE_BYTES:
-        _patch(table, incoming, arriving, contest)
-    elif arriving:
-        table.rewrite(arriving, lambda stored: contest.winners(stored, incoming).select(*incoming.columns))
-    return list(arriving)
-
-
-@dataclass(frozen=True)
-class _Contest:
-    """How a stored row and the new rows of its key are told apart."""
-
-    keys: Sequence[str]
-    order_by: Sequence[str]
-    set_once: Sequence[str]
-
-    def winners(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """Each key's greatest row, whether that is the ``_stored`` one, and whether the key was ``_known`` before."""
-        updated = [name for name in incoming.columns if name not in {*self.keys, *self.set_once}]
-        versions = incoming.withColumn("_stored", F.lit(False)).unionByName(
-            stored.withColumn("_stored", F.lit(True)), allowMissingColumns=True
-        )
-        chosen = versions.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*updated, "_stored"), F.struct(*self.order_by, "_stored")).alias("_winner"),
-            F.bool_or("_stored").alias("_known"),
-            *[F.max_by(name, "_stored").alias(name) for name in self.set_once],
-        )
-        return chosen.select(*self.keys, "_winner.*", *self.set_once, "_known")
-
-    def changes(self, stored: DataFrame, incoming: DataFrame, incoming_rows: int) -> DataFrame:
-        """The ``winners`` that are new. Of the stored rows, only the columns that decide this are read."""
-        rivals = stored.select(*self.keys, *self.order_by, *self.set_once)
-        if incoming_rows <= MAX_BROADCAST_ROWS:
-            rivals = self.join_keys(rivals, F.broadcast(incoming), "left_semi")
-        return self.winners(rivals, incoming).where(~F.col("_stored"))
-
-    def join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        """A semi or anti join on the keys, in which null equals null."""
-        key = F.struct(*self.keys)
-        return rows.join(others.select(key.alias("_key")), key == F.col("_key"), how)
-
-
-def _patch(table: Table, incoming: DataFrame, arriving: Mapping[Any, int], contest: _Contest) -> None:
-    """Upsert into large partitions: first find what changes, then rewrite only the partitions in which anything does.
-
-    While few stored rows are replaced, the others pass through without a shuffle, however many rows are inserted.
-    """
-    held = table.holding(arriving)
-    is_held, held_rows = table.within(held), sum(arriving[partition] for partition in held)
-    with materialized(contest.changes(table.read(held), incoming.where(is_held), held_rows)) as changes:
-        replacements = dict(changes.groupBy(table.partition_by[0]).agg(F.count_if("_known")).collect())
-        replaced, added = changes.where("_known"), changes.select(*incoming.columns)
-        if fresh := arriving.keys() - held:
-            added = added.union(latest_per_key(incoming.where(~is_held), contest.keys, contest.order_by))
-
-        def patched(stored: DataFrame) -> DataFrame:
-            if sum(replacements.values()) <= MAX_BROADCAST_ROWS:
-                return contest.join_keys(stored, F.broadcast(replaced), "left_anti").unionByName(table.arranged(added))
-            return table.arranged(contest.join_keys(stored, replaced, "left_anti").unionByName(added))
-
-        if replacements or fresh:
-            table.rewrite([*replacements, *fresh], patched, clustered=True)

@@ -62,6 +62,9 @@ MESSAGE = struct_of(
     timestamp=TimestampType(),
 )
 
+# Where a message sits in the broker, in the order that decides which of two copies came last.
+MESSAGE_ORDER = ("kafka_ts", "partition", "offset")
+
 # The columns of a customer that a change can set.
 CUSTOMER_STATE = struct_of(
     full_name=StringType(),
@@ -86,3 +89,6 @@ SILVER_TRANSACTION = struct_of(
     event_type=StringType(),
     channel=StringType(),
 )
+
+# Ids are reused, so an event in Silver is an id at an instant.
+EVENT_KEY = ("event_time", "event_id")

@@ -13,14 +13,14 @@ from cupel.functions.conversion import column_as, column_as_text
 from cupel.functions.dates import MAX_EPOCH_MILLIS, instant_of_millis, utc_date
 from cupel.functions.money import MAX_AMOUNT, to_money
 from cupel.functions.text import label
-from cupel.operators.latest import latest_per_key, upsert
+from cupel.operators.latest import latest_per_key
+from cupel.operators.merges import upsert
 from cupel.operators.validation import accepted, rejected
-from cupel.schemas import SILVER_TRANSACTION
+from cupel.schemas import EVENT_KEY, SILVER_TRANSACTION
 from cupel.session import run_together
 from cupel.sources.tables import Table
 
-# Ids are reused, so an event is an id at an instant. Senders retry with a higher record id.
-EVENT_KEY = ("event_time", "event_id")
+# Senders retry with a higher record id.
 EXPORT_ORDER = ("record_id",)
 
 
@@ -71,16 +71,22 @@ def rebuild_silver(bronze: DataFrame, silver: Table, quarantine: Table) -> None:
     )
 
 
-def merge_load(load: DataFrame, silver: Table, load_id: int | str | None = None) -> list[date]:
+def merge_load(
+    load: DataFrame,
+    silver: Table,
+    load_id: int | str | None = None,
+    order_by: Sequence[str] = EXPORT_ORDER,
+    keep: Sequence[str] = (),
+) -> list[date]:
     """Upsert one Bronze load into Silver, and return the event dates that it touched. No others are rewritten.
 
     With a ``load_id``, rows record the load that first stored their event and the load that they now come from.
     """
-    rows = valid_transactions(load)
+    rows = valid_transactions(load, [*order_by, *keep])
     if load_id is None:
-        return upsert(silver, rows, EVENT_KEY, EXPORT_ORDER)
+        return upsert(silver, rows, EVENT_KEY, order_by)
     traced = rows.withColumns({"inserted_load": F.lit(load_id), "current_load": F.lit(load_id)})
-    return upsert(silver, traced, EVENT_KEY, EXPORT_ORDER, set_once=["inserted_load"])
+    return upsert(silver, traced, EVENT_KEY, order_by, set_once=["inserted_load"])
 
 
 def copies_per_event(bronze: DataFrame) -> DataFrame:

@@ -37,9 +37,9 @@ class DeltaTable(Table):
         return [str(value) for value in self.partitions_of(self.read())] if self.exists() else []
 
     def holding(self, partitions: Iterable[Any]) -> list[Any]:
-        return self.partitions_of(self.read(partitions))
+        return self.partitions_of(self.read(partitions)) if self.exists() else []
 
-    def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
+    def all_versions(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         rows = self.spark.read.load(self.path, self.format)
         return rows if partitions is None else rows.where(partition_predicate(self.partition_by[0], partitions))
 
@@ -56,6 +56,9 @@ class DeltaTable(Table):
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         self._save(self.arranged(rows, clustered), "append")
 
+    def append_once(self, rows: DataFrame, stream: str, batch_id: int, *, clustered: bool = False) -> None:
+        self._save(self.arranged(rows, clustered), "append", txnAppId=stream, txnVersion=str(batch_id))
+
     def replace_partitions(self, rows: DataFrame, covering: Iterable[Any] = (), *, clustered: bool = False) -> None:
         rows, covering = self.arranged(rows, clustered), list(covering)
         if covering:
@@ -75,6 +78,9 @@ class DeltaTable(Table):
         partitions = list(partitions)
         self._replace_where(self.arranged(change(self.read(partitions)), clustered), partitions)
 
+    def settle(self) -> None:
+        """A stopped write has committed nothing, so there is nothing to undo."""
+
     def _replace_where(self, rows: DataFrame, partitions: Iterable[Any]) -> None:
         self._save(rows, "overwrite", replaceWhere=partition_predicate(self.partition_by[0], partitions))
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.operators.latest import Versioning
+from cupel.schemas import EVENT_KEY, MESSAGE_ORDER
 from cupel.sources.delta import DeltaTable
 from cupel.sources.location import Location
 from cupel.sources.scratch import scratch_folder
@@ -23,21 +25,27 @@ PARTITIONING = {
     "silver.transactions": ("event_date",),
     "silver.live_events": ("batch_id",),
     "silver.live_transactions": ("event_date",),
-    "silver.recent_events": ("batch_id",),
     "silver.current_customers": ("bucket",),
     "gold.daily": ("event_date",),
     "gold.fact_transactions": ("date_key",),
     "gold.fact_orders": ("arrival",),
+    "gold.live_store_daily": ("event_date",),
     "gold.region_daily": ("event_date",),
     "gold.segment_daily": ("event_date",),
     "gold.store_daily": ("event_date",),
     "gold.store_orders": ("order_date",),
     "quality.results": ("run_id",),
-    "quality.hourly_rates": ("batch_id",),
+    "quality.hourly_rates": ("arrival_date",),
     "quality.refund_matches": ("batch_id",),
     "quality.partition_progress": ("slot",),
 }
 
+# The tables that take small changes all the time. They append versions instead of rewriting their partitions.
+VERSIONING = {
+    "silver.live_transactions": Versioning(EVENT_KEY, MESSAGE_ORDER),
+    "silver.current_customers": Versioning(("customer_id",), ("lsn",)),
+}
+
 
 class Lake:
     """Tables by name: ``lake["silver.transactions"]`` lies at ``<root>/silver/transactions``."""
@@ -55,7 +63,7 @@ class Lake:
     def __getitem__(self, name: str) -> Table:
         layer, table = name.split(".", 1)
         partition_by = PARTITIONING.get(name, PARTITIONING.get(layer, ()))
-        return self._table_class(self.spark, (self.root / layer / table).path, partition_by)
+        return self._table_class(self.spark, (self.root / layer / table).path, partition_by, VERSIONING.get(name))
 
     def table_names(self, layer: str) -> list[str]:
         """The full names of the tables stored in a layer."""

@@ -1,6 +1,5 @@
 """An ordered folder of Parquet files that a stream can follow, for feeding stored rows to streaming jobs."""
 
-import math
 import time
 from collections.abc import Sequence
 
@@ -11,9 +10,6 @@ from pyspark.sql.types import StructType
 from cupel.sources.location import Location
 from cupel.sources.scratch import WorkFolder
 
-# Segments are planned this full, since the ranges come from a sample and so differ in size.
-PLANNED_FILL = 0.6
-
 
 class SegmentFolder:
     """Files named ``segment-<number>.parquet``, each with at most ``segment_rows`` rows."""
@@ -34,12 +30,15 @@ class SegmentFolder:
         """The names of the segments, oldest first."""
         return self.folder.names("segment-*.parquet")
 
-    def publish(self, rows: DataFrame, order_by: Sequence[str], segments: int | None = None) -> None:
-        """Add rows as consecutive ranges of ``order_by``. The segments are written in parallel and appear in order."""
-        segments = segments or max(1, math.ceil(rows.count() / (self.segment_rows * PLANNED_FILL)))
+    def publish(self, rows: DataFrame, order_by: Sequence[str], tasks: int | None = None) -> None:
+        """Add rows as consecutive ranges of ``order_by``. The segments are written in parallel and appear in order.
+
+        ``tasks`` defaults to what the session picks. Each task's last segment may be short.
+        """
         work = WorkFolder(self.folder, "_writing")
         written = work.location / "rows"
-        ordered = rows.to(self.schema).repartitionByRange(segments, *order_by).sortWithinPartitions(*order_by)
+        ranges = rows.to(self.schema).repartitionByRange(*([tasks] if tasks else []), *order_by)
+        ordered = ranges.sortWithinPartitions(*order_by)
         ordered.write.option("maxRecordsPerFile", self.segment_rows).parquet(written.path)
 
         # Spark's file source takes files in order of their modification time.

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cupel.operators.latest import Versioning, latest_per_key
 from cupel.session import estimated_bytes, run_together
 from cupel.sources.evolution import evolve
 from cupel.sources.location import Location, escape_glob
@@ -31,7 +32,8 @@ SMALL_WRITE_BYTES = 8 << 20
 _WHOLE_TABLE = "whole_table"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_STREAM_FILE_LIST = "_spark_metadata"
+_SINK_FILE_LIST = "_spark_metadata"
+_STAGED_BATCHES = "_batches"
 _FOLDERS_PER_LISTING = 64
 
 
@@ -46,15 +48,21 @@ class Table:
     Methods that take ``partitions`` mean values of the first partition column. Those that take ``clustered`` save
     a shuffle if told that each task holds few partitions already. The schema is recorded in the folder ``_schema``,
     so that neither a read nor the type check before a write has to open every file.
+
+    With a ``versioning``, the files may hold several versions of a key, of which ``read`` gives the latest.
     """
 
     format = "parquet"
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), versioning: Versioning | None = None
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = tuple(partition_by)
+        self.versioning = versioning
         self._root = Location(spark, path)
+        self._last_staged: WorkFolder | None = None
         self._folder_columns = self.partition_by or (_WHOLE_TABLE,)
 
     def schema(self) -> StructType | None:
@@ -92,6 +100,14 @@ class Table:
 
         Partitions in the middle of a ``rewrite``, running or stopped, show their earlier rows.
         """
+        return self.current(self.all_versions(partitions))
+
+    def current(self, versions: DataFrame) -> DataFrame:
+        """The latest of some versions of this table's rows."""
+        return latest_per_key(versions, *self.versioning) if self.versioning else versions
+
+    def all_versions(self, partitions: Iterable[Any] | None = None) -> DataFrame:
+        """``read``, with the older versions that compaction has not dropped yet."""
         schema = self.schema()
         if schema is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
@@ -99,7 +115,7 @@ class Table:
         if partitions is None and undo is None:
             return self.spark.read.schema(schema).parquet(self.path).to(schema)
 
-        self._refuse_stream_output()
+        self._refuse_sink_output()
         wanted = None if partitions is None else _as_text(partitions)
         if undo is None:
             return self._scan(self._folders(wanted), schema)
@@ -123,10 +139,14 @@ class Table:
         return rows.to(evolved)
 
     def admit_stream(self, rows: DataFrame) -> DataFrame:
-        """``admit`` for Spark's file sink, after which readers see only the files that the sink wrote."""
-        if not (self._root / _STREAM_FILE_LIST).exists() and self.partitions():
-            raise ValueError(f"The table at {self.path} holds batch loads, which a stream would hide")
-        return self.admit(rows)
+        """``admit`` for ``append_once``. Batch loads are refused from then on, since they would replace its rows."""
+        self._refuse_foreign_folder()
+        self._refuse_sink_output()
+        if not (self._root / _STAGED_BATCHES).exists() and self.partitions():
+            raise ValueError(f"The table at {self.path} holds batch loads, whose reruns would erase a stream's rows")
+        admitted = self.admit(rows)
+        (self._root / _STAGED_BATCHES).make_folder()
+        return admitted
 
     def arranged(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """``admit``, and bring the rows of each partition together so that it gets few files."""
@@ -140,11 +160,38 @@ class Table:
 
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Add rows."""
-        self._prepare_to_write()
+        self.settle()
         # Hadoop commits all that it finds in a job attempt's folder, which every job shares unless told otherwise.
         own_attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
         self._writer(rows, clustered).options(**own_attempt).parquet(self.path, mode="append")
 
+    def append_once(self, rows: DataFrame, stream: str, batch_id: int, *, clustered: bool = False) -> None:
+        """Add a micro-batch of a stream. Its last batch may come again, even after upkeep, and then adds nothing.
+
+        The files are written aside and then moved into their partitions. The emptied folder stays until the next
+        batch, so a repeat finds it and moves only what a stop left behind.
+        """
+        self.settle()
+        batches, name = self._root / _STAGED_BATCHES, f"{stream}-{batch_id}"
+        if found := batches.names(f"{escape_glob(name)}-*/complete.json"):
+            staged = batches / found[0].partition("/")[0]
+            # A stateful stream commits its state only while its batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            if self._last_staged:
+                self._last_staged.discard()
+            self._last_staged = WorkFolder(batches, name)
+            staged = self._last_staged.location
+            self._writer(rows, clustered).parquet((staged / "rows").path)
+            (staged / "complete.json").create_json(batch_id)
+
+        def move(file: str) -> None:
+            (self._root / file.rpartition("/")[0]).make_folder()
+            (staged / "rows" / file).move_to(self._root / file)
+
+        files = (staged / "rows").names("*=*/" * len(self._folder_columns) + "[!_.]*")
+        run_together(self.spark, *[partial(move, file) for file in files])
+
     def replace_partitions(self, rows: DataFrame, covering: Iterable[Any] = (), *, clustered: bool = False) -> None:
         """Replace the partitions that the rows belong to, and touch no others.
 
@@ -153,7 +200,8 @@ class Table:
         """
         if not self.partition_by:
             raise ValueError(f"The table at {self.path} has no partitions to replace")
-        self._prepare_to_write()
+        self._refuse_stream_output()
+        self.settle()
         self._swap_in(rows, covering, clustered)
 
     def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> None:
@@ -161,12 +209,13 @@ class Table:
 
         The new rows must not be read from this table; see ``rewrite`` for that.
         """
-        self._prepare_to_write()
+        self._refuse_stream_output()
+        self.settle()
         self._swap_in(rows, self.partitions(), clustered)
 
     def clear_partitions(self, partitions: Iterable[Any]) -> None:
         """Replace the rows of some partitions with none."""
-        self._prepare_to_write()
+        self.settle()
         self._write_nothing(self._folders(partitions))
 
     def rewrite(
@@ -177,9 +226,9 @@ class Table:
         Swapping folders is not atomic, and these rows may exist nowhere else, so they are copied aside first.
         If the job stops, reads use the copy, and the table's next write puts it back before it does anything else.
         """
-        self._prepare_to_write()
+        self.settle()
         folders = self._folders(partitions)
-        earlier = self._scan(folders, self.schema())
+        earlier = self.current(self._scan(folders, self.schema()))
         if not folders:
             self._swap_in(change(earlier), (), clustered)
             return
@@ -192,9 +241,10 @@ class Table:
         (undo.location / "settled.json").create_json("replaced")
         undo.discard()
 
-    def _prepare_to_write(self) -> None:
+    def settle(self) -> None:
+        """Undo a stopped ``rewrite``, so that the partition folders hold every row again. Writes begin with this."""
         self._refuse_foreign_folder()
-        self._refuse_stream_output()
+        self._refuse_sink_output()
         if undo := self._unsettled_rewrite():
             earlier = self.spark.read.parquet((undo / "rows").path)
             self._swap_in(earlier, (undo / "partitions.json").read_json(), clustered=True)
@@ -209,9 +259,13 @@ class Table:
         if not (self._root / "_schema").exists() and self._root.names("[!.]*"):
             raise ValueError(f"{self.path} holds files that this library didn't write, so it can only be read")
 
+    def _refuse_sink_output(self) -> None:
+        if (self._root / _SINK_FILE_LIST).exists():
+            raise ValueError(f"Spark's file sink keeps the list of the files in {self.path}; it can only be read whole")
+
     def _refuse_stream_output(self) -> None:
-        if (self._root / _STREAM_FILE_LIST).exists():
-            raise ValueError(f"A stream keeps the list of the files in {self.path}; it can only be read whole")
+        if (self._root / _STAGED_BATCHES).exists():
+            raise ValueError(f"A stream appends to {self.path}, and a batch load would erase its rows")
 
     def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         paths = [(self._root / folder).path for folder in folders]

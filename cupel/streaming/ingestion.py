@@ -21,7 +21,6 @@ from cupel.sources.tables import Table
 from cupel.sources.topics import TopicSource, is_heartbeat
 from cupel.streaming.event_time import WATERMARK_LAG
 from cupel.streaming.runs import StreamRun, append_batch
-from cupel.upkeep.retention import BRONZE_RETENTION
 
 # Spark ignores a file that is much older than the newest it has seen, and copied files often keep their old time.
 _ANY_FILE_AGE = "36500d"
@@ -35,7 +34,6 @@ def ingest_topic(
     schema: StructType = TRANSACTION,
     lag: timedelta = WATERMARK_LAG,
     keep_value: bool = False,
-    retention: timedelta | None = BRONZE_RETENTION,
 ) -> StreamingQuery:
     """Append every message of a topic to the table ``bronze.<topic>``, partitioned by the date of its event.
 
@@ -43,7 +41,7 @@ def ingest_topic(
     ``keep_value`` also stores the raw bytes, so that a malformed message can be read again later.
     """
     rows = messages_to_bronze(source.subscribe(lake.spark, run.checkpoint, topic), schema, keep_value)
-    return run.append(rows.withWatermark("event_time", interval_text(lag)), lake[f"bronze.{topic}"], retention)
+    return run.append(rows.withWatermark("event_time", interval_text(lag)), lake[f"bronze.{topic}"])
 
 
 def ingest_json_files(
@@ -52,7 +50,6 @@ def ingest_json_files(
     run: StreamRun,
     schema: StructType = EXTENDED_TRANSACTION,
     max_files: int = 10_000,
-    retention: timedelta | None = BRONZE_RETENTION,
 ) -> StreamingQuery:
     """Watch a folder tree, and append each file whose path implies JSON to Bronze exactly once.
 
@@ -61,7 +58,7 @@ def ingest_json_files(
     reader = target.spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge=_ANY_FILE_AGE)
     lines = reader.text(folder, recursiveFileLookup=True).where(format_of(F.col("_metadata.file_path")) == "json")
     records = decode_json_lines(lines, with_corrupt_record(schema))
-    return run.append(to_bronze(records, utc_date(F.current_timestamp())), target, retention)
+    return run.append(to_bronze(records, utc_date(F.current_timestamp())), target, clustered=True)
 
 
 def route_messages(messages: DataFrame, accepted: Table, dead_letters: Table, run: StreamRun) -> StreamingQuery:

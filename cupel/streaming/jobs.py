@@ -67,13 +67,12 @@ LIVE_JOBS = {
         monitors.monitor_quality,
         ("quality.hourly_rates",),
         lookups=("silver.customers",),
-        holds_back=True,
     ),
     "refunds": LiveJob(
         "Match each refund to the sales that it may take back.",
         (SALES, REFUNDS),
         refunds.match_refunds,
-        ("silver.recent_events", "quality.refund_matches"),
+        ("quality.refund_matches",),
         holds_back=True,
     ),
     "dedup": LiveJob(
@@ -92,7 +91,7 @@ LIVE_JOBS = {
         "Do the work of the silver job, and keep each region's daily revenue current too.",
         (SALES,),
         upserts.maintain_region_totals,
-        ("silver.live_transactions", "quarantine.live_transactions", "gold.region_daily"),
+        ("silver.live_transactions", "quarantine.live_transactions", "gold.live_store_daily", "gold.region_daily"),
         lookups=("silver.stores",),
     ),
     "customers": LiveJob(

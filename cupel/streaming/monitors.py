@@ -10,52 +10,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.bronze.messages import decode_messages
+from cupel.functions.dates import utc_date
+from cupel.operators.merges import add_to_totals
 from cupel.quality.checks import MAX_NULL_RATE, MAX_ORPHAN_RATE
 from cupel.schemas import TRANSACTION, subset
 from cupel.sources.location import Location
 from cupel.sources.tables import Table
-from cupel.streaming.event_time import with_watermark
+from cupel.sources.topics import is_heartbeat
 from cupel.streaming.runs import Lookup, StreamRun
 
 LATENCY_TARGET = timedelta(seconds=5)
 
-# How far the consumer may be ahead on one partition while it still reads an earlier hour on another.
-ARRIVAL_LAG = timedelta(minutes=10)
-
 _POLL_SECONDS = 10
 _PROGRESS = "batch_id long, started_at timestamp, input_rows long, backlog_rows long, latency_ms long"
 
 
-def monitor_quality(
-    messages: DataFrame, customers: Lookup, results: Table, run: StreamRun, lag: timedelta = ARRIVAL_LAG
-) -> StreamingQuery:
-    """As each hour of arrivals closes, append each topic's null and orphan rates, and whether they raise an alert.
+def monitor_quality(messages: DataFrame, customers: Lookup, results: Table, run: StreamRun) -> StreamingQuery:
+    """Keep each topic's null and orphan rates per hour of arrival, and whether they raise an alert.
 
-    The state counts per customer, so the join with the customer table sees the busiest customer once an hour.
+    Every batch adds its counts to the stored hours, so a partition may lag by any time and is still counted.
     """
-    decoded = decode_messages(messages, subset(TRANSACTION, "event_id", "timestamp", "customer_id"))
-    per_customer = (
-        with_watermark(decoded, "kafka_ts", lag)
-        .groupBy("topic", F.window("kafka_ts", "1 hour"), "customer_id")
-        .agg(F.count("*").alias("messages"), F.count_if(F.col("event_id").isNull()).alias("null_event_ids"))
-    )
 
-    def rates(closed: DataFrame) -> DataFrame:
+    def count(batch: DataFrame, batch_id: int) -> None:
+        # Counting per customer first lets the join see the busiest customer once an hour.
+        per_customer = batch.groupBy("topic", F.window("kafka_ts", "1 hour"), "customer_id").agg(
+            F.count("*").alias("messages"), F.count_if(F.col("event_id").isNull()).alias("null_event_ids")
+        )
         known = customers().select("customer_id", F.lit(True).alias("known"))
-        hours = (
-            closed.join(known, "customer_id", "left")
-            .groupBy("topic", F.col("window.start").alias("hour_start"))
-            .agg(
-                F.sum("messages").alias("messages"),
-                F.sum("null_event_ids").alias("null_event_ids"),
-                F.sum(F.when(F.col("known"), 0).otherwise(F.col("messages"))).alias("orphans"),
-            )
+        counts = per_customer.join(known, "customer_id", "left").select(
+            "topic",
+            F.col("window.start").alias("hour_start"),
+            utc_date("window.start").alias("arrival_date"),
+            "messages",
+            "null_event_ids",
+            F.when(F.col("known"), 0).otherwise(F.col("messages")).alias("orphans"),
         )
-        null_rate, orphan_rate = (F.col(name) / F.col("messages") for name in ("null_event_ids", "orphans"))
-        alert = (null_rate > MAX_NULL_RATE) | (orphan_rate > MAX_ORPHAN_RATE)
-        return hours.withColumns({"null_rate": null_rate, "orphan_rate": orphan_rate, "alert": alert})
+        hour = ["topic", "hour_start", "arrival_date"]
+        add_to_totals(results, counts, hour, f"{run.stream_id(results.spark)}-{batch_id}", _with_rates)
+
+    fields = subset(TRANSACTION, "event_id", "timestamp", "customer_id")
+    decoded = decode_messages(messages.where(~is_heartbeat()), fields)
+    return run.each_batch(decoded.select("topic", "kafka_ts", "event_id", "customer_id"), count, cache=False)
+
 
-    return run.append_batches(per_customer, results, rates)
+def _with_rates(hours: DataFrame) -> DataFrame:
+    null_rate, orphan_rate = (F.col(name) / F.col("messages") for name in ("null_event_ids", "orphans"))
+    alert = (null_rate > MAX_NULL_RATE) | (orphan_rate > MAX_ORPHAN_RATE)
+    return hours.withColumns({"null_rate": null_rate, "orphan_rate": orphan_rate, "alert": alert})
 
 
 def follow(query: StreamingQuery, folder: Location, published: Callable[[], int] | None = None) -> None:

@@ -1,6 +1,6 @@
 """Streaming jobs, ready to run on the message archive in a folder of source tables.
 
-Each replays the archive through the live job in several micro-batches and returns the table that the job wrote.
+Each replays the archive through the live job, within its intake limit, and returns the table that the job wrote.
 """
 
 from functools import cache, partial
@@ -11,30 +11,38 @@ from pyspark.sql import functions as F
 
 from cupel.bronze.messages import messages_to_bronze
 from cupel.functions.dates import in_micros, micros_between
+from cupel.operators.merges import LAST_BATCH
 from cupel.schemas import TRANSACTION
 from cupel.sources.datasets import read_table
 from cupel.sources.lake import Lake
-from cupel.sources.topics import REFUNDS, SALES
+from cupel.sources.topics import MAX_MESSAGES_PER_TRIGGER, REFUNDS, SALES
 from cupel.streaming import ingestion, monitors
 from cupel.streaming.event_time import WATERMARK_LAG
 from cupel.streaming.jobs import LIVE_JOBS
-from cupel.streaming.replay import BY_OFFSET, Replay
+from cupel.streaming.replay import BY_OFFSET, Replay, intake_for
 
 # The source table behind each table in which a live job looks things up.
 _LOOKUP_SOURCES = {"silver.customers": "customer_snapshot", "silver.stores": "stores"}
 
 
+def _messages(spark: SparkSession, data_dir: str, *topics: str) -> DataFrame:
+    """The archived messages of some topics or, if none is named, of all."""
+    messages = read_table(spark, data_dir, "topic_messages")
+    return messages.where(F.col("topic").isin(*topics)) if topics else messages
+
+
 def _replay(spark: SparkSession, data_dir: str, *topics: str, **options: Any) -> tuple[Lake, Replay]:
-    """An empty lake, and a replay of some topics or, if none is named, of all."""
-    lake, messages = Lake.scratch(spark), read_table(spark, data_dir, "topic_messages")
-    chosen = messages.where(F.col("topic").isin(*topics)) if topics else messages
-    return lake, Replay.of_messages(chosen, lake.root / "replay", **options)
+    """An empty lake, and a replay of some topics."""
+    lake = Lake.scratch(spark)
+    return lake, Replay.of_messages(_messages(spark, data_dir, *topics), lake.root / "replay", **options)
 
 
-def _replay_through(name: str, spark: SparkSession, data_dir: str, *topics: str, **options: Any) -> Lake:
+def _replay_through(
+    name: str, spark: SparkSession, data_dir: str, *topics: str, min_batches: int = 2, **options: Any
+) -> Lake:
     """The lake that one of the live jobs leaves once it has worked off a replay."""
-    job = LIVE_JOBS[name]
-    lake, replay = _replay(spark, data_dir, *topics, drain=job.holds_back, **options)
+    job, batch_rows = LIVE_JOBS[name], intake_for(_messages(spark, data_dir, *topics), min_batches)
+    lake, replay = _replay(spark, data_dir, *topics, batch_rows=batch_rows, drain=job.holds_back, **options)
     lookups = [cache(partial(read_table, spark, data_dir, _LOOKUP_SOURCES[table])) for table in job.lookups]
     job.start_on(replay.stream(), lake, replay.run, *lookups).awaitTermination()
     return lake
@@ -77,9 +85,9 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.select(*TRANSACTION.names, "kafka_ts", "event_time", "_topic", "ingestion_date")
 
 
-def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_progress_metrics(spark: SparkSession, data_dir: str, limit: int = MAX_MESSAGES_PER_TRIGGER) -> DataFrame:
     """Stream the sales topic into Bronze. Returns each micro-batch's rows, rate, backlog and latency."""
-    lake, replay = _replay(spark, data_dir, SALES)
+    lake, replay = _replay(spark, data_dir, SALES, batch_rows=limit)
     folder = lake.root / "progress" / SALES
     published = cache(spark.read.parquet(replay.source.address).count)
     monitors.follow(ingestion.ingest_topic(SALES, replay.source, lake, replay.run), folder, published)
@@ -99,7 +107,7 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's hourly null and orphan rates, with alerts."""
-    return _replay_through("quality", spark, data_dir)["quality.hourly_rates"].read().drop("batch_id")
+    return _replay_through("quality", spark, data_dir)["quality.hourly_rates"].read().drop("arrival_date", LAST_BATCH)
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,10 +142,10 @@ def stream_refund_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep Silver current from the sales topic. Returns the last valid version of each event."""
-    silver = _replay_through("silver", spark, data_dir, SALES, batches=3)["silver.live_transactions"]
+    silver = _replay_through("silver", spark, data_dir, SALES, min_batches=3)["silver.live_transactions"]
     return silver.read().select("event_id", "event_time", "amount", "customer_id", "store_id", "channel", "kafka_ts")
 
 
 def stream_gold_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily revenue of each sales region current from the sales topic."""
-    return _replay_through("region-totals", spark, data_dir, SALES, batches=3)["gold.region_daily"].read()
+    return _replay_through("region-totals", spark, data_dir, SALES, min_batches=3)["gold.region_daily"].read()

@@ -1,8 +1,7 @@
 """Referential integrity between two live topics: every refund should take back a recent sale.
 
-A join of two streams would hold a week of sales in state, and all those of one order and product in a single task.
-Here the state holds only the lag's worth of events. They then wait in a table, where each batch of refunds meets the
-sales in an ordinary join that spreads popular keys.
+Sales wait in the state of a stream-stream join, where a refund looks up its own order and product and nothing else.
+They are salted, so that a popular item's sales lie in several tasks, and each refund asks under every salt.
 """
 
 from datetime import timedelta
@@ -10,11 +9,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from cupel.functions.dates import in_micros, micros_between
-from cupel.operators.joins import lookup
-from cupel.sources.tables import Table, no_rows
+from cupel.sources.tables import Table
 from cupel.sources.topics import REFUNDS, SALES, is_heartbeat
 from cupel.streaming.event_time import WATERMARK_LAG, timely_events
 from cupel.streaming.runs import StreamRun, append_batch
@@ -22,55 +19,59 @@ from cupel.streaming.runs import StreamRun, append_batch
 REFUND_PERIOD = timedelta(days=7)
 
 _ITEM = ("order_id", "product_id")
-_MATCH = """
-    refund_event_id string, refund_time timestamp, order_id long, product_id long,
-    sale_event_id string, sale_time timestamp, batch_id long
-"""
+
+# Spark subtracts whole days in the session's time zone, where one may be shorter.
+_CLOCK_CHANGE = timedelta(hours=2)
 
 
 def match_refunds(
     messages: DataFrame,
-    recent: Table,
     matches: Table,
     run: StreamRun,
     period: timedelta = REFUND_PERIOD,
     lag: timedelta = WATERMARK_LAG,
+    salts: int = 8,
 ) -> StreamingQuery:
     """Append each refund with every sale of its order and product in the ``period`` before it, or with nulls if none.
 
-    Both tables are partitioned by batch. A batch of ``recent`` is emptied once no refund can reach back to it.
+    The table is partitioned by batch. A sale is forgotten once no timely refund can reach back to it. ``salts`` may
+    be raised at a restart, but not lowered.
     """
     is_sale, is_refund = (F.col("topic") == topic for topic in (SALES, REFUNDS))
     events = timely_events(messages.where(is_sale | is_refund | is_heartbeat()), lag, "event_id", *_ITEM)
-    # An event comes out once, when the watermark passes it. By then every timely sale up to its time is out too.
-    settled = events.groupBy("event_time", "event_id", *_ITEM, "topic").count().drop("count")
+    item = F.struct(*_ITEM)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, batch_id, recent)
-        stored, micros = recent.read(), F.unix_micros("event_time")
-        spans = stored.groupBy("batch_id").agg(
-            F.min(micros).alias("oldest"), F.max(micros).alias("newest"), F.count_if(is_refund).alias("refunds")
-        )
-        held = {span.batch_id: span for span in spans.collect()}
-        if current := held.get(batch_id):
-            refunds = stored.where(is_refund & (F.col("batch_id") == batch_id))
-            append_batch(_with_sales(refunds, current.refunds, stored.where(is_sale), period), batch_id, matches)
-            # Going by the batch's oldest event keeps all that it needs, should it be delivered again.
-            reach = current.oldest - in_micros(period)
-            recent.clear_partitions(span.batch_id for span in held.values() if span.newest < reach)
-
-    matches.admit(no_rows(matches.spark, StructType.fromDDL(_MATCH)))
-    return run.each_batch(settled, handle, cache=False)
-
-
-def _with_sales(refunds: DataFrame, refund_count: int, sales: DataFrame, period: timedelta) -> DataFrame:
-    item = F.struct(*_ITEM).alias("item")
-    refund = F.struct(F.col("event_id").alias("refund_event_id"), F.col("event_time").alias("refund_time"), *_ITEM)
-    refunds = refunds.select(item, refund.alias("refund"))
-    sales = sales.dropna(subset=_ITEM).select(
-        item, F.col("event_id").alias("sale_event_id"), F.col("event_time").alias("sale_time")
+    # Each refund also finds itself, under a negative salt of its own, so that one without a sale comes out too.
+    own_salt = F.xxhash64("event_time", "event_id").bitwiseOR(-(2**63))
+    asked_salts = F.array_append(F.sequence(F.lit(0), F.lit(salts - 1).cast("long")), own_salt)
+    asking = _settled(events.where(is_refund)).select(
+        F.col("event_id").alias("refund_event_id"),
+        F.col("event_time").alias("refund_time"),
+        item.alias("item"),
+        F.explode(asked_salts).alias("salt"),
     )
-    is_in_period = micros_between("sale_time", "refund.refund_time").between(0, in_micros(period))
-    pairs = lookup(sales, refunds, "item", "inner", refund_count).where(is_in_period)
-    unmatched = refunds.join(pairs.select("refund").distinct(), "refund", "left_anti")
-    return pairs.unionByName(unmatched, allowMissingColumns=True).select("refund.*", "sale_event_id", "sale_time")
+    has_item = F.col("order_id").isNotNull() & F.col("product_id").isNotNull()
+    waiting = _settled(events.where(is_refund | has_item)).select(
+        F.col("event_id").alias("sale_event_id"),
+        F.col("event_time").alias("sale_time"),
+        item.alias("sale_item"),
+        F.when(is_sale, F.pmod(own_salt, F.lit(salts))).otherwise(own_salt).alias("sale_salt"),
+    )
+
+    earliest = F.col("refund_time") - F.lit(period + _CLOCK_CHANGE)
+    same_key = (F.col("item") == F.col("sale_item")) & (F.col("salt") == F.col("sale_salt"))
+    met = asking.join(waiting, same_key & F.col("sale_time").between(earliest, F.col("refund_time")))
+    is_match = (F.col("salt") >= 0) & (micros_between("sale_time", "refund_time") <= in_micros(period))
+    pair = ("refund_event_id", "refund_time", "item.*", "sale_event_id", "sale_time")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        refunds = batch.groupBy("refund_event_id", "refund_time", *_ITEM).agg(F.bool_or("is_match").alias("is_match"))
+        results = batch.where("is_match").unionByName(refunds.where("NOT is_match"), allowMissingColumns=True)
+        append_batch(results.drop("is_match"), batch_id, matches)
+
+    return run.each_batch(met.select(*pair, is_match.alias("is_match")), handle)
+
+
+def _settled(events: DataFrame) -> DataFrame:
+    """Each event once, when the watermark passes it. Every timely event up to its time has then come out too."""
+    return events.groupBy("event_time", "event_id", *_ITEM, "topic").count().drop("count")

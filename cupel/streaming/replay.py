@@ -1,17 +1,17 @@
 """Running stored rows through the streaming jobs, to reprocess history with the code that runs live."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cupel.schemas import MESSAGE
 from cupel.sources.location import Location
-from cupel.sources.segments import PLANNED_FILL, SegmentFolder
-from cupel.sources.topics import HEARTBEAT_TOPIC, TopicSource
+from cupel.sources.segments import SegmentFolder
+from cupel.sources.topics import HEARTBEAT_TOPIC, MAX_MESSAGES_PER_TRIGGER, TopicSource
 from cupel.streaming.runs import StreamRun
 
 BY_ARRIVAL = ("timestamp", "partition", "offset")
@@ -19,9 +19,7 @@ BY_OFFSET = ("offset",)
 
 END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
 
-# A task is worth starting for this many rows, and is given no more than that many in one batch.
-_TASK_ROWS = (5_000, 500_000)
-_MIN_BATCHES = 2
+_SEGMENTS_PER_BATCH = 8
 
 
 def heartbeat(spark: SparkSession, at: datetime) -> DataFrame:
@@ -32,27 +30,17 @@ def heartbeat(spark: SparkSession, at: datetime) -> DataFrame:
 
 @dataclass(frozen=True)
 class Replay:
-    """A segment folder whose batches are sized to the data and the cluster, with a run that works it off."""
+    """A segment folder with a run that works it off, at most ``batch_rows`` at a time."""
 
     archive: SegmentFolder
     run: StreamRun
-    tasks: int
-    batches: int
+    batch_rows: int
 
     @classmethod
-    def plan(cls, rows: DataFrame, folder: Location, batches: int | None = None) -> "Replay":
-        """Size a replay of these rows, without publishing any yet.
-
-        By default more rows mean more batches, so that a job's state stays small. A job whose state is a stored
-        table does less work in few large ones.
-        """
-        count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-        fewest, most = _TASK_ROWS
-        batches = batches or max(_MIN_BATCHES, math.ceil(count / (cores * most)))
-        tasks = min(max(count // (batches * fewest), 1), cores)
-        segment_rows = math.ceil((count + 1) / (batches * tasks) / PLANNED_FILL)
-        archive = SegmentFolder.create(folder / "segments", rows.schema, segment_rows)
-        return cls(archive, StreamRun((folder / "checkpoint").path, None, tasks), tasks, batches)
+    def plan(cls, schema: StructType, folder: Location, batch_rows: int = MAX_MESSAGES_PER_TRIGGER) -> "Replay":
+        """Prepare a replay, without publishing any rows yet. The intake limit defaults to that of the live jobs."""
+        archive = SegmentFolder.create(folder / "segments", schema, max(batch_rows // _SEGMENTS_PER_BATCH, 1))
+        return cls(archive, StreamRun((folder / "checkpoint").path, interval=None), batch_rows)
 
     @classmethod
     def of_messages(
@@ -60,22 +48,16 @@ class Replay:
         messages: DataFrame,
         folder: Location,
         order_by: Sequence[str] = BY_ARRIVAL,
-        batches: int | None = None,
+        batch_rows: int = MAX_MESSAGES_PER_TRIGGER,
         drain: bool = False,
     ) -> "Replay":
         """Publish archived messages. ``drain`` ends them with a heartbeat, which lets out all that a job holds back."""
-        messages = messages.to(MESSAGE)
-        replay = cls.plan(messages, folder, batches)
+        messages, replay = messages.to(MESSAGE), cls.plan(MESSAGE, folder, batch_rows)
         if drain:
             messages = messages.union(heartbeat(messages.sparkSession, END_OF_TIME))
-        replay.archive.publish(messages, order_by, replay.batches * replay.tasks)
+        replay.archive.publish(messages, order_by)
         return replay
 
-    @property
-    def batch_rows(self) -> int:
-        """The intake limit that gives each task one segment per batch."""
-        return self.tasks * self.archive.segment_rows
-
     @property
     def source(self) -> TopicSource:
         """The published messages, from the first one on."""
@@ -84,3 +66,9 @@ class Replay:
     def stream(self) -> DataFrame:
         """Everything published, as a stream."""
         return self.archive.stream(self.batch_rows)
+
+
+def intake_for(rows: DataFrame, min_batches: int) -> int:
+    """The intake limit of the live jobs, or a lower one if the rows would otherwise fill fewer batches."""
+    half_a_batch = rows.count() // (2 * min_batches - 1)
+    return min(max(2 * half_a_batch, 1), MAX_MESSAGES_PER_TRIGGER)

@@ -5,12 +5,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cupel.functions.dates import in_micros, interval_text
+from cupel.functions.dates import interval_text
 from cupel.session import settings
+from cupel.sources.location import Location
 from cupel.sources.tables import Table
 
 TRIGGER_INTERVAL = timedelta(seconds=30)
@@ -51,16 +52,20 @@ class StreamRun:
     state_partitions: int | None = None
     state_on_disk: bool = False
 
-    def append(self, rows: DataFrame, table: Table, retention: timedelta | None = None) -> StreamingQuery:
+    def append(self, rows: DataFrame, table: Table, clustered: bool = False) -> StreamingQuery:
         """Append the stream to a table of its own. Columns that a restart adds extend the table.
 
-        Spark keeps a list of such a Parquet table's files. Those older than ``retention`` drop off it, which bounds
-        the list and hides their rows; the files themselves are left to the storage's own expiry rules.
+        While the job is stopped, the table can be compacted and expired like any other.
         """
-        writer = table.admit_stream(rows).writeStream.format(table.format).partitionBy(*table.partition_by)
-        if retention:
-            writer.option("retention", f"{in_micros(retention)}us")
-        return self._start(rows, writer.option("path", table.path))
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            table.append_once(batch, self.stream_id(table.spark), batch_id, clustered=clustered)
+
+        return self.each_batch(table.admit_stream(rows), add, cache=False)
+
+    def stream_id(self, spark: SparkSession) -> str:
+        """The id that Spark gave the job at its first start. A new checkpoint numbers its batches from 0 again."""
+        return (Location(spark, self.checkpoint) / "metadata").read_json()["id"]
 
     def append_batches(
         self,

@@ -1,26 +1,28 @@
 """Keeping stored tables current from a stream, however late a correction comes.
 
-The table is the state, so there is no watermark to fall behind. Every step gives the same result when a batch is
-delivered twice, which is what makes a restart safe.
+The table is the state, so there is no watermark to fall behind. A batch writes only its own rows, as new versions.
+Every step gives the same result when a batch is delivered twice, which is what makes a restart safe.
 """
 
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cupel.bronze.flags import ROW_HASH, with_flags
-from cupel.bronze.messages import MESSAGE_ORDER, decode_messages
+from cupel.bronze.messages import decode_messages
 from cupel.cdc.apply import apply_changes
 from cupel.cdc.envelopes import change_rules, decode_changes
-from cupel.gold.sales import region_daily
-from cupel.operators.latest import upsert
+from cupel.gold.sales import region_daily, store_daily
+from cupel.operators.merges import add_to_totals, append_versions, join_keys
 from cupel.operators.validation import accepted, rejected
-from cupel.schemas import CUSTOMER_STATE
+from cupel.schemas import CUSTOMER_STATE, EVENT_KEY, MESSAGE_ORDER
 from cupel.session import run_together
-from cupel.silver.transactions import EVENT_KEY, invalid_transactions, valid_transactions
+from cupel.silver.transactions import invalid_transactions, valid_transactions
+from cupel.sources.scratch import materialized
 from cupel.sources.tables import Table
 from cupel.sources.topics import is_heartbeat
 from cupel.streaming.runs import Lookup, StreamRun, append_batch
@@ -32,16 +34,17 @@ def maintain_silver(messages: DataFrame, silver: Table, quarantine: Table, run:
 
 
 def maintain_region_totals(
-    messages: DataFrame, stores: Lookup, silver: Table, quarantine: Table, gold: Table, run: StreamRun
+    messages: DataFrame, stores: Lookup, silver: Table, quarantine: Table, per_store: Table, gold: Table, run: StreamRun
 ) -> StreamingQuery:
-    """``maintain_silver``, and after each batch recompute the regional totals of the dates that it touched.
+    """``maintain_silver``, and with each batch move the totals per store and region by the events that it changed.
 
-    Totals come from Silver and are never added to, so a correction replaces the copy before it.
+    A correction takes back the copy before it. The totals go first, while Silver still tells what they contain.
     """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        dates = _refine(silver, quarantine, batch, batch_id)
-        gold.replace_partitions(region_daily(silver.read(dates), stores()))
+        dates = _move_totals(silver.admit(_valid(batch)), silver, per_store, f"{run.stream_id(gold.spark)}-{batch_id}")
+        gold.replace_partitions(region_daily(per_store.read(dates).where("transactions > 0"), stores()))
+        _refine(silver, quarantine, batch, batch_id)
 
     return run.each_batch(_flagged(messages), refresh)
 
@@ -75,11 +78,27 @@ def _flagged(messages: DataFrame) -> DataFrame:
     return with_flags(decode_messages(messages.where(~is_heartbeat()))).drop(ROW_HASH)
 
 
-def _refine(silver: Table, quarantine: Table, batch: DataFrame, batch_id: int) -> list[date]:
-    valid = valid_transactions(batch, keep=MESSAGE_ORDER).drop("record_id")
-    dates, _ = run_together(
+def _valid(batch: DataFrame) -> DataFrame:
+    return valid_transactions(batch, keep=MESSAGE_ORDER).drop("record_id")
+
+
+def _refine(silver: Table, quarantine: Table, batch: DataFrame, batch_id: int) -> None:
+    run_together(
         silver.spark,
-        partial(upsert, silver, valid, EVENT_KEY, MESSAGE_ORDER),
+        partial(append_versions, silver, _valid(batch)),
         partial(append_batch, invalid_transactions(batch), batch_id, quarantine),
     )
-    return dates
+
+
+def _move_totals(arriving: DataFrame, silver: Table, per_store: Table, batch_name: str) -> list[date]:
+    counted = [*EVENT_KEY, *MESSAGE_ORDER, "event_date", "store_id", "amount"]
+    counts = dict(arriving.groupBy("event_date").count().collect())
+    rivals = join_keys(silver.all_versions(counts), arriving, EVENT_KEY, "left_semi", sum(counts.values()))
+    per_store.settle()
+    # Silver may have been filled before these totals were first kept.
+    uncounted = silver.read(counts.keys() - per_store.holding(counts))
+    with materialized(silver.current(rivals.select(*counted))) as replaced:
+        taken_back = store_daily(replaced).withColumns({name: -F.col(name) for name in ("transactions", "revenue")})
+        winners = silver.current(arriving.select(*counted).union(replaced))
+        changes = store_daily(winners.union(uncounted.select(*counted))).union(taken_back)
+        return add_to_totals(per_store, changes, ["event_date", "store_id"], batch_name)

@@ -25,11 +25,13 @@ def files_per_partition(table: Table) -> DataFrame:
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the partitions that have more files than their size needs, and leave the others alone.
 
-    Every row and column is kept, also if the job is stopped and run again. Returns each partition's
-    ``files_before`` and ``files_after``.
+    Every row and column is kept, also if the job is stopped and run again; only the outdated versions of a versioned
+    table go. A stream that writes the table must be stopped meanwhile. Returns each partition's ``files_before`` and
+    ``files_after``.
     """
     if table.format != Table.format or not table.partition_by:
         raise ValueError(f"{table.path} is not a partitioned Parquet table")
+    table.settle()
     needed = F.greatest(F.ceil(F.col("bytes") / target_bytes), F.lit(1))
     before = materialize(files_per_partition(table).withColumns({"_files": needed, "_partition": _identity(table)}))
     fragmented = table.partitions_of(before.where(F.col("files") > F.col("_files")))
@@ -51,9 +53,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
         table.rewrite(fragmented, deal, clustered=True)
 
     after = files_per_partition(table).select(_identity(table).alias("_partition"), F.col("files").alias("files_after"))
-    return before.join(after, "_partition").select(
-        *table.partition_by, F.col("files").alias("files_before"), "files_after"
-    )
+    compared = before.join(after, "_partition")
+    return materialize(compared.select(*table.partition_by, F.col("files").alias("files_before"), "files_after"))
 
 
 def _identity(table: Table) -> Column:

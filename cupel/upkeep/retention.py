@@ -1,6 +1,7 @@
 """Expiring stored rows by layer: Bronze after 90 days, Silver after two years, Gold never."""
 
 import calendar
+import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -11,6 +12,8 @@ from pyspark.sql.types import DateType
 from cupel.sources.scratch import materialize
 from cupel.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Retention:
@@ -26,8 +29,7 @@ class Retention:
         return date(year, today.month, day) - timedelta(days=self.days)
 
 
-BRONZE_RETENTION = timedelta(days=90)
-RETENTION = {"bronze": Retention(days=BRONZE_RETENTION.days), "silver": Retention(years=2), "gold": None}
+RETENTION = {"bronze": Retention(days=90), "silver": Retention(years=2), "gold": None}
 
 
 def apply_retention(table: Table, layer: str, today: date) -> DataFrame:
@@ -53,5 +55,7 @@ def apply_retention(table: Table, layer: str, today: date) -> DataFrame:
             F.collect_list(F.when(expired, day)).alias("expired_dates"),
         )
     )
-    table.clear_partitions(report.first()["expired_dates"])
+    found = report.first()
+    table.clear_partitions(found["expired_dates"])
+    log.info("Expired %d rows of %s", found["expired_rows"], table.path)
     return report.drop("expired_dates")

@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -84,6 +85,33 @@ def data_files(table):
     return {str(path) for path in paths if not any(part.startswith(("_", ".")) for part in path.parts)}
 
 
+def stored_bytes(table):
+    """The size of every file below a table's folder, copies set aside included."""
+    return {path: path.stat().st_size for path in Path(table.path).rglob("*.parquet")}
+
+
+def jobs_run_by(spark, action):
+    """The number of Spark jobs that an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def stop_rewrites_half_way(patch, table):
+    """Make the table's rewrites stop after they have dropped their folders and before they move the new ones in."""
+
+    def stop(_, covering, *rest):
+        table._write_nothing(table._folders(covering))
+        raise KeyboardInterrupt
+
+    patch.setattr(table, "_swap_in", stop)
+
+
 def write_file(path, *lines):
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from cupel.cdc.apply import CUSTOMER_ATTRIBUTES, load_snapshot
 from cupel.cdc.sql import CURRENT_CUSTOMERS
 from cupel.schemas import EXTENDED_TRANSACTION, MESSAGE
-from cupel.session import settings
 from cupel.sources.datasets import read_table, read_tables
 from cupel.sources.segments import SegmentFolder
 from cupel.sources.topics import SALES, TopicSource
 from cupel.streaming import ingestion, monitors, queries, sql, stateful, upserts
 from cupel.streaming.jobs import LIVE_JOBS
-from cupel.streaming.replay import BY_ARRIVAL, END_OF_TIME, Replay, heartbeat
+from cupel.streaming.replay import BY_ARRIVAL, END_OF_TIME, Replay, heartbeat, intake_for
 from cupel.streaming.runs import StreamRun
-from tests.support import ask_duckdb, assert_matches_sql, at, frame, message, millis, rows, write_file
+from cupel.upkeep.compaction import compact
+from cupel.upkeep.retention import apply_retention
+from tests.support import ask_duckdb, assert_matches_sql, at, data_files, frame, message, millis, rows, write_file
 
 HOUR = timedelta(hours=1)
 
@@ -82,11 +83,11 @@ def test_ingestion_starts_at_the_newest_and_resumes_with_a_wider_schema(lake, ar
         (9, "LATE", date(2024, 1, 1)),
         (10, None, None),
     ]
-    with pytest.raises(ValueError, match="A stream keeps"):
-        lake["bronze.transactions"].clear_partitions([date(2024, 1, 1)])
+    with pytest.raises(ValueError, match="A stream appends"):
+        lake["bronze.transactions"].replace_partitions(stored.limit(0), [date(2024, 1, 1)])
 
 
-def test_a_stream_refuses_a_table_whose_batch_loads_it_would_hide(spark, lake, archive, run):
+def test_a_stream_refuses_a_table_that_holds_batch_loads(spark, lake, archive, run):
     bronze = lake["bronze.transactions"]
     bronze.append(frame(spark, "event_id string, ingestion_date date", [("e", date(2024, 1, 1))]))
     with pytest.raises(ValueError, match="holds batch loads"):
@@ -94,22 +95,55 @@ def test_a_stream_refuses_a_table_whose_batch_loads_it_would_hide(spark, lake, a
     assert rows(bronze.read(), "event_id") == [("e",)]
 
 
-def test_streamed_bronze_stops_showing_files_that_are_past_their_retention(spark, lake, archive, run, publish):
-    def advance(offset, **options):
-        publish(sale(offset, "2024-01-15"))
-        source = TopicSource(archive.folder.path, "earliest")
-        ingestion.ingest_topic(SALES, source, lake, run, **options).awaitTermination()
-        return rows(lake["bronze.transactions"].read(), "offset")
+def test_streamed_bronze_can_be_compacted_and_expired_between_a_crash_and_the_restart(
+    spark, lake, archive, run, publish
+):
+    bronze = lake["bronze.transactions"]
+    start = partial(ingestion.ingest_topic, SALES, TopicSource(archive.folder.path, "earliest", 1), lake, run)
+    for offset in (0, 2, 4):
+        publish(sale(offset, "2024-02-01", "2024-01-01"), sale(offset + 1, "2024-02-01"))
+    start().awaitTermination()
+    forget_last_commit(run)
+
+    assert rows(bronze.read([date(2024, 1, 1)]), "offset") == [(0,), (2,), (4,)]
+    assert rows(compact(bronze), "files_before", "files_after") == [(3, 1), (3, 1)]
+    assert rows(apply_retention(bronze, "bronze", date(2024, 4, 20)), "expired_rows", "kept_rows") == [(3, 3)]
+    publish(sale(6, "2024-02-02"))
+    start().awaitTermination()
+    assert rows(spark.read.parquet(bronze.path), "offset") == [(1,), (3,), (5,), (6,)]
+    assert len(list(Path(bronze.path).rglob("*.parquet"))) == 2
+
 
-    with settings(spark, {"spark.sql.streaming.fileSink.log.compactInterval": "1"}):
-        assert advance(0) == [(0,)]
-        assert advance(1) == [(0,), (1,)]
-        assert {(0,), (1,)}.isdisjoint(advance(2, retention=timedelta(milliseconds=1)))
+def test_ingestion_reports_a_two_hour_watermark_and_keeps_what_falls_behind_it(lake, archive, run, publish):
+    for offset, happened in enumerate(("2024-01-15T12:00", "2024-01-15T11:00", "2020-01-01")):
+        publish(sale(offset, "2024-01-15T12:00", happened))
+    query = ingestion.ingest_topic(SALES, TopicSource(archive.folder.path, "earliest", 1), lake, run)
+    query.awaitTermination()
+    assert query.lastProgress.eventTime["watermark"] == "2024-01-15T10:00:00.000Z"
+    assert rows(lake["bronze.transactions"].read(), "offset") == [(0,), (1,), (2,)]
+
+
+def test_the_quality_monitor_counts_a_partition_that_lags_by_hours(spark, lake, archive, run, publish):
+    for offset, arrival in enumerate(("2024-01-15T10:30", "2024-01-15T16:16", "2024-01-15T16:17")):
+        publish(sale(offset, arrival, customer_id=1))
+    publish(message(0, "2024-01-15T10:59", {"customer_id": 404}, partition=1))
+    customers = partial(frame, spark, "customer_id long", [(1,)])
+    LIVE_JOBS["quality"].start_on(archive.stream(1), lake, run, customers).awaitTermination()
+    assert rows(lake["quality.hourly_rates"].read(), "hour_start", "messages", "null_rate", "orphans", "alert") == [
+        (at("2024-01-15T10:00"), 2, 0.5, 1, True),
+        (at("2024-01-15T16:00"), 2, 0.0, 0, False),
+    ]
+
+
+def test_a_replay_keeps_to_the_live_intake_limit_and_leaves_partitions_to_the_session(spark, lake):
+    replay = Replay.plan(MESSAGE, lake.root / "replay")
+    assert (replay.source.max_messages, replay.run.state_partitions) == (100_000, None)
+    assert [intake_for(spark.range(count), min_batches=3) for count in (0, 1_000, 10**7)] == [1, 400, 100_000]
 
 
 def test_no_batch_exceeds_the_intake_limit_and_progress_is_recorded(spark, lake, run):
     archive = SegmentFolder.create(lake.root / "archive", MESSAGE, segment_rows=5)
-    archive.publish(frame(spark, MESSAGE, [sale(n, "2024-01-15") for n in range(24)]), BY_ARRIVAL, segments=2)
+    archive.publish(frame(spark, MESSAGE, [sale(n, "2024-01-15") for n in range(24)]), BY_ARRIVAL, tasks=2)
     query = ingestion.ingest_topic("transactions", TopicSource(archive.folder.path, "earliest", 10), lake, run)
     monitors.follow(query, lake.root / "progress", published=lambda: 24)
 
@@ -123,11 +157,12 @@ def test_no_batch_exceeds_the_intake_limit_and_progress_is_recorded(spark, lake,
 
 
 def test_the_recorded_batches_of_a_replay_add_up_to_its_messages(spark, data_dir):
-    batches = rows(queries.stream_progress_metrics(spark, data_dir), "batch_id", "input_rows", "backlog_rows")
     waiting = read_table(spark, data_dir, "topic_messages").where("topic = 'transactions'").count()
+    limit = waiting // 2
+    batches = rows(queries.stream_progress_metrics(spark, data_dir, limit), "batch_id", "input_rows", "backlog_rows")
     for _, input_rows, backlog_rows in batches:
         waiting -= input_rows
-        assert backlog_rows == waiting
+        assert backlog_rows == waiting and input_rows <= limit
     assert len(batches) > 1 and waiting == 0
 
 
@@ -185,18 +220,36 @@ def test_the_refund_period_is_exact_across_a_change_of_clocks(spark, lake):
     assert rows(lake["quality.refund_matches"].read(), "order_id", "sale_event_id") == [(1, "e1"), (2, None)]
 
 
-def test_sales_are_forgotten_once_no_refund_can_reach_them(lake, archive, run, publish):
+def test_sales_wait_in_state_are_not_read_again_and_go_once_no_refund_can_reach_them(lake, archive, run, publish):
     def advance(offset, day, topic):
         publish(sale(offset, day, topic=topic, order_id=1, product_id=1))
-        LIVE_JOBS["refunds"].start_on(archive.stream(1_000), lake, run).awaitTermination()
-        return [event_id for (event_id,) in rows(lake["silver.recent_events"].read(), "event_id")]
-
-    assert advance(0, "2024-01-01T12:00", "transactions") == []
-    assert advance(1, "2024-01-08T12:00", "refunds") == ["e0"]
-    assert advance(2, "2024-01-09T12:00", "refunds") == ["e0", "e1"]
-    assert advance(3, "2024-01-10T12:00", "refunds") == ["e1", "e2"]
+        query = LIVE_JOBS["refunds"].start_on(archive.stream(1_000), lake, run)
+        query.awaitTermination()
+        (join,) = (state for state in query.lastProgress.stateOperators if "Join" in state.operatorName)
+        return sum(step.numInputRows for step in query.recentProgress), join.numRowsTotal
+
+    # Each side of the join reads the new message, and the join holds the events that the watermark has passed.
+    assert advance(0, "2024-01-01T12:00", "transactions") == (2, 0)
+    assert advance(1, "2024-01-08T12:00", "refunds") == (2, 1)
+    assert advance(2, "2024-01-09T12:00", "refunds") == (2, 1)
+    assert advance(3, "2024-01-20T12:00", "refunds") == (2, 0)
     matches = rows(lake["quality.refund_matches"].read(), "refund_event_id", "sale_event_id")
     assert matches == [("e1", "e0"), ("e2", None)]
+    assert lake.table_names("silver") == []
+
+
+def test_a_correction_moves_the_totals_and_rewrites_nothing_in_silver(spark, lake, archive, run, publish):
+    stores = partial(frame, spark, "store_id long, sales_region string", [(1, "west"), (2, "east")])
+    publish(sale(0, "2024-01-15", store_id=1, amount=5.0), sale(1, "2024-01-15", store_id=2, amount=1.0))
+    LIVE_JOBS["silver"].start_on(archive.stream(1), lake, run).awaitTermination()
+    silver = lake["silver.live_transactions"]
+    files = data_files(silver)
+
+    publish(sale(2, "2024-03-01", "2024-01-15", event_id="e0", store_id=2, amount=7.0))
+    publish(sale(3, "2024-02-01", "2024-01-15", event_id="e0", store_id=1, amount=99.0))
+    LIVE_JOBS["region-totals"].start_on(archive.stream(1), lake, run, stores).awaitTermination()
+    assert rows(lake["gold.region_daily"].read()) == [(date(2024, 1, 15), "east", 2, 8)]
+    assert rows(silver.read(), "event_id", "amount") == [("e0", 7), ("e1", 1)] and files < data_files(silver)
 
 
 def test_a_running_job_sees_its_lookup_table_change(spark, lake, archive, run, publish):
@@ -270,7 +323,8 @@ def test_a_crash_and_a_restart_lose_and_repeat_nothing(spark, lake, archive, run
 
 @pytest.mark.parametrize("job", ["dedup", "visits", "refunds"])
 def test_nothing_stays_in_state_once_time_has_moved_on(spark, lake, odd_dir, job):
-    replay = Replay.of_messages(read_table(spark, odd_dir, "topic_messages"), lake.root / "replay", drain=True)
+    messages = read_table(spark, odd_dir, "topic_messages")
+    replay = Replay.of_messages(messages, lake.root / "replay", batch_rows=intake_for(messages, 2), drain=True)
     query = LIVE_JOBS[job].start_on(replay.stream(), lake, replay.run)
     query.awaitTermination()
     held = [sum(state.numRowsTotal for state in step.stateOperators) for step in query.recentProgress]
@@ -279,10 +333,10 @@ def test_nothing_stays_in_state_once_time_has_moved_on(spark, lake, odd_dir, job
 
 def test_streamed_changes_may_come_newest_first_and_twice(spark, lake, odd_dir):
     snapshot, changes = read_tables(spark, odd_dir, "customer_snapshot", "customer_cdc")
-    table, replay = lake["silver.current_customers"], Replay.plan(changes, lake.root / "replay")
+    table, replay = lake["silver.current_customers"], Replay.plan(changes.schema, lake.root / "replay")
     for wave in ("lsn >= 5e11", "lsn < 5e11", "false"):
         load_snapshot(snapshot.select("customer_id", *CUSTOMER_ATTRIBUTES), table)
-        replay.archive.publish(changes.where(wave), ["ts_ms"], segments=1)
+        replay.archive.publish(changes.where(wave), ["ts_ms"])
         upserts.maintain_from_changes(replay.stream(), table, replay.run).awaitTermination()
         if wave == "lsn >= 5e11":
             forget_last_commit(replay.run)

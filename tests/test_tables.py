@@ -9,14 +9,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.operators import latest
-from cupel.operators.latest import upsert
+from cupel.operators import merges
+from cupel.operators.merges import add_to_totals, upsert
 from cupel.sources.delta import partition_predicate
 from cupel.sources.evolution import SchemaConflictError, evolve
 from cupel.sources.lake import TABLE_FORMATS
+from cupel.sources.location import Location
 from cupel.sources.scratch import materialize, materialized, shared_folder
 from cupel.sources.tables import Table
-from tests.support import data_files, frame, physical_plan, rows, write_file
+from tests.support import data_files, frame, physical_plan, rows, stop_rewrites_half_way, write_file
 
 ONE, TWO, THREE = (date(2024, 1, day) for day in (1, 2, 3))
 
@@ -120,12 +121,8 @@ def test_an_append_does_not_commit_what_a_killed_one_left_behind(spark, parquet_
 
 
 def test_a_rewrite_stopped_between_dropping_and_moving_a_folder_loses_nothing(spark, parquet_table, monkeypatch):
-    def stop_half_way(*_):
-        Table._write_nothing(parquet_table, parquet_table._folders([ONE]))
-        raise KeyboardInterrupt
-
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(parquet_table, "_swap_in", stop_half_way)
+        stop_rewrites_half_way(patch, parquet_table)
         parquet_table.rewrite([ONE, TWO], lambda stored: stored)
     assert rows(parquet_table.read()) == [(1, ONE), (2, TWO)]
     assert rows(parquet_table.read([ONE, THREE])) == [(1, ONE)]
@@ -149,14 +146,14 @@ def test_plain_spark_and_the_table_read_each_others_folders(spark, parquet_table
     assert rows(Table(spark, str(tmp_path / "plain"), ["day"]).read([TWO])) == [(2, TWO)]
 
 
-@pytest.mark.parametrize("limits", [(), ("SMALL_WRITE_BYTES",), ("SMALL_WRITE_BYTES", "MAX_BROADCAST_ROWS")])
+@pytest.mark.parametrize("limits", [(), ("MAX_BROADCAST_ROWS",)])
 @hypothesis_settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 5)), max_size=8), min_size=2, max_size=3))
 def test_upserts_in_any_order_and_repeated_keep_the_greatest_version(spark, tmp_path_factory, limits, batches):
     table = Table(spark, str(tmp_path_factory.mktemp("upserts")), ["bucket"])
     with pytest.MonkeyPatch.context() as patch:
         for name in limits:
-            patch.setattr(latest, name, 0)
+            patch.setattr(merges, name, 0)
         for batch in [*batches, batches[0]]:
             records = [(key, version, key % 2) for key, version in batch]
             upsert(table, frame(spark, "key int, version int, bucket int", records), ["key"], ["version"])
@@ -167,7 +164,6 @@ def test_a_small_upsert_into_a_large_table_shuffles_only_its_own_keys(spark, tmp
     table, schema = Table(spark, str(tmp_path / "table"), ["day"]), "key int, version int, first int, day date"
     upsert(table, frame(spark, schema, [(key, 1, 1, ONE) for key in (None, 1, 2, 3)]), ["key"], ["version"])
     plans, swap_in = [], table._swap_in
-    monkeypatch.setattr(latest, "SMALL_WRITE_BYTES", 0)
     monkeypatch.setattr(table, "_swap_in", lambda new, *rest: (plans.append(physical_plan(new)), swap_in(new, *rest)))
 
     changes = [(None, 2, 2, ONE), (1, 2, 2, ONE), (1, 3, 2, ONE), (2, 0, 2, ONE), (4, 1, 2, TWO)]
@@ -177,15 +173,14 @@ def test_a_small_upsert_into_a_large_table_shuffles_only_its_own_keys(spark, tmp
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
-def test_an_upsert_into_a_large_table_rewrites_only_where_something_changes(spark, lake, monkeypatch, broadcast_rows):
+def test_an_upsert_rewrites_only_where_something_changes(spark, lake, monkeypatch, broadcast_rows):
     def merge(*records):
         upsert(table, frame(spark, "key int, version int, event_date date", records), ["key"], ["version"])
 
     table = lake["silver.transactions"]
     merge((1, 5, ONE), (2, 5, None), (3, 5, None))
     spared = {name for name in data_files(table) if "2024-01-01" in name}
-    monkeypatch.setattr(latest, "SMALL_WRITE_BYTES", 0)
-    monkeypatch.setattr(latest, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(merges, "MAX_BROADCAST_ROWS", broadcast_rows)
 
     load = [(1, 4, ONE), (2, 6, None), (4, 1, TWO), (4, 2, TWO)]
     merge(*load)
@@ -195,6 +190,37 @@ def test_an_upsert_into_a_large_table_rewrites_only_where_something_changes(spar
     assert spared < merged == data_files(table)
 
 
+def test_a_batch_that_stops_among_its_files_is_completed_and_never_doubled(spark, tmp_path, monkeypatch):
+    def restarted():
+        return Table(spark, str(tmp_path / "table"), ["day"])
+
+    def stop_at_second_day(file, target):
+        if "2024-01-02" in target.path:
+            raise OSError("stopped")
+        move_to(file, target)
+
+    batch, move_to = frame(spark, "n long, day date", [(1, ONE), (2, TWO)]), Location.move_to
+    restarted().admit_stream(batch)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "move_to", stop_at_second_day)
+        restarted().append_once(batch, "stream", 1)
+    assert rows(restarted().read()) == [(1, ONE)]
+
+    table = restarted()
+    for batch_id in (1, 1, 10, 11):
+        table.append_once(batch, "stream", batch_id)
+    assert rows(spark.read.parquet(table.path)) == [(1, ONE)] * 3 + [(2, TWO)] * 3
+    assert len(list((tmp_path / "table/_batches").iterdir())) == 2
+
+
+def test_a_batch_is_added_to_totals_once(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), ["day"])
+    batches = {"a": [(None, ONE, 1), (None, ONE, 2), (1, TWO, 5)], "b": [(None, ONE, 10), (2, ONE, 7)], "c": []}
+    for name in "aabbc":
+        add_to_totals(table, frame(spark, "key int, day date, n long", batches[name]), ["key", "day"], name)
+    assert rows(table.read(), "key", "day", "n") == [(None, ONE, 13), (1, TWO, 5), (2, ONE, 7)]
+
+
 def test_the_delta_partition_predicate_picks_exactly_its_values(spark):
     values = frame(spark, "name string", [("a",), ("it's \\",), (None,), ("other",)])
     assert rows(values.where(partition_predicate("name", ["a", "it's \\", None]))) == [(None,), ("a",), ("it's \\",)]

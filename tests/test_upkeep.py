@@ -13,7 +13,7 @@ from cupel.upkeep import queries
 from cupel.upkeep.clustering import cluster, with_file_number
 from cupel.upkeep.compaction import compact
 from cupel.upkeep.retention import Retention, apply_retention
-from tests.support import assert_same_rows, data_files, frame, rows
+from tests.support import assert_same_rows, data_files, frame, rows, stop_rewrites_half_way
 
 
 def test_cutoffs_count_calendar_years_and_days():
@@ -58,6 +58,18 @@ def test_compaction_keeps_every_row_and_leaves_tidy_dates_alone(spark, lake):
     assert tidy_files < compacted_files == data_files(table)
 
 
+def test_after_a_stopped_and_rerun_compaction_plain_spark_sees_every_row(spark, lake, monkeypatch):
+    table = lake["bronze.transactions"]
+    for n in range(3):
+        table.append(frame(spark, "n int, ingestion_date date", [(n, date(2024, 1, 1))]))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_rewrites_half_way(patch, table)
+        compact(table)
+    assert data_files(table) == set()
+    assert rows(compact(table), "files_after") == [(1,)]
+    assert rows(spark.read.parquet(table.path), "n") == [(0,), (1,), (2,)]
+
+
 def test_compaction_splits_a_large_date_into_files_near_the_target(spark, lake):
     table, target = lake["bronze.transactions"], 400_000
     noise = spark.range(200_000, numPartitions=40).select(F.xxhash64("id").alias("n"))
