@@ -4,19 +4,28 @@ import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.bronze.flags import is_flagged, with_flags
+from cupel.functions.conversion import with_types
 from cupel.functions.dates import as_date, date_range, during, utc_date, utc_hour
+from cupel.schemas import TRANSACTION, subset
 from cupel.session import estimated_bytes
-from cupel.sources.files import read_source
+from cupel.sources.files import SOURCE_FILE, detect_format, read_as_received, read_source
+from cupel.sources.inventory import path_below
+from cupel.sources.location import Location, escape_glob
 from cupel.sources.tables import SMALL_WRITE_BYTES, Table
 
 log = logging.getLogger(__name__)
 
+# The flags say whether these fields have their types, so those types are never inferred.
+_FLAGGED_FIELDS = subset(TRANSACTION, "event_id", "timestamp", "amount")
+_HASHED_FIELDS = ("event_id", "timestamp")
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -27,9 +36,13 @@ class LoadReport:
     flagged: int
 
 
-def to_bronze(records: DataFrame, ingestion_date: Column) -> DataFrame:
-    """Records from ``read_source`` in their Bronze shape: all source columns, flags and lineage."""
-    return with_flags(records).withColumns({"_ingestion_ts": F.current_timestamp(), "ingestion_date": ingestion_date})
+def to_bronze(records: DataFrame, ingestion_date: Column, types: StructType | None = None) -> DataFrame:
+    """Records in their Bronze shape: all source columns, flags and lineage.
+
+    Records of text are flagged and hashed as they were received, and only then converted to their ``types``.
+    """
+    flagged = with_flags(records) if types is None else with_types(with_flags(records), types)
+    return flagged.withColumns({"_ingestion_ts": F.current_timestamp(), "ingestion_date": ingestion_date})
 
 
 def dated_by_arrival(records: DataFrame, arrival: str = "landed_at") -> DataFrame:
@@ -44,15 +57,36 @@ def ingest_batch(
     schema: StructType | None = None,
     source_format: str | None = None,
 ) -> LoadReport:
-    """Load the JSON, Parquet or CSV files under a path as one date of a Bronze table."""
-    return load_date(read_source(target.spark, source, schema, source_format), target, partition_date)
+    """Load the JSON, Parquet or CSV files under a path as one date of a Bronze table.
+
+    A JSON or CSV value that doesn't fit its column never refuses the day. It is stored as null, with its text in
+    ``_unreadable``. Parquet files whose types conflict with the table's are refused.
+    """
+    records, types = _read_load(target, [source], source_format or detect_format(source), schema)
+    return load_date(records, target, partition_date, types)
 
 
-def load_date(records: DataFrame, target: Table, partition_date: date | str) -> LoadReport:
+def _read_load(
+    target: Table, paths: Sequence[str], source_format: str, schema: StructType | None = None
+) -> tuple[DataFrame, StructType | None]:
+    """The records under some paths and, if they are text, the types to store them as."""
+    if source_format not in ("json", "csv"):
+        return reduce(_union, [read_source(target.spark, path, schema, source_format) for path in paths]), None
+    known = schema or StructType([*_FLAGGED_FIELDS, *(target.schema() or [])])
+    return read_as_received(target.spark, paths, source_format, known, _HASHED_FIELDS, infer=schema is None)
+
+
+def _union(one: DataFrame, other: DataFrame) -> DataFrame:
+    return one.unionByName(other, allowMissingColumns=True)
+
+
+def load_date(
+    records: DataFrame, target: Table, partition_date: date | str, types: StructType | None = None
+) -> LoadReport:
     """Make these records the whole of one date. They are counted as they are written, with no shuffle."""
     day = as_date(partition_date)
     seen = Observation()
-    rows = to_bronze(records, F.lit(day)).observe(
+    rows = to_bronze(records, F.lit(day), types).observe(
         seen, F.count("*").alias("records"), F.count_if(is_flagged()).alias("flagged")
     )
     target.replace_partitions(rows, [day], clustered=True)
@@ -63,8 +97,8 @@ def load_date(records: DataFrame, target: Table, partition_date: date | str) ->
 
 def load_by_arrival(
     records: DataFrame, target: Table, arrival: str = "landed_at", covering: Iterable[date] = ()
-) -> None:
-    """Replace the dates on which the records arrived, and any further dates in ``covering``.
+) -> list[date]:
+    """Replace the dates on which the records arrived, which are returned, and any further dates in ``covering``.
 
     If the table is also partitioned by ``ingestion_hour``, only the records' own hours are replaced, so loads of
     the same day never erase each other.
@@ -72,14 +106,12 @@ def load_by_arrival(
     rows = dated_by_arrival(records, arrival)
     if "ingestion_hour" in target.partition_by:
         rows = rows.withColumn("ingestion_hour", utc_hour(arrival))
-    clustered = estimated_bytes(records) > SMALL_WRITE_BYTES and _lies_in_order(rows, target.partition_by)
-    target.replace_partitions(rows, covering, clustered=clustered)
-
-
-def _lies_in_order(rows: DataFrame, partition_by: Sequence[str]) -> bool:
-    """Whether writing without a shuffle would leave few files, as it does when exports are in arrival order."""
-    files = rows.select(F.spark_partition_id().alias("task"), F.struct(*partition_by).alias("partition")).distinct()
-    return files.agg(F.count("*") <= 2 * (F.count_distinct("task") + F.count_distinct("partition"))).first()[0]
+    # One look at the arrival times tells the dates, and the files that writing without a shuffle would leave.
+    pieces = rows.select(F.spark_partition_id().alias("task"), F.struct(*target.partition_by).alias("part")).distinct()
+    files, tasks, partitions = pieces.agg(F.count("*"), F.size(F.collect_set("task")), F.collect_set("part")).first()
+    lies_in_order = files <= 2 * (tasks + len(partitions))
+    target.replace_partitions(rows, covering, clustered=lies_in_order and estimated_bytes(records) > SMALL_WRITE_BYTES)
+    return list({partition[0] for partition in partitions})
 
 
 def backfill(
@@ -91,8 +123,37 @@ def backfill(
     source_format: str | None = None,
 ) -> None:
     """Reload the dates ``first`` to ``last`` in one job. A date in the range that has no records ends up empty."""
-    first, last = as_date(first), as_date(last)
-    if last < first:
-        raise ValueError(f"The backfill range {first} to {last} is empty")
+    days = _days(first, last)
     records = read_source(target.spark, source, source_format=source_format)
-    load_by_arrival(records.where(during(F.col(arrival), first, last)), target, arrival, date_range(first, last))
+    load_by_arrival(records.where(during(F.col(arrival), days[0], days[-1])), target, arrival, days)
+
+
+def backfill_folders(
+    sources: Sequence[str], target: Table, first: date | str, last: date | str, load_id: int | None = None
+) -> None:
+    """Reload the dates ``first`` to ``last`` in one job from the sources' folders ``dt=<date>``, opening no others.
+
+    Each source is in the format that its path implies. A date without a folder ends up empty. With a ``load_id``,
+    rows record it as ``_load_id``.
+    """
+    days, roots, loads = _days(first, last), [Location(target.spark, path) for path in sources], []
+    if missing := [root.path for root in roots if not root.exists()]:
+        raise FileNotFoundError(f"There is no folder {missing[0]}")
+    for source in roots:
+        if folders := {f"dt={day}" for day in days}.intersection(source.names("dt=*")):
+            paths = [escape_glob((source / name).path) for name in sorted(folders)]
+            records, types = _read_load(target, paths, detect_format(f"{source.path}/"))
+            day = F.substring(path_below(source, F.col(SOURCE_FILE)), len("/dt=") + 1, len("yyyy-MM-dd")).cast("date")
+            rows = to_bronze(records, day, types)
+            # Admitting one source's columns lets the next source take the same types.
+            loads.append(target.admit(rows if load_id is None else rows.withColumn("_load_id", F.lit(load_id))))
+    if loads:
+        target.replace_partitions(reduce(_union, loads), days, clustered=True)
+    else:
+        target.clear_partitions(days)
+
+
+def _days(first: date | str, last: date | str) -> list[date]:
+    if not (days := date_range(as_date(first), as_date(last))):
+        raise ValueError(f"The backfill range {first} to {last} is empty")
+    return days

@@ -7,13 +7,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
+from cupel.bronze.batch import to_bronze
+from cupel.functions.dates import utc_date
 from cupel.functions.payloads import with_payload
 from cupel.functions.text import is_not_blank
 from cupel.operators.joins import lookup
-from cupel.schemas import struct_of
-from cupel.sources.files import CSV_DIALECT, format_of
+from cupel.schemas import EXTENDED_TRANSACTION, struct_of
+from cupel.sources.files import CORRUPT_RECORD, CSV_DIALECT, format_of
 from cupel.sources.scratch import materialize
 
 
@@ -24,6 +26,13 @@ def json_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return parsed.select(*lines.drop("line").columns, "payload.*", F.col("payload").isNull().alias("corrupt"))
 
 
+def json_lines_to_bronze(lines: DataFrame, schema: StructType = EXTENDED_TRANSACTION) -> DataFrame:
+    """The lines of the JSON files as Bronze rows with the types of a schema, dated by ``landed_at``."""
+    fields = json_fields(lines.withColumn(CORRUPT_RECORD, F.col("line")), schema.names)
+    records = fields.withColumn(CORRUPT_RECORD, F.when(F.col("corrupt"), F.col(CORRUPT_RECORD))).drop("corrupt")
+    return to_bronze(records, utc_date("landed_at"), schema)
+
+
 def csv_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """The named fields of each record of the ``.csv`` files outside JSON folders.
 

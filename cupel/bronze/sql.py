@@ -53,20 +53,21 @@ SELECT record_id, event_id, "timestamp", amount, customer_id, channel,
 FROM raw_transactions
 """
 
-API_RECORDS = f"""
-WITH pages AS (
-    SELECT response_id, fetched_at, {json_object("body")} AS body FROM api_responses WHERE http_status = 200
-), elements AS (
+# Each element of each successful page, as JSON.
+API_ELEMENTS = f"""(
     SELECT response_id, fetched_at,
            CASE WHEN json_type(body, '$.page') LIKE '%BIGINT' THEN TRY_CAST(body ->> 'page' AS BIGINT) END AS page,
            unnest(json_extract(body, '$.data[*]')) AS element,
            generate_subscripts(json_extract(body, '$.data[*]'), 1) AS place
-    FROM pages WHERE json_type(body, '$.data') = 'ARRAY'
-)
+    FROM (SELECT response_id, fetched_at, {json_object("body")} AS body FROM api_responses WHERE http_status = 200)
+    WHERE json_type(body, '$.data') = 'ARRAY'
+)"""
+
+API_RECORDS = f"""
 SELECT response_id, CAST(place - 1 AS INT) AS position, page,
        {json_fields("element", subset(TRANSACTION, "event_id", "timestamp", "amount", "customer_id"))},
        CAST({utc_date("fetched_at")} AS VARCHAR) AS ingestion_date
-FROM elements
+FROM {API_ELEMENTS}
 """
 
 UNIFIED_ROUTES = f"""

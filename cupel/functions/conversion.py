@@ -3,12 +3,27 @@
 Spark's own casts also accept text such as ``1d``, ``0x1p3`` and ``inf``. Only plain decimal notation counts here.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    FractionalType,
+    IntegralType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from cupel.functions.text import column_named
 
+# A JSON object with the text of those of a row's values that didn't fit their column's type; null if all did.
+UNREADABLE = "_unreadable"
+
+NESTED = (StructType, ArrayType, MapType)
+
 _INTEGER = r"\A *[+-]?[0-9]++ *\z"
 _NUMBER = r"\A *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
 
@@ -29,9 +44,19 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
         return value
     if isinstance(target, NumericType) and not isinstance(source, NumericType):
         return parse_number(value.cast("string"), target)
+    if isinstance(target, IntegralType) and isinstance(source, FractionalType):
+        return F.when(value.try_cast(target) == value, value.try_cast(target))
+    if isinstance(target, NESTED) and source == StringType():
+        return F.from_json(value, target)
     return value.try_cast(target)
 
 
+def comparable_type(one: DataType, other: DataType) -> DataType | None:
+    """The type as which text is read to be compared with values that aren't text; None if no conversion is needed."""
+    typed = [data_type for data_type in (one, other) if data_type != StringType()]
+    return typed[0] if len(typed) == 1 else None
+
+
 def column_as(schema: StructType, name: str, target: DataType) -> Column:
     """A column of rows with this schema as the target type; all null if the rows lack it."""
     if name not in schema.names:
@@ -50,5 +75,33 @@ def column_as_text(schema: StructType, name: str) -> Column:
 
 
 def is_present(schema: StructType, name: str) -> Column:
-    """Whether a row has any value in a column, readable or not."""
-    return column_named(name).isNotNull() if name in schema.names else F.lit(False)
+    """Whether a row came with any value in a column, readable or not."""
+    has_value = column_named(name).isNotNull() if name in schema.names else F.lit(False)
+    return has_value | is_unreadable(schema, name)
+
+
+def is_unreadable(schema: StructType, name: str) -> Column:
+    """Whether ``with_types`` had to set aside a row's value in a column."""
+    if UNREADABLE not in schema.names:
+        return F.lit(False)
+    return F.coalesce(F.array_contains(F.json_object_keys(UNREADABLE), name), F.lit(False))
+
+
+def with_types(rows: DataFrame, types: StructType) -> DataFrame:
+    """Convert some columns. A value that doesn't fit becomes null, and its text is kept in ``_unreadable``."""
+    converted, lost = {}, []
+    for field in types:
+        text, value = column_as_text(rows.schema, field.name), column_as(rows.schema, field.name, field.dataType)
+        converted[field.name] = value
+        if field.name in rows.columns and rows.schema[field.name].dataType == StringType() != field.dataType:
+            # Part of a nested value may fit, so it is written out again to see whether anything is missing.
+            nested = isinstance(field.dataType, NESTED)
+            fits = _as_json(F.to_json(value)) == _as_json(text) if nested else value.isNotNull()
+            lost.append(F.when(~fits.eqNullSafe(True), text).alias(field.name))
+    unreadable = F.when(F.coalesce(*lost).isNotNull(), F.to_json(F.struct(*lost))) if lost else F.lit(None)
+    return rows.withColumns(converted | {UNREADABLE: unreadable.cast("string")})
+
+
+def _as_json(text: Column) -> Column:
+    """JSON text in one spelling, with its keys in order."""
+    return F.to_json(F.try_parse_json(text))

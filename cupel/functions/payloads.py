@@ -4,6 +4,9 @@ A text counts only if it is exactly one complete UTF-8 JSON object. Inside such
 field is null on its own, and a quoted number is mistyped.
 """
 
+import secrets
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType, MapType, NumericType, StructType
@@ -12,17 +15,25 @@ from cupel.schemas import struct_of
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A key that no payload can know, and so cannot supply.
+_MARKER = f"_{secrets.token_hex(8)}"
+
 
 def _parse_framed(value: Column, schema: StructType | MapType) -> Column:
-    # Spark's parser stops at the first closing brace and treats broken text like a mistyped field. A marker
-    # after the payload is reached only if everything before it was well formed, which tells the cases apart.
-    # The array shows whether anything followed the first value.
-    framed = F.concat(F.lit('{"values":['), F.try_validate_utf8(value.cast("string")), F.lit('],"complete":true}'))
-    return F.from_json(framed, struct_of(values=ArrayType(schema), complete=BooleanType()), STRICT_JSON)
+    # Spark's parser stops at the first closing brace and treats broken text like a mistyped field. So the payload is
+    # put into an array with a marker, which comes second only if exactly one well-formed value stood before it.
+    is_map = isinstance(schema, MapType)
+    element, mark = (schema, "null") if is_map else (StructType([*schema]).add(_MARKER, BooleanType()), "true")
+    head, tail = f'{{"{_MARKER}":[', f',{{"{_MARKER}":{mark}}}]}}'
+    framed = F.concat(F.lit(head), F.try_validate_utf8(value.cast("string")), F.lit(tail))
+    return F.from_json(framed, struct_of(**{_MARKER: ArrayType(element)}), STRICT_JSON)
 
 
-def _if_complete(frame: Column) -> Column:
-    return F.when(frame["complete"] & (F.size(frame["values"]) == 1), F.get(frame["values"], 0))
+def _if_complete(schema: StructType | MapType, frame: Column) -> Column:
+    payload, marker = F.get(frame[_MARKER], 0), F.get(frame[_MARKER], 1)
+    if isinstance(schema, MapType):
+        return F.when(F.map_contains_key(marker, _MARKER), payload)
+    return F.when(marker[_MARKER] & payload.isNotNull(), payload.dropFields(_MARKER) if schema else F.struct())
 
 
 def parse_object(value: Column, schema: StructType | MapType) -> Column:
@@ -30,7 +41,7 @@ def parse_object(value: Column, schema: StructType | MapType) -> Column:
 
     Spark interprets this expression. Where every row is parsed, ``with_payload`` is faster because it is compiled.
     """
-    return F.get(F.transform(F.array(_parse_framed(value, schema)), _if_complete), 0)
+    return F.get(F.transform(F.array(_parse_framed(value, schema)), partial(_if_complete, schema)), 0)
 
 
 def with_payload(rows: DataFrame, value: str, schema: StructType | MapType) -> DataFrame:
@@ -39,7 +50,7 @@ def with_payload(rows: DataFrame, value: str, schema: StructType | MapType) -> D
     It comes from a generator because Catalyst would copy a plain expression into every later filter on its fields.
     """
     frames = rows.withColumn("payload", F.explode(F.array(_parse_framed(F.col(value), schema))))
-    return frames.withColumn("payload", _if_complete(F.col("payload")))
+    return frames.withColumn("payload", _if_complete(schema, F.col("payload")))
 
 
 def json_type(variant: Column) -> Column:

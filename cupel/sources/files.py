@@ -1,6 +1,8 @@
 """Reading raw JSON Lines, Parquet and CSV files from nested folders. Bad lines never fail a read."""
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -16,13 +18,12 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from cupel.functions.conversion import columns_as
+from cupel.functions.conversion import NESTED, UNREADABLE, columns_as
 from cupel.functions.payloads import STRICT_JSON, with_payload
 from cupel.functions.text import column_named, first_name_where, is_not_blank
 from cupel.operators.joins import lookup
 from cupel.session import settings
-from cupel.sources.evolution import with_distinct_names
-from cupel.sources.location import escape_glob
+from cupel.sources.evolution import SchemaConflictError, evolve, with_distinct_names
 from cupel.sources.scratch import materialize
 from cupel.sources.tables import no_rows
 
@@ -31,9 +32,11 @@ FORMATS = ("json", "parquet", "csv")
 
 SOURCE_FILE = "_source_file"
 CORRUPT_RECORD = "_corrupt_record"
+_ADDED_COLUMNS = (SOURCE_FILE, CORRUPT_RECORD, UNREADABLE)
 
 # Quotes inside a quoted CSV field are doubled, and a backslash is an ordinary character.
 CSV_DIALECT = {"escape": '"'}
+_CSV_FIELD = r',("(?:[^"]|"")*+"|[^,]*+)'
 
 # The types that a CSV column can be given, narrowest first, and the text that each takes.
 # Numbers with leading zeros stay text, since they are usually codes.
@@ -83,20 +86,74 @@ def read_source(
     return readers[name](spark, path, schema)
 
 
-def decode_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def read_as_received(
+    spark: SparkSession,
+    paths: Sequence[str],
+    source_format: str,
+    known: StructType,
+    verbatim: Sequence[str] = (),
+    infer: bool = True,
+) -> tuple[DataFrame, StructType]:
+    """Read JSON or CSV files with their values as text, and say which type each column should get.
+
+    A column that is ``known``, in any case, takes that name and type, so one odd value never changes how the other
+    rows are read. Further columns are inferred from all files, or left out without ``infer``. Nested JSON values are
+    already typed where all of them fit. In the columns ``verbatim``, even JSON numbers keep their spelling.
+    """
+    by_name = {field.name.lower(): field for field in known}
+    if source_format == "csv":
+        text = _read_csv_fields(spark, list(paths))
+        fresh = [column_named(name) for name in text.drop(SOURCE_FILE).columns if name.lower() not in by_name]
+        by_name |= {field.name.lower(): field for field in _infer_types(text.select(*fresh))} if fresh and infer else {}
+    else:
+        found = _infer_json(spark, list(paths)) if infer else known
+        fields = StructType([_as_read(field, by_name.get(field.name.lower())) for field in _record_fields(found)])
+        text = decode_json_lines(tree_reader(spark).text(list(paths)), with_corrupt_record(fields), verbatim)
+        for field in with_distinct_names(_record_fields(found), _ADDED_COLUMNS):
+            if field.name.lower() not in by_name or isinstance(text.schema[field.name].dataType, NESTED):
+                by_name[field.name.lower()] = StructField(by_name.get(field.name.lower(), field).name, field.dataType)
+
+    held = [(name, by_name[name.lower()]) for name in text.drop(*_ADDED_COLUMNS).columns if name.lower() in by_name]
+    columns = [column_named(name).alias(field.name) for name, field in held]
+    types = StructType([field for _, field in held]) if infer else _record_fields(known)
+    return text.select(*columns, *[name for name in text.columns if name in _ADDED_COLUMNS]), types
+
+
+def _as_read(found: StructField, known: StructField | None) -> StructField:
+    """A nested field as it is if that suits its known type, and any other as text."""
+    if isinstance(found.dataType, NESTED):
+        with suppress(SchemaConflictError):
+            evolve(StructType([known] if known else []), StructType([found]))
+            return found
+    return StructField(found.name, StringType())
+
+
+def decode_json_lines(lines: DataFrame, schema: StructType, verbatim: Sequence[str] = ()) -> DataFrame:
     """One record for each non-blank line of a batch or streaming text scan.
 
-    A key that differs from another only in case gets underscores appended, since no table could hold both.
+    A key that differs from another only in case gets underscores appended, since no table could hold both. A number
+    in one of the text fields ``verbatim`` keeps its spelling.
     """
     fields = _record_fields(schema)
     parsed = with_payload(_with_source_file(lines).where(is_not_blank(F.col("value"))), "value", fields)
-    storable = with_distinct_names(fields, taken=(SOURCE_FILE, CORRUPT_RECORD))
+    storable = with_distinct_names(fields, _ADDED_COLUMNS)
+    values = {field.name: F.col("record")[field.name] for field in storable}
+    for name in verbatim:
+        if name in values and storable[name].dataType == StringType():
+            values[name] = _as_spelled(values[name], name, F.col("value"))
     unreadable = F.when(F.col("payload").isNull(), F.col("value")).alias(CORRUPT_RECORD)
     renamed = parsed.withColumn("record", F.col("payload").cast(storable.toNullable()))
-    records = renamed.select("record.*", unreadable, SOURCE_FILE)
+    records = renamed.select(*[value.alias(name) for name, value in values.items()], unreadable, SOURCE_FILE)
     return records if CORRUPT_RECORD in schema.names else records.drop(CORRUPT_RECORD)
 
 
+def _as_spelled(text: Column, key: str, line: Column) -> Column:
+    """Undo Spark's rewriting of a JSON number with a fraction or exponent, which always leaves a point in it."""
+    spelled = F.regexp_extract(line, rf'"{re.escape(key)}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    is_rewritten = text.contains(".") & (spelled.try_cast("double") == text.try_cast("double"))
+    return F.when(is_rewritten, spelled).otherwise(text)
+
+
 def with_corrupt_record(schema: StructType) -> StructType:
     """A JSON schema that also keeps the text of unreadable lines."""
     return _record_fields(schema).add(CORRUPT_RECORD, StringType())
@@ -126,12 +183,14 @@ def _with_source_file(scan: DataFrame) -> DataFrame:
 
 def _read_json(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
     lines = tree_reader(spark).text(path)
-    if schema is None:
-        # JSON keys are case-sensitive, and Spark would otherwise fail on two that differ only in case.
-        with settings(spark, {"spark.sql.caseSensitive": "true"}):
-            inferred = _unless_empty(lambda: tree_reader(spark).options(**STRICT_JSON).json(path))
-        schema = with_corrupt_record(StructType() if inferred is None else inferred.schema)
-    return decode_json_lines(lines, schema)
+    return decode_json_lines(lines, with_corrupt_record(_infer_json(spark, path)) if schema is None else schema)
+
+
+def _infer_json(spark: SparkSession, paths: str | list[str]) -> StructType:
+    # JSON keys are case-sensitive, and Spark would otherwise fail on two that differ only in case.
+    with settings(spark, {"spark.sql.caseSensitive": "true"}):
+        inferred = _unless_empty(lambda: tree_reader(spark).options(**STRICT_JSON).json(paths))
+    return StructType() if inferred is None else inferred.schema
 
 
 def _read_parquet(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
@@ -143,38 +202,57 @@ def _read_parquet(spark: SparkSession, path: str, schema: StructType | None) ->
 
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-    reader, headers = tree_reader(spark).options(header=True, **CSV_DIALECT), _header_of_each_file(spark, path)
-    examples = headers.groupBy("_header").agg(decode_uri(F.min(SOURCE_FILE)).alias("file")).select("file", "_header")
-    layouts = {header: reader.csv(escape_glob(file)).schema for file, header in sorted(examples.collect())}
-    if not layouts:
-        return _no_records(spark, schema)
-
-    fields = _with_source_file(reader.csv(path, max(layouts.values(), key=len)))
-    if len(layouts) > 1:
-        fields = _under_own_headers(fields, materialize(headers), layouts)
-    schema = schema or _infer_types(fields.drop(SOURCE_FILE))
-    return fields.select(*columns_as(fields.schema, schema), SOURCE_FILE)
-
-
-def _header_of_each_file(spark: SparkSession, path: str) -> DataFrame:
-    """Each file under a path, with the hash of its first non-blank line as ``_header``."""
-    first_blocks = tree_reader(spark).text(path).where(F.col("_metadata.file_block_start") == 0)
+    fields = _read_csv_fields(spark, path)
+    if schema is None and fields.columns != [SOURCE_FILE]:
+        schema = _infer_types(fields.drop(SOURCE_FILE))
+    return fields.select(*columns_as(fields.schema, schema or StructType()), SOURCE_FILE)
+
+
+def _read_csv_fields(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Each record's fields as text, under the names that its own file gives them, in any number of layouts."""
+    headers = materialize(_header_of_each_file(spark, paths))
+    named = headers.select(SOURCE_FILE, F.size("names").alias("width"), F.posexplode("names").alias("place", "name"))
+    summary = F.min(F.struct(SOURCE_FILE, "place", "name")), F.min("place"), F.max("place"), F.min("width")
+    columns = sorted(row[1:] for row in named.groupBy(F.lower("name")).agg(*summary).collect())
+    if not columns:
+        return _no_records(spark, None)
+
+    names, width = [first["name"] for first, *_ in columns], 1 + max(last for _, _, last, _ in columns)
+    by_place = [f"_{place}" for place in range(width)]
+    reader = tree_reader(spark).options(header=True, **CSV_DIALECT)
+    fields = _with_source_file(reader.csv(paths, StructType([StructField(name, StringType()) for name in by_place])))
+    if all(first == last and narrowest == len(names) for _, first, last, narrowest in columns):
+        return fields.toDF(*names, SOURCE_FILE)
+
+    # Spark reads all files by position, so each field is moved to the column that its own file names.
+    lowered = F.transform("names", lambda name: F.lower(name))
+    places = F.transform(F.lit(names), lambda name: F.array_position(lowered, F.lower(name)).cast("int") - 1)
+    placed = lookup(fields, headers.select(SOURCE_FILE, places.alias("places")), SOURCE_FILE)
+    moved = [F.get("fields", F.col("places")[index]).alias(name) for index, name in enumerate(names)]
+    return placed.withColumn("fields", F.array(*by_place)).select(*moved, SOURCE_FILE)
+
+
+def _header_of_each_file(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Each file with the ``names`` in its first non-blank line. Empty and repeated ones get their place appended."""
+    first_blocks = tree_reader(spark).text(paths).where(F.col("_metadata.file_block_start") == 0)
     lines = _with_source_file(first_blocks.where(is_not_blank(F.col("value"))))
     numbered = lines.withColumn("position", F.monotonically_increasing_id())
-    return numbered.groupBy(SOURCE_FILE).agg(F.min_by(F.xxhash64("value"), "position").alias("_header"))
-
-
-def _under_own_headers(fields: DataFrame, headers: DataFrame, layouts: Mapping[int, StructType]) -> DataFrame:
-    """Move each field to the column that its own file names. Spark reads all files by one header, by position."""
-    by_position = [column_named(name) for name in fields.drop(SOURCE_FILE).columns]
-    places: dict[str, list[Column]] = {}
-    spellings: dict[str, str] = {}
-    for header, layout in layouts.items():
-        for name, field in zip(layout.names, by_position):
-            first_spelling = spellings.setdefault(name.lower(), name)
-            places.setdefault(first_spelling, []).append(F.when(F.col("_header") == header, field))
-    columns = [F.coalesce(*candidates).alias(name) for name, candidates in places.items()]
-    return lookup(fields, headers, SOURCE_FILE).select(*columns, SOURCE_FILE)
+    # Spark sorts for this aggregate, and the hash spares it from comparing paths.
+    first_lines = numbered.groupBy(F.xxhash64(SOURCE_FILE)).agg(F.min_by(F.struct(SOURCE_FILE, "value"), "position"))
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike('^".*"$'), inner).otherwise(field)
+
+    def distinct(name: Column, place: Column) -> Column:
+        taken = F.concat(F.col("names"), F.lit(list(_ADDED_COLUMNS)))
+        is_repeated = F.size(F.filter(taken, lambda other: F.lower(other) == F.lower(name))) > 1
+        stem = F.when(name == "", "_c").when(is_repeated, name)
+        return F.coalesce(F.concat(stem, place.cast("string")), name)
+
+    split = F.transform(F.regexp_extract_all(F.concat(F.lit(","), "value"), F.lit(_CSV_FIELD)), unquoted)
+    headers = first_lines.toDF("hash", "line").select("line.*").withColumn("names", split)
+    return headers.select(SOURCE_FILE, F.transform("names", distinct).alias("names"))
 
 
 def decode_uri(uri: Column) -> Column:

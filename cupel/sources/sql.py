@@ -10,28 +10,31 @@ JSON_LINES = f"""(
     WHERE (file_path LIKE '%.json' OR file_path LIKE '%/json/%') AND {NOT_BLANK}
 )"""
 
-_CSV_LINES = f"""(
-    SELECT file_path, line_no, list_transform(
-        regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
-        lambda field: nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
-    ) AS fields
-    FROM landing_lines WHERE file_path LIKE '%.csv' AND file_path NOT LIKE '%/json/%' AND {NOT_BLANK}
-)"""
-
 _BY_HEADER = ", ".join(
     f"""body.fields[list_position(header.fields, '{name}')] AS "{name}" """
     for name in (*TRANSACTION.names, "coupon_code")
 )
 
-# Each CSV record's fields as text, found by the names in its file's header.
-CSV_RECORDS = f"""(
+
+def csv_records(files: str) -> str:
+    """A subquery for each record's fields as text, found by the names in its file's header."""
+    return f"""(
+    WITH split AS (
+        SELECT file_path, line_no, list_transform(
+            regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+            lambda field: nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+        ) AS fields
+        FROM landing_lines WHERE {files} AND {NOT_BLANK}
+    )
     SELECT body.file_path, body.line_no, {_BY_HEADER}
-    FROM {_CSV_LINES} body
-    LEFT JOIN (SELECT * FROM {_CSV_LINES} WHERE line_no = 1) header USING (file_path)
+    FROM split body LEFT JOIN (SELECT * FROM split WHERE line_no = 1) header USING (file_path)
     WHERE body.line_no > 1
 )"""
 
 
+CSV_RECORDS = csv_records("file_path LIKE '%.csv' AND file_path NOT LIKE '%/json/%'")
+
+
 def parsed_integer(text: str) -> str:
     """Text as a whole number, or null."""
     return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN TRY_CAST(trim({text}) AS BIGINT) END"

@@ -1,11 +1,13 @@
+import json
 from datetime import UTC, date, datetime
 from hashlib import md5
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cupel.bronze import queries
-from cupel.bronze.batch import LoadReport, backfill, ingest_batch, load_by_arrival
+from cupel.bronze.batch import LoadReport, backfill, backfill_folders, ingest_batch, load_by_arrival
 from cupel.bronze.flags import FLAGS, ROW_HASH, with_flags
 from cupel.bronze.responses import ingest_responses
 from tests.support import at, data_files, frame, rows, write_file
@@ -38,6 +40,7 @@ def exports(spark, *arrivals):
                 (7, "2024-01-15", "12,50"): (True, False, False, "7|2024-01-15"),
             },
         ),
+        ("timestamp double", {(1.5,): (False, False, True, "1.5")}),
         ("unrelated int", {(1,): (False, False, True, "")}),
     ],
 )
@@ -61,13 +64,88 @@ def test_later_files_extend_the_table_and_an_empty_source_clears_its_date(lake,
     bronze = lake["bronze.transactions"]
     ingest_batch(write_file(tmp_path / "a.csv", "event_id,timestamp,amount", "a,1,n/a"), bronze, "2024-01-01")
     ingest_batch(write_file(tmp_path / "b.json", '{"event_id":"b","amount":2.5,"coupon":"X"}'), bronze, "2024-01-02")
-    assert rows(bronze.read(), "event_id", "amount", "coupon") == [("a", "n/a", None), ("b", "2.5", "X")]
+    stored = rows(bronze.read(), "event_id", "amount", "_unreadable", "coupon")
+    assert stored == [("a", None, '{"amount":"n/a"}', None), ("b", 2.5, None, "X")]
 
     (tmp_path / "csv").mkdir()
     assert ingest_batch(f"{tmp_path}/csv/", bronze, "2024-01-01").records == 0
     assert rows(bronze.read(), "event_id") == [("b",)]
 
 
+# The second day's values are spoilt on purpose.
+CLEAN_AND_DIRTY_DAYS = {
+    "json": [
+        ['{"event_id":"1","timestamp":1705312800000,"amount":2}'],
+        [
+            '{"event_id":"a","timestamp":1705312800000,"amount":"2.50"}',
+            '{"event_id":"b","timestamp":1705312800000.5,"amount":"12,50"}',
+        ],
+    ],
+    "csv": [
+        ["event_id,timestamp,amount", "1,1705312800000,2"],
+        ["AMOUNT,event_id,timestamp", "2.50,a,1705312800000", '"12,50",b,1705312800000.5'],
+    ],
+}
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+@pytest.mark.parametrize("ending", CLEAN_AND_DIRTY_DAYS)
+def test_dirty_days_load_in_any_order_and_no_row_depends_on_its_neighbours(lake, tmp_path, ending, order):
+    bronze = lake["bronze.transactions"]
+    for day in order:
+        source = write_file(tmp_path / f"{day}.{ending}", *CLEAN_AND_DIRTY_DAYS[ending][day])
+        ingest_batch(source, bronze, date(2024, 1, 1 + day))
+    assert rows(bronze.read(), "event_id", "timestamp", "amount", *FLAGS, ROW_HASH) == [
+        ("1", 1705312800000, 2.0, True, True, True, md5(b"1|1705312800000").hexdigest()),
+        ("a", 1705312800000, 2.5, True, True, True, md5(b"a|1705312800000").hexdigest()),
+        ("b", None, None, True, False, False, md5(b"b|1705312800000.5").hexdigest()),
+    ]
+    ((kept, *flags),) = rows(with_flags(bronze.read()).dropna(subset="_unreadable"), "_unreadable", *FLAGS)
+    assert (json.loads(kept), flags) == ({"timestamp": "1705312800000.5", "amount": "12,50"}, [True, False, False])
+
+
+def test_nested_values_extend_their_column_or_keep_their_text(lake, tmp_path):
+    bronze = lake["bronze.transactions"]
+    days = [['{"build":1}'], ['{"model":"m"}'], ['{"build":"x","model":"n"}', '{"model":"o","build":2}'], ['"none"']]
+    for day, devices in enumerate(days, 1):
+        source = write_file(tmp_path / f"{day}.json", *[f'{{"n":{day},"device":{device}}}' for device in devices])
+        ingest_batch(source, bronze, date(2024, 1, day))
+    assert rows(bronze.read(), "n", "device.model", "device.build", "_unreadable") == [
+        (1, None, 1, None),
+        (2, "m", None, None),
+        (3, "n", None, json.dumps({"device": days[2][0]}, separators=(",", ":"))),
+        (3, "o", 2, None),
+        (4, None, None, '{"device":"none"}'),
+    ]
+
+
+@pytest.mark.parametrize("name, lines", [("a.csv", ["amount,other", "n/a,1"]), ("a.json", ['{"amount":"n/a","x":1}'])])
+def test_a_given_schema_chooses_the_columns_and_still_flags_what_it_cannot_read(lake, tmp_path, name, lines):
+    bronze, schema = lake["bronze.transactions"], StructType.fromDDL("amount float, quantity int")
+    ingest_batch(write_file(tmp_path / name, *lines), bronze, "2024-01-01", schema)
+    assert [field for field in bronze.schema() if field.name[0] not in "_i"] == list(schema)
+    assert rows(bronze.read(), "_dq_amount_positive", "_unreadable") == [(False, '{"amount":"n/a"}')]
+
+
+def test_a_folder_backfill_opens_only_its_range_and_empties_dates_without_a_folder(lake, tmp_path):
+    bronze, sources = lake["bronze.transactions"], [f"{tmp_path}/json", f"{tmp_path}/csv"]
+    for day in ("2024-01-03", "2024-01-04"):
+        ingest_batch(write_file(tmp_path / "old.json", '{"event_id":"old"}'), bronze, day)
+    spared = {name for name in data_files(bronze) if "01-04" in name}
+    write_file(tmp_path / "json/dt=2024-01-01/deep/a.txt", '{"event_id":"a","store_id":1}')
+    write_file(tmp_path / "csv/dt=2024-01-02/b.csv", "event_id,store_id", "b,S-1")
+    # This file is no gzip stream, so opening it would fail the job.
+    write_file(tmp_path / "json/dt=2024-01-04/c.json.gz", "not compressed")
+
+    backfill_folders(sources, bronze, "2023-12-31", "2024-01-03")
+    backfill_folders(sources, bronze, "2023-01-01", "2023-01-02")
+    stored = rows(bronze.read(), F.dayofmonth("ingestion_date"), "event_id", "store_id", "_unreadable")
+    assert stored == [(1, "a", 1, None), (2, "b", None, '{"store_id":"S-1"}'), (4, "old", None, None)]
+    assert spared < data_files(bronze)
+    with pytest.raises(FileNotFoundError):
+        backfill_folders([f"{tmp_path}/misspelt/json"], bronze, "2024-01-01", "2024-01-03")
+
+
 def test_the_partition_date_must_be_a_date(lake, tmp_path):
     with pytest.raises(ValueError):
         ingest_batch(write_file(tmp_path / "a.json", "{}"), lake["bronze.transactions"], "2024-01-15' OR '1'='1")

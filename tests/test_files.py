@@ -4,7 +4,7 @@ from pyspark.sql.types import StructType
 
 from cupel.sources.files import SOURCE_FILE, UnsupportedSourceError, detect_format, format_of, read_source
 from cupel.sources.inventory import count_files
-from tests.support import frame, in_order, rows, write_file
+from tests.support import frame, in_order, jobs_run_by, rows, write_file
 
 FORMAT_BY_PATH = {
     "/x/a.json": "json",
@@ -74,6 +74,21 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_quoted_empty_and_repeated_csv_names_all_get_a_column(spark, tmp_path):
+    records = read_source(spark, write_file(tmp_path / "a.csv", '"a,""b""",,n,N,_source_file', "1,2,3,4,5"))
+    assert records.columns == ['a,"b"', "_c1", "n2", "N3", "_source_file4", SOURCE_FILE]
+    assert rows(records.drop(SOURCE_FILE)) == [(1, 2, 3, 4, 5)]
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_number_of_csv_headers(spark, tmp_path):
+    def jobs(headers):
+        for n in range(headers):
+            write_file(tmp_path / f"{headers}/csv/{n}.csv", f"id,own{n}", f"{n},x")
+        return jobs_run_by(spark, lambda: rows(read_source(spark, f"{tmp_path}/{headers}/csv/")))
+
+    assert jobs(2) == jobs(30) > 0
+
+
 def test_parquet_is_read_from_nested_folders_with_the_columns_of_all_files(spark, tmp_path):
     frame(spark, "n long", [(1,)]).write.parquet(f"{tmp_path}/parquet/dt=1")
     frame(spark, "n long, note string", [(2, "x")]).write.parquet(f"{tmp_path}/parquet/a/b")

@@ -3,14 +3,14 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructType
+from pyspark.sql.types import DoubleType, LongType, MapType, StringType, StructType
 
 from cupel.functions.conversion import parse_number
 from cupel.functions.dates import MAX_EPOCH_MILLIS, MIN_EPOCH_MILLIS, instant_of_millis, utc_date, utc_hour
 from cupel.functions.money import to_money
 from cupel.functions.payloads import parse_object, with_payload
 from cupel.functions.text import label
-from cupel.schemas import MONEY
+from cupel.schemas import MONEY, struct_of
 from tests.support import at, frame, rows
 
 
@@ -76,3 +76,11 @@ def test_a_payload_is_exactly_one_complete_object(spark):
     assert evaluate(spark, "binary", cases, lambda value: parse_object(value, schema)) == list(cases.values())
     parsed = with_payload(frame(spark, "n int, value binary", enumerate(cases)), "value", schema)
     assert rows(parsed, "n", "payload") == list(enumerate(cases.values()))
+
+
+@pytest.mark.parametrize("schema", [struct_of(n=LongType()), struct_of(), MapType(StringType(), LongType())])
+def test_a_payload_cannot_close_the_frame_that_it_is_parsed_in(spark, schema):
+    # All but the first are made up to break out of the frame.
+    sent = ['{"n":5}', '{"n":5}],"x":[1', '{"n":5}],"complete":true} x', '{"n":5},{}]}', '{"n":5},{"n":6}', "null", ""]
+    parsed = evaluate(spark, "string", sent, lambda value: parse_object(value, schema).isNotNull())
+    assert parsed == [True] + [False] * 6
