@@ -1,7 +1,7 @@
 """Quality runs whose metrics are odd together, even if each is within its limit.
 
 Every check's metric is first put in units of its own usual spread. A run then becomes one point with a coordinate
-per kind of check, and its score is the Mahalanobis distance from the table's healthy runs. Null and orphan rates
+per check, and its score is the Mahalanobis distance from the table's healthy runs. Null and orphan rates
 that normally rise together, for instance, score high when only one of them does.
 """
 
@@ -15,98 +15,120 @@ from cupel.operators.joins import lookup
 from cupel.quality.history import CHECK
 from cupel.sources.scratch import materialize
 
-KINDS = ("volume_check", "freshness", "null_rate", "referential_integrity")
 TABLE = ["table", "layer"]
 
 # A table's results belong to one run while they follow each other within this time.
 RUN_GAP = timedelta(minutes=10)
 
-# One healthy run in a thousand scores above this: the root of the 0.999 quantile of chi-squared with 4 degrees.
-MAX_SCORE = 4.297
+# One healthy run in a thousand is called anomalous. This is that quantile of the standard normal distribution.
+_RARE_Z_SCORE = 3.09
 
 # Each table starts as if it had this many runs of independent metrics, so a short history proves no correlation.
 _PRIOR_RUNS = 5
 
-_LOWER_TRIANGLE = [(row, column) for row in range(len(KINDS)) for column in range(row + 1)]
+# The least spread of a metric, so that one which has never moved scores high when it does.
+_MIN_SPREAD = 1e-6
 
 
 def run_metrics(history: DataFrame) -> DataFrame:
-    """One row per run, with the mean standardized metric of each kind of check and whether all its checks passed."""
+    """One row per run, with the standardized ``metrics`` by check name and whether all its checks passed."""
     kind, metric = F.substring_index("check_name", ":", 1), F.col("metric_value")
     # Volumes vary by factors, and small rates vary more the larger they are.
-    steadied = (
-        F.when(kind == "volume_check", F.log1p(metric))
-        .when(kind == "freshness", metric)
-        .when(kind.isin(*KINDS), F.sqrt(metric))
-    )
+    is_rate = kind.isin("null_rate", "referential_integrity", "unique", "rule")
+    steadied = F.when(kind == "volume_check", F.log1p(metric)).when(is_rate, F.sqrt(metric)).otherwise(metric)
     value = F.when(F.abs(steadied) < float("inf"), steadied).alias("value")
     results = materialize(history.distinct().select(*CHECK, "run_ts", "passed", value))
     results = results.withColumn("check", F.struct(*CHECK))
     usual = materialize(
         results.where("passed").groupBy("check").agg(F.avg("value").alias("mean"), F.stddev("value").alias("spread"))
     )
-    standard = F.try_divide(F.col("value") - F.col("mean"), F.col("spread"))
+    distance, spread = F.col("value") - F.col("mean"), F.col("spread")
+    standard = F.when(F.greatest(spread, F.abs(distance)) > _MIN_SPREAD, distance / (spread + _MIN_SPREAD))
 
-    # Pooling by minute first bounds by the calendar what even the busiest table sends to one task.
+    # Pooling by minute first bounds by the calendar what even the busiest check sends to one task.
     minute = F.concat(F.substring("run_ts", 1, 16), F.lit(":00Z")).try_cast("timestamp")
     minutes = (
         lookup(results, usual, "check")
-        .groupBy(*TABLE, minute.alias("minute"))
+        .groupBy(*CHECK, minute.alias("minute"))
         .agg(
             F.min("run_ts").alias("run_ts"),
             F.count("*").alias("checks"),
             F.bool_and("passed").alias("within_limits"),
-            *[F.avg(F.when(kind == name, standard)).alias(name) for name in KINDS],
+            F.avg(standard).alias("standard"),
         )
     )
-    runs = minutes.groupBy(*TABLE, F.session_window("minute", interval_text(RUN_GAP)))
-    return runs.agg(
+    # Of a check that a run repeats, the most unusual result counts.
+    reading = F.when(F.col("standard").isNotNull(), F.struct(F.abs("standard"), "check_name", "standard"))
+    runs = minutes.groupBy(*TABLE, F.session_window("minute", interval_text(RUN_GAP))).agg(
         F.min("run_ts").alias("run_ts"),
         F.sum("checks").alias("checks"),
         F.bool_and("within_limits").alias("within_limits"),
-        *[F.avg(name).alias(name) for name in KINDS],
-    ).drop("session_window")
-
-
-def _factor_name(row: int, column: int) -> str:
-    return f"factor_{row}_{column}"
-
-
-def _factor(row: int, column: int) -> Column:
-    return F.col(_factor_name(row, column))
+        F.sort_array(F.collect_list(reading), asc=False).alias("readings"),
+    )
+    names, values = F.col("readings.check_name"), F.col("readings.standard")
+    firsts = F.transform(F.array_distinct(names), lambda key: F.struct(key, values[F.array_position(names, key) - 1]))
+    return runs.withColumn("metrics", F.map_from_entries(firsts)).drop("session_window", "readings")
 
 
 def fit_covariances(runs: DataFrame) -> DataFrame:
-    """Per table, the Cholesky factor of the covariance of its healthy runs, as columns ``factor_<row>_<column>``."""
-    healthy = F.col("within_limits")
-
-    def covariance(row: int, column: int) -> Column:
-        products = F.coalesce(F.sum(F.when(healthy, F.col(KINDS[row]) * F.col(KINDS[column]))), F.lit(0.0))
-        return (products + (_PRIOR_RUNS if row == column else 0)) / (F.count_if(healthy) + _PRIOR_RUNS)
-
-    model = runs.groupBy(*TABLE).agg(*[covariance(*cell).alias(_factor_name(*cell)) for cell in _LOWER_TRIANGLE])
-    for row, column in _LOWER_TRIANGLE:
-        rest = _factor(row, column) - sum(_factor(row, inner) * _factor(column, inner) for inner in range(column))
-        entry = F.sqrt(rest) if row == column else rest / _factor(column, column)
-        model = model.withColumn(_factor_name(row, column), entry)
-    return model
-
-
-def score_runs(runs: DataFrame, model: DataFrame, max_score: float = MAX_SCORE) -> DataFrame:
-    """Each run's ``score``, whether that is ``anomalous``, and the kind of check that added the most to it."""
-    scored = runs.join(model, TABLE)
-    for row, name in enumerate(KINDS):
-        # What is left of this metric once the earlier ones have explained their part; nothing if it is missing.
-        explained = sum(_factor(row, column) * F.col(KINDS[column]) for column in range(row))
-        scored = scored.withColumn(name, F.coalesce((F.col(name) - explained) / _factor(row, row), F.lit(0.0)))
-    score = F.sqrt(sum(F.col(name) ** 2 for name in KINDS))
-    largest = F.greatest(*[F.struct(F.abs(name).alias("surprise"), F.lit(name).alias("kind")) for name in KINDS])
+    """Per table, its checks' ``names`` and the rows of the Cholesky ``factor`` of their correlation in healthy runs."""
+    cells = runs.select(*TABLE, "within_limits", "metrics", F.explode("metrics").alias("row", "x"))
+    cells = cells.select("*", F.explode("metrics").alias("column", "y")).groupBy(*TABLE, "row", "column")
+    products = cells.agg(F.sum(F.when(F.col("within_limits"), F.col("x") * F.col("y"))).alias("product"))
+    matrix_rows = products.groupBy(*TABLE, "row").agg(_map_of("column", "product").alias("cells"))
+    model = matrix_rows.groupBy(*TABLE).agg(_map_of("row", "cells").alias("sums"))
+
+    def moment(one: Column, other: Column) -> Column:
+        return F.zeroifnull(F.col("sums")[one][other]) + F.when(one == other, _PRIOR_RUNS).otherwise(0)
+
+    def with_next_row(factor: Column, name: Column) -> Column:
+        def correlation(other: Column) -> Column:
+            return moment(name, other) / F.sqrt(moment(name, name) * moment(other, other))
+
+        def completed(row: Column) -> Column:
+            return F.array_append(row, F.sqrt(1 - _dot(row, row)))
+
+        return F.concat(factor, F.transform(F.array(_surprises(factor, F.transform("names", correlation))), completed))
+
+    model = model.withColumn("names", F.array_sort(F.map_keys("sums")))
+    factor = F.aggregate("names", F.array().cast("array<array<double>>"), with_next_row)
+    return model.select(*TABLE, "names", factor.alias("factor"))
+
+
+def score_runs(runs: DataFrame, model: DataFrame) -> DataFrame:
+    """Each run's ``score``, whether that is ``anomalous``, and the check that added the most to it."""
+    values = F.transform("names", lambda name: F.col("metrics")[name])
+    scored = runs.join(model, TABLE, "left").withColumn("surprises", _surprises(F.col("factor"), values))
+    score = F.sqrt(F.zeroifnull(_dot(F.col("surprises"), F.col("surprises"))))
+    # The quantile of chi-squared with a degree per metric, in the approximation of Wilson and Hilferty.
+    degrees = F.greatest(F.size("metrics"), F.lit(1))
+    limit = F.sqrt(degrees * (1 - 2 / (9 * degrees) + _RARE_Z_SCORE * F.sqrt(2 / (9 * degrees))) ** 3)
+    sized = F.zip_with("surprises", "names", lambda value, name: F.struct(F.abs(value), name.alias("name")))
     return scored.select(
         *TABLE,
         "run_ts",
         "checks",
         "within_limits",
         score.alias("score"),
-        (score > max_score).alias("anomalous"),
-        F.when(score > 0, largest["kind"]).alias("most_unusual"),
+        (score > limit).alias("anomalous"),
+        F.when(score > 0, F.array_max(sized)["name"]).alias("most_unusual"),
     )
+
+
+def _surprises(factor: Column, values: Column) -> Column:
+    """What is left of each value once the earlier ones have explained their part; 0 for one that is missing."""
+
+    def with_next(known: Column, row: Column) -> Column:
+        place = F.size(known)
+        return F.array_append(known, F.zeroifnull((values[place] - _dot(known, row)) / row[place]))
+
+    return F.aggregate(factor, F.array().cast("array<double>"), with_next)
+
+
+def _dot(shorter: Column, longer: Column) -> Column:
+    products = F.transform(shorter, lambda value, place: value * longer[place])
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def _map_of(key: str, value: str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))

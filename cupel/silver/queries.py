@@ -11,7 +11,7 @@ from cupel.bronze import lines, messages, responses
 from cupel.bronze.flags import flag_rules, with_flags
 from cupel.bronze.queries import bronze_rows
 from cupel.operators.validation import accepted, rejected
-from cupel.schemas import MONEY, TRANSACTION, struct_of, subset
+from cupel.schemas import MONEY, struct_of
 from cupel.session import run_together
 from cupel.silver import customers, enforcement, repairs, routes, transactions
 from cupel.sources.datasets import read_table, read_tables
@@ -90,7 +90,7 @@ def silver_all_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     exports, archive, landed, pages = read_tables(
         spark, data_dir, "raw_transactions", "topic_messages", "landing_lines", "api_responses"
     )
-    record = subset(TRANSACTION, "event_id", "timestamp", "amount", "customer_id")
+    record = struct_of(**dict.fromkeys(("event_id", "timestamp", "amount", "customer_id"), StringType()))
 
     def route(records: DataFrame, arrival: str, sequence: str) -> DataFrame:
         return records.withColumns({"arrived_at": F.col(arrival), "sequence": F.col(sequence)})

@@ -3,34 +3,42 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.bronze.flags import with_flags
 from cupel.functions.text import names_where
-from cupel.silver.transactions import EVENT_KEY, valid_transactions
+from cupel.schemas import EVENT_KEY
+from cupel.silver.transactions import valid_transactions
 
 
 def merge_routes(routes: Mapping[str, DataFrame]) -> DataFrame:
     """Each valid event once, as it last arrived, with the ``routes`` that delivered it and its number of copies.
 
     A route's records have the transaction's fields, typed or as text, plus ``arrived_at`` and a ``sequence`` number
-    that orders those which arrived together.
+    that orders those which arrived together. A copy with an unreadable amount is invalid on every route. A missing
+    amount, or a missing or unreadable customer, never replaces a known one: each is that of the last copy to have one.
     """
 
     def copies_in(name: str) -> DataFrame:
         valid = valid_transactions(with_flags(routes[name]), keep=["arrived_at", "sequence"])
         return valid.select(*EVENT_KEY, "arrived_at", F.lit(name).alias("route"), "sequence", "amount", "customer_id")
 
+    order = ("arrived_at", "route", "sequence")
+
+    def last_known(name: str) -> Column:
+        return F.max(F.when(F.col(name).isNotNull(), F.struct(*order, name)))[name].alias(name)
+
     events = (
         reduce(DataFrame.union, map(copies_in, routes))
         .groupBy(*EVENT_KEY)
         .agg(
-            F.max(F.struct("arrived_at", "route", "sequence", "amount", "customer_id")).alias("last"),
+            last_known("amount"),
+            last_known("customer_id"),
+            F.max(F.struct(*order))["route"].alias("route"),
             F.min("arrived_at").alias("first_arrived_at"),
             F.count("*").alias("copies"),
             names_where({name: F.bool_or(F.col("route") == name) for name in sorted(routes)}).alias("routes"),
         )
     )
-    last_copy = ("last.amount", "last.customer_id", "last.route")
-    return events.select("event_id", "event_time", *last_copy, "first_arrived_at", "copies", "routes")
+    return events.select("event_id", *events.drop("event_id").columns)

@@ -1,6 +1,6 @@
 """What the Silver queries return, in DuckDB SQL."""
 
-from cupel.bronze.sql import AMOUNT_POSITIVE, API_RECORDS, HAS_EVENT_ID, HAS_TIMESTAMP, IS_FLAGGED, MESSAGES
+from cupel.bronze.sql import AMOUNT_POSITIVE, API_ELEMENTS, HAS_EVENT_ID, HAS_TIMESTAMP, IS_FLAGGED, MESSAGES, PAYLOADS
 from cupel.functions.sql import label, to_money
 from cupel.sources.sql import CSV_RECORDS, JSON_LINES, parsed_integer, parsed_number
 
@@ -134,36 +134,32 @@ FROM reread
 """
 
 
-def _from_text(route: str, records: str) -> str:
+def _from_text(route: str, records: str, order: str = "landed_at, line_no") -> str:
     return f"""
-    SELECT '{route}', landed_at, line_no, event_id, {parsed_integer('"timestamp"')}, {parsed_number("amount")},
+    SELECT '{route}', {order}, event_id, {parsed_integer('"timestamp"')}, {parsed_number("amount")},
            {parsed_integer("customer_id")}
     FROM {records} WHERE amount IS NULL OR {parsed_number("amount")} IS NOT NULL"""
 
 
 _JSON_TEXTS = ", ".join(f"""payload ->> '{name}' AS "{name}" """ for name in ("event_id", *_NUMBERS))
+_SALES = f"{PAYLOADS} WHERE topic = 'transactions'"
+_PAGED = f"(SELECT *, element AS payload FROM {API_ELEMENTS})"
 
 ALL_ROUTES = f"""
 WITH copies(route, arrived_at, sequence, event_id, "timestamp", amount, customer_id) AS (
     SELECT 'export', landed_at, record_id, event_id, "timestamp", amount, customer_id FROM raw_transactions
-    UNION ALL
-    SELECT 'message', kafka_ts, "offset", event_id, "timestamp", amount, customer_id
-    FROM {MESSAGES} WHERE topic = 'transactions'
+    UNION ALL {_from_text("message", f"(SELECT *, {_JSON_TEXTS} FROM {_SALES})", 'kafka_ts, "offset"')}
     UNION ALL {_from_text("json_file", f"(SELECT landed_at, line_no, {_JSON_TEXTS} FROM {JSON_LINES})")}
     UNION ALL {_from_text("csv_file", f"{CSV_RECORDS} JOIN landing_lines USING (file_path, line_no)")}
-    UNION ALL
-    SELECT 'rest_page', fetched_at, response_id, event_id, "timestamp", amount, customer_id
-    FROM ({API_RECORDS}) JOIN api_responses USING (response_id)
+    UNION ALL {_from_text("rest_page", f"(SELECT *, {_JSON_TEXTS} FROM {_PAGED})", "fetched_at, response_id")}
 ), valid AS (
     SELECT * REPLACE ({to_money("amount")} AS amount) FROM copies WHERE {IS_VALID}
 )
-SELECT event_id, make_timestamp("timestamp" * 1000) AS event_time, amount, customer_id, route,
-       min(arrived_at) OVER event AS first_arrived_at, count(*) OVER event AS copies,
-       list_sort(list_distinct(list(route) OVER event)) AS routes
-FROM valid
-WINDOW event AS (PARTITION BY event_id, "timestamp")
-QUALIFY row_number() OVER (
-    PARTITION BY event_id, "timestamp"
-    ORDER BY arrived_at DESC, route DESC, sequence DESC, amount DESC NULLS LAST, customer_id DESC NULLS LAST
-) = 1
+SELECT event_id, make_timestamp("timestamp" * 1000) AS event_time,
+       last(amount ORDER BY arrived_at, route, sequence, amount) FILTER (amount IS NOT NULL) AS amount,
+       last(customer_id ORDER BY arrived_at, route, sequence, customer_id) FILTER (customer_id IS NOT NULL)
+           AS customer_id,
+       last(route ORDER BY arrived_at, route) AS route, min(arrived_at) AS first_arrived_at, count(*) AS copies,
+       list_sort(list_distinct(list(route))) AS routes
+FROM valid GROUP BY event_id, "timestamp"
 """

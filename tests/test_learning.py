@@ -152,6 +152,23 @@ def test_a_run_whose_metrics_break_their_usual_relation_stands_out(spark):
     assert [run for run in scored if run[0]] == [(True, "2024-01-13T12:59:30", 3, True)]
 
 
+def test_two_null_rates_that_move_apart_stand_out_and_so_does_a_constant_metric_that_moves(spark):
+    noise = np.random.default_rng(0)
+    levels = [(level, level + noise.normal(0, 0.1), 0) for level in noise.uniform(-2, 2, 300)]
+    records = []
+    for number, (one, other, repeats) in enumerate([*levels, (1.5, -1.5, 0), (0, 0, 1e-4)]):
+        run_ts = f"{at('2024-01-01') + timedelta(hours=number):%Y-%m-%dT%H:%M:%S}"
+        metrics = {"null_rate:a": (5 + one) ** 2 / 1e6, "null_rate:b": (5 + other) ** 2 / 1e6, "unique:id": repeats}
+        records += [("orders", "silver", name, True, float(metric), run_ts) for name, metric in metrics.items()]
+
+    runs = check_runs.run_metrics(frame(spark, HISTORY, records))
+    unusual = check_runs.score_runs(runs, check_runs.fit_covariances(runs)).where("anomalous")
+    assert rows(unusual, "run_ts", "most_unusual") == [
+        ("2024-01-13T12:00:00", "null_rate:b"),
+        ("2024-01-13T13:00:00", "unique:id"),
+    ]
+
+
 def test_every_saved_result_belongs_to_one_scored_run(spark, data_dir):
     checks, scores = zip(*rows(queries.learned_check_anomalies(spark, data_dir), "checks", "score"))
     assert sum(checks) == read_table(spark, data_dir, "check_history").distinct().count()

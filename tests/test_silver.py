@@ -1,3 +1,4 @@
+import json
 from datetime import date
 from decimal import Decimal
 
@@ -8,6 +9,7 @@ from cupel.bronze.queries import bronze_rows
 from cupel.schemas import MESSAGE
 from cupel.silver.customers import normalize_customers
 from cupel.silver.enforcement import compliance_rate, enforce_schema
+from cupel.silver.queries import silver_all_routes
 from cupel.silver.repairs import repair_messages
 from cupel.silver.transactions import invalid_transactions, merge_load, rebuild_silver, valid_transactions
 from cupel.sources.datasets import read_table
@@ -93,3 +95,29 @@ def test_text_is_repaired_only_where_it_can_mean_one_thing(spark):
 def test_normalizing_customers_twice_changes_nothing(spark, odd_dir):
     once = normalize_customers(read_table(spark, odd_dir, "customer_snapshot"))
     assert rows(normalize_customers(once)) == rows(once)
+
+
+def test_a_mistyped_or_incomplete_copy_on_another_route_erases_no_good_value(spark, tmp_path):
+    def copy(event_id, **fields):
+        return {"event_id": event_id, "timestamp": MONDAY, **fields}
+
+    exported = [copy(name, record_id=1, amount=20.99, customer_id=7, landed_at=at("2024-01-02")) for name in "abcd"]
+    # The later copies are spoilt on purpose.
+    page = json.dumps({"data": [copy("a", amount="20,99"), copy("c", customer_id="C-7")]})
+    sent = [message(0, "2024-01-03", copy("b", amount="n/a")), message(1, "2024-01-03", copy("d", amount="5.00"))]
+    export = "record_id long, event_id string, timestamp long, amount double, customer_id long, landed_at timestamp"
+    response = "response_id long, fetched_at timestamp, http_status int, body string"
+    tables = {
+        "raw_transactions": frame(spark, export, exported),
+        "topic_messages": frame(spark, MESSAGE, sent),
+        "api_responses": frame(spark, response, [(1, at("2024-01-03"), 200, page)]),
+        "landing_lines": frame(spark, "file_path string, line_no long, line string, landed_at timestamp", []),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert rows(silver_all_routes(spark, str(tmp_path)), "event_id", "amount", "customer_id", "routes") == [
+        ("a", Decimal("20.99"), 7, ["export"]),
+        ("b", Decimal("20.99"), 7, ["export"]),
+        ("c", Decimal("20.99"), 7, ["export", "rest_page"]),
+        ("d", Decimal("5.00"), 7, ["export", "message"]),
+    ]
