@@ -1,8 +1,11 @@
 """Change-log jobs, ready to run on a folder of source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cupel.cdc import apply, history
+from cupel.bronze.queries import bronze_rows
+from cupel.cdc import apply, erasure, history
+from cupel.silver.transactions import merge_load
 from cupel.sources.datasets import read_table, read_tables
 from cupel.sources.lake import Lake
 
@@ -21,6 +24,16 @@ def cdc_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("bucket")
 
 
+def cdc_erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase deleted customers from stored Silver, then merge all exports again. Returns Silver, still without them."""
+    lake, bronze, kept = Lake.scratch(spark), bronze_rows(spark, data_dir), ["note", erasure.ERASED]
+    silver, register = lake["silver.transactions"], lake["silver.erased_customers"]
+    merge_load(bronze.withColumn(erasure.ERASED, F.lit(False)), silver, keep=kept)
+    erasure.erase_customers(read_table(spark, data_dir, "customer_cdc"), silver, register)
+    merge_load(erasure.anonymized(bronze, register.read()), silver, keep=kept)
+    return silver.read().select("record_id", "event_id", "event_date", "amount", "customer_id", *kept)
+
+
 def cdc_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the customer dimension with one version per period of unchanged segment and country."""
     versions = history.customer_versions(*_snapshot_and_log(spark, data_dir))

@@ -1,5 +1,7 @@
 """What the change-log queries return, in DuckDB SQL."""
 
+from cupel.silver.sql import CLEAN
+
 LATEST_CHANGES = """(
     SELECT * FROM customer_cdc QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY lsn DESC) = 1
 )"""
@@ -67,3 +69,12 @@ SELECT lsn, customer_id, op,
        previous_lsn
 FROM linked WHERE fault IS NOT NULL
 """
+
+ANONYMIZED_SALES = f"""
+SELECT record_id, event_id, event_date, amount, if(erased, NULL, customer_id) AS customer_id,
+       if(erased, NULL, note) AS note, erased
+FROM (
+    SELECT *, coalesce(customer_id IN (SELECT customer_id FROM {LATEST_CHANGES} WHERE op = 'd'), false) AS erased
+    FROM {CLEAN}
+)
+"""

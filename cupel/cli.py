@@ -88,9 +88,11 @@ def build_parser() -> ArgumentParser:
 
     ingest_batch = command(commands.ingest_batch, _files, _target, _schema)
     ingest_batch.add_argument("--partition-date", "--date", required=True, **day)
-    backfill = command(commands.backfill, _files, _target, _arrival)
-    backfill.add_argument("--first", required=True, **day)
-    backfill.add_argument("--last", required=True, **day)
+    from_folders = command(commands.backfill_folders, _target)
+    from_folders.add_argument("--sources", required=True, nargs="+", help="each in the format that its path implies")
+    for backfill in (command(commands.backfill, _files, _target, _arrival), from_folders):
+        backfill.add_argument("--first", required=True, **day)
+        backfill.add_argument("--last", required=True, **day)
     command(commands.ingest_hourly, _files, _lake, _arrival)
     command(commands.ingest_responses, _files, _lake)
     command(commands.ingest_stream, _topics, _lake, _trigger, _schema).add_argument("--topic", required=True)
@@ -101,6 +103,7 @@ def build_parser() -> ArgumentParser:
     command(commands.load_customers, _files, _lake)
     command(commands.load_table, _files, _lake).add_argument("--table", required=True)
     command(commands.apply_changes, _files, _lake).add_argument("--snapshot", help="the table before the first change")
+    command(commands.erase_customers, _files, _lake)
 
     check = command(commands.check, _table)
     check.add_argument("--checks", help="a JSON file that lists the checks")
@@ -111,6 +114,10 @@ def build_parser() -> ArgumentParser:
     refresh = command(commands.refresh, _files, _lake)
     refresh.add_argument("--run-id", required=True)
     refresh.add_argument("--through", choices=STAGES, default=STAGES[-1], help="the last stage to run")
+    refresh.add_argument("--load-checks", help="a JSON file with the checks that a day must pass to enter Silver")
+    refresh.add_argument("--silver-checks", help="a JSON file with the checks that a day must pass to enter Gold")
+    refresh.add_argument("--due", type=datetime.fromisoformat, help="when the run should be done; UTC by default")
+    command(commands.breaches, _lake, _result)
     command(commands.replay, _lake).add_argument("--since", required=True, help="the first event date", **day)
     command(commands.build_star, _lake).add_argument("--since", help="the first event date; by default all", **day)
 

@@ -10,12 +10,14 @@ from pyspark.sql.types import StructType
 
 from cupel.bronze import batch, responses
 from cupel.catalog import ready_made_queries
-from cupel.cdc import apply
+from cupel.cdc import apply, erasure
 from cupel.gold import star
-from cupel.monitoring import gauges
+from cupel.monitoring import gauges, sla
+from cupel.monitoring.run_log import read_run_log
 from cupel.plans import adhoc, corrections
-from cupel.plans.refresh import Refresh
+from cupel.plans.refresh import STAGES, Refresh
 from cupel.quality import suites
+from cupel.quality.runner import Suite
 from cupel.schemas import EXTENDED_TRANSACTION, TRANSACTION
 from cupel.silver.customers import normalize_customers
 from cupel.sources.files import SOURCE_FILE, read_source
@@ -43,6 +45,11 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     batch.backfill(args.source, _bronze(spark, args), args.first, args.last, args.arrival_column, args.format)
 
 
+def backfill_folders(spark: SparkSession, args: Namespace) -> None:
+    """Reload a range of dates of a Bronze table from folders named dt=YYYY-MM-DD, opening no others."""
+    batch.backfill_folders(args.sources, _bronze(spark, args), args.first, args.last)
+
+
 def ingest_hourly(spark: SparkSession, args: Namespace) -> None:
     """Load whole hours of exports into bronze.hourly_transactions, leaving the other hours of their days alone."""
     exports = read_source(spark, args.source, source_format=args.format)
@@ -93,12 +100,17 @@ def apply_changes(spark: SparkSession, args: Namespace) -> None:
     apply.apply_changes(_source(spark, args), table)
 
 
+def erase_customers(spark: SparkSession, args: Namespace) -> None:
+    """Remove from silver.transactions who bought, for the customers that the whole change log leaves deleted."""
+    tables = [_lake(spark, args)[f"silver.{name}"] for name in ("transactions", "erased_customers")]
+    _print({"erased_rows": erasure.erase_customers(_source(spark, args), *tables)})
+
+
 def check(spark: SparkSession, args: Namespace) -> int:
     """Check a table and save the results. Exits with status 3 if they block promotion."""
     lake, rows = _lake(spark, args), _table(spark, args).read(args.partitions)
     if args.checks:
-        entries = Location(spark, args.checks).read_json()
-        suite = suites.configured_suite(args.table, args.layer, entries, lambda name: lake[name].read())
+        suite = _suite_in(args.checks, lake, args.table, args.layer)
     elif (args.layer, args.table) == ("silver", "transactions"):
         suite = suites.silver_transactions_suite(lake["silver.customers"].read())
     else:
@@ -114,17 +126,29 @@ def export_gauges(spark: SparkSession, args: Namespace) -> None:
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Take exports through Bronze, Silver and the quality gate to Gold. The same run id resumes a stopped run."""
+    """Take exports through Bronze, Silver and the quality gates to Gold. The same run id resumes a stopped run."""
     lake, exports = _lake(spark, args), read_source(spark, args.source, source_format=args.format)
-    records = Refresh(lake, exports, lake["silver.customers"].read(), args.run_id).run(args.through)
+    files = {"load_checks": args.load_checks, "silver_checks": args.silver_checks}
+    checks = {name: _suite_in(path, lake).checks for name, path in files.items() if path}
+    due = dict.fromkeys(STAGES, args.due)
+    records = Refresh(lake, exports, lake["silver.customers"].read(), args.run_id, due=due, **checks).run(args.through)
     _print({record.stage: record.row_count for record in records})
 
 
+def breaches(spark: SparkSession, args: Namespace) -> None:
+    """List the stages of the lake's own runs that ended, or are still open, over 30 minutes after they were due."""
+    _deliver(sla.breaches(read_run_log(_lake(spark, args)), datetime.now(UTC)), args)
+
+
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Rebuild Silver from retained Bronze, converting times that were sent in seconds or microseconds."""
     lake = _lake(spark, args)
-    bronze, silver = lake["bronze.transactions"], lake["silver.transactions"]
-    changes = corrections.replay_bronze(bronze, silver, corrections.fix_time_units, args.since)
+    bronze, silver, erased = lake["bronze.transactions"], lake["silver.transactions"], lake["silver.erased_customers"]
+
+    def fix(rows: DataFrame) -> DataFrame:
+        return corrections.fix_time_units(erasure.anonymized(rows, erased.read()) if erased.exists() else rows)
+
+    changes = corrections.replay_bronze(bronze, silver, fix, args.since)
     _print(dict(changes.groupBy("change").count().collect()))
 
 
@@ -152,7 +176,7 @@ def expire(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files of a table."""
+    """Merge the small files of a table, and drop outdated versions of its rows. Stop its stream first."""
     files = compaction.compact(_table(spark, args))
     _print(files.selectExpr("sum(files_before) AS files_before", "sum(files_after) AS files_after").first().asDict())
 
@@ -180,6 +204,10 @@ def _source(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_source(spark, args.source, source_format=args.format).drop(SOURCE_FILE)
 
 
+def _suite_in(path: str, lake: Lake, table: str = "transactions", layer: str = "silver") -> Suite:
+    return suites.configured_suite(table, layer, Location(lake.spark, path).read_json(), lambda name: lake[name].read())
+
+
 def _schema(args: Namespace) -> StructType | None:
     return StructType.fromDDL(args.schema) if args.schema else None
 

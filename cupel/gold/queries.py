@@ -1,18 +1,25 @@
 """Gold tables and reports, ready to run on a folder of source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cupel.gold import baskets, customers, order_facts, products, sales, star
+from cupel.bronze.flags import with_flags
+from cupel.bronze.messages import decode_messages
+from cupel.gold import baskets, customers, order_facts, products, refunds, sales, star
+from cupel.schemas import MESSAGE_ORDER
 from cupel.silver.queries import silver_rows
+from cupel.silver.transactions import clean_transactions
 from cupel.sources.datasets import SNAPSHOT_TIME, read_table, read_tables
 from cupel.sources.lake import Lake
+from cupel.sources.scratch import materialize
+from cupel.sources.topics import REFUNDS
 
 
 def gold_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the star schema. Returns each stored fact as seen through its dimensions."""
     lake = Lake.scratch(spark)
     sources = read_tables(spark, data_dir, "customer_snapshot", "stores", "products")
-    star.build_star(silver_rows(spark, data_dir), *sources, lake)
+    star.build_star(materialize(silver_rows(spark, data_dir).drop("event_id", "event_type", "channel")), *sources, lake)
     dimensions = ("event_date", "customer_id", "segment", "store_id", "sales_region", "product_id", "product_name")
     return star.read_star(lake).select("record_id", *dimensions, "quantity", "amount")
 
@@ -39,6 +46,14 @@ def gold_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lake.scratch(spark).publish("gold.sales_cube", cube)
 
 
+def gold_net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each store's daily gross and net revenue, with the streamed refunds booked against their sales."""
+    messages = read_table(spark, data_dir, "topic_messages").where(F.col("topic") == REFUNDS)
+    refunded = materialize(clean_transactions(with_flags(decode_messages(messages)), MESSAGE_ORDER))
+    sold = materialize(silver_rows(spark, data_dir).drop("event_id", "event_type", "channel"))
+    return Lake.scratch(spark).publish("gold.net_revenue", refunds.net_revenue(sold, refunded))
+
+
 def gold_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily revenue with its trailing week, month to date and change on the week before."""
     return sales.revenue_trend(sales.store_daily(silver_rows(spark, data_dir)))

@@ -1,9 +1,10 @@
 """What the Gold queries return, in DuckDB SQL."""
 
+from cupel.bronze.sql import MESSAGES
 from cupel.cdc.sql import LATEST_CHANGES
 from cupel.functions.sql import label, money_sum, utc_date
 from cupel.quality.sql import is_orphan
-from cupel.silver.sql import CLEAN
+from cupel.silver.sql import CLEAN, clean_rows
 
 SEGMENT = f"coalesce({label('segment')}, 'UNKNOWN')"
 REGION = "coalesce(sales_region, 'UNKNOWN')"
@@ -128,3 +129,27 @@ SELECT cohort_week, CAST((order_week - cohort_week) // 7 AS INT) AS weeks_since,
 FROM dated JOIN cohorts USING (customer_id)
 GROUP BY cohort_week, weeks_since, cohort_size
 """
+
+_REFUNDS = clean_rows(
+    f"(SELECT * EXCLUDE event_time FROM {MESSAGES} WHERE topic = 'refunds')",
+    'kafka_ts DESC, "partition" DESC, "offset" DESC',
+)
+
+NET_REVENUE = f"""
+WITH entries AS (
+    SELECT event_date, store_id, amount, true AS is_sale FROM {CLEAN}
+    UNION ALL
+    SELECT sale.event_date, sale.store_id, refund.amount, false
+    FROM {_REFUNDS} refund LEFT JOIN {CLEAN} sale
+      ON sale.order_id = refund.order_id AND sale.product_id = refund.product_id
+     AND sale.event_time <= refund.event_time
+    QUALIFY row_number() OVER (
+        PARTITION BY refund.event_id, refund.event_time ORDER BY sale.event_time DESC, sale.record_id DESC
+    ) = 1
+)
+SELECT event_date, store_id, count(*) FILTER (is_sale) AS sales, count(*) FILTER (NOT is_sale) AS refunds,
+       {money_sum("if(is_sale, amount, NULL)")} AS gross_revenue,
+       {money_sum("if(is_sale, NULL, amount)")} AS refunded_amount,
+       {money_sum("if(is_sale, amount, -amount)")} AS net_revenue
+FROM entries GROUP BY event_date, store_id
+"""

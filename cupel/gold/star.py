@@ -34,6 +34,7 @@ def build_star(
     """Write ``gold.fact_transactions`` and its four dimensions. Every fact key matches exactly one dimension row.
 
     With ``since``, the facts of earlier dates stay as they are, and so do the members that have left their source.
+    The transactions are sampled for hot keys before a large dimension is joined, so they should be stored.
     """
     stored_facts, tables = lake["gold.fact_transactions"], _source_dimensions(customers, stores, products)
     rebuilt = stored_facts.partitions()

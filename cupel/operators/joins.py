@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.conversion import column_as, comparable_type
 from cupel.session import fits_broadcast, shuffle_partitions
 
 # Narrow rows that have been counted are broadcast up to this number, which covers a live micro-batch.
@@ -39,9 +40,11 @@ def lookup(
 
 
 def orphans(children: DataFrame, child_key: str, parents: DataFrame, parent_key: str | None = None) -> DataFrame:
-    """The child rows whose key is null or in no parent row."""
-    parent_keys = parents.select(F.col(parent_key or child_key).alias(child_key))
-    return lookup(children, parent_keys, child_key, "left_anti").select(*children.columns)
+    """The child rows whose key is null or in no parent row. Text is read as the other side's type, or else is null."""
+    sides = [(children.schema, child_key), (parents.schema, parent_key or child_key)]
+    target = comparable_type(*(schema[name].dataType for schema, name in sides))
+    child, parent = (column_as(schema, name, target or schema[name].dataType).alias("_key") for schema, name in sides)
+    return lookup(children.select("*", child), parents.select(parent), "_key", "left_anti").drop("_key")
 
 
 def _hot_key_hashes(facts: DataFrame, key: str) -> list[int]:

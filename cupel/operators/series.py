@@ -22,24 +22,25 @@ def fill_missing_days(series: DataFrame, day: str, by: Sequence[str] = ()) -> Da
 
 @dataclass(frozen=True)
 class TrailingBaseline:
-    """The up to ``lookback`` rows before each row of a series. It counts once half of them have values."""
+    """The ``lookback`` rows, or calendar days, before each row of a series. It counts once half have values."""
 
     day: str
     by: tuple[str, ...] = ()
     lookback: int = 14
+    by_calendar: bool = False
 
     def _over(self, aggregate: Column) -> Column:
-        ordered = Window.partitionBy(*self.by).orderBy(self.day)
-        return aggregate.over(ordered.rowsBetween(-self.lookback, -1))
+        ordered = Window.partitionBy(*self.by).orderBy(F.unix_date(self.day))
+        return aggregate.over((ordered.rangeBetween if self.by_calendar else ordered.rowsBetween)(-self.lookback, -1))
 
-    def mean(self, value: str) -> Column:
+    def mean(self, value: Column | str) -> Column:
         """The baseline's mean, null while it is too short."""
         return F.when(self._over(F.count(value)) >= self.lookback / 2, self._over(F.avg(value)))
 
-    def z_score(self, value: str) -> Column:
+    def z_score(self, value: Column | str) -> Column:
         """The distance from the baseline's mean in its sample standard deviations; null if it never varies."""
         mean, spread = self.mean(value), self._over(F.stddev_samp(value))
-        return F.when(spread > _NOISE * F.abs(mean), (F.col(value) - mean) / spread)
+        return F.when(spread > _NOISE * F.abs(mean), F.try_subtract(value, mean) / spread)
 
 
 def exceeds(score: Column, limit: float) -> Column:

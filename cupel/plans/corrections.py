@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from cupel.bronze.flags import with_flags
+from cupel.cdc.erasure import ERASED
 from cupel.functions.conversion import column_as
 from cupel.functions.dates import as_date
 from cupel.functions.text import first_name_where
@@ -66,7 +67,8 @@ def replay_bronze(
         return stored.withColumnRenamed("event_time", f"{side}_event_time")
 
     old = materialize(events("old"))
-    rebuilt = clean_transactions(with_flags(fix(bronze.read()))).where(replayed)
+    fixed = with_flags(fix(bronze.read()))
+    rebuilt = clean_transactions(fixed, keep=[ERASED] if ERASED in fixed.columns else []).where(replayed)
     silver.replace_partitions(rebuilt, [day for day in silver.partitions() if as_date(day) >= since])
 
     before, after = F.col("old_event_time"), F.col("new_event_time")

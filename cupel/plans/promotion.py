@@ -1,25 +1,31 @@
-"""The quality gate between Silver and Gold: each day is promoted only if none of its critical checks fails."""
+"""The quality gates between the layers: each day is promoted only if none of its critical checks fails."""
 
-from collections.abc import Callable
-from datetime import date, datetime
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.dates import utc_date
+from cupel.functions.dates import as_date, utc_date
 from cupel.functions.money import money_sum
-from cupel.quality.checks import WARNING, NullRateCheck, ReferentialCheck, VolumeCheck
-from cupel.quality.results import is_blocking, save_results
+from cupel.operators.validation import accepted, rejected
+from cupel.quality.checks import WARNING, ComplianceCheck, NullRateCheck, ReferentialCheck, VolumeCheck, complies
+from cupel.quality.results import is_blocking, raise_alerts, save_results
 from cupel.quality.runner import Suite
+from cupel.session import run_together
+from cupel.silver.transactions import EXPORT_ORDER, merge_load, silver_rules
 from cupel.sources.tables import Table
 
 
 def daily_verdicts(results: DataFrame, day: str) -> DataFrame:
-    """From a run's saved daily results: each day's failed checks by severity, and whether it is ``promoted``."""
+    """From a run's saved daily results: each day's failed checks, also by severity, and if it is ``promoted``."""
     return results.groupBy(F.col("scope").cast("date").alias(day)).agg(
         F.count_if(is_blocking()).cast("int").alias("critical_failures"),
         F.count_if(~F.col("passed") & (F.col("severity") == WARNING)).cast("int").alias("warnings"),
         (~F.bool_or(is_blocking())).alias("promoted"),
+        F.sort_array(F.collect_list(F.when(~F.col("passed"), F.col("check_name")))).alias("failed_checks"),
     )
 
 
@@ -28,24 +34,66 @@ def open_days(results: DataFrame) -> list[date]:
     return [row["day"] for row in daily_verdicts(results, "day").where("promoted").collect()]
 
 
-def promote(
-    rows: DataFrame,
-    suite: Suite,
-    build: Callable[[DataFrame], DataFrame],
-    target: Table,
-    history: Table,
-    as_of: datetime | None = None,
-) -> DataFrame:
-    """Check each day of the rows, save all results, and write ``build`` of the passing days to the target.
+@dataclass(frozen=True)
+class Gate:
+    """A suite that judges each day, and the tables for its results and alerts. A ``run_id`` is saved once."""
+
+    suite: Suite
+    history: Table
+    alerts: Table | None = None
+    run_id: str | None = None
+    as_of: datetime | None = None
+
+    def check(self, rows: DataFrame, day: str) -> DataFrame:
+        """Check each day of the rows, and return the results as saved."""
+        return self._save(self.suite.run_by(rows, day, as_of=self.as_of), day)
+
+    def check_stored(self, table: Table, days: Iterable[date | str]) -> DataFrame:
+        """``check`` some dates of a table. Besides them, only the dates that they are compared with are read."""
+        day, days = table.partition_by[0], set(map(as_date, days))
+        needed = {checked - timedelta(back) for checked in days for back in range(self.suite.lookback_days + 1)}
+        return self._save(self.suite.run_by(table.read(needed), day, as_of=self.as_of).where(table.within(days)), day)
+
+    def _save(self, results: DataFrame, day: str) -> DataFrame:
+        saved = save_results(results, self.history, self.run_id, scope=day)
+        if self.alerts:
+            raise_alerts(saved, self.alerts)
+        return saved
+
+
+def promote(rows: DataFrame, gate: Gate, build: Callable[[DataFrame], DataFrame], target: Table) -> DataFrame:
+    """Check each day of the rows, write ``build`` of the passing days to the target, and return the saved results.
 
     The day is the target's partition column. A blocked day keeps whatever the target held for it, and a rerun
-    replaces the promoted days instead of adding to them. Returns ``daily_verdicts``.
+    replaces the promoted days instead of adding to them. The rows are read twice.
     """
-    day = target.partition_by[0]
-    results = save_results(suite.run_by(rows, day, as_of=as_of), history, scope=day)
+    results = gate.check(rows, target.partition_by[0])
     passing = open_days(results)
-    target.replace_partitions(build(rows.where(F.col(day).isin(passing))), passing)
-    return daily_verdicts(results, day)
+    target.replace_partitions(build(rows.where(F.col(target.partition_by[0]).isin(passing))), passing)
+    return results
+
+
+def refine_load(
+    load: DataFrame,
+    silver: Table,
+    quarantine: Table,
+    load_dates: Iterable[date | str],
+    suite: Suite | None = None,
+    order_by: Sequence[str] = EXPORT_ORDER,
+    keep: Sequence[str] = (),
+) -> list[date]:
+    """Merge whole dates of Bronze into Silver, quarantine their invalid rows, and return the event dates touched.
+
+    A load may pass its ``suite`` with a few noncompliant rows. Those are quarantined too.
+    """
+    checks = [check for check in (suite.checks if suite else ()) if isinstance(check, ComplianceCheck)]
+    compliance = {check.name: complies(load.schema, check.expected) for check in checks}
+    event_dates, _ = run_together(
+        silver.spark,
+        partial(merge_load, accepted(load, compliance), silver, order_by=order_by, keep=keep),
+        partial(quarantine.replace_partitions, rejected(load, silver_rules(load.schema) | compliance), load_dates),
+    )
+    return event_dates
 
 
 def promote_orders(orders: DataFrame, customers: DataFrame, target: Table, history: Table) -> DataFrame:
@@ -56,7 +104,8 @@ def promote_orders(orders: DataFrame, customers: DataFrame, target: Table, histo
         stores = passing.groupBy("order_date", "store_id")
         return stores.agg(F.count("*").alias("orders"), money_sum("total_amount").alias("revenue"))
 
-    return promote(dated_orders(orders), Suite("orders", "silver", checks), store_totals, target, history)
+    results = promote(dated_orders(orders), Gate(Suite("orders", "silver", checks), history), store_totals, target)
+    return daily_verdicts(results, "order_date").drop("failed_checks")
 
 
 def dated_orders(orders: DataFrame) -> DataFrame:

@@ -6,16 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.bronze.batch import load_by_arrival
+from cupel.bronze.lines import json_lines_to_bronze
 from cupel.bronze.queries import bronze_rows, raw_exports
-from cupel.functions.money import money_sum
-from cupel.gold.sales import store_daily
+from cupel.functions.dates import utc_date
+from cupel.functions.money import money_sum, or_zero
+from cupel.gold.sales import store_daily, sum_of_totals, totals
 from cupel.plans import adhoc, corrections, promotion
 from cupel.plans.refresh import Refresh
+from cupel.quality.suites import configured_suite
 from cupel.session import run_together
 from cupel.silver.queries import silver_rows
-from cupel.silver.transactions import clean_transactions
 from cupel.sources.datasets import SNAPSHOT_TIME, read_table, read_tables
 from cupel.sources.lake import Lake
+from cupel.sources.scratch import materialize
+
+LANDED_FILE_CHECKS = [
+    {"check": "compliance", "expected": "timestamp long, customer_id long, amount double", "max_rate": 0.001},
+    {"check": "null_rate", "column": "event_id", "max_rate": 0.0001},
+    {"check": "null_rate", "column": "timestamp", "max_rate": 0.0001},
+    {"check": "referential", "child_key": "customer_id", "parents": "customer_snapshot", "max_rate": 0.0005},
+    {"check": "volume", "min_rows": 20, "max_rows": 30_000, "severity": "warning"},
+]
+
+DRIFT_CHECKS = [
+    {"check": "mean_drift", "column": "amount", "severity": "critical"},
+    {"check": "stddev_drift", "column": "amount", "severity": "warning"},
+    {"check": "volume_spike", "severity": "warning"},
+]
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +59,45 @@ def gated_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_silver.join(verdicts, "order_date").join(in_gold, "order_date", "left")
 
 
+def _gate(lake: Lake, data_dir: str, layer: str, checks: list[dict]) -> promotion.Gate:
+    suite = configured_suite("transactions", layer, checks, partial(read_table, lake.spark, data_dir))
+    return promotion.Gate(suite, lake["quality.results"], lake["quality.alerts"], as_of=SNAPSHOT_TIME)
+
+
+def silver_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let only those days of landed JSON files into Silver that pass their checks. Returns each day's verdict."""
+    lake = Lake.scratch(spark)
+    bronze, silver = lake["bronze.transactions"], lake["silver.transactions"]
+    bronze.replace_partitions(json_lines_to_bronze(read_table(spark, data_dir, "landing_lines")))
+    gate = _gate(lake, data_dir, "bronze", LANDED_FILE_CHECKS)
+    results = gate.check(bronze.read(), "ingestion_date")
+    passing, order = promotion.open_days(results), ("landed_at", "file_path", "line_no")
+    promotion.refine_load(bronze.read(passing), silver, lake["quarantine.transactions"], passing, gate.suite, order)
+
+    loads = bronze.read().groupBy(F.col("ingestion_date").alias("load_date")).agg(F.count("*").alias("bronze_rows"))
+    in_silver = silver.read().groupBy(utc_date("landed_at").alias("load_date")).agg(*totals())
+    verdicts = promotion.daily_verdicts(results, "load_date")
+    judged = loads.join(verdicts, "load_date").join(in_silver, "load_date", "left")
+    kept = F.zeroifnull("transactions").alias("silver_rows"), or_zero("revenue").alias("silver_amount")
+    return judged.select("load_date", "bronze_rows", "failed_checks", "promoted", *kept)
+
+
+def gold_anomaly_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the days whose amounts drift out of Gold, with alerts. Returns each result and what Gold then holds."""
+    lake = Lake.scratch(spark)
+    gold, gate = lake["gold.store_daily"], _gate(lake, data_dir, "silver", DRIFT_CHECKS)
+    silver = materialize(silver_rows(spark, data_dir).select("event_date", "store_id", "amount"))
+    results = promotion.promote(silver, gate, store_daily, gold)
+
+    in_gold = gold.read().groupBy("event_date").agg(*sum_of_totals())
+    return (
+        results.withColumn("event_date", F.col("scope").cast("date"))
+        .select("event_date", "check_name", "severity", "metric_value", "passed")
+        .join(promotion.daily_verdicts(results, "event_date").select("event_date", "promoted"), "event_date")
+        .join(in_gold.toDF("event_date", "gold_transactions", "gold_revenue"), "event_date", "left")
+    )
+
+
 def bronze_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Bronze and Silver, then replay Bronze with the time units fixed. Returns what changed in Silver."""
     lake = Lake.scratch(spark)
@@ -56,12 +112,12 @@ def bronze_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adhoc_sql(spark: SparkSession, data_dir: str, statement: str = adhoc.STORE_OVERVIEW) -> DataFrame:
     """Run SQL over views of the three layers; by default, one overview of every store across all of them."""
-    bronze = bronze_rows(spark, data_dir)
-    silver = clean_transactions(bronze)
+    lake = Lake.scratch(spark)
+    silver = lake.publish("silver.transactions", silver_rows(spark, data_dir))
     tables = {
-        "bronze.transactions": bronze,
+        "bronze.transactions": bronze_rows(spark, data_dir),
         "silver.transactions": silver,
-        "gold.store_daily": store_daily(silver),
+        "gold.store_daily": lake.publish("gold.store_daily", store_daily(silver)),
         "stores": read_table(spark, data_dir, "stores"),
     }
     return adhoc.run_sql(spark, statement, tables)

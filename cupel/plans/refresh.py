@@ -1,25 +1,26 @@
-"""The scheduled flow from raw exports through Bronze, Silver and the quality gate to Gold.
+"""The scheduled flow from raw exports through Bronze, Silver and the quality gates to Gold.
 
 Each stage reads what the one before it stored, works only on the dates that the new exports touch, and is safe to
-repeat. A finished stage leaves a record, so a run that stops resumes at the stage it had reached.
+repeat. A finished stage leaves a record, so a run that stops resumes at the stage it had reached. Every attempt
+at a stage goes into the run log.
 """
 
 import logging
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
-from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
-from cupel.bronze.batch import dated_by_arrival, load_by_arrival
+from cupel.bronze.batch import load_by_arrival
+from cupel.cdc.erasure import ERASED, anonymized
 from cupel.gold.sales import segment_daily
-from cupel.plans.promotion import open_days
-from cupel.quality.checks import NullRateCheck, ReferentialCheck
-from cupel.quality.results import save_results
+from cupel.monitoring.run_log import Attempt
+from cupel.plans.promotion import Gate, open_days, refine_load
+from cupel.quality.checks import Check, NullRateCheck, ReferentialCheck
 from cupel.quality.runner import Suite
-from cupel.session import run_together
-from cupel.silver.transactions import invalid_transactions, merge_load
+from cupel.session import estimated_bytes
 from cupel.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -37,52 +38,78 @@ class StageRecord:
     dates: list[str]
 
 
+# What a stage read, what it wrote, and the dates that it hands on.
+_Work = tuple[DataFrame, DataFrame, list]
+
+
 @dataclass(frozen=True)
 class Refresh:
-    """One run over whole days of exports. Running the same ``run_id`` again resumes it, or does nothing if done."""
+    """One run over whole days of exports. Running the same ``run_id`` again resumes it, or does nothing if done.
+
+    ``load_checks`` judge each date of Bronze before any of its rows reaches Silver. ``silver_checks`` judge each event
+    date before Gold; they default to filled amounts and known customers, and with none that stage is left out.
+    ``due`` says when stages should be done.
+    """
 
     lake: Lake
     exports: DataFrame
     customers: DataFrame
     run_id: str
     as_of: datetime | None = None
+    load_checks: Sequence[Check] = ()
+    silver_checks: Sequence[Check] | None = None
+    due: Mapping[str, datetime] = field(default_factory=dict)
 
     def run(self, through: str = STAGES[-1]) -> list[StageRecord]:
         """Run the stages that have not finished yet, up to and including ``through``."""
         work = dict(zip(STAGES, (self._load_bronze, self._merge_silver, self._check_silver, self._promote_gold)))
+        if not self._silver_checks():
+            del work["checks"]
+        attempt = Attempt(self.lake, "refresh", self.run_id)
         records: list[StageRecord] = []
-        for stage in STAGES[: STAGES.index(through) + 1]:
+        for stage in (name for name in STAGES[: STAGES.index(through) + 1] if name in work):
             note = self.lake.root / "runs" / quote(self.run_id, safe="") / f"{stage}.json"
             if not note.exists():
-                output, dates = work[stage](records[-1].dates if records else [])
-                note.create_json(asdict(StageRecord(self.run_id, stage, output.count(), sorted(map(str, dates)))))
+                with attempt.stage(stage, self.due.get(stage)) as entry:
+                    source, output, dates = work[stage](records[-1].dates if records else [])
+                    written = output.count()
+                    # Bronze takes every row, so its source needs no count of its own.
+                    read = written if source is self.exports else source.count()
+                    entry.update(rows_read=read, input_bytes=estimated_bytes(source), rows_written=written)
+                    note.create_json(asdict(StageRecord(self.run_id, stage, written, sorted(map(str, dates)))))
             records.append(StageRecord(**note.read_json()))
             log.info("Run %s has %d rows in stage %s", self.run_id, records[-1].row_count, stage)
         return records
 
-    def _load_bronze(self, _: list[str]) -> tuple[DataFrame, list]:
+    def _load_bronze(self, _: list[str]) -> _Work:
         bronze = self.lake["bronze.transactions"]
-        load_by_arrival(self.exports, bronze)
-        load_dates = bronze.partitions_of(dated_by_arrival(self.exports))
-        return bronze.read(load_dates), load_dates
-
-    def _merge_silver(self, load_dates: list[str]) -> tuple[DataFrame, list]:
-        load, silver = self.lake["bronze.transactions"].read(load_dates), self.lake["silver.transactions"]
-        event_dates, _ = run_together(
-            self.lake.spark,
-            partial(merge_load, load, silver),
-            partial(self.lake["quarantine.transactions"].replace_partitions, invalid_transactions(load), load_dates),
-        )
-        return silver.read(event_dates), event_dates
-
-    def _check_silver(self, event_dates: list[str]) -> tuple[DataFrame, list]:
-        checks = [NullRateCheck("amount"), ReferentialCheck("customer_id", self.customers)]
-        rows = self.lake["silver.transactions"].read(event_dates)
-        results = Suite("transactions", "silver", checks).run_by(rows, "event_date", as_of=self.as_of)
-        saved = save_results(results, self.lake["quality.results"], self.run_id, scope="event_date")
-        return saved, open_days(saved)
-
-    def _promote_gold(self, event_dates: list[str]) -> tuple[DataFrame, list]:
+        load_dates = load_by_arrival(self.exports, bronze)
+        return self.exports, bronze.read(load_dates), load_dates
+
+    def _merge_silver(self, load_dates: list) -> _Work:
+        bronze, silver = self.lake["bronze.transactions"], self.lake["silver.transactions"]
+        suite = Suite("transactions", "bronze", self.load_checks) if self.load_checks else None
+        if suite:
+            load_dates = open_days(self._gate(suite, f"{self.run_id}-load").check_stored(bronze, load_dates))
+        load, erased = bronze.read(load_dates), self.lake["silver.erased_customers"]
+        rows, keep = (anonymized(load, erased.read()), [ERASED]) if erased.exists() else (load, [])
+        event_dates = refine_load(rows, silver, self.lake["quarantine.transactions"], load_dates, suite, keep=keep)
+        return load, silver.read(event_dates), event_dates
+
+    def _check_silver(self, event_dates: list[str]) -> _Work:
+        silver, suite = self.lake["silver.transactions"], Suite("transactions", "silver", self._silver_checks())
+        saved = self._gate(suite, self.run_id).check_stored(silver, event_dates)
+        return silver.read(event_dates), saved, open_days(saved)
+
+    def _promote_gold(self, event_dates: list[str]) -> _Work:
         gold, rows = self.lake["gold.segment_daily"], self.lake["silver.transactions"].read(event_dates)
         gold.replace_partitions(segment_daily(rows, self.customers), event_dates)
-        return gold.read(event_dates), event_dates
+        return rows, gold.read(event_dates), event_dates
+
+    def _silver_checks(self) -> Sequence[Check]:
+        if self.silver_checks is None:
+            return [NullRateCheck("amount"), ReferentialCheck("customer_id", self.customers)]
+        return self.silver_checks
+
+    def _gate(self, suite: Suite, run_id: str) -> Gate:
+        return Gate(suite, self.lake["quality.results"], self.lake["quality.alerts"], run_id, self.as_of)

@@ -1,4 +1,4 @@
-"""Statistical checks that compare each day with the days before it."""
+"""Reports that compare each day with the days before it. To close a gate on drift, see ``BaselineCheck``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from cupel.functions.money import ratio
 from cupel.functions.text import first_name_where
 from cupel.operators.series import TrailingBaseline, exceeds, fill_missing_days
-
-MAX_Z_SCORE = 3
+from cupel.quality.checks import MAX_Z_SCORE
 
 
 def amount_drift(

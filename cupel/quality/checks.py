@@ -11,10 +11,14 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType, TimestampType
+from pyspark.sql.types import LongType, NumericType, StringType, StructType, TimestampType
 
+from cupel.functions.conversion import column_as, comparable_type, convert, is_present
 from cupel.functions.dates import MICROS_PER_HOUR, instant_of_millis, micros_between
+from cupel.functions.money import ratio
 from cupel.functions.text import column_named
+from cupel.operators.series import TrailingBaseline, exceeds
+from cupel.sources.files import CORRUPT_RECORD
 
 # Only a failure whose severity is exactly "critical" blocks promotion.
 CRITICAL, WARNING, INFO = SEVERITIES = ("critical", "warning", "info")
@@ -23,6 +27,10 @@ CRITICAL, WARNING, INFO = SEVERITIES = ("critical", "warning", "info")
 MAX_NULL_RATE = 0.0001
 MAX_ORPHAN_RATE = 0.0005
 MAX_STALENESS_HOURS = 24
+MAX_NONCOMPLIANT_RATE = 0.001
+MAX_Z_SCORE = 3
+
+_HAS_ZONE = r":.*(Z|[+-][0-9:]{2,5})\z"
 
 
 @dataclass(frozen=True)
@@ -33,6 +41,7 @@ class Measured:
     value: Column
     schema: StructType
     as_of: datetime
+    grouped_by: Sequence[str]
 
 
 @dataclass(frozen=True)
@@ -170,7 +179,7 @@ class KeyCheck(ShareCheck):
 
 @dataclass(frozen=True)
 class ReferentialCheck(KeyCheck):
-    """The share of orphans is within a limit. An orphan's key is null or in no parent row."""
+    """The share of orphans is within a limit. An orphan's key is null, unreadable or in no parent row."""
 
     child_key: str
     parents: DataFrame = field(compare=False, repr=False)
@@ -187,8 +196,12 @@ class ReferentialCheck(KeyCheck):
         return column_named(self.child_key)
 
     def with_faults(self, keys: DataFrame) -> DataFrame:
-        parent_keys = self.parents.select(column_named(self.parent_key or self.child_key).alias("_parent")).distinct()
-        matched = keys.join(parent_keys, F.col("_key") == F.col("_parent"), "left")
+        parents = self.parents.select(column_named(self.parent_key or self.child_key).alias("_parent"))
+        key_type, parent_type = keys.schema["_key"].dataType, parents.schema["_parent"].dataType
+        target = comparable_type(key_type, parent_type)
+        parents = parents.select(convert(F.col("_parent"), parent_type, target or parent_type).alias("_parent"))
+        is_parent = convert(F.col("_key"), key_type, target or key_type) == F.col("_parent")
+        matched = keys.join(parents.distinct(), is_parent, "left")
         return matched.withColumn("_faulty", F.when(F.col("_parent").isNull(), F.col("_rows")))
 
 
@@ -230,6 +243,28 @@ class RuleCheck(ShareCheck):
         return F.count_if(~F.expr(self.condition))
 
 
+@dataclass(frozen=True)
+class ComplianceCheck(ShareCheck):
+    """The share of rows that were malformed, or came with a value of an unexpected type, is within a limit."""
+
+    expected: StructType
+    max_rate: float = MAX_NONCOMPLIANT_RATE
+
+    name = "schema_compliance"
+    fault = "noncompliant"
+
+    def measure(self, schema: StructType) -> Column:
+        return F.count_if(~complies(schema, self.expected))
+
+
+def complies(schema: StructType, expected: StructType) -> Column:
+    """Whether a row was a whole record, and each of its expected values is missing or can be read as its type."""
+    verdict = ~is_present(schema, CORRUPT_RECORD)
+    for column in expected:
+        verdict &= column_as(schema, column.name, column.dataType).isNotNull() | ~is_present(schema, column.name)
+    return verdict
+
+
 @dataclass(frozen=True)
 class VolumeCheck(Check):
     """The row count lies within fixed bounds. By default a failure warns and doesn't block."""
@@ -256,8 +291,8 @@ class VolumeCheck(Check):
 class FreshnessCheck(Check):
     """The newest time in a column is at most so many hours before the run's clock.
 
-    Staleness is negative if that time lies ahead, and infinite if there is none. Times without a zone are UTC, and
-    whole numbers are epoch milliseconds.
+    Staleness is negative if that time lies ahead, and infinite if there is none. Times without a zone are UTC, whole
+    numbers are epoch milliseconds, also as text, and values that are no time are ignored.
     """
 
     column: str
@@ -275,8 +310,9 @@ class FreshnessCheck(Check):
         time, data_type = column_named(self.column), schema[self.column].dataType
         if data_type == TimestampType():
             return F.max(time)
-        if data_type == LongType():
-            return F.max(instant_of_millis(time))
+        if isinstance(data_type, NumericType | StringType):
+            from_millis = instant_of_millis(convert(time, data_type, LongType()))
+            return F.max(F.coalesce(from_millis, _instant_of_text(time)) if data_type == StringType() else from_millis)
         return F.concat(F.max(time).cast("timestamp_ntz").cast("string"), F.lit("Z")).cast("timestamp")
 
     def merge(self, partial_values: Column) -> Column:
@@ -292,5 +328,73 @@ class FreshnessCheck(Check):
         )
 
 
+@dataclass(frozen=True)
+class BaselineCheck(Check):
+    """A day's statistic lies within ``max_z`` standard deviations of its values in the preceding calendar days.
+
+    The metric is that distance. It is null, and the check passes, while fewer than half of those days have a value
+    or all values are equal. Such a check needs a run by date that includes the preceding days.
+    """
+
+    lookback_days: int = field(default=14, kw_only=True)
+    max_z: float = field(default=MAX_Z_SCORE, kw_only=True)
+
+    @property
+    def threshold(self) -> float:
+        return self.max_z
+
+    def assess(self, measured: Measured) -> Outcome:
+        if not measured.grouped_by:
+            raise ValueError(f"{self.name} compares days, so it can't check a table as a whole")
+        baseline = TrailingBaseline(*measured.grouped_by, lookback=self.lookback_days, by_calendar=True)
+        score = baseline.z_score(measured.value)
+        details = F.format_string("%s vs a usual %s", measured.value.cast("double"), baseline.mean(measured.value))
+        return Outcome(~exceeds(F.abs(score), self.max_z), score, details)
+
+
+@dataclass(frozen=True)
+class MeanDriftCheck(BaselineCheck):
+    """The mean of a column is close to that of the preceding days."""
+
+    column: str
+
+    @property
+    def name(self) -> str:
+        return f"mean_drift:{self.column}"
+
+    def measure(self, schema: StructType) -> Column:
+        return ratio(F.sum(column_named(self.column)), F.count(column_named(self.column)))
+
+
+@dataclass(frozen=True)
+class SpreadDriftCheck(BaselineCheck):
+    """The sample standard deviation of a column is close to that of the preceding days. By default it only warns."""
+
+    column: str
+    severity: str = field(default=WARNING, kw_only=True)
+
+    @property
+    def name(self) -> str:
+        return f"stddev_drift:{self.column}"
+
+    def measure(self, schema: StructType) -> Column:
+        return F.stddev_samp(column_named(self.column))
+
+
+@dataclass(frozen=True)
+class VolumeSpikeCheck(BaselineCheck):
+    """The row count is close to that of the preceding days. By default it only warns."""
+
+    severity: str = field(default=WARNING, kw_only=True)
+
+    name = "volume_spike"
+
+
+def _instant_of_text(text: Column) -> Column:
+    in_utc = F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
+    is_date = text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}")
+    return F.when(is_date, F.when(text.rlike(_HAS_ZONE), text).otherwise(in_utc).try_cast("timestamp"))
+
+
 def _percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100, whole).cast("decimal(6,3)").cast("string")

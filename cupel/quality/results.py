@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.merges import join_keys
 from cupel.quality.checks import CRITICAL
 from cupel.sources.tables import Table
 
@@ -58,6 +59,12 @@ def save_results(results: DataFrame, history: Table, run_id: str | None = None,
     return history.read([run_id])
 
 
+def raise_alerts(saved: DataFrame, alerts: Table) -> None:
+    """Add one alert per failed check of a saved run, unless that check has already raised one for the same scope."""
+    failed = alerts.admit(saved.where(~F.col("passed")).drop("passed"))
+    alerts.append(join_keys(failed, alerts.read(), ["table", "layer", "check_name", "scope"], "left_anti"))
+
+
 def summarize_by(results: DataFrame, by: Sequence[str]) -> DataFrame:
     """The fields of ``RunSummary`` for each group. Only the details of critical failures are gathered."""
     total, passed = F.count("*"), F.count_if("passed")

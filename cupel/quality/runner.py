@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.dates import as_utc
 from cupel.operators.series import fill_missing_days
-from cupel.quality.checks import Check, KeyCheck, Measured, SchemaCheck
+from cupel.quality.checks import BaselineCheck, Check, KeyCheck, Measured, SchemaCheck
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,11 @@ class Suite:
         if not self.checks:
             raise ValueError(f"The suite for {self.layer}.{self.table} has no checks")
 
+    @property
+    def lookback_days(self) -> int:
+        """How many days before a checked date the rows must reach back."""
+        return max((check.lookback_days for check in self.checks if isinstance(check, BaselineCheck)), default=0)
+
     def run(self, rows: DataFrame, as_of: datetime | None = None) -> DataFrame:
         """Check the rows as a whole."""
         return self._run(rows, [], lambda measured: measured, as_of)
@@ -57,10 +62,11 @@ class Suite:
         results = []
         for checks in _passes(self.checks):
             outcomes = [
-                self._result(check, Measured(row_count, F.col(_value(index)), rows.schema, clock))
+                self._result(check, Measured(row_count, F.col(_value(index)), rows.schema, clock, by))
                 for index, check in enumerate(checks)
             ]
-            results.append(complete(_measure(rows, checks, by)).select(*by, F.inline(F.array(*outcomes))))
+            assessed = complete(_measure(rows, checks, by)).withColumn("_results", F.array(*outcomes))
+            results.append(assessed.select(*by, F.inline_outer("_results")))
         return reduce(DataFrame.union, results)
 
     def _result(self, check: Check, measured: Measured) -> Column:
@@ -83,10 +89,11 @@ def _value(index: int) -> str:
 
 
 def _passes(checks: Sequence[Check]) -> list[list[Check]]:
-    """Group checks into scans. A scan has at most one check of a key, and has it first."""
+    """Group checks into scans. A scan has at most one check of a key, has it first, and then compares no days."""
     keyed = [check for check in checks if isinstance(check, KeyCheck)]
-    others = [check for check in checks if not isinstance(check, KeyCheck)]
-    return [[*keyed[:1], *others], *[[check] for check in keyed[1:]]]
+    compared = [check for check in checks if keyed and isinstance(check, BaselineCheck)]
+    others = [check for check in checks if not isinstance(check, KeyCheck) and check not in compared]
+    return [scan for scan in ([*keyed[:1], *others], *[[check] for check in keyed[1:]], compared) if scan]
 
 
 def _measure(rows: DataFrame, checks: list[Check], by: list[str]) -> DataFrame:

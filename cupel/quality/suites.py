@@ -12,13 +12,17 @@ from cupel.quality.checks import (
     CRITICAL,
     WARNING,
     Check,
+    ComplianceCheck,
     FreshnessCheck,
+    MeanDriftCheck,
     NullRateCheck,
     ReferentialCheck,
     RuleCheck,
     SchemaCheck,
+    SpreadDriftCheck,
     UniqueCheck,
     VolumeCheck,
+    VolumeSpikeCheck,
 )
 from cupel.quality.results import RunSummary, save_results, summarize
 from cupel.quality.runner import Suite
@@ -37,6 +41,10 @@ _KINDS = {
     "freshness": FreshnessCheck,
     "unique": UniqueCheck,
     "rule": RuleCheck,
+    "compliance": ComplianceCheck,
+    "mean_drift": MeanDriftCheck,
+    "stddev_drift": SpreadDriftCheck,
+    "volume_spike": VolumeSpikeCheck,
 }
 
 

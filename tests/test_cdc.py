@@ -1,13 +1,20 @@
 import json
+from datetime import date
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from cupel.cdc.apply import apply_changes, load_snapshot
 from cupel.cdc.envelopes import change_rules, decode_changes
+from cupel.cdc.erasure import erase_customers
 from cupel.operators.validation import accepted, rejected
 from cupel.schemas import MESSAGE, MONEY, struct_of
-from tests.support import frame, message, rows
+from cupel.upkeep.compaction import compact
+from tests.support import data_files, frame, message, rows, stop_rewrites_half_way, stored_bytes
 
+CHANGE = "customer_id long, lsn long, op string, after struct<segment string>"
 ROW = struct_of(segment=StringType(), balance=MONEY)
 
 
@@ -39,3 +46,38 @@ def test_envelopes_are_read_bare_or_wrapped_and_unreadable_ones_are_set_aside(sp
         (3, ["has_position", "known_operation"]),
         (4, ["has_key", "known_operation"]),
     ]
+
+
+def test_a_hundred_changes_write_as_much_into_a_large_table_as_into_a_small_one(spark, lake):
+    table, written = lake["silver.current_customers"], []
+    for customers in (1_000, 200_000):
+        load_snapshot(spark.range(customers).selectExpr("id AS customer_id", "md5(string(id)) AS segment"), table)
+        before = stored_bytes(table)
+        apply_changes(frame(spark, CHANGE, [(n, customers, "u", {"segment": "new"}) for n in range(100)]), table)
+        assert before.items() <= stored_bytes(table).items()
+        written.append(sum(stored_bytes(table).values()) - sum(before.values()))
+    assert written[1] == pytest.approx(written[0], rel=0.05)
+
+    compact(table)
+    for stored in (table.read(), spark.read.parquet(table.path)):
+        assert rows(stored.groupBy("lsn").count()) == [(None, 199_900), (200_000, 100)]
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_erasure_rewrites_only_the_dates_of_customers_who_stay_deleted(spark, lake, monkeypatch, stopped):
+    silver, register = lake["silver.transactions"], lake["silver.erased_customers"]
+    sales = [(1, 1, "call me", date(2024, 1, 1)), (2, None, "till", date(2024, 1, 1)), (3, 2, "back", date(2024, 1, 2))]
+    silver.overwrite(frame(spark, "record_id long, customer_id long, note string, event_date date", sales))
+    spared = {name for name in data_files(silver) if "01-02" in name}
+    changes = frame(spark, CHANGE, [(1, 1, "d", None), (1, 1, "d", None), (2, 2, "d", None), (2, 3, "c", {})])
+    if stopped:
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            stop_rewrites_half_way(patch, silver)
+            erase_customers(changes, silver, register)
+
+    assert [erase_customers(changes, silver, register) for _ in range(2)] == [1, 0]
+    stored = rows(silver.read(), "record_id", "customer_id", "note", F.col("erased").eqNullSafe(True))
+    assert stored == [(1, None, None, True), (2, None, "till", False), (3, 2, "back", False)]
+    assert spared < data_files(silver)
+    every_file = spark.read.parquet(*map(str, stored_bytes(silver)))
+    assert stopped or every_file.where("customer_id = 1 OR note = 'call me'").isEmpty()

@@ -7,16 +7,18 @@ from cupel.bronze.sql import API_RECORDS
 from cupel.cdc.sql import CURRENT_CUSTOMERS
 from cupel.commands import BLOCKED
 from cupel.monitoring.sql import BREACHES
+from cupel.operators.merges import LAST_BATCH
 from cupel.schemas import MESSAGE
 from cupel.sources.datasets import read_table
 from cupel.sources.segments import SegmentFolder
 from cupel.sources.topics import CUSTOMER_CHANGES
 from cupel.streaming.replay import BY_ARRIVAL, END_OF_TIME, heartbeat
-from cupel.streaming.sql import CUSTOMER_SESSIONS, HOURLY_QUALITY
+from cupel.streaming.sql import CUSTOMER_SESSIONS, HOURLY_QUALITY, REFUND_MATCHES
 from tests.support import ask_duckdb, assert_matches_sql, frame, message, rows, write_file
 
 LIVE_RESULTS = {
     "visits": ("gold.visits", CUSTOMER_SESSIONS),
+    "refunds": ("quality.refund_matches", REFUND_MATCHES),
     "quality": ("quality.hourly_rates", f"FROM ({HOURLY_QUALITY}) WHERE topic IN ('transactions', 'refunds')"),
 }
 
@@ -90,6 +92,32 @@ def test_replay_star_schema_and_clustering(cupel, lake, odd_dir, tmp_path):
     assert changes and json.loads(report)["rows"] == events
 
 
+def test_a_late_refresh_with_its_own_checks_shows_as_a_breach_and_erasure_outlasts_a_replay(
+    cupel, lake, odd_dir, tmp_path
+):
+    place, silver = f"--lake {lake.root.path}", lake["silver.transactions"]
+    checks = write_file(tmp_path / "checks.json", json.dumps([{"check": "volume_spike"}]))
+    options = f"--run-id 1 --due 2024-03-01T06:00 --load-checks {checks} --silver-checks {checks}"
+    cupel(f"load-customers {place} --source {odd_dir}/customer_snapshot.parquet")
+    cupel(f"refresh {place} --source {odd_dir}/raw_transactions.parquet {options}")
+    saved = lake["quality.results"].read().select("layer", "check_name").distinct()
+    assert rows(saved) == [("bronze", "volume_spike"), ("silver", "volume_spike")]
+    assert "refresh_gold" in cupel(f"breaches {place}")[1]
+
+    log = write_file(tmp_path / "log.json", '{"customer_id":1,"lsn":1,"op":"d","after":{"segment":""}}')
+    named = silver.read().where("customer_id = 1").count()
+    assert json.loads(cupel(f"erase-customers {place} --source {log}")[1]) == {"erased_rows": named}
+    cupel(f"replay {place} --since 1970-01-01")
+    assert silver.read().where("customer_id = 1").isEmpty() and silver.read().where("erased").count() >= named > 0
+
+
+def test_backfill_from_dated_folders(cupel, lake, tmp_path):
+    write_file(tmp_path / "csv/dt=2024-01-02/a.csv", "event_id", "e")
+    bronze = lake["bronze.transactions"]
+    cupel(f"backfill-folders --sources {tmp_path}/csv --target {bronze.path} --first 2024-01-01 --last 2024-01-31")
+    assert bronze.partitions() == ["2024-01-02"]
+
+
 def test_hourly_exports_and_saved_responses(cupel, lake, odd_dir):
     cupel(f"ingest-hourly --lake {lake.root.path} --source {odd_dir}/raw_transactions.parquet")
     assert lake["bronze.hourly_transactions"].read().count() == 565
@@ -117,13 +145,13 @@ def test_watch_a_folder(cupel, lake, tmp_path):
 
 
 @pytest.mark.parametrize("job", LIVE_RESULTS)
-def test_a_live_job_keeps_its_state_on_disk(cupel, spark, lake, odd_dir, archive, live, tmp_path, job):
+def test_a_live_job_keeps_any_state_on_disk(cupel, spark, lake, odd_dir, archive, live, tmp_path, job):
     cupel(f"load-customers --lake {lake.root.path} --source {odd_dir}/customer_snapshot.parquet")
     archive.publish(read_table(spark, odd_dir, "topic_messages").union(heartbeat(spark, END_OF_TIME)), BY_ARRIVAL)
     cupel(f"stream {job} {live}")
     output, statement = LIVE_RESULTS[job]
-    assert_matches_sql(lake[output].read().drop("batch_id"), odd_dir, statement)
-    assert any((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
+    assert_matches_sql(lake[output].read().drop("batch_id", "arrival_date", LAST_BATCH), odd_dir, statement)
+    assert any((tmp_path / "checkpoint" / "state").rglob("*.changelog")) == (job != "quality")
 
 
 def test_changes_from_files_and_then_from_a_topic(cupel, spark, lake, odd_dir, archive, live):

@@ -11,6 +11,7 @@ from cupel.gold import sql as gold_sql
 from cupel.monitoring import queries as monitoring
 from cupel.monitoring import sql as monitoring_sql
 from cupel.operators import joins, windows
+from cupel.plans import queries as plans
 from cupel.quality import queries as quality
 from cupel.quality import sql as quality_sql
 from cupel.quality.suites import silver_transactions_suite
@@ -52,6 +53,18 @@ def test_a_message_is_parsed_once_however_many_filters_follow(spark, odd_dir):
     assert physical_plan(monitoring.reconcile_batch_stream(spark, odd_dir)).count("from_json") == 1
 
 
+def test_ad_hoc_sql_reads_stored_silver_and_gold_instead_of_deduplicating_again(spark, odd_dir, no_broadcasts):
+    result = plans.adhoc_sql(spark, odd_dir)
+    assert "Window" not in operators(result) and physical_plan(result).count("raw_transactions.parquet") == 1
+
+
+def test_the_star_schema_finds_hot_keys_without_deduplicating_again(spark, odd_dir, no_broadcasts, monkeypatch):
+    sampled = []
+    monkeypatch.setattr(joins, "_hot_key_hashes", lambda facts, _: sampled.extend(operators(facts)) or [])
+    gold.gold_star_schema(spark, odd_dir)
+    assert "Scan" in sampled and "Window" not in sampled
+
+
 AT_SCALE = {
     cdc.cdc_history: cdc_sql.CUSTOMER_VERSIONS,
     cdc.cdc_point_in_time: cdc_sql.ATTRIBUTES_AT_ORDER_TIME,

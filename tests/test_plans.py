@@ -1,12 +1,15 @@
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
 from cupel.bronze.batch import dated_by_arrival, load_by_arrival
+from cupel.monitoring import sla
+from cupel.monitoring.run_log import Attempt, read_run_log
 from cupel.plans.corrections import fix_time_units, replay_bronze, restate_totals, update_totals
 from cupel.plans.promotion import promote_orders
 from cupel.plans.refresh import STAGES, Refresh
+from cupel.quality.checks import MeanDriftCheck, NullRateCheck
 from cupel.silver.transactions import clean_transactions
 from cupel.sources.location import Location
 from tests.support import at, data_files, frame, millis, rows
@@ -74,6 +77,58 @@ def test_the_next_refresh_applies_corrections_and_finished_stages_are_not_run_ag
     assert gold_files < data_files(lake["gold.segment_daily"])
 
 
+def test_a_load_that_fails_its_checks_stays_in_bronze_and_changes_nothing_in_silver(spark, lake, customers):
+    good = exports(spark, "2024-01-03", (1, "a", MONDAY, 5.0, 1))
+    bad = exports(spark, "2024-01-04", (2, "a", MONDAY, 500.0, 1), (3, None, MONDAY, 1.0, 1))
+    Refresh(lake, good.union(bad), customers, "1", load_checks=[NullRateCheck("event_id")], silver_checks=[]).run()
+    assert lake["bronze.transactions"].read().count() == 3
+    assert rows(lake["silver.transactions"].read(), "record_id") == [(1,)]
+    assert rows(lake["gold.segment_daily"].read(), "revenue") == [(5,)]
+    saved = rows(lake["quality.results"].read(), "layer", "scope", "passed")
+    assert saved == [("bronze", "2024-01-03", True), ("bronze", "2024-01-04", False)]
+
+
+def test_drift_against_stored_days_keeps_a_new_day_out_of_gold_and_alerts_once(spark, lake, customers):
+    def refresh(run_id, landed, amounts):
+        sales = [(day, f"e{day}", millis(f"2024-02-{day:02}"), amount, 1) for day, amount in amounts.items()]
+        Refresh(lake, exports(spark, landed, *sales), customers, run_id, silver_checks=[MeanDriftCheck("amount")]).run()
+
+    refresh("history", "2024-02-12", {day: 10.0 + day % 2 for day in range(5, 13)})
+    for run_id in ("night", "rerun"):
+        refresh(run_id, "2024-02-13", {13: 100.0})
+    assert lake["gold.segment_daily"].partitions()[-1] == "2024-02-12"
+    assert lake["quality.results"].read().count() == 10
+    alerts = rows(lake["quality.alerts"].read(), "scope", "check_name", "severity", "details")
+    assert alerts == [("2024-02-13", "mean_drift:amount", "critical", "100.0 vs a usual 10.5")]
+
+
+def test_a_refresh_does_not_bring_back_an_erased_customer(spark, lake, customers):
+    lake["silver.erased_customers"].overwrite(customers.select("customer_id"))
+    load = exports(spark, "2024-01-03", (1, "a", MONDAY, 5.0, 1), (2, "b", MONDAY, 5.0, 2))
+    Refresh(lake, load, customers, "1").run(through="silver")
+    assert rows(lake["silver.transactions"].read(), "customer_id", "erased") == [(None, True), (2, False)]
+
+
+def test_the_service_level_reports_read_the_run_log_and_see_a_stage_that_has_not_ended(lake):
+    now = datetime.now(UTC)
+    assert rows(read_run_log(lake)) == []
+    first = Attempt(lake, "refresh", "night/1")
+    with first.stage("bronze", now - timedelta(hours=1)) as entry:
+        entry.update(rows_written=3)
+    with pytest.raises(ZeroDivisionError), first.stage("silver", now):
+        raise ZeroDivisionError
+
+    with Attempt(lake, "refresh", "night/1").stage("silver", now):
+        log, later = read_run_log(lake), now + timedelta(hours=1)
+        assert rows(log, "attempt", "stage", "status", "rows_written", "error") == [
+            (1, "bronze", "success", 3, None),
+            (1, "silver", "failed", None, "ZeroDivisionError()"),
+            (2, "silver", "running", None, None),
+        ]
+        late = rows(sla.breaches(log, later), "job", "still_open")
+        assert late == [("refresh_bronze", False), ("refresh_silver", True)]
+
+
 def test_restating_replaces_a_corrected_row_and_a_repeat_changes_nothing(spark, lake):
     tables = lake["silver.transactions"], lake["gold.store_daily"]
     early = exports(spark, "2024-01-03", (1, "a", MONDAY, 5.0, 1), (2, "b", TUESDAY, 6.0, 1))

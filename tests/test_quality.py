@@ -3,9 +3,13 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql.types import StructType
 
+from cupel.bronze.batch import ingest_batch
+from cupel.operators.joins import orphans
 from cupel.quality.anomalies import amount_drift, volume_spikes
 from cupel.quality.checks import (
+    ComplianceCheck,
     FreshnessCheck,
+    MeanDriftCheck,
     NullRateCheck,
     ReferentialCheck,
     RuleCheck,
@@ -17,7 +21,8 @@ from cupel.quality.results import RunSummary, save_results, summarize
 from cupel.quality.runner import Suite
 from cupel.quality.suites import configured_suite, run_and_save
 from cupel.sources.datasets import read_tables
-from tests.support import at, frame, in_order, millis, rows
+from cupel.sources.files import read_source
+from tests.support import at, frame, in_order, millis, rows, write_file
 
 NOW = at("2024-03-01")
 INFINITE = float("inf")
@@ -174,3 +179,44 @@ def test_drift_finds_a_scaled_day_and_a_wider_day(spark):
 def test_freshness_reads_epoch_milliseconds_and_ignores_those_outside_the_calendar(spark):
     records = frame(spark, "timestamp long", [(millis("2024-02-29T21:00"),), (2**62,), (None,)])
     assert outcome(FreshnessCheck("timestamp"), records) == (True, 3.0, "Latest event 3.0h ago (SLA: 24h)")
+
+
+# Some of these values are spoilt on purpose.
+DIRTY_FILES = {
+    "a.json": [
+        f'{{"event_id":"a","customer_id":1,"timestamp":{millis("2024-02-29T12:00")}}}',
+        '{"event_id":"b","customer_id":"C-1","timestamp":"n/a"}',
+        '{"event_id":"c","customer_id":"1","timestamp":"5"}',
+        '{"event_id":"d","customer_id":404,"timestamp":99999999999999999999}',
+    ],
+    "a.csv": ["event_id,customer_id,timestamp", f"a,1,{millis('2024-02-29T12:00')}", "b,C-1,n/a", "c,1,5", "d,404,"],
+}
+
+
+@pytest.mark.parametrize("name", DIRTY_FILES)
+def test_checks_give_exact_results_on_dirty_files_and_on_their_bronze(spark, lake, tmp_path, name):
+    source, customers = write_file(tmp_path / name, *DIRTY_FILES[name]), frame(spark, "customer_id long", [(1,)])
+    ingest_batch(source, lake["bronze.transactions"], "2024-03-01")
+    for records in (read_source(spark, source), lake["bronze.transactions"].read()):
+        assert outcome(ReferentialCheck("customer_id", customers), records)[:2] == (False, 0.5)
+        assert outcome(FreshnessCheck("timestamp"), records)[:2] == (True, 12.0)
+        assert outcome(ComplianceCheck(customers.schema), records)[:2] == (False, 0.25)
+        assert rows(orphans(records, "customer_id", customers), "event_id") == [("b",), ("d",)]
+
+
+@pytest.mark.parametrize("newest", ["2024-02-29T12:00:00", "2024-02-29 14:00:00+02:00", "2024-02-29T12:00:00Z"])
+def test_freshness_reads_times_from_text_and_ignores_other_text(spark, newest):
+    times = frame(spark, "time string", [(newest,), ("2024-02-29",), ("soon",), ("2024-99-99",), (None,)])
+    assert outcome(FreshnessCheck("time"), times)[:2] == (True, 12.0)
+
+
+def test_drift_compares_with_calendar_days_and_shares_a_suite_with_other_checks(spark):
+    days = [(date(2024, 1, day), amount, 1) for day, amount in ((1, 1.0), (2, 3.0), (3, 2.0), (4, 6.0), (9, 99.0))]
+    checks = [MeanDriftCheck("amount", lookback_days=4), UniqueCheck(["key"]), NullRateCheck("amount")]
+    suite, records = Suite("t", "silver", checks), frame(spark, "day date, amount double, key int", days)
+    results = suite.run_by(records, "day")
+    drift = rows(results.where("check_name = 'mean_drift:amount'"), "day", "metric_value", "passed")
+    assert [row[1:] for row in drift] == [(None, True), (None, True), (0.0, True), (4.0, False), (None, True)]
+    assert results.count() == 15
+    with pytest.raises(ValueError, match="compares days"):
+        suite.run(records)

@@ -65,6 +65,7 @@ STATEMENTS = {
     gold.gold_star_schema: gold_sql.STAR_FACTS,
     gold.gold_repair_unknown: gold_sql.EARLY_ORDERS,
     gold.gold_metrics: gold_sql.SEGMENT_METRICS,
+    gold.gold_net_revenue: gold_sql.NET_REVENUE,
     gold.gold_rollup: gold_sql.SALES_CUBE,
     gold.gold_revenue_trend: gold_sql.REVENUE_TREND,
     gold.gold_top_products: gold_sql.TOP_PRODUCTS,
@@ -74,9 +75,12 @@ STATEMENTS = {
     gold.gold_cohort_retention: gold_sql.COHORT_RETENTION,
     plans.daily_refresh: plans_sql.GATED_SEGMENT_TOTALS,
     plans.gated_promotion: plans_sql.ORDER_PROMOTIONS,
+    plans.silver_load_gate: plans_sql.GATED_LOADS,
+    plans.gold_anomaly_gate: plans_sql.DRIFT_VERDICTS,
     plans.bronze_replay: plans_sql.REPLAY_CHANGES,
     plans.adhoc_sql: plans_sql.STORE_OVERVIEW,
     cdc.cdc_apply: cdc_sql.CURRENT_CUSTOMERS,
+    cdc.cdc_erase_customers: cdc_sql.ANONYMIZED_SALES,
     cdc.cdc_history: cdc_sql.CUSTOMER_VERSIONS,
     cdc.cdc_point_in_time: cdc_sql.ATTRIBUTES_AT_ORDER_TIME,
     cdc.cdc_chain_audit: cdc_sql.BROKEN_LINKS,
