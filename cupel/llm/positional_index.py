@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from cupel.operators.joins import lookup
 from cupel.sources.scratch import materialize
 
-# A word is a run of ASCII letters, ASCII digits and characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, ASCII digits and characters beyond ASCII. The separators are listed one by one,
+# because Java looks single characters up in a table but tries ranges in turn.
+_WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 
 # Shuffling a list that is so many times longer than the shortest costs more than the places that it would rule out.
 _MAX_LIST_RATIO = 1_000
