@@ -8,17 +8,17 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from cupel.bronze.flags import is_flagged, with_flags
 from cupel.functions.conversion import with_types
 from cupel.functions.dates import as_date, date_range, during, utc_date, utc_hour
-from cupel.schemas import TRANSACTION, subset
+from cupel.schemas import TRANSACTION, struct_of, subset
 from cupel.session import estimated_bytes
 from cupel.sources.files import SOURCE_FILE, detect_format, read_as_received, read_source
 from cupel.sources.inventory import path_below
 from cupel.sources.location import Location, escape_glob
-from cupel.sources.tables import SMALL_WRITE_BYTES, Table
+from cupel.sources.tables import SMALL_WRITE_BYTES, Table, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -147,10 +147,8 @@ def backfill_folders(
             rows = to_bronze(records, day, types)
             # Admitting one source's columns lets the next source take the same types.
             loads.append(target.admit(rows if load_id is None else rows.withColumn("_load_id", F.lit(load_id))))
-    if loads:
-        target.replace_partitions(reduce(_union, loads), days, clustered=True)
-    else:
-        target.clear_partitions(days)
+    nothing = no_rows(target.spark, struct_of(**{SOURCE_FILE: StringType()}))
+    target.replace_partitions(reduce(_union, loads or [to_bronze(nothing, F.lit(days[0]))]), days, clustered=True)
 
 
 def _days(first: date | str, last: date | str) -> list[date]:

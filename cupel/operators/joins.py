@@ -35,16 +35,25 @@ def lookup(
     # The task number, unlike a random salt, sends a row to the same place when its task is run again.
     salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = facts.withColumn("_salt", salt)
-    return salted.join(dimension.withColumn("_salt", every_salt), [key, "_salt"], how).drop("_salt")
+    name = unused_name("_salt", facts, dimension)
+    return facts.withColumn(name, salt).join(dimension.withColumn(name, every_salt), [key, name], how).drop(name)
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column, with as many underscores appended as it takes to differ from all of theirs."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def orphans(children: DataFrame, child_key: str, parents: DataFrame, parent_key: str | None = None) -> DataFrame:
     """The child rows whose key is null or in no parent row. Text is read as the other side's type, or else is null."""
     sides = [(children.schema, child_key), (parents.schema, parent_key or child_key)]
     target = comparable_type(*(schema[name].dataType for schema, name in sides))
-    child, parent = (column_as(schema, name, target or schema[name].dataType).alias("_key") for schema, name in sides)
-    return lookup(children.select("*", child), parents.select(parent), "_key", "left_anti").drop("_key")
+    key = unused_name("_key", children)
+    child, parent = (column_as(schema, name, target or schema[name].dataType).alias(key) for schema, name in sides)
+    return lookup(children.select("*", child), parents.select(parent), key, "left_anti").drop(key)
 
 
 def _hot_key_hashes(facts: DataFrame, key: str) -> list[int]:

@@ -3,12 +3,15 @@ import json
 import pytest
 
 from cupel import cli
+from cupel.bronze.flags import with_flags
 from cupel.bronze.sql import API_RECORDS
 from cupel.cdc.sql import CURRENT_CUSTOMERS
 from cupel.commands import BLOCKED
 from cupel.monitoring.sql import BREACHES
 from cupel.operators.merges import LAST_BATCH
+from cupel.plans.corrections import fix_time_units
 from cupel.schemas import MESSAGE
+from cupel.silver.transactions import clean_transactions
 from cupel.sources.datasets import read_table
 from cupel.sources.segments import SegmentFolder
 from cupel.sources.topics import CUSTOMER_CHANGES
@@ -108,7 +111,9 @@ def test_a_late_refresh_with_its_own_checks_shows_as_a_breach_and_erasure_outlas
     named = silver.read().where("customer_id = 1").count()
     assert json.loads(cupel(f"erase-customers {place} --source {log}")[1]) == {"erased_rows": named}
     cupel(f"replay {place} --since 1970-01-01")
-    assert silver.read().where("customer_id = 1").isEmpty() and silver.read().where("erased").count() >= named > 0
+    replayed = clean_transactions(with_flags(fix_time_units(lake["bronze.transactions"].read())))
+    assert rows(silver.read().where("erased"), "record_id") == rows(replayed.where("customer_id = 1"), "record_id")
+    assert named and silver.read().where("customer_id = 1").isEmpty()
 
 
 def test_backfill_from_dated_folders(cupel, lake, tmp_path):
