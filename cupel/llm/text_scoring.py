@@ -2,7 +2,7 @@
 
 A text's tokens are its words, with A to Z in lower case, and one end. The most frequent tokens are symbols of a
 log-bilinear model. Any other token stands for the symbol of its ending, whose probability is divided among the tokens
-with that ending by their discounted counts; the discounts go to "an unseen word with this ending".
+with that ending by their counts plus one. An unseen word has the count 0, and so is the least likely.
 
 All counts are exact. Tasks get those of a bounded number of common tokens, and the others are joined in by Spark.
 """
@@ -30,7 +30,6 @@ _ENDING_BYTES = 3
 _TOKEN_SYMBOLS = SYMBOLS - _ENDINGS
 
 _MAX_COMMON_BYTES = 64
-_DISCOUNT = 0.75
 
 _SCORES = ("n_tokens", "n_known", "base_score", "score")
 
@@ -62,6 +61,11 @@ class Lexicon:
             totals[_ENDINGS : _ENDINGS + len(own)] = moved
         return cls(common["token"].combine_chunks().cast(pa.large_binary()), common["count"].to_numpy(), tokens, types)
 
+    @property
+    def smoothed_tokens(self) -> np.ndarray:
+        """Each symbol's tokens, with one more of each type and one for the unseen word of each ending."""
+        return self.tokens + self.types + (np.arange(SYMBOLS) < _ENDINGS)
+
     def ranks(self, tokens: pa.Array) -> np.ndarray:
         """Each token's place among the common ones, or -1."""
         return pc.index_in(tokens, self.common).fill_null(-1).to_numpy()
@@ -93,8 +97,8 @@ class TextScorer:
         counts = materialize(counted.groupBy("token", "ending").agg(F.sum("count").alias("count")))
         lexicon = Lexicon.of(counts, max_common)
 
-        # Any ending may turn up in an unseen word. Symbols that no token uses stay as good as impossible.
-        network = LogBilinear.untrained(lexicon.tokens + np.where(np.arange(SYMBOLS) < _ENDINGS, 0.1, 1e-12), seed)
+        # Symbols that no token uses stay as good as impossible.
+        network = LogBilinear.untrained(lexicon.smoothed_tokens + 1e-12, seed)
         for number in range(rounds):
             share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
             train = partial(_weighted_parameters, network, lexicon, [seed, number])
@@ -116,19 +120,13 @@ class TextScorer:
         Ids may be null or repeat, and other columns are ignored.
         """
         texts = documents.select(F.col("doc_id").cast("long"), "text")
-        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        schema += ", rare array<struct<token: binary, if_unseen: double>>"
+        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<binary>"
         drafts = map_batches(texts, partial(_draft_scores, self.network, self.lexicon), schema, "text")
         drafts = materialize(drafts.withColumn("row", F.monotonically_increasing_id()))
 
-        count = F.col("count")
-        rare = drafts.select("row", F.inline("rare")).join(self.counts, "token", "left")
-        additions = rare.select(
-            "row",
-            count.isNotNull().cast("long").alias("n_known"),
-            F.log10(count + 1).alias("base_score"),
-            F.coalesce(F.log10(count - _DISCOUNT), "if_unseen").alias("score"),
-        )
+        known = drafts.select("row", F.explode("rare").alias("token")).join(self.counts, "token")
+        gain = F.log10(F.col("count") + 1)
+        additions = known.select("row", F.lit(1).alias("n_known"), gain.alias("base_score"), gain.alias("score"))
         parts = drafts.drop("rare").unionByName(additions, allowMissingColumns=True)
         sums = [F.sum(name).alias(name) for name in _SCORES]
         return parts.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *sums).drop("row")
@@ -168,19 +166,15 @@ def _weighted_parameters(
 
 
 def _draft_scores(network: LogBilinear, lexicon: Lexicon, batches: Batches) -> Batches:
-    """Scores that lack only the terms which depend on the counts of ``rare`` tokens."""
+    """Scores that take the ``rare`` tokens, whose counts the task doesn't have, for unseen."""
     log_total = math.log10(lexicon.tokens.sum() + lexicon.types.sum() + 1)
     common_counts = np.append(lexicon.counts, 0)
     for batch in batches:
         tokens = _tokenize(batch["text"])
         symbols, counts = lexicon.symbols(tokens.distinct), common_counts[lexicon.ranks(tokens.distinct)]
         of_symbols = network.log_probabilities(symbols[tokens.codes], tokens.bounds) / math.log(10)
-        share = np.where(counts > 0, counts - _DISCOUNT, 1) / (lexicon.tokens[symbols] + 1)
-        within_symbol = np.where(symbols < _ENDINGS, np.log10(share), 0)
-
-        if_unseen = np.log10(_DISCOUNT * lexicon.types[symbols] + 1)
-        entries = pa.StructArray.from_arrays([tokens.distinct.cast(pa.binary()), if_unseen], ["token", "if_unseen"])
-        rare = entries.take(tokens.codes[counts[tokens.codes] == 0])
+        within_symbol = np.log10((counts + 1) / lexicon.smoothed_tokens[symbols])
+        rare = tokens.distinct.cast(pa.binary()).take(tokens.codes[counts[tokens.codes] == 0])
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

@@ -58,6 +58,13 @@ def test_the_model_learns_the_order_of_words(spark):
     assert base == pytest.approx(reversed_base) and in_order_score > base / 2 > reversed_score
 
 
+def test_of_rare_words_with_one_ending_an_unseen_one_is_the_least_likely(spark):
+    frequent = " ".join(f"w{n}" for n in range(SYMBOLS))
+    scorer = TextScorer.fit(documents(spark, enumerate([frequent] * 3 + ["walking walking talking"])), rounds=1)
+    scored = rows(scorer.score(documents(spark, enumerate(["walking", "talking", "balking"]))), "doc_id", "score")
+    assert [10 ** (score - scored[-1][1]) for _, score in scored] == pytest.approx([3, 2, 1], rel=1e-4)
+
+
 def test_counts_are_exact_for_odd_rows_and_scores_do_not_depend_on_where_counts_are_looked_up(spark):
     training = [*odd_documents(), (30, "x" * 500)]
     records = [*training, (31, f"{prose('held out', 500)} unseen {'y' * 500}")]
