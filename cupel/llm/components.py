@@ -4,6 +4,8 @@ A table of links has the columns ``node`` and ``parent``. Tasks reduce what they
 anything is shuffled, so a group of copies costs as many links as it has members.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,10 +28,10 @@ def components(links: DataFrame) -> DataFrame:
     Kiveris et al., "Connected components in MapReduce and beyond", 2014. No step adds links, and each is written to
     shared storage. The given links are read twice, so they should be stored.
     """
-    links = links.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
-    links = links.where(F.col("node") != F.col("parent"))
     tasks = links.count() // _LINKS_PER_TASK + 1
     by_node = (tasks, "node") if tasks > shuffle_partitions(links.sparkSession) else ("node",)
+    # However many links a node has, a batch passes on only one from it, and that leads to a smaller node.
+    links = map_batches(links.select("node", "parent"), _unite_each_batch, LINKS)
     while True:
         forest = materialize(map_batches(links.repartition(*by_node), _unite_partition, LINKS))
         mentions = forest.union(forest.select("parent", F.lit(None)))
@@ -68,8 +70,13 @@ def spanning_links(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.T
     return pa.table({"node": nodes, "parent": nodes[roots]}).filter(nodes != nodes[roots])
 
 
-def _unite_partition(batches: Batches) -> Batches:
+def _unite_partition(batches: Iterable[pa.RecordBatch]) -> Batches:
     if gathered := list(batches):
         links = pa.Table.from_batches(gathered)
         ends = np.concatenate([links["node"].to_numpy(), links["parent"].to_numpy()])
-        yield from spanning_links(ends, *np.arange(len(ends)).reshape(2, -1)).to_batches()
+        yield from spanning_links(ends, *np.arange(len(ends)).reshape(2, len(links))).to_batches()
+
+
+def _unite_each_batch(batches: Batches) -> Batches:
+    for batch in batches:
+        yield from _unite_partition([batch])
