@@ -36,12 +36,12 @@ def link_groups(
     ``sets`` has each key's ``node`` and its distinct ``elements``, packed as 64-bit numbers. All should be stored.
     """
     least = Fraction(str(threshold))
-    chunks = members.groupBy("pivot").agg(_chunks(_weight(), chunk_elements).alias("chunks"))
+    chunks = members.groupBy("pivot").agg(_chunks(_weight(chunk_elements), chunk_elements).alias("chunks"))
     large = materialize(chunks.where(F.col("chunks") > 1))
     large_count = large.count()
 
     dealt = lookup(members, large, "pivot", dimension_rows=large_count).fillna({"chunks": 1})
-    tiles = F.when(F.col("set_key") == F.col("pivot"), _below("chunks")).otherwise(F.array(_one_of("chunks")))
+    tiles = F.when(F.col("set_key") == F.col("pivot"), _below(F.col("chunks"))).otherwise(F.array(_one_of("chunks")))
     found = _link_tiles(dealt.select("pivot", "set_key", F.explode(tiles).alias("tile")), sets, least)
     forest = components(known.union(found))
     if not large_count:
@@ -53,16 +53,17 @@ def link_groups(
     return components(forest.union(found))
 
 
-def _weight() -> Column:
-    return F.sum(F.col("size") + _SET_OVERHEAD)
+def _weight(chunk_elements: int) -> Column:
+    """Aggregate: the room that sets take. A set is never cut, so a huge one would only add empty chunks."""
+    return F.sum(F.least(F.col("size") + _SET_OVERHEAD, F.lit(chunk_elements // 2)))
 
 
 def _chunks(weight: Column, chunk_elements: int) -> Column:
     return F.ceil(weight / chunk_elements)
 
 
-def _below(count: Column | str) -> Column:
-    return F.sequence(F.lit(0), (F.col(count) if isinstance(count, str) else count) - 1)
+def _below(count: Column) -> Column:
+    return F.sequence(F.lit(0), count - 1)
 
 
 def _one_of(chunks: str) -> Column:
@@ -136,7 +137,7 @@ def _elements_held_elsewhere(sets: DataFrame, shards: int) -> DataFrame:
 
 def _straggler_tiles(contenders: DataFrame, chunk_elements: int) -> DataFrame:
     """Pair each chunk of stragglers with every other chunk. Chunks of the largest component needn't meet each other."""
-    weights = contenders.groupBy("pivot", "component_id").agg(_weight().alias("weight"))
+    weights = contenders.groupBy("pivot", "component_id").agg(_weight(chunk_elements).alias("weight"))
     layouts = weights.groupBy("pivot").agg(
         F.max(F.struct("weight", "component_id"))["component_id"].alias("main"),
         _chunks(F.max("weight"), chunk_elements).alias("main_chunks"),
