@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code inside Spark tasks, a bounded amount of text at a time."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -110,7 +111,7 @@ def _ship_package(context: SparkContext) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = scratch_folder(SparkSession.active(), "code") / f"{package.name}-modules.zip"
+    target = scratch_folder(SparkSession.active(), "code") / f"{package.name}-{uuid.uuid4().hex}.zip"
     stream = target.file_system.create(target.hadoop_path, False)
     try:
         stream.write(content.getvalue())

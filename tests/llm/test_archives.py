@@ -32,7 +32,7 @@ def store(path, records):
 @pytest.mark.parametrize("version", [1, 2])
 def test_records_are_read_by_their_versions_fields_and_their_declared_lengths(version):
     lookalike = b"\nhttp://example.org/fake 192.0.2.1 19961104142103 text/html 3\n\xff\x00\r\n\r\n"
-    captures = [("http://example.org/a b", "19961104142103", HEAD + lookalike), ("dns:example.org", "199611041421", b"")]
+    captures = [("http://example.org/a b", "19961104142103", HEAD + lookalike), ("dns:example", "199611041421", b"")]
     _, page, lookup = read_arc(io.BytesIO(b"".join(arc(version, *captures))))
     assert (page.url, page.address, page.date) == ("http://example.org/a%20b", "192.0.2.1", "1996-11-04T14:21:03Z")
     assert (page.content_type, page.block.http_headers, page.block.payload) == ("text/html", HEAD, lookalike)

@@ -47,7 +47,8 @@ def test_unseen_texts_are_identified_in_any_case_and_between_any_symbols(spark,
 
 def test_a_narrow_margin_is_rejected_and_the_whole_text_counts(spark, identifier):
     kk, zz = prose(0, 3_000, SYLLABLES["kk"]), prose(0, 3_000, SYLLABLES["zz"])
-    found = identified(spark, identifier, ["梦里花落知多少", f"{kk} {zz[: len(zz) // 2]}", f"{kk} {zz * 9}"], min_margin=0.1)
+    texts = ["梦里花落知多少", f"{kk} {zz[: len(zz) // 2]}", f"{kk} {zz * 9}"]
+    found = identified(spark, identifier, texts, min_margin=0.1)
     assert [accepted for *_, accepted in found] == [False, False, True]
     assert found[0][:2] == ("kk", 0) and found[2][0] == "zz"
 

@@ -12,6 +12,7 @@ from cupel.llm import queries, set_links, sql
 from cupel.llm.components import LINKS, components
 from cupel.llm.minmax_hash import MinMaxHash
 from cupel.llm.texts import split_words
+from cupel.operators import joins
 from cupel.session import settings as spark_settings
 from tests.llm.support import documents, odd_documents, prose, smallest_reachable, words_in
 from tests.support import assert_matches_sql, frame, in_order, rows
@@ -90,7 +91,7 @@ def test_sets_that_only_share_boilerplate_are_not_paired_across_chunks(spark, mo
     assert paired == [0]
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, monkeypatch):
     nameless, long = odd_documents()[5][1], odd_documents()[-1][1]
     records = [*odd_documents(), (9, "WORD"), (10, nameless), (11, edited(long, 0, 20)), (12, prose("other", 30))]
     linked = {9: 4, 11: -(2**63), 12: 8}
@@ -98,6 +99,7 @@ def test_odd_rows(spark):
     expected = [(n, len(shingles(text)), linked.get(n, n), n not in linked) for n, text in records]
     assert rows(MinMaxHash().groups(given)) == in_order(expected)
 
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     kept = MinMaxHash().drop_duplicates(given)
     assert kept.columns == given.columns
     assert rows(kept.where("_salt = 'extra'"), "doc_id", "text") == in_order({r for r in records if r[0] not in linked})

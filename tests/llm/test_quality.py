@@ -55,7 +55,7 @@ def test_calibration_pools_the_bins_whose_labels_do_not_rise():
 
 
 def test_noisy_labels_give_probabilities_near_their_true_rates(spark, examples):
-    flipped = examples.withColumn("label", F.when(F.col("doc_id") % 10 < 2, 1 - F.col("label")).otherwise(F.col("label")))
+    flipped = examples.withColumn("label", F.expr("if(doc_id % 10 < 2, 1 - label, label)"))
     texts = [*(prose(seed, 100) for seed in range(500, 530)), *map(junk, range(500, 530))]
     found = np.reshape(scores(spark, QualityClassifier.fit(flipped), texts), (2, -1))
     assert found.mean(axis=1) == pytest.approx([0.8, 0.2], abs=0.1)
