@@ -15,6 +15,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.llm.texts import bounds_of
 from cupel.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -23,8 +24,9 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 2 << 20
 
 # Work that is done once per distinct word needs less memory per byte, and gains from seeing more text at a time.
-WIDE_SLICE_BYTES = 8 << 20
+WIDE_SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SUMMED_PER_ROW = 2_048
 
 
@@ -39,7 +41,7 @@ def map_batches(
 
     With ``sliced_by``, each batch holds about ``slice_bytes`` in that text or binary column. No value is cut.
     """
-    _ship_package(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
 
     def sliced(batches: Batches) -> Batches:
         return function(batch[part] for batch in batches for part in _slices(batch[sliced_by], slice_bytes))
@@ -49,7 +51,7 @@ def map_batches(
 
 def map_groups(groups: GroupedData, function: Callable, schema: str) -> DataFrame:
     """``applyInArrow``, on executors that need not have this package installed."""
-    _ship_package(groups.session.sparkContext)
+    _prepare(groups.session)
     return groups.applyInArrow(function, schema)
 
 
@@ -57,7 +59,7 @@ def per_value(
     values: Column, function: Callable[[pa.Array], pa.Array], data_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """A column computed from a text or binary column, about ``slice_bytes`` of whole values at a time."""
-    _ship_package(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
 
     def sliced(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(batch[part]) for part in _slices(batch, slice_bytes)])
@@ -98,10 +100,20 @@ def sum_over_tasks(
     return total.reshape(shape)
 
 
-def _slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1, dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // slice_bytes)) + 1
-    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)])]
+def _slices(values: pa.Array, slice_bytes: int) -> Iterator[slice]:
+    ends = bounds_of(pc.binary_length(values).fill_null(0).to_numpy() + 1)
+    shares = np.linspace(0, ends[-1], max(round(ends[-1] / slice_bytes), 1) + 1)
+    for start, end in pairwise([0, *np.unique(ends.searchsorted(shares[1:])).tolist()]):
+        yield slice(start, end)
+        # Arrow's allocator would keep what it has freed, where NumPy can't use it.
+        pa.default_memory_pool().release_unused()
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code and, unless the session chose a size, keep small the batches that JVM and worker both buffer."""
+    _ship_package(spark.sparkContext)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, WIDE_SLICE_BYTES)
 
 
 @cache

@@ -25,7 +25,7 @@ _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _SPACE_MARK = "▁"
 
 # The memory in which a worker keeps the ids of the pre-tokens that it has merged.
-_REMEMBERED_BYTES = 48 << 20
+_REMEMBERED_BYTES = 24 << 20
 
 _PRE_TOKENS_PER_CALL = 256
 
