@@ -22,11 +22,16 @@ from cupel.llm.components import LINKS, components, unite, with_component
 from cupel.llm.tasks import Batches, map_batches, map_groups, sum_over_tasks
 from cupel.llm.texts import bounds_of
 from cupel.operators.joins import lookup
+from cupel.session import shuffle_partitions
 from cupel.sources.scratch import materialize
 
 # The axes are fitted to so many leading coordinates at most, which bounds the covariance matrix.
 _MAX_FITTED_COORDINATES = 1_024
 
+# A block holds at most so many numbers, which bounds the memory of a task.
+_MAX_BLOCK_NUMBERS = 1 << 21
+_TILES_PER_PARTITION = 4
+
 _FAN_OUT = 16
 _LEAF_ROWS = 512
 
@@ -35,13 +40,13 @@ _SLACK = 1e-3
 
 
 def embedding_duplicates(
-    vectors: DataFrame, min_cosine: float = 0.9, axes: int = 16, block_rows: int = 4_096
+    vectors: DataFrame, min_cosine: float = 0.9, axes: int = 16, block_rows: int | None = None
 ) -> DataFrame:
     """Link all vectors (``vec_id``, ``embedding``) whose cosine in double precision is at least ``min_cosine``.
 
     Returns one row per input row: ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id`` (the
     smallest id that links lead to) and ``kept`` (it has that id). Pairs are counted, never listed, and equal vectors
-    are compared as one.
+    are compared as one. ``axes`` and ``block_rows`` change only the cost.
 
     A vector that is null, empty, zero or has a null or non-finite component links with nothing, and so does a row
     without an id, whose component is null. Vectors of different lengths never link. A repeated row links with its
@@ -54,6 +59,7 @@ def embedding_duplicates(
     distinct = materialize(distinct)
 
     grid = Grid.fit(distinct, min_cosine, axes)
+    block_rows = block_rows or _block_rows(distinct)
     points = grid.sort(distinct).withColumn("block", F.expr(f"rank div {block_rows}"))
     sides = grid.close_blocks(points).select("*", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
     tiles = points.drop("position").join(sides, "block").groupBy("left", "right")
@@ -67,6 +73,13 @@ def embedding_duplicates(
     return with_component(rows.select("vec_id", F.zeroifnull("n_links").alias("n_links")), "vec_id", forest)
 
 
+def _block_rows(vectors: DataFrame) -> int:
+    """A block is shuffled once per block that it meets, so blocks are as large as leaves work for every task."""
+    count, length = vectors.agg(F.count("*"), F.avg(F.size("embedding"))).first()
+    blocks = math.sqrt(2 * _TILES_PER_PARTITION * shuffle_partitions(vectors.sparkSession))
+    return math.ceil(min(max(count / blocks, 4 * _LEAF_ROWS), _MAX_BLOCK_NUMBERS / (length or 1)))
+
+
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     return finite & F.exists(vector, lambda value: value != 0)
