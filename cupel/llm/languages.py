@@ -5,7 +5,6 @@ them, and the result is rejected where the runner-up comes too close.
 """
 
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -123,7 +122,6 @@ def _count_words(batches: Batches) -> Batches:
             yield pa.record_batch({"lang": pa.repeat(language, len(entries)), "word": entries, "count": words.counts})
 
 
-@lru_cache(MAX_LANGUAGES + 1)
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,

@@ -85,10 +85,10 @@ class TextScorer:
     counts: DataFrame
 
     @classmethod
-    def fit(cls, documents: DataFrame, rounds: int = 3, max_common: int = 250_000, seed: int = 0) -> "TextScorer":
+    def fit(cls, documents: DataFrame, phases: int = 3, max_common: int = 250_000, seed: int = 0) -> "TextScorer":
         """Learn from every token of every ``text``. A null text is empty, and a repeated row counts each time.
 
-        The texts are dealt over the ``rounds``. In each, every task trains a copy of the network on its share, and
+        The texts are dealt over the ``phases``. In each, every task trains a copy of the network on its share, and
         the copies are averaged by the tokens that they saw. The network so depends a little on the partitioning.
         At most ``max_common`` tokens of at most 64 bytes are sent to the tasks.
         """
@@ -99,8 +99,8 @@ class TextScorer:
 
         # Symbols that no token uses stay as good as impossible.
         network = LogBilinear.untrained(lexicon.smoothed_tokens + 1e-12, seed)
-        for number in range(rounds):
-            share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
+        for number in range(phases):
+            share = texts.where(F.pmod(F.xxhash64("text"), F.lit(phases)) == number)
             train = partial(_weighted_parameters, network, lexicon, [seed, number])
             sums = sum_over_tasks(share, train, (network.parameters.size + 1,), "text")
             if sums[-1]:

@@ -60,7 +60,7 @@ def test_the_model_learns_the_order_of_words(spark):
 
 def test_of_rare_words_with_one_ending_an_unseen_one_is_the_least_likely(spark):
     frequent = " ".join(f"w{n}" for n in range(SYMBOLS))
-    scorer = TextScorer.fit(documents(spark, enumerate([frequent] * 3 + ["walking walking talking"])), rounds=1)
+    scorer = TextScorer.fit(documents(spark, enumerate([frequent] * 3 + ["walking walking talking"])), phases=1)
     scored = rows(scorer.score(documents(spark, enumerate(["walking", "talking", "balking"]))), "doc_id", "score")
     assert [10 ** (score - scored[-1][1]) for _, score in scored] == pytest.approx([3, 2, 1], rel=1e-4)
 
@@ -78,7 +78,7 @@ def test_counts_are_exact_for_odd_rows_and_scores_do_not_depend_on_where_counts_
 
 
 def test_without_training_texts_every_token_is_unknown(spark):
-    scorer = TextScorer.fit(documents(spark, []), rounds=1)
+    scorer = TextScorer.fit(documents(spark, []), phases=1)
     ((*counted, score),) = rows(scorer.score(documents(spark, [(1, "two words")])))
     assert counted == [1, 3, 0, 0.0] and -math.inf < score < 0 and scorer.train_tokens == 0
     assert rows(scorer.score(documents(spark, []))) == []
