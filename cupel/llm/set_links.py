@@ -20,7 +20,7 @@ from cupel.llm.texts import binary_array, raw_bytes, run_starts
 from cupel.operators.joins import lookup
 from cupel.sources.scratch import materialize
 
-CHUNK_ELEMENTS = 1 << 19
+CHUNK_ELEMENTS = 1 << 18
 
 # A set counts as so many elements more, which bounds the number of sets in a chunk, too.
 _SET_OVERHEAD = 1_024
