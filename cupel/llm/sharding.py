@@ -60,9 +60,13 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 @dataclass(frozen=True)
 class ShardPlan:
-    """The keys of the groups that fill a shard ``alone``, and the ``cuts`` at which the further shards begin."""
+    """Where the groups go: some fill a shard ``alone``, and the further shards begin at the keys ``cuts``.
+
+    The groups in ``moved`` are ordered by another key than their own.
+    """
 
     alone: list[int]
+    moved: dict[int, int]
     cuts: list[int]
     capacity: int
 
@@ -71,18 +75,21 @@ class ShardPlan:
         """Plan shards for groups with a unique 63-bit ``key`` and a positive ``size``.
 
         A group that is larger than its fair share is set apart first. It would otherwise raise the capacity of all
-        shards and leave the last ones empty. ``capacity`` is the least for the groups that remain.
+        shards and leave the last ones empty. The next largest are moved to where no cut is likely to fall.
+        ``capacity`` is the least for the remaining groups in that order.
         """
         if shards < 1:
             raise ValueError(f"There must be at least one shard, not {shards}")
         remaining = groups.agg(F.sum("size")).first()[0] or 0
         alone: list[int] = []
-        for key, size in groups.select("key", "size").orderBy(F.desc("size"), "key").take(shards - 1):
+        largest = groups.select("key", "size").orderBy(F.desc("size"), "key").take(shards)
+        for key, size in largest:
             if size * (shards - len(alone)) > remaining:
                 alone.append(key)
                 remaining -= size
 
-        rest = groups.where(~F.col("key").isin(alone))
+        moved = _mid_shard_keys(dict(largest[len(alone) :]), remaining)
+        rest = groups.where(~F.col("key").isin(alone)).withColumn("key", _ordering_key(moved))
         outline = [_KeyRange(0, _KEY_BITS, remaining, True)]
         while True:
             edges = list(accumulate((part.size for part in outline), initial=0))
@@ -90,7 +97,7 @@ class ShardPlan:
             places = [bisect_right(edges, cut) - 1 for cut in cuts]
             inside = [place for place, cut in zip(places, cuts) if cut > edges[place]]
             if not inside:
-                return cls(alone, [outline[place].first for place in places], capacity)
+                return cls(alone, moved, [outline[place].first for place in places], capacity)
             around = {part for at in inside for part in outline[max(at - _NEIGHBOURS, 0) : at + _NEIGHBOURS + 1]}
             coarse = {part for part in around if part.divisible}
             outline = sorted((set(outline) - coarse).union(_split(rest, coarse)))
@@ -98,12 +105,25 @@ class ShardPlan:
     def add_shard(self, rows: DataFrame) -> DataFrame:
         """Add the ``shard`` of each row's ``key``."""
         key_type = ArrayType(StructType().add("key", LongType()))
-        numbered = Ranges(F.struct("key"), [{"key": cut} for cut in self.cuts], key_type).numbered(rows, "shard")
+        key = F.struct(_ordering_key(self.moved).alias("key"))
+        numbered = Ranges(key, [{"key": cut} for cut in self.cuts], key_type).numbered(rows, "shard")
         own = F.array_position(F.lit(self.alone).cast("array<long>"), F.col("key")) - 1
         shard = F.when(own >= 0, own).otherwise(F.col("shard") + len(self.alone))
         return numbered.withColumn("shard", shard.cast("int"))
 
 
+def _mid_shard_keys(sizes: dict[int, int], total: int) -> dict[int, int]:
+    """New keys that put one group each into the middle of a shard, given that all other keys are spread evenly."""
+    rooms = [total - size * len(sizes) + 1 for size in sizes.values()]
+    middles = (2 * end - room for end, room in zip(accumulate(rooms), rooms))
+    return dict(zip(sizes, ((middle << _KEY_BITS) // (2 * sum(rooms)) for middle in middles)))
+
+
+def _ordering_key(moved: dict[int, int]) -> Column:
+    old, new = (F.lit(list(keys)).cast("array<long>") for keys in (moved, moved.values()))
+    return F.when(F.col("key").isin(*moved), F.map_from_arrays(old, new)[F.col("key")]).otherwise(F.col("key"))
+
+
 class _KeyRange(NamedTuple):
     """The keys from ``first`` on that differ only in their last ``bits``. It is divisible if several occur."""
 

@@ -43,7 +43,8 @@ def test_the_capacity_is_the_least_of_all_contiguous_partitions(spark, seed, key
     sizes = [chance.randint(1, 100) ** 2 for _ in keys]
     groups = frame(spark, "key long, size long", zip(keys, sizes))
     plan = ShardPlan.of(groups, shards)
-    assigned = [shard for _, shard in rows(plan.add_shard(groups), "key", "shard")]
+    placed = sorted((plan.moved.get(key, key), *rest) for key, *rest in rows(plan.add_shard(groups)))
+    _, sizes, assigned = map(list, zip(*placed))
     loads = [sum(size for size, own in zip(sizes, assigned) if own == shard) for shard in range(shards)]
     assert assigned == sorted(assigned) and sum(loads) == sum(sizes)
     assert max(loads) == plan.capacity == least_capacity(sizes, shards)
@@ -58,6 +59,11 @@ def test_a_group_with_a_third_of_the_rows_stays_whole_and_the_other_shards_share
     assert placed == rows(other, "doc_id", "shard", "slot")
 
 
+def test_large_groups_that_fit_a_shard_leave_the_shards_even(spark):
+    records = [(n, f"{n % 3:04}" if n < 2_400 else f"{n:04}") for n in range(8_000)]
+    assert Counter(rows(by_text(documents(spark, records), shards=8), "shard")) == {(n,): 1_000 for n in range(8)}
+
+
 @pytest.mark.parametrize("records", [odd_documents(), odd_documents()[:1], []], ids=["odd", "one", "empty"])
 def test_odd_rows_all_get_a_slot_and_keep_their_columns(spark, records):
     given = documents(spark, records).withColumns({"slot": F.lit("old"), "a.b": F.lit(1)})
