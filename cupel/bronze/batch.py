@@ -62,14 +62,15 @@ def ingest_batch(
     A JSON or CSV value that doesn't fit its column never refuses the day. It is stored as null, with its text in
     ``_unreadable``. Parquet files whose types conflict with the table's are refused.
     """
-    records, types = _read_load(target, [source], source_format or detect_format(source), schema)
+    records, types = read_load(target, [source], source_format, schema)
     return load_date(records, target, partition_date, types)
 
 
-def _read_load(
-    target: Table, paths: Sequence[str], source_format: str, schema: StructType | None = None
+def read_load(
+    target: Table, paths: Sequence[str], source_format: str | None = None, schema: StructType | None = None
 ) -> tuple[DataFrame, StructType | None]:
     """The records under some paths and, if they are text, the types to store them as."""
+    source_format = source_format or detect_format(paths[0])
     if source_format not in ("json", "csv"):
         return reduce(_union, [read_source(target.spark, path, schema, source_format) for path in paths]), None
     known = schema or StructType([*_FLAGGED_FIELDS, *(target.schema() or [])])
@@ -96,14 +97,18 @@ def load_date(
 
 
 def load_by_arrival(
-    records: DataFrame, target: Table, arrival: str = "landed_at", covering: Iterable[date] = ()
+    records: DataFrame,
+    target: Table,
+    arrival: str = "landed_at",
+    covering: Iterable[date] = (),
+    types: StructType | None = None,
 ) -> list[date]:
     """Replace the dates on which the records arrived, which are returned, and any further dates in ``covering``.
 
     If the table is also partitioned by ``ingestion_hour``, only the records' own hours are replaced, so loads of
     the same day never erase each other.
     """
-    rows = dated_by_arrival(records, arrival)
+    rows = to_bronze(records, utc_date(arrival), types)
     if "ingestion_hour" in target.partition_by:
         rows = rows.withColumn("ingestion_hour", utc_hour(arrival))
     # One look at the arrival times tells the dates, and the files that writing without a shuffle would leave.
@@ -124,8 +129,9 @@ def backfill(
 ) -> None:
     """Reload the dates ``first`` to ``last`` in one job. A date in the range that has no records ends up empty."""
     days = _days(first, last)
-    records = read_source(target.spark, source, source_format=source_format)
-    load_by_arrival(records.where(during(F.col(arrival), days[0], days[-1])), target, arrival, days)
+    records, types = read_load(target, [source], source_format)
+    in_range = during(F.col(arrival).try_cast("timestamp"), days[0], days[-1])
+    load_by_arrival(records.where(in_range), target, arrival, days, types)
 
 
 def backfill_folders(
@@ -142,13 +148,14 @@ def backfill_folders(
     for source in roots:
         if folders := {f"dt={day}" for day in days}.intersection(source.names("dt=*")):
             paths = [escape_glob((source / name).path) for name in sorted(folders)]
-            records, types = _read_load(target, paths, detect_format(f"{source.path}/"))
+            records, types = read_load(target, paths, detect_format(f"{source.path}/"))
             day = F.substring(path_below(source, F.col(SOURCE_FILE)), len("/dt=") + 1, len("yyyy-MM-dd")).cast("date")
-            rows = to_bronze(records, day, types)
             # Admitting one source's columns lets the next source take the same types.
-            loads.append(target.admit(rows if load_id is None else rows.withColumn("_load_id", F.lit(load_id))))
+            loads.append(target.admit(to_bronze(records, day, types)))
     nothing = no_rows(target.spark, struct_of(**{SOURCE_FILE: StringType()}))
-    target.replace_partitions(reduce(_union, loads or [to_bronze(nothing, F.lit(days[0]))]), days, clustered=True)
+    rows = reduce(_union, loads or [to_bronze(nothing, F.lit(days[0]))])
+    rows = rows if load_id is None else rows.withColumn("_load_id", F.lit(load_id))
+    target.replace_partitions(rows, days, clustered=True)
 
 
 def _days(first: date | str, last: date | str) -> list[date]:

@@ -37,6 +37,8 @@ def latest_changes(changes: DataFrame, key: str = "customer_id") -> DataFrame:
 
 def load_snapshot(snapshot: DataFrame, table: Table, key: str = "customer_id") -> None:
     """Start a table, partitioned by ``bucket``, from a snapshot. It never overrides a row that is already there."""
+    if table.exists():
+        snapshot = snapshot.join(table.all_versions().select(key), key, "left_anti")
     _merge(snapshot.withColumns({"lsn": F.lit(None).cast("long"), "is_deleted": F.lit(False)}), table, key)
 
 

@@ -52,8 +52,9 @@ def backfill_folders(spark: SparkSession, args: Namespace) -> None:
 
 def ingest_hourly(spark: SparkSession, args: Namespace) -> None:
     """Load whole hours of exports into bronze.hourly_transactions, leaving the other hours of their days alone."""
-    exports = read_source(spark, args.source, source_format=args.format)
-    batch.load_by_arrival(exports, _lake(spark, args)["bronze.hourly_transactions"], args.arrival_column)
+    bronze = _lake(spark, args)["bronze.hourly_transactions"]
+    exports, types = batch.read_load(bronze, [args.source], args.format)
+    batch.load_by_arrival(exports, bronze, args.arrival_column, types=types)
 
 
 def ingest_responses(spark: SparkSession, args: Namespace) -> None:
@@ -127,11 +128,12 @@ def export_gauges(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Take exports through Bronze, Silver and the quality gates to Gold. The same run id resumes a stopped run."""
-    lake, exports = _lake(spark, args), read_source(spark, args.source, source_format=args.format)
+    lake = _lake(spark, args)
+    exports, types = batch.read_load(lake["bronze.transactions"], [args.source], args.format)
     files = {"load_checks": args.load_checks, "silver_checks": args.silver_checks}
     checks = {name: _suite_in(path, lake).checks for name, path in files.items() if path}
-    due = dict.fromkeys(STAGES, args.due)
-    records = Refresh(lake, exports, lake["silver.customers"].read(), args.run_id, due=due, **checks).run(args.through)
+    customers, due = lake["silver.customers"].read(), dict.fromkeys(STAGES, args.due)
+    records = Refresh(lake, exports, customers, args.run_id, due=due, types=types, **checks).run(args.through)
     _print({record.stage: record.row_count for record in records})
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     MapType,
     NumericType,
     StringType,
+    StructField,
     StructType,
 )
 
@@ -89,17 +90,21 @@ def is_unreadable(schema: StructType, name: str) -> Column:
 
 def with_types(rows: DataFrame, types: StructType) -> DataFrame:
     """Convert some columns. A value that doesn't fit becomes null, and its text is kept in ``_unreadable``."""
-    converted, lost = {}, []
-    for field in types:
-        text, value = column_as_text(rows.schema, field.name), column_as(rows.schema, field.name, field.dataType)
-        converted[field.name] = value
-        if field.name in rows.columns and rows.schema[field.name].dataType == StringType() != field.dataType:
-            # Part of a nested value may fit, so it is written out again to see whether anything is missing.
-            nested = isinstance(field.dataType, NESTED)
-            fits = _as_json(F.to_json(value)) == _as_json(text) if nested else value.isNotNull()
-            lost.append(F.when(~fits.eqNullSafe(True), text).alias(field.name))
+    is_text = {field.name for field in rows.schema if field.dataType == StringType()}
+    parsed = [field for field in types if field.name in is_text and field.dataType != StringType()]
+    texts = {f"{UNREADABLE}_{place}": column_named(field.name) for place, field in enumerate(parsed)}
+    converted = rows.withColumns(dict(zip(types.names, columns_as(rows.schema, types))) | texts)
+
+    def if_lost(field: StructField, text: str) -> Column:
+        value = column_named(field.name)
+        # Part of a nested value may fit, so it is written out again to see whether anything is missing.
+        if isinstance(field.dataType, NESTED):
+            return F.when(value.isNull() | ~_as_json(F.to_json(value)).eqNullSafe(_as_json(F.col(text))), F.col(text))
+        return F.when(value.isNull(), F.col(text))
+
+    lost = [if_lost(field, text).alias(field.name) for field, text in zip(parsed, texts)]
     unreadable = F.when(F.coalesce(*lost).isNotNull(), F.to_json(F.struct(*lost))) if lost else F.lit(None)
-    return rows.withColumns(converted | {UNREADABLE: unreadable.cast("string")})
+    return converted.withColumn(UNREADABLE, unreadable.cast("string")).drop(*texts)
 
 
 def _as_json(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """Joins from many rows to one, for dimensions of any size and keys of any popularity."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.conversion import column_as, comparable_type
@@ -31,7 +31,7 @@ def lookup(
         return facts.join(F.broadcast(dimension), key, how)
 
     salts = min(shuffle_partitions(facts.sparkSession), _MAX_SALTS)
-    is_hot = F.xxhash64(F.col(key).cast("string")).isin(_hot_key_hashes(facts, key))
+    is_hot = has_hot_key(facts, key)
     # The task number, unlike a random salt, sends a row to the same place when its task is run again.
     salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
@@ -56,8 +56,12 @@ def orphans(children: DataFrame, child_key: str, parents: DataFrame, parent_key:
     return lookup(children.select("*", child), parents.select(parent), key, "left_anti").drop(key)
 
 
+def has_hot_key(rows: DataFrame, key: str) -> Column:
+    """Whether a row's key is too frequent for one task. A sample tells, so it may decide only how work is spread."""
+    return F.xxhash64(F.col(key).cast("string")).isin(_hot_key_hashes(rows, key))
+
+
 def _hot_key_hashes(facts: DataFrame, key: str) -> list[int]:
-    """Find hot keys from a sample. It decides only how the work is spread, never what the join returns."""
     sample = facts.select(key).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy(F.xxhash64(F.col(key).cast("string")).alias("hash")).count()
     hot = counts.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)

@@ -12,6 +12,7 @@ from datetime import datetime
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from cupel.bronze.batch import load_by_arrival
 from cupel.cdc.erasure import ERASED, anonymized
@@ -48,7 +49,7 @@ class Refresh:
 
     ``load_checks`` judge each date of Bronze before any of its rows reaches Silver. ``silver_checks`` judge each event
     date before Gold; they default to filled amounts and known customers, and with none that stage is left out.
-    ``due`` says when stages should be done.
+    ``due`` says when stages should be done. Exports that are text come with the ``types`` that ``read_load`` gave.
     """
 
     lake: Lake
@@ -59,6 +60,7 @@ class Refresh:
     load_checks: Sequence[Check] = ()
     silver_checks: Sequence[Check] | None = None
     due: Mapping[str, datetime] = field(default_factory=dict)
+    types: StructType | None = None
 
     def run(self, through: str = STAGES[-1]) -> list[StageRecord]:
         """Run the stages that have not finished yet, up to and including ``through``."""
@@ -83,7 +85,7 @@ class Refresh:
 
     def _load_bronze(self, _: list[str]) -> _Work:
         bronze = self.lake["bronze.transactions"]
-        load_dates = load_by_arrival(self.exports, bronze)
+        load_dates = load_by_arrival(self.exports, bronze, types=self.types)
         return self.exports, bronze.read(load_dates), load_dates
 
     def _merge_silver(self, load_dates: list) -> _Work:

@@ -2,11 +2,13 @@
 
 import time
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cupel.session import run_together
 from cupel.sources.location import Location
 from cupel.sources.scratch import WorkFolder
 
@@ -44,9 +46,10 @@ class SegmentFolder:
         # Spark's file source takes files in order of their modification time.
         earlier = self.segments()
         clock = max([int(time.time() * 1000), *[(self.folder / name).modified_at() for name in earlier[-1:]]])
-        for step, name in enumerate(written.names("part-*"), 1):
-            (written / name).set_modified_at(clock + step)
-            (written / name).move_to(self.folder / f"segment-{len(earlier) + step:012d}.parquet")
+        files = list(enumerate((written / name for name in written.names("part-*")), 1))
+        run_together(rows.sparkSession, *[partial(file.set_modified_at, clock + step) for step, file in files])
+        for step, file in files:
+            file.move_to(self.folder / f"segment-{len(earlier) + step:012d}.parquet")
         work.discard()
 
     def stream(self, max_rows_per_trigger: int, after: str | None = None) -> DataFrame:

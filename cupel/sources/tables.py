@@ -62,7 +62,7 @@ class Table:
         self.partition_by = tuple(partition_by)
         self.versioning = versioning
         self._root = Location(spark, path)
-        self._last_staged: WorkFolder | None = None
+        self._last_staged: dict[str, WorkFolder] = {}
         self._folder_columns = self.partition_by or (_WHOLE_TABLE,)
 
     def schema(self) -> StructType | None:
@@ -178,10 +178,10 @@ class Table:
             # A stateful stream commits its state only while its batch is computed.
             rows.write.format("noop").mode("append").save()
         else:
-            if self._last_staged:
-                self._last_staged.discard()
-            self._last_staged = WorkFolder(batches, name)
-            staged = self._last_staged.location
+            if stream in self._last_staged:
+                self._last_staged[stream].discard()
+            self._last_staged[stream] = WorkFolder(batches, name)
+            staged = self._last_staged[stream].location
             self._writer(rows, clustered).parquet((staged / "rows").path)
             (staged / "complete.json").create_json(batch_id)
 
@@ -296,17 +296,21 @@ class Table:
 
         run_together(self.spark, *[partial(overwrite, folder) for folder in folders])
 
-    def _folders(self, partitions: Iterable[Any] | None = None) -> dict[str, list[str]]:
-        """The data files of each partition folder. Names come from the table's own listing, never from the values."""
+    def _folders(self, partitions: Iterable[Any] | None = None) -> dict[str, int]:
+        """The partition folders that hold data files, each with a hash of their names, so that no listing is kept.
+
+        The folders' names come from the table's own listing, never from the values.
+        """
         wanted = None if partitions is None else _as_text(partitions)
         if wanted == set():
             return {}
         names = self._root.names(f"{self._folder_columns[0]}=*")
         literal = [escape_glob(name) for name in names if wanted is None or _value_of(name) in wanted]
-        folders: dict[str, list[str]] = {}
+        folders: dict[str, int] = {}
         for some in batched(literal, _FOLDERS_PER_LISTING):
             for file in self._root.names("{" + ",".join(some) + "}" + "/[!_.]*" * len(self._folder_columns)):
-                folders.setdefault(file.partition("/")[0], []).append(file)
+                folder = file.partition("/")[0]
+                folders[folder] = hash((folders.get(folder), file))
         return folders
 
 

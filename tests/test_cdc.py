@@ -63,6 +63,13 @@ def test_a_hundred_changes_write_as_much_into_a_large_table_as_into_a_small_one(
         assert rows(stored.groupBy("lsn").count()) == [(None, 199_900), (200_000, 100)]
 
 
+def test_a_second_snapshot_adds_only_the_customers_that_are_new(spark, lake):
+    table = lake["silver.current_customers"]
+    for snapshot in ([(1, "first")], [(1, "second"), (2, "second")]):
+        load_snapshot(frame(spark, "customer_id long, segment string", snapshot), table)
+    assert rows(table.all_versions(), "customer_id", "segment") == [(1, "first"), (2, "second")]
+
+
 @pytest.mark.parametrize("stopped", [False, True])
 def test_erasure_rewrites_only_the_dates_of_customers_who_stay_deleted(spark, lake, monkeypatch, stopped):
     silver, register = lake["silver.transactions"], lake["silver.erased_customers"]

@@ -116,6 +116,17 @@ def test_a_late_refresh_with_its_own_checks_shows_as_a_breach_and_erasure_outlas
     assert named and silver.read().where("customer_id = 1").isEmpty()
 
 
+def test_a_dirty_day_of_csv_exports_follows_a_clean_one_through_the_refresh(cupel, lake, odd_dir, tmp_path):
+    place = f"--lake {lake.root.path}"
+    cupel(f"load-customers {place} --source {odd_dir}/customer_snapshot.parquet")
+    # The second amount is spoilt on purpose.
+    for day, amount in enumerate(("2.5", '"12,50"'), 1):
+        lines = "record_id,event_id,timestamp,amount,landed_at", f"{day},e,1,{amount},2024-01-0{day}T12:00:00Z"
+        cupel(f"refresh {place} --source {write_file(tmp_path / f'{day}.csv', *lines)} --run-id {day} --through silver")
+    assert rows(lake["silver.transactions"].read(), "record_id", "amount") == [(1, 2.5)]
+    assert rows(lake["quarantine.transactions"].read(), "record_id", "_unreadable") == [(2, '{"amount":"12,50"}')]
+
+
 def test_backfill_from_dated_folders(cupel, lake, tmp_path):
     write_file(tmp_path / "csv/dt=2024-01-02/a.csv", "event_id", "e")
     bronze = lake["bronze.transactions"]
