@@ -13,6 +13,7 @@ from cupel.llm.sharding import assign_shards
 from cupel.llm.text_scoring import TextScorer
 from cupel.llm.token_counts import token_count
 from cupel.llm.vocabularies import ID_BYTES, tokenizer_path
+from cupel.operators.joins import lookup
 from cupel.sources.datasets import read_table
 from cupel.sources.scratch import materialize
 
@@ -57,7 +58,7 @@ def fit_quality(statistics: DataFrame, labels: DataFrame) -> QualityClassifier:
     """
     usable = labels.where(F.col("quality").isin(0, 1) & ~in_fold(0, 5))
     per_document = usable.groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    return QualityClassifier.fit(materialize(statistics.join(per_document, "doc_id")))
+    return QualityClassifier.fit(materialize(lookup(statistics, per_document, "doc_id", "inner")))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +110,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.zeroifnull(F.crc32("text")).alias("text_crc32"),
         F.xxhash64("text").alias("group"),
     )
-    sharded = assign_shards(materialize(described), F.col("group"), F.col("size"), F.col("doc_id"), SHARDS)
+    sharded = assign_shards(described, F.col("group"), F.col("size"), F.col("doc_id"), SHARDS)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from cupel.operators.joins import lookup
+from cupel.functions.text import column_named
+from cupel.operators.joins import has_hot_key, lookup
 from cupel.operators.ranges import Ranges
-from cupel.sources.scratch import materialized
+from cupel.sources.scratch import materialize, materialized
 
 _KEY_BITS = 63
 _BITS_PER_SPLIT = 9
@@ -32,18 +33,20 @@ def assign_shards(
     """Add each row's ``shard``, from 0, and its ``slot`` in that shard, from 0 without gaps.
 
     Rows with equal ``group`` values share a shard, and nulls are one group. A ``size`` that is null or below 1 counts
-    as 1. Slots follow a hash of group and ``row_id``, which scatters copies and doesn't depend on how the input is
-    partitioned; repeated rows get slots of their own. A shard is numbered in ``stripes`` parts, so no task holds a
-    whole shard or group. With very few groups the last shards may stay empty. All columns are kept, except that
-    ``shard`` and ``slot`` are replaced. The rows are read three times, so they should be stored.
+    as 1. A shard is numbered in ``stripes`` parts, by a hash of group and ``row_id``, so no task holds a whole shard
+    or group and the slots don't depend on how the input is partitioned. Repeated rows get slots of their own; only
+    if there are very many are they dealt by their partitions. With very few groups the last shards may stay empty.
+    All columns are kept, except that ``shard`` and ``slot`` are replaced.
     """
-    kept = [rows[f"`{name.replace('`', '``')}`"] for name in rows.drop("shard", "slot").columns]
+    kept = map(column_named, rows.drop("shard", "slot").columns)
     key = F.shiftrightunsigned(F.xxhash64(group), 64 - _KEY_BITS)
-    keyed = rows.select(F.struct(*kept), key, F.greatest(size, F.lit(1)), row_id).toDF("row", "key", "size", "id")
+    described = [F.struct(*kept), key, F.greatest(size, F.lit(1)), F.xxhash64(key, row_id), F.spark_partition_id()]
+    keyed = materialize(rows.select(*described).toDF("row", "key", "size", "id", "task"))
     with materialized(keyed.groupBy("key").agg(F.sum("size").alias("size"))) as groups:
         plan = ShardPlan.of(groups, shards)
 
-    stripe = F.col("shard").cast("long") * stripes + F.pmod(F.xxhash64("key", "id"), F.lit(stripes))
+    scattered = F.xxhash64("id", F.when(has_hot_key(keyed, "id"), F.col("task")))
+    stripe = F.col("shard").cast("long") * stripes + F.pmod(scattered, F.lit(stripes))
     striped = plan.add_shard(keyed).withColumn("stripe", stripe)
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("stripe")) - F.col("count")
     starts = striped.groupBy("shard", "stripe").count().select("stripe", before.alias("start"))

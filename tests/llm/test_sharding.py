@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm import queries
 from cupel.llm.sharding import ShardPlan, assign_shards, write_shards
+from cupel.operators import joins
 from cupel.sources.datasets import read_table
 from tests.llm.support import documents, odd_documents
 from tests.support import frame, in_order, rows
@@ -59,6 +60,15 @@ def test_a_group_with_a_third_of_the_rows_stays_whole_and_the_other_shards_share
     assert placed == rows(other, "doc_id", "shard", "slot")
 
 
+def test_a_row_that_is_repeated_very_often_is_numbered_in_several_stripes(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    records = [(None, None)] * 100 + [(n, str(n)) for n in range(200)]
+    placed = rows(by_text(documents(spark, records, partitions=4), shards=1), "doc_id", "shard", "slot")
+    assert_gapless(row[1:] for row in placed)
+    assert placed[99][2] - placed[0][2] > 99
+
+
 def test_large_groups_that_fit_a_shard_leave_the_shards_even(spark):
     records = [(n, f"{n % 3:04}" if n < 2_400 else f"{n:04}") for n in range(8_000)]
     assert Counter(rows(by_text(documents(spark, records), shards=8), "shard")) == {(n,): 1_000 for n in range(8)}
