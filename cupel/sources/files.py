@@ -104,19 +104,21 @@ def read_as_received(
     if source_format == "csv":
         text = _read_csv_fields(spark, list(paths))
         fresh = [column_named(name) for name in text.drop(SOURCE_FILE).columns if name.lower() not in by_name]
-        by_name |= {field.name.lower(): field for field in _infer_types(text.select(*fresh))} if fresh and infer else {}
+        inferred = _infer_types(text.select(*fresh)) if infer and fresh else StructType()
     else:
-        found = _infer_json(spark, list(paths)) if infer else known
-        fields = StructType([_as_read(field, by_name.get(field.name.lower())) for field in _record_fields(found)])
-        text = decode_json_lines(tree_reader(spark).text(list(paths)), with_corrupt_record(fields), verbatim)
-        for field in with_distinct_names(_record_fields(found), _ADDED_COLUMNS):
-            if field.name.lower() not in by_name or isinstance(text.schema[field.name].dataType, NESTED):
-                by_name[field.name.lower()] = StructField(by_name.get(field.name.lower(), field).name, field.dataType)
+        found = _record_fields(_infer_json(spark, list(paths)) if infer else known)
+        as_read = StructType([_as_read(field, by_name.get(field.name.lower())) for field in found])
+        text = decode_json_lines(tree_reader(spark).text(list(paths)), with_corrupt_record(as_read), verbatim)
+        inferred = with_distinct_names(found, _ADDED_COLUMNS)
 
-    held = [(name, by_name[name.lower()]) for name in text.drop(*_ADDED_COLUMNS).columns if name.lower() in by_name]
-    columns = [column_named(name).alias(field.name) for name, field in held]
-    types = StructType([field for _, field in held]) if infer else _record_fields(known)
-    return text.select(*columns, *[name for name in text.columns if name in _ADDED_COLUMNS]), types
+    by_name = {field.name.lower(): field for field in inferred} | by_name
+    columns, types = [], StructType()
+    for field in text.drop(*_ADDED_COLUMNS).schema:
+        if target := by_name.get(field.name.lower()):
+            columns.append(column_named(field.name).alias(target.name))
+            types.add(target.name, (field if isinstance(field.dataType, NESTED) else target).dataType)
+    added = [name for name in text.columns if name in _ADDED_COLUMNS]
+    return text.select(*columns, *added), types if infer else _record_fields(known)
 
 
 def _as_read(found: StructField, known: StructField | None) -> StructField:
@@ -218,16 +220,16 @@ def _read_csv_fields(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         return _no_records(spark, None)
 
     names, width = [first["name"] for first, *_ in columns], 1 + max(last for _, _, last, _ in columns)
-    by_place = [f"_{place}" for place in range(width)]
-    reader = tree_reader(spark).options(header=True, **CSV_DIALECT)
-    fields = _with_source_file(reader.csv(paths, StructType([StructField(name, StringType()) for name in by_place])))
+    as_text = StructType([StructField(name, StringType()) for name in names[:width]])
+    fields = _with_source_file(tree_reader(spark).options(header=True, **CSV_DIALECT).csv(paths, as_text))
     if all(first == last and narrowest == len(names) for _, first, last, narrowest in columns):
-        return fields.toDF(*names, SOURCE_FILE)
+        return fields
 
     # Spark reads all files by position, so each field is moved to the column that its own file names.
     lowered = F.transform("names", lambda name: F.lower(name))
     places = F.transform(F.lit(names), lambda name: F.array_position(lowered, F.lower(name)).cast("int") - 1)
-    placed = lookup(fields, headers.select(SOURCE_FILE, places.alias("places")), SOURCE_FILE)
+    by_place = [f"_{place}" for place in range(width)]
+    placed = lookup(fields.toDF(*by_place, SOURCE_FILE), headers.select(SOURCE_FILE, places.alias("places")), SOURCE_FILE)
     moved = [F.get("fields", F.col("places")[index]).alias(name) for index, name in enumerate(names)]
     return placed.withColumn("fields", F.array(*by_place)).select(*moved, SOURCE_FILE)
 
