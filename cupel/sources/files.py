@@ -229,7 +229,8 @@ def _read_csv_fields(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     lowered = F.transform("names", lambda name: F.lower(name))
     places = F.transform(F.lit(names), lambda name: F.array_position(lowered, F.lower(name)).cast("int") - 1)
     by_place = [f"_{place}" for place in range(width)]
-    placed = lookup(fields.toDF(*by_place, SOURCE_FILE), headers.select(SOURCE_FILE, places.alias("places")), SOURCE_FILE)
+    layouts = headers.select(SOURCE_FILE, places.alias("places"))
+    placed = lookup(fields.toDF(*by_place, SOURCE_FILE), layouts, SOURCE_FILE)
     moved = [F.get("fields", F.col("places")[index]).alias(name) for index, name in enumerate(names)]
     return placed.withColumn("fields", F.array(*by_place)).select(*moved, SOURCE_FILE)
 
