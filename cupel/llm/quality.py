@@ -138,7 +138,8 @@ class QualityClassifier:
     def probability(self, statistics: Column) -> Column:
         """The probability that a text with these statistics is good. It is 0 for a text that is null or has no words.
 
-        Only the text counts, so repeated rows and other columns make no difference.
+        A text that is unlike all examples scores about their share of good labels. Only the text counts, so repeated
+        rows and other columns make no difference.
         """
 
         def predict(packed: pa.Array) -> pa.Array:
