@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup
+from cupel.session import shuffle_partitions
 from cupel.sources.scratch import materialize
 
 # A word is a run of ASCII letters, ASCII digits and characters beyond ASCII. The separators are listed one by one,
@@ -21,6 +22,9 @@ _WORD = "[^{}]+".format("".join(rf"\x{code:02X}" for code in range(128) if not c
 # Shuffling a list that is so many times longer than the shortest costs more than the places that it would rule out.
 _MAX_LIST_RATIO = 1_000
 
+# A phrase is confirmed in one more task for so many postings of its rarest term, which bound its occurrences.
+_PLACES_PER_SALT = 25_000
+
 
 def words_of(text: Column) -> Column:
     """A text's words, with A to Z in lower case. A null text has none."""
@@ -50,6 +54,13 @@ def _once_per_row(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct(*columns))))
 
 
+def _under_every_salt(phrases: DataFrame, terms: DataFrame) -> DataFrame:
+    """The phrases that have chosen terms, once under each key that a place of theirs can have."""
+    salted = phrases.join(terms.select("phrase_key", "salts").distinct(), "phrase_key")
+    copies = salted.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return materialize(copies.select("phrase", "label", F.xxhash64("phrase_key", "salt").alias("phrase_key")))
+
+
 @dataclass(frozen=True)
 class PositionalIndex:
     """The ``postings`` (``term``, ``doc_key``, ``position``) of some ``documents`` (``doc_id``, ``text``)."""
@@ -79,7 +90,8 @@ class PositionalIndex:
         are intersected per phrase, which changes the cost and not the result. The phrases should be stored.
         """
         phrases = phrases.select("phrase", "label", F.xxhash64("phrase").alias("phrase_key"))
-        places = self._intersect(self._rarest_terms(phrases, lists), slop).groupBy("doc_key")
+        terms = self._rarest_terms(phrases, lists)
+        places = self._intersect(terms, slop).groupBy("doc_key")
         per_document = places.agg(F.collect_list(F.struct("phrase_key", "start", "length")).alias("at"))
         texts = self.documents.withColumn("doc_key", document_key()).join(per_document, "doc_key")
         split = _once_per_row(texts, "doc_id", "doc_key", "at", words_of(F.col("text")).alias("words"))
@@ -98,7 +110,7 @@ class PositionalIndex:
             matches = (F.get("words", lead) == F.get("phrase", 0)) & F.array_min(F.transform("phrase", is_near))
         else:
             matches = F.col("words") == F.col("phrase")
-        found = excerpts.join(phrases, "phrase_key").where(matches)
+        found = excerpts.join(_under_every_salt(phrases, terms), "phrase_key").where(matches)
         return found.select("doc_id", "doc_key", "n_words", "start", "length", "label")
 
     def _rarest_terms(self, phrases: DataFrame, lists: int) -> DataFrame:
@@ -114,11 +126,13 @@ class PositionalIndex:
         chosen = ranked.where((F.col("rank") <= lists) & F.col("count").between(1, _MAX_LIST_RATIO * F.col("least")))
         bit = F.expr("shiftleft(1L, rank)")
         bits = [bit.alias("bit"), F.bit_or(bit).over(phrase).alias("all_bits")]
-        return materialize(chosen.select("term", "phrase_key", "length", "offset", *bits))
+        salts = F.least(F.ceil(F.col("least") / _PLACES_PER_SALT), F.lit(shuffle_partitions(phrases.sparkSession)))
+        return materialize(chosen.select("term", "phrase_key", "length", "offset", *bits, salts.alias("salts")))
 
     def _intersect(self, terms: DataFrame, slop: int) -> DataFrame:
-        """The starts on which the lists of all chosen terms of a phrase agree."""
+        """The starts on which the lists of all chosen terms of a phrase agree, with its key salted by the document."""
         entries = lookup(self.postings, terms, "term", "inner", terms.count())
+        entries = entries.withColumn("phrase_key", F.xxhash64("phrase_key", F.pmod("doc_key", "salts")))
         start = F.col("position") - F.col("offset")
         starts = entries.withColumn("start", F.explode(F.sequence(start - slop, start + slop)) if slop else start)
         places = starts.where(F.col("start") >= 0).groupBy("doc_key", "phrase_key", "start", "length", "all_bits")

@@ -2,11 +2,13 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from cupel.llm import queries, sql
+from cupel.llm import positional_index, queries, sql
 from cupel.llm.decontamination import Decontaminator
 from cupel.llm.positional_index import PositionalIndex
 from cupel.operators import joins
+from cupel.session import settings
 from tests.llm.support import documents, odd_documents, words_in
 from tests.support import assert_matches_sql, frame, in_order, physical_plan, rows
 
@@ -42,6 +44,7 @@ def numbered(prefix, count):
 @pytest.mark.parametrize("slop, lists", [(0, 3), (2, 2)])
 def test_phrase_and_proximity_matches_equal_a_scan_of_the_texts(spark, no_broadcasts, monkeypatch, slop, lists):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(positional_index, "_PLACES_PER_SALT", 20)
     chance = random.Random(slop)
     texts = [chance.choices("abcdefg", range(1, 8), k=chance.randint(0, 40)) for _ in range(30)]
     phrases = [chance.choices("abcdefgh", k=chance.randint(1, 4)) for _ in range(30)]
@@ -61,6 +64,17 @@ def test_phrase_and_proximity_matches_equal_a_scan_of_the_texts(spark, no_broadc
     ]
 
 
+def test_a_phrase_that_most_documents_quote_is_confirmed_in_many_tasks(spark, no_broadcasts):
+    text = F.when(F.col("id") % 100 > 0, "all rights reserved").otherwise("some rights reserved")
+    index = PositionalIndex.build(spark.range(200_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    asked = frame(spark, "label long, phrase array<string>", [(1, ["all", "rights"]), (2, ["some", "rights"])])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = rows(index.search(asked).groupBy("label", F.spark_partition_id()).count())
+    common = [count for label, _, count in found if label == 1]
+    assert sum(common) == 198_000 and max(common) < 0.5 * sum(common)
+    assert [count for label, _, count in found if label == 2] == [2_000]
+
+
 def test_a_twentieth_of_the_words_contaminates_and_overlapping_windows_count_once(spark):
     item = numbered("q", 15)
     texts = [f"{item} {numbered('x', 285)}", f"{item} {numbered('x', 286)}", numbered("q", 12), f"x {item}; y {item}"]
