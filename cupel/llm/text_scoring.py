@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cupel.llm.log_bilinear import SYMBOLS, LogBilinear
 from cupel.llm.tasks import WIDE_SLICE_BYTES, Batches, map_batches, sum_over_tasks
 from cupel.llm.texts import Words, bounds_of, raw_bytes, segment_sums, split_words
+from cupel.operators.joins import lookup
 from cupel.sources.scratch import materialize
 
 _ENDING_BITS = 10
@@ -124,7 +125,8 @@ class TextScorer:
         drafts = map_batches(texts, partial(_draft_scores, self.network, self.lexicon), schema, "text")
         drafts = materialize(drafts.withColumn("row", F.monotonically_increasing_id()))
 
-        known = drafts.select("row", F.explode("rare").alias("token")).join(self.counts, "token")
+        # A token that is too long to be common, or was rare in training, may still be in most of these texts.
+        known = lookup(drafts.select("row", F.explode("rare").alias("token")), self.counts, "token", "inner")
         gain = F.log10(F.col("count") + 1)
         additions = known.select("row", F.lit(1).alias("n_known"), gain.alias("base_score"), gain.alias("score"))
         parts = drafts.drop("rare").unionByName(additions, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from cupel.llm import log_bilinear, queries
 from cupel.llm.log_bilinear import SYMBOLS, LogBilinear
 from cupel.llm.text_scoring import TextScorer
 from tests.llm.support import documents, odd_documents, prose, words_in
-from tests.support import assert_same_rows, in_order, rows
+from tests.support import assert_same_rows, in_order, physical_plan, rows
 
 
 def unigram_scores(training, records):
@@ -77,6 +77,13 @@ def test_counts_are_exact_for_odd_rows_and_scores_do_not_depend_on_where_counts_
     assert all(-math.inf < row[4] < 0 for row in joined)
 
 
+def test_a_long_token_that_fills_most_texts_is_salted_and_keeps_its_exact_count(spark, no_broadcasts):
+    records = [(n, f"w{n % 7} " + f"{'x' * 100} " * 1_000) for n in range(100)]
+    scores = TextScorer.fit(documents(spark, records), phases=1).score(documents(spark, records))
+    assert "_salt" in physical_plan(scores)
+    assert_same_rows([row[:4] for row in rows(scores)], in_order(unigram_scores(records, records)))
+
+
 def test_without_training_texts_every_token_is_unknown(spark):
     scorer = TextScorer.fit(documents(spark, []), phases=1)
     ((*counted, score),) = rows(scorer.score(documents(spark, [(1, "two words")])))
