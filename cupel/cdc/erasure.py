@@ -26,10 +26,11 @@ def erase_customers(changes: DataFrame, silver: Table, register: Table) -> int:
     """
     register.overwrite(latest_changes(changes).where("is_deleted").select("customer_id"))
     deleted, day = register.read(), silver.partition_by[0]
-    silver.settle()
-    named = lookup(silver.read().select(day, "customer_id"), deleted, "customer_id", "left_semi")
-    per_date = dict(named.groupBy(day).count().collect())
-    silver.rewrite(per_date, lambda rows: anonymized(rows, deleted))
+    with silver.exclusive():
+        silver.settle()
+        named = lookup(silver.read().select(day, "customer_id"), deleted, "customer_id", "left_semi")
+        per_date = dict(named.groupBy(day).count().collect())
+        silver.rewrite(per_date, lambda rows: anonymized(rows, deleted))
     log.info("Erased %d rows on %d dates of %s", sum(per_date.values()), len(per_date), silver.path)
     return sum(per_date.values())
 

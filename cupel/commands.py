@@ -178,7 +178,7 @@ def expire(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files of a table, and drop outdated versions of its rows. Stop its stream first."""
+    """Merge the small files of a table, and drop outdated versions of its rows. Its stream waits meanwhile."""
     files = compaction.compact(_table(spark, args))
     _print(files.selectExpr("sum(files_before) AS files_before", "sum(files_after) AS files_after").first().asDict())
 

@@ -25,7 +25,12 @@ def upsert(
     the partitions that the rows fall into are read, and those are returned. Of these, only the ones in which anything
     changes are rewritten. That suits a daily load; for frequent small batches, see ``append_versions``.
     """
-    incoming, contest = table.admit(rows), _Contest(keys, order_by, set_once)
+    with table.exclusive():
+        return _upsert(table, table.admit(rows), _Contest(keys, order_by, set_once))
+
+
+def _upsert(table: Table, incoming: DataFrame, contest: "_Contest") -> list[Any]:
+    keys, order_by = contest.keys, contest.order_by
     arriving = dict(incoming.groupBy(table.partition_by[0]).count().collect())
     held = table.holding(arriving)
     is_held, held_rows = table.within(held), sum(arriving[partition] for partition in held)

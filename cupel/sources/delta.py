@@ -4,6 +4,7 @@ Delta commits atomically and keeps its own schema, so the precautions of a Parqu
 """
 
 from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager, nullcontext
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -53,6 +54,10 @@ class DeltaTable(Table):
     def admit_stream(self, rows: DataFrame) -> DataFrame:
         return self.admit(rows)
 
+    def exclusive(self) -> AbstractContextManager[None]:
+        """Writers don't wait, since Delta Lake refuses a commit that conflicts with another."""
+        return nullcontext()
+
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         self._save(self.arranged(rows, clustered), "append")
 

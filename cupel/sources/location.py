@@ -69,6 +69,10 @@ class Location:
     def set_modified_at(self, epoch_millis: int) -> None:
         self.file_system.setTimes(self.hadoop_path, epoch_millis, -1)
 
+    def touch(self) -> None:
+        """Write this file anew and empty, since object stores can't change the time of a file."""
+        self.file_system.create(self.hadoop_path, True).close()
+
     def read_json(self) -> Any:
         stream = self.file_system.open(self.hadoop_path)
         try:

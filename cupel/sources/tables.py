@@ -1,13 +1,14 @@
 """Stored tables: plain partitioned Parquet with safe reruns and schema evolution.
 
-Any engine can read the files. A table expects one writer at a time. Rows are only ever replaced through Spark's
+Any engine can read the files. The writers of a table take turns. Rows are only ever replaced through Spark's
 overwrite of single partition folders, and only in a table that this library created.
 """
 
 import logging
 import secrets
 from collections.abc import Callable, Iterable, Sequence
-from functools import partial
+from contextlib import AbstractContextManager
+from functools import partial, wraps
 from itertools import batched
 from typing import Any
 from urllib.parse import unquote
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 from cupel.operators.latest import Versioning, latest_per_key
 from cupel.session import estimated_bytes, run_together
 from cupel.sources.evolution import evolve
+from cupel.sources.leases import lease
 from cupel.sources.location import Location, escape_glob
 from cupel.sources.scratch import WorkFolder
 
@@ -42,6 +44,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select().to(schema).limit(0)
 
 
+def _in_turn(write: Callable[..., None]) -> Callable[..., None]:
+    """Make a method of ``Table`` wait for the table's other writers, and them for it."""
+
+    @wraps(write)
+    def waiting(table: "Table", *arguments: Any, **options: Any) -> None:
+        with table.exclusive():
+            write(table, *arguments, **options)
+
+    return waiting
+
+
 class Table:
     """A Parquet table at a path.
 
@@ -158,6 +171,13 @@ class Table:
         # Unlike repartitioning, rebalancing splits a partition that is too large for one task.
         return rows.hint("rebalance", *self.partition_by)
 
+    def exclusive(self) -> AbstractContextManager[None]:
+        """Keep other writers waiting during a ``with`` block, for a job that decides what to write by what it reads."""
+        self._refuse_foreign_folder()
+        self._refuse_sink_output()
+        return lease(self._root / ".writers")
+
+    @_in_turn
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Add rows."""
         self.settle()
@@ -165,6 +185,7 @@ class Table:
         own_attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
         self._writer(rows, clustered).options(**own_attempt).parquet(self.path, mode="append")
 
+    @_in_turn
     def append_once(self, rows: DataFrame, stream: str, batch_id: int, *, clustered: bool = False) -> None:
         """Add a micro-batch of a stream. Its last batch may come again, even after upkeep, and then adds nothing.
 
@@ -192,6 +213,7 @@ class Table:
         files = (staged / "rows").names("*=*/" * len(self._folder_columns) + "[!_.]*")
         run_together(self.spark, *[partial(move, file) for file in files])
 
+    @_in_turn
     def replace_partitions(self, rows: DataFrame, covering: Iterable[Any] = (), *, clustered: bool = False) -> None:
         """Replace the partitions that the rows belong to, and touch no others.
 
@@ -204,6 +226,7 @@ class Table:
         self.settle()
         self._swap_in(rows, covering, clustered)
 
+    @_in_turn
     def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Replace every row. Earlier rows stay in place until all the new files have been written.
 
@@ -213,11 +236,13 @@ class Table:
         self.settle()
         self._swap_in(rows, self.partitions(), clustered)
 
+    @_in_turn
     def clear_partitions(self, partitions: Iterable[Any]) -> None:
         """Replace the rows of some partitions with none."""
         self.settle()
         self._write_nothing(self._folders(partitions))
 
+    @_in_turn
     def rewrite(
         self, partitions: Iterable[Any], change: Callable[[DataFrame], DataFrame], *, clustered: bool = False
     ) -> None:
@@ -241,10 +266,9 @@ class Table:
         (undo.location / "settled.json").create_json("replaced")
         undo.discard()
 
+    @_in_turn
     def settle(self) -> None:
         """Undo a stopped ``rewrite``, so that the partition folders hold every row again. Writes begin with this."""
-        self._refuse_foreign_folder()
-        self._refuse_sink_output()
         if undo := self._unsettled_rewrite():
             earlier = self.spark.read.parquet((undo / "rows").path)
             self._swap_in(earlier, (undo / "partitions.json").read_json(), clustered=True)
@@ -256,7 +280,10 @@ class Table:
         return next((undo for undo in begun if not (undo / "settled.json").exists()), None)
 
     def _refuse_foreign_folder(self) -> None:
-        if not (self._root / "_schema").exists() and self._root.names("[!.]*"):
+        if (self._root / "_schema").exists():
+            return
+        # Another writer may have created the table just now.
+        if (names := self._root.names("[!.]*")) and "_schema" not in names:
             raise ValueError(f"{self.path} holds files that this library didn't write, so it can only be read")
 
     def _refuse_sink_output(self) -> None:

@@ -42,7 +42,9 @@ def maintain_region_totals(
     """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        dates = _move_totals(silver.admit(_valid(batch)), silver, per_store, f"{run.stream_id(gold.spark)}-{batch_id}")
+        batch_name = f"{run.stream_id(gold.spark)}-{batch_id}"
+        with silver.exclusive():
+            dates = _move_totals(silver.admit(_valid(batch)), silver, per_store, batch_name)
         gold.replace_partitions(region_daily(per_store.read(dates).where("transactions > 0"), stores()))
         _refine(silver, quarantine, batch, batch_id)
 

@@ -26,12 +26,17 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the partitions that have more files than their size needs, and leave the others alone.
 
     Every row and column is kept, also if the job is stopped and run again; only the outdated versions of a versioned
-    table go. A stream that writes the table must be stopped meanwhile. Returns each partition's ``files_before`` and
-    ``files_after``.
+    table go. A stream that writes the table may keep running; its next batch waits. Returns each partition's
+    ``files_before`` and ``files_after``.
     """
     if table.format != Table.format or not table.partition_by:
         raise ValueError(f"{table.path} is not a partitioned Parquet table")
-    table.settle()
+    with table.exclusive():
+        table.settle()
+        return _compact(table, target_bytes)
+
+
+def _compact(table: Table, target_bytes: int) -> DataFrame:
     needed = F.greatest(F.ceil(F.col("bytes") / target_bytes), F.lit(1))
     before = materialize(files_per_partition(table).withColumns({"_files": needed, "_partition": _identity(table)}))
     fragmented = table.partitions_of(before.where(F.col("files") > F.col("_files")))

@@ -114,6 +114,23 @@ def test_streamed_bronze_can_be_compacted_and_expired_between_a_crash_and_the_re
     assert len(list(Path(bronze.path).rglob("*.parquet"))) == 2
 
 
+def test_streamed_bronze_can_be_compacted_while_its_stream_runs(spark, lake, archive, run, publish):
+    bronze, live = lake["bronze.transactions"], replace(run, interval=timedelta(seconds=1))
+    publish(sale(0, "2024-02-01"))
+    query = ingestion.ingest_topic(SALES, TopicSource(archive.folder.path, "earliest", 1), lake, live)
+    try:
+        query.processAllAvailable()
+        for offset in range(1, 7):
+            publish(sale(offset, "2024-02-01"))
+            if offset % 2 == 0:
+                compact(bronze)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(spark.read.parquet(bronze.path), "offset") == [(offset,) for offset in range(7)]
+    assert len(data_files(bronze)) < 7
+
+
 def test_ingestion_reports_a_two_hour_watermark_and_keeps_what_falls_behind_it(lake, archive, run, publish):
     for offset, happened in enumerate(("2024-01-15T12:00", "2024-01-15T11:00", "2020-01-01")):
         publish(sale(offset, "2024-01-15T12:00", happened))

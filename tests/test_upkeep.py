@@ -1,4 +1,5 @@
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date
 from pathlib import Path
 from statistics import mean
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cupel.sources.datasets import read_table
 from cupel.sources.scratch import materialize
+from cupel.sources.tables import Table
 from cupel.upkeep import queries
 from cupel.upkeep.clustering import cluster, with_file_number
 from cupel.upkeep.compaction import compact
@@ -70,6 +72,28 @@ def test_after_a_stopped_and_rerun_compaction_plain_spark_sees_every_row(spark,
     assert rows(spark.read.parquet(table.path), "n") == [(0,), (1,), (2,)]
 
 
+def test_a_batch_that_a_stream_appends_in_the_middle_of_a_compaction_is_kept(spark, lake, monkeypatch):
+    table = lake["bronze.transactions"]
+    streamed, swap_in, appends = Table(spark, table.path, table.partition_by), table._swap_in, []
+
+    def append(batch_id):
+        batch = frame(spark, "n int, ingestion_date date", [(batch_id, date(2024, 1, 1))])
+        streamed.append_once(streamed.admit_stream(batch), "sales", batch_id)
+
+    def swap_in_slowly(*arguments):
+        appends.append(pool.submit(append, 2))
+        wait(appends, timeout=4)
+        swap_in(*arguments)
+
+    append(0)
+    append(1)
+    monkeypatch.setattr(table, "_swap_in", swap_in_slowly)
+    with ThreadPoolExecutor() as pool:
+        assert rows(compact(table), "files_before", "files_after") == [(2, 1)]
+    appends[0].result()
+    assert rows(spark.read.parquet(table.path), "n") == [(0,), (1,), (2,)]
+
+
 def test_compaction_splits_a_large_date_into_files_near_the_target(spark, lake):
     table, target = lake["bronze.transactions"], 400_000
     noise = spark.range(200_000, numPartitions=40).select(F.xxhash64("id").alias("n"))
