@@ -44,7 +44,7 @@ def _replay_through(
     job, batch_rows = LIVE_JOBS[name], intake_for(_messages(spark, data_dir, *topics), min_batches)
     lake, replay = _replay(spark, data_dir, *topics, batch_rows=batch_rows, drain=job.holds_back, **options)
     lookups = [cache(partial(read_table, spark, data_dir, _LOOKUP_SOURCES[table])) for table in job.lookups]
-    job.start_on(replay.stream(), lake, replay.run, *lookups).awaitTermination()
+    job.start_on(replay.stream(), lake, replay.run_per_core(), *lookups).awaitTermination()
     return lake
 
 

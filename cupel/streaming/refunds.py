@@ -14,7 +14,7 @@ from cupel.functions.dates import in_micros, micros_between
 from cupel.sources.tables import Table
 from cupel.sources.topics import REFUNDS, SALES, is_heartbeat
 from cupel.streaming.event_time import WATERMARK_LAG, timely_events
-from cupel.streaming.runs import StreamRun, append_batch
+from cupel.streaming.runs import StreamRun
 
 REFUND_PERIOD = timedelta(days=7)
 
@@ -62,14 +62,21 @@ def match_refunds(
     same_key = (F.col("item") == F.col("sale_item")) & (F.col("salt") == F.col("sale_salt"))
     met = asking.join(waiting, same_key & F.col("sale_time").between(earliest, F.col("refund_time")))
     is_match = (F.col("salt") >= 0) & (micros_between("sale_time", "refund_time") <= in_micros(period))
-    pair = ("refund_event_id", "refund_time", "item.*", "sale_event_id", "sale_time")
+    sale = F.when(is_match, F.struct("sale_event_id", "sale_time")).alias("sale")
+    return run.append_batches(met.select("refund_event_id", "refund_time", "item.*", sale), matches, _outcomes)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        refunds = batch.groupBy("refund_event_id", "refund_time", *_ITEM).agg(F.bool_or("is_match").alias("is_match"))
-        results = batch.where("is_match").unionByName(refunds.where("NOT is_match"), allowMissingColumns=True)
-        append_batch(results.drop("is_match"), batch_id, matches)
 
-    return run.each_batch(met.select(*pair, is_match.alias("is_match")), handle)
+def _outcomes(met: DataFrame) -> DataFrame:
+    """Each refund's sales, or one row of nulls if it met none. The batch is read once, so it needs no cache.
+
+    A match is a group of its own, which spreads a refund's many sales over tasks. It also marks the refund's row of
+    nulls as matched, which drops that row.
+    """
+    refund, is_match = ("refund_event_id", "refund_time", *_ITEM), F.col("sale").isNotNull()
+    own_and_none = F.explode(F.array_distinct(F.array("sale", F.lit(None))))
+    marked = met.select(*refund, is_match.alias("matched"), own_and_none.alias("sale"))
+    outcomes = marked.groupBy(*refund, "sale").agg(F.bool_or("matched").alias("matched"))
+    return outcomes.where(is_match | ~F.col("matched")).select(*refund, "sale.*")
 
 
 def _settled(events: DataFrame) -> DataFrame:

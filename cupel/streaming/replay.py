@@ -1,7 +1,7 @@
 """Running stored rows through the streaming jobs, to reprocess history with the code that runs live."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.schemas import MESSAGE
+from cupel.session import shuffle_partitions
 from cupel.sources.location import Location
 from cupel.sources.segments import SegmentFolder
 from cupel.sources.topics import HEARTBEAT_TOPIC, MAX_MESSAGES_PER_TRIGGER, TopicSource
@@ -67,6 +68,17 @@ class Replay:
         """Everything published, as a stream."""
         return self.archive.stream(self.batch_rows)
 
+    def run_per_core(self) -> StreamRun:
+        """``run`` with a state partition for each core, but no more than the session's shuffle partitions.
+
+        Those are sized for whole tables. Every batch opens and commits each state partition, however few rows it
+        gets, and each of these tasks sends the driver a metric for every partition. A cluster that is still starting
+        has few cores, so a batch keeps at least a task for each of its segments.
+        """
+        spark = self.archive.folder.spark
+        tasks = max(spark.sparkContext.defaultParallelism, _SEGMENTS_PER_BATCH)
+        return replace(self.run, state_partitions=min(tasks, shuffle_partitions(spark)))
+
 
 def intake_for(rows: DataFrame, min_batches: int) -> int:
     """The intake limit of the live jobs, or a lower one if the rows would otherwise fill fewer batches."""
