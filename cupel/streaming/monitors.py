@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cupel.bronze.messages import decode_messages
 from cupel.functions.dates import utc_date
+from cupel.operators.joins import MAX_BROADCAST_ROWS
 from cupel.operators.merges import add_to_totals
 from cupel.quality.checks import MAX_NULL_RATE, MAX_ORPHAN_RATE
 from cupel.schemas import TRANSACTION, subset
@@ -36,8 +37,8 @@ def monitor_quality(messages: DataFrame, customers: Lookup, results: Table, run:
         per_customer = batch.groupBy("topic", F.window("kafka_ts", "1 hour"), "customer_id").agg(
             F.count("*").alias("messages"), F.count_if(F.col("event_id").isNull()).alias("null_event_ids")
         )
-        known = customers().select("customer_id", F.lit(True).alias("known"))
-        counts = per_customer.join(known, "customer_id", "left").select(
+        known = _customers_of(batch, customers()).withColumn("known", F.lit(True))
+        counts = per_customer.join(known.hint("shuffle_hash"), "customer_id", "left").select(
             "topic",
             F.col("window.start").alias("hour_start"),
             utc_date("window.start").alias("arrival_date"),
@@ -50,7 +51,17 @@ def monitor_quality(messages: DataFrame, customers: Lookup, results: Table, run:
 
     fields = subset(TRANSACTION, "event_id", "timestamp", "customer_id")
     decoded = decode_messages(messages.where(~is_heartbeat()), fields)
-    return run.each_batch(decoded.select("topic", "kafka_ts", "event_id", "customer_id"), count, cache=False)
+    return run.each_batch(decoded.select("topic", "kafka_ts", "event_id", "customer_id"), count)
+
+
+def _customers_of(batch: DataFrame, customers: DataFrame) -> DataFrame:
+    """The ids of the customers that a batch names.
+
+    Only the batch's ids may be broadcast. The customers would pass through the driver again with every batch.
+    """
+    named = batch.select("customer_id").distinct()
+    strategy = "broadcast" if batch.count() <= MAX_BROADCAST_ROWS else "merge"
+    return customers.select("customer_id").join(named.hint(strategy), "customer_id", "left_semi")
 
 
 def _with_rates(hours: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ import pytest
 from cupel.schemas import MESSAGE
 from cupel.session import settings
 from cupel.sources.lake import Lake
-from cupel.streaming import queries, sql
+from cupel.streaming import monitors, queries, sql
 from cupel.streaming.replay import Replay
-from tests.support import assert_matches_sql, frame, message, millis
+from tests.support import assert_matches_sql, frame, message, millis, rows
 
 
 @pytest.fixture
@@ -37,3 +37,17 @@ def test_a_replay_takes_no_more_state_partitions_than_the_session_asks_for(spark
 def test_replayed_refunds_keep_a_state_partition_per_core(spark, tmp_path, cores, state_partitions):
     assert_matches_sql(queries.stream_refund_match(spark, str(tmp_path)), tmp_path, sql.REFUND_MATCHES)
     assert state_partitions() == cores
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_the_quality_monitor_never_broadcasts_the_customers(spark, lake, monkeypatch, broadcast_rows):
+    def customers():
+        return spark.range(500_000).toDF("customer_id")
+
+    monkeypatch.setattr(monitors, "MAX_BROADCAST_ROWS", broadcast_rows, raising=False)
+    sent = [message(offset, "2024-01-15", {"customer_id": key}) for offset, key in enumerate((7, 7, 499_999, -1, None))]
+    replay, rates = Replay.of_messages(frame(spark, MESSAGE, sent), lake.root / "replay"), lake["quality.hourly_rates"]
+    # Spark would choose to broadcast this many customers, and this limit would then fail the batch.
+    with settings(spark, {"spark.sql.maxBroadcastTableSize": "8m"}):
+        monitors.monitor_quality(replay.stream(), customers, rates, replay.run).awaitTermination()
+    assert rows(rates.read(), "messages", "orphans") == [(5, 2)]
