@@ -51,3 +51,8 @@ def test_the_quality_monitor_never_broadcasts_the_customers(spark, lake, monkeyp
     with settings(spark, {"spark.sql.maxBroadcastTableSize": "8m"}):
         monitors.monitor_quality(replay.stream(), customers, rates, replay.run).awaitTermination()
     assert rows(rates.read(), "messages", "orphans") == [(5, 2)]
+
+
+def test_replayed_deduplication_keeps_a_state_partition_per_core(spark, tmp_path, cores, state_partitions):
+    assert rows(queries.stream_dedup(spark, str(tmp_path)), "event_id") == [("sale",)]
+    assert state_partitions() == cores
