@@ -56,3 +56,8 @@ def test_the_quality_monitor_never_broadcasts_the_customers(spark, lake, monkeyp
 def test_replayed_deduplication_keeps_a_state_partition_per_core(spark, tmp_path, cores, state_partitions):
     assert rows(queries.stream_dedup(spark, str(tmp_path)), "event_id") == [("sale",)]
     assert state_partitions() == cores
+
+
+def test_replayed_sliding_windows_keep_a_state_partition_per_core(spark, tmp_path, cores, state_partitions):
+    assert_matches_sql(queries.stream_window_sliding(spark, str(tmp_path)), tmp_path, sql.MOVING_CHANNEL_SALES)
+    assert state_partitions() == cores
