@@ -61,3 +61,8 @@ def test_replayed_deduplication_keeps_a_state_partition_per_core(spark, tmp_path
 def test_replayed_sliding_windows_keep_a_state_partition_per_core(spark, tmp_path, cores, state_partitions):
     assert_matches_sql(queries.stream_window_sliding(spark, str(tmp_path)), tmp_path, sql.MOVING_CHANNEL_SALES)
     assert state_partitions() == cores
+
+
+def test_replayed_tumbling_windows_keep_a_state_partition_per_core(spark, tmp_path, cores, state_partitions):
+    assert_matches_sql(queries.stream_window_tumbling(spark, str(tmp_path)), tmp_path, sql.HOURLY_STORE_SALES)
+    assert state_partitions() == cores
