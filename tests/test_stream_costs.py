@@ -66,3 +66,8 @@ def test_replayed_sliding_windows_keep_a_state_partition_per_core(spark, tmp_pat
 def test_replayed_tumbling_windows_keep_a_state_partition_per_core(spark, tmp_path, cores, state_partitions):
     assert_matches_sql(queries.stream_window_tumbling(spark, str(tmp_path)), tmp_path, sql.HOURLY_STORE_SALES)
     assert state_partitions() == cores
+
+
+def test_replayed_sessions_keep_a_state_partition_per_core(spark, tmp_path, cores, state_partitions):
+    assert_matches_sql(queries.stream_sessions(spark, str(tmp_path)), tmp_path, sql.CUSTOMER_SESSIONS)
+    assert state_partitions() == cores
