@@ -71,3 +71,8 @@ def test_replayed_tumbling_windows_keep_a_state_partition_per_core(spark, tmp_pa
 def test_replayed_sessions_keep_a_state_partition_per_core(spark, tmp_path, cores, state_partitions):
     assert_matches_sql(queries.stream_sessions(spark, str(tmp_path)), tmp_path, sql.CUSTOMER_SESSIONS)
     assert state_partitions() == cores
+
+
+def test_replayed_daily_windows_keep_a_state_partition_per_core(spark, tmp_path, cores, state_partitions):
+    assert_matches_sql(queries.stream_window_agg(spark, str(tmp_path)), tmp_path, sql.DAILY_SALES_BY_TYPE)
+    assert state_partitions() == cores
