@@ -22,6 +22,9 @@ END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
 
 _SEGMENTS_PER_BATCH = 8
 
+# A full batch gives each of this many tasks a few thousand rows. More tasks would only add state files to commit.
+_MAX_STATE_PARTITIONS = 16
+
 
 def heartbeat(spark: SparkSession, at: datetime) -> DataFrame:
     """A message that moves time on, so that windows close although their topic is silent."""
@@ -69,15 +72,16 @@ class Replay:
         return self.archive.stream(self.batch_rows)
 
     def run_per_core(self) -> StreamRun:
-        """``run`` with a state partition for each core, but no more than the session's shuffle partitions.
+        """``run`` with a state partition for each core that a batch can keep busy, within the session's partitions.
 
-        Those are sized for whole tables. Every batch opens and commits each state partition, however few rows it
-        gets, and each of these tasks sends the driver a metric for every partition. A cluster that is still starting
-        has few cores, so a batch keeps at least a task for each of its segments.
+        The cluster and its shuffle partitions are sized for whole tables, whereas a longer history only makes more
+        batches. Every batch opens and commits each state partition, however few rows it gets, and each of these tasks
+        sends the driver a metric for every partition. A cluster that is still starting has few cores, so a batch
+        keeps at least a task for each of its segments.
         """
         spark = self.archive.folder.spark
         tasks = max(spark.sparkContext.defaultParallelism, _SEGMENTS_PER_BATCH)
-        return replace(self.run, state_partitions=min(tasks, shuffle_partitions(spark)))
+        return replace(self.run, state_partitions=min(tasks, _MAX_STATE_PARTITIONS, shuffle_partitions(spark)))
 
 
 def intake_for(rows: DataFrame, min_batches: int) -> int:

@@ -13,7 +13,7 @@ from tests.support import assert_matches_sql, frame, message, millis, rows
 
 @pytest.fixture
 def cores(spark):
-    return max(spark.sparkContext.defaultParallelism, 8)
+    return min(max(spark.sparkContext.defaultParallelism, 8), 16)
 
 
 @pytest.fixture
@@ -29,6 +29,12 @@ def state_partitions(spark, tmp_path, cores):
         yield lambda: len({path.name for path in tmp_path.glob("lake/replay/checkpoint/state/*/[0-9]*")})
 
 
+@pytest.fixture
+def large_cluster(spark, monkeypatch):
+    """Makes the session report the parallelism of a cluster that is sized for large tables."""
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 600)
+
+
 def test_a_replay_takes_no_more_state_partitions_than_the_session_asks_for(spark, lake):
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert Replay.plan(MESSAGE, lake.root / "replay").run_per_core().state_partitions == 3
@@ -76,3 +82,8 @@ def test_replayed_sessions_keep_a_state_partition_per_core(spark, tmp_path, core
 def test_replayed_daily_windows_keep_a_state_partition_per_core(spark, tmp_path, cores, state_partitions):
     assert_matches_sql(queries.stream_window_agg(spark, str(tmp_path)), tmp_path, sql.DAILY_SALES_BY_TYPE)
     assert state_partitions() == cores
+
+
+def test_deduplication_state_does_not_widen_with_a_large_cluster(spark, tmp_path, state_partitions, large_cluster):
+    assert rows(queries.stream_dedup(spark, str(tmp_path)), "event_id") == [("sale",)]
+    assert state_partitions() == 16
