@@ -87,3 +87,8 @@ def test_replayed_daily_windows_keep_a_state_partition_per_core(spark, tmp_path,
 def test_deduplication_state_does_not_widen_with_a_large_cluster(spark, tmp_path, state_partitions, large_cluster):
     assert rows(queries.stream_dedup(spark, str(tmp_path)), "event_id") == [("sale",)]
     assert state_partitions() == 16
+
+
+def test_sliding_window_state_does_not_widen_with_a_large_cluster(spark, tmp_path, state_partitions, large_cluster):
+    assert_matches_sql(queries.stream_window_sliding(spark, str(tmp_path)), tmp_path, sql.MOVING_CHANNEL_SALES)
+    assert state_partitions() == 16
