@@ -97,3 +97,8 @@ def test_sliding_window_state_does_not_widen_with_a_large_cluster(spark, tmp_pat
 def test_tumbling_window_state_does_not_widen_with_a_large_cluster(spark, tmp_path, state_partitions, large_cluster):
     assert_matches_sql(queries.stream_window_tumbling(spark, str(tmp_path)), tmp_path, sql.HOURLY_STORE_SALES)
     assert state_partitions() == 16
+
+
+def test_session_state_does_not_widen_with_a_large_cluster(spark, tmp_path, state_partitions, large_cluster):
+    assert_matches_sql(queries.stream_sessions(spark, str(tmp_path)), tmp_path, sql.CUSTOMER_SESSIONS)
+    assert state_partitions() == 16
