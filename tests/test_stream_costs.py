@@ -102,3 +102,8 @@ def test_tumbling_window_state_does_not_widen_with_a_large_cluster(spark, tmp_pa
 def test_session_state_does_not_widen_with_a_large_cluster(spark, tmp_path, state_partitions, large_cluster):
     assert_matches_sql(queries.stream_sessions(spark, str(tmp_path)), tmp_path, sql.CUSTOMER_SESSIONS)
     assert state_partitions() == 16
+
+
+def test_daily_window_state_does_not_widen_with_a_large_cluster(spark, tmp_path, state_partitions, large_cluster):
+    assert_matches_sql(queries.stream_window_agg(spark, str(tmp_path)), tmp_path, sql.DAILY_SALES_BY_TYPE)
+    assert state_partitions() == 16
