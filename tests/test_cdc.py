@@ -2,17 +2,20 @@ import json
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from cupel.bronze.batch import dated_by_arrival
+from cupel.cdc import queries
 from cupel.cdc.apply import apply_changes, load_snapshot
 from cupel.cdc.envelopes import change_rules, decode_changes
 from cupel.cdc.erasure import erase_customers
 from cupel.operators.validation import accepted, rejected
 from cupel.schemas import MESSAGE, MONEY, struct_of
 from cupel.upkeep.compaction import compact
-from tests.support import data_files, frame, message, rows, stop_rewrites_half_way, stored_bytes
+from tests.support import at, data_files, frame, message, rows, stop_rewrites_half_way, stored_bytes, with_read_counter
 
 CHANGE = "customer_id long, lsn long, op string, after struct<segment string>"
 ROW = struct_of(segment=StringType(), balance=MONEY)
@@ -88,3 +91,19 @@ def test_erasure_rewrites_only_the_dates_of_customers_who_stay_deleted(spark, la
     assert spared < data_files(silver)
     every_file = spark.read.parquet(*map(str, stored_bytes(silver)))
     assert stopped or every_file.where("customer_id = 1 OR note = 'call me'").isEmpty()
+
+
+def test_storing_and_replaying_around_an_erasure_read_the_exports_once_each(spark, tmp_path, monkeypatch):
+    # The sales and their notes are made up for the test.
+    sales = [(1, "a", 1, "first try"), (2, "a", 1, "call me"), (3, "b", None, "till"), (4, "c", 2, None)]
+    records = [(*sale, 1_000, 5.0, at("2024-01-03")) for sale in [*sales, *sales, (5, None, 1, "no id")]]
+    sale = "record_id long, event_id string, customer_id long, note string"
+    exports, counter = with_read_counter(
+        frame(spark, f"{sale}, timestamp long, amount double, landed_at timestamp", records)
+    )
+    monkeypatch.setattr(queries, "bronze_rows", lambda *_: dated_by_arrival(exports))
+    pq.write_table(frame(spark, CHANGE, [(1, 1, "d", None)] * 2).toArrow(), tmp_path / "customer_cdc.parquet")
+
+    silver = rows(queries.cdc_erase_customers(spark, str(tmp_path)), "record_id", "customer_id", "note", "erased")
+    assert silver == [(2, None, None, True), (3, None, "till", False), (4, 2, None, False)]
+    assert counter.value == 2 * len(records)
