@@ -21,9 +21,15 @@ def sum_of_totals() -> list[Column]:
     return [F.sum("transactions").alias("transactions"), money_sum("revenue").alias("revenue")]
 
 
-def store_daily(transactions: DataFrame) -> DataFrame:
-    """Totals per event date and store. A null store is a group of its own."""
-    return transactions.groupBy("event_date", "store_id").agg(*totals())
+def weighted_totals(weight: Column) -> list[Column]:
+    """``totals`` in which each transaction counts ``weight`` times, so that -1 takes it back."""
+    return [F.sum(weight).alias("transactions"), money_sum(weight * F.col("amount")).alias("revenue")]
+
+
+def store_daily(transactions: DataFrame, weight: Column | None = None) -> DataFrame:
+    """Totals per event date and store, weighted if a ``weight`` is given. A null store is a group of its own."""
+    measures = totals() if weight is None else weighted_totals(weight)
+    return transactions.groupBy("event_date", "store_id").agg(*measures)
 
 
 def region_daily(daily: DataFrame, stores: DataFrame) -> DataFrame:

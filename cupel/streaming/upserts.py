@@ -17,12 +17,12 @@ from cupel.bronze.messages import decode_messages
 from cupel.cdc.apply import apply_changes
 from cupel.cdc.envelopes import change_rules, decode_changes
 from cupel.gold.sales import region_daily, store_daily
+from cupel.operators.latest import latest_per_key
 from cupel.operators.merges import add_to_totals, append_versions, join_keys
 from cupel.operators.validation import accepted, rejected
 from cupel.schemas import CUSTOMER_STATE, EVENT_KEY, MESSAGE_ORDER
 from cupel.session import run_together
 from cupel.silver.transactions import invalid_transactions, valid_transactions
-from cupel.sources.scratch import materialized
 from cupel.sources.tables import Table
 from cupel.sources.topics import is_heartbeat
 from cupel.streaming.runs import Lookup, StreamRun, append_batch
@@ -99,8 +99,10 @@ def _move_totals(arriving: DataFrame, silver: Table, per_store: Table, batch_nam
     per_store.settle()
     # Silver may have been filled before these totals were first kept.
     uncounted = silver.read(counts.keys() - per_store.holding(counts))
-    with materialized(silver.current(rivals.select(*counted))) as replaced:
-        taken_back = store_daily(replaced).withColumns({name: -F.col(name) for name in ("transactions", "revenue")})
-        winners = silver.current(arriving.select(*counted).union(replaced))
-        changes = store_daily(winners.union(uncounted.select(*counted))).union(taken_back)
-        return add_to_totals(per_store, changes, ["event_date", "store_id"], batch_name)
+    # Stored versions compete twice in one pass: among themselves for the copy that the totals hold and take back,
+    # and with the batch for the copy that counts from now on.
+    taken_back, added = F.lit(-1), F.lit(1)
+    stored = rivals.select(*counted, F.explode(F.array(taken_back, added)).alias("weight"))
+    latest = latest_per_key(stored.union(arriving.select(*counted, added)), [*EVENT_KEY, "weight"], MESSAGE_ORDER)
+    changes = store_daily(latest.union(uncounted.select(*counted, added)), weight=F.col("weight"))
+    return add_to_totals(per_store, changes, ["event_date", "store_id"], batch_name)

@@ -20,7 +20,18 @@ from cupel.streaming.replay import BY_ARRIVAL, END_OF_TIME, Replay, heartbeat, i
 from cupel.streaming.runs import StreamRun
 from cupel.upkeep.compaction import compact
 from cupel.upkeep.retention import apply_retention
-from tests.support import ask_duckdb, assert_matches_sql, at, data_files, frame, message, millis, rows, write_file
+from tests.support import (
+    ask_duckdb,
+    assert_matches_sql,
+    at,
+    data_files,
+    frame,
+    message,
+    millis,
+    physical_plan,
+    rows,
+    write_file,
+)
 
 HOUR = timedelta(hours=1)
 
@@ -269,6 +280,40 @@ def test_a_correction_moves_the_totals_and_rewrites_nothing_in_silver(spark, lak
     assert rows(silver.read(), "event_id", "amount") == [("e0", 7), ("e1", 1)] and files < data_files(silver)
 
 
+def test_a_batch_moves_the_totals_in_one_pass_over_silver(spark, lake, archive, run, publish, monkeypatch):
+    def record(table, changes, *rest):
+        plans.append(physical_plan(changes))
+        return add_to_totals(table, changes, *rest)
+
+    plans, add_to_totals = [], upserts.add_to_totals
+    monkeypatch.setattr(upserts, "add_to_totals", record)
+    stores = partial(frame, spark, "store_id long, sales_region string", [(1, "west")])
+    publish(sale(0, "2024-01-15", store_id=1))
+    publish(sale(1, "2024-01-16", "2024-01-15", event_id="e0", store_id=1, amount=7.0))
+    LIVE_JOBS["region-totals"].start_on(archive.stream(1), lake, run, stores).awaitTermination()
+
+    assert rows(lake["gold.region_daily"].read()) == [(date(2024, 1, 15), "west", 1, 7)]
+    assert plans[1].count("silver/live_transactions") == 1 and "cupel-step" not in plans[1]
+    assert plans[1].count(") Exchange\n") == 2
+
+
+def test_live_totals_take_nulls_copies_stale_messages_and_a_batch_without_sales(spark, lake, archive, run, publish):
+    def copy(offset, arrival, event_id, store_id, amount):
+        return sale(offset, arrival, "2024-01-15", event_id=event_id, store_id=store_id, amount=amount)
+
+    # These messages, the broken one included, are made up for the test.
+    stores = partial(frame, spark, "store_id long, sales_region string", [(1, "west"), (2, "east")])
+    publish(copy(0, "2024-02-01", "a", 1, 5), copy(1, "2024-02-01", "b", None, None), copy(2, "2024-02-01", "c", 1, 2))
+    publish(copy(3, "2024-02-03", "a", 1, 6), copy(4, "2024-02-03", "a", 2, 1e12), copy(5, "2024-02-03", "c", None, 3))
+    publish(copy(6, "2024-02-04", None, 1, 9), message(7, "2024-02-04", b"{broken"))
+    publish(copy(8, "2024-02-02", "a", 1, 99), copy(9, "2024-02-05", "c", 3, None))
+    for _ in range(2):
+        LIVE_JOBS["region-totals"].start_on(archive.stream(1), lake, run, stores).awaitTermination()
+        totals = rows(lake["gold.region_daily"].read(), "sales_region", "transactions", "revenue")
+        assert totals == [("UNKNOWN", 2, 0), ("east", 1, 10**12)]
+        forget_last_commit(run)
+
+
 def test_a_running_job_sees_its_lookup_table_change(spark, lake, archive, run, publish):
     def advance(offset, day, region):
         lake["silver.stores"].overwrite(frame(spark, "store_id long, sales_region string", [(1, region)]))
